@@ -12,6 +12,7 @@ from roadair.operators.cleansing import DEFAULT_RULES, CleaningRules, clean_air,
 from roadair.operators.envelopes import MEASUREMENTS, SEGMENTS, Kind, landed_records
 from roadair.operators.gold import join_feeds
 from roadair.operators.landing_checks import infer_extra_members, records_with_extras
+from roadair.schemas import fields_of, struct
 from roadair.session import side_by_side
 from roadair.sources.store import PARTITION_COLUMN, DatedTable, Warehouse
 
@@ -57,51 +58,67 @@ def store_gold(gold: DataFrame, table: DatedTable) -> int:
     return joined
 
 
-def rebuild_from_records(
+def rebuild_silver(
     air_records: DataFrame,
     traffic_records: DataFrame,
     warehouse: Warehouse,
     rules: CleaningRules = DEFAULT_RULES,
-) -> RebuildReport:
-    """Replace silver and gold. Gold is built from the stored silver, so raw rows are read once."""
-    air, traffic = side_by_side(
+) -> list[CleaningReport]:
+    """Replace both silver tables, and report on air and on traffic."""
+    return side_by_side(
         warehouse.gold.spark,
         lambda: store_silver(air_records, clean_air, warehouse.air, rules),
         lambda: store_silver(traffic_records, clean_traffic, warehouse.traffic, rules),
     )
+
+
+def rebuild_from_records(
+    air_records: DataFrame,
+    traffic_records: DataFrame,
+    warehouse: Warehouse,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> RebuildReport:
+    """Replace silver and gold. Gold is built from the stored silver, so raw rows are read once."""
+    air, traffic = rebuild_silver(air_records, traffic_records, warehouse, rules)
     joined = store_gold(join_feeds(warehouse.air.read(), warehouse.traffic.read()), warehouse.gold)
     return RebuildReport(air, traffic, joined)
 
 
 def rebuild_from_landing(
-    files: DataFrame, warehouse: Warehouse, rules: CleaningRules = DEFAULT_RULES
+    files: DataFrame,
+    warehouse: Warehouse,
+    rules: CleaningRules = DEFAULT_RULES,
+    infer_fields: bool = False,
 ) -> RebuildReport:
-    """Replace silver and gold from landed files. Stray and unreadable files add nothing."""
-    return rebuild_from_records(
-        landed_records(files, MEASUREMENTS), landed_records(files, SEGMENTS), warehouse, rules
-    )
+    """Replace silver and gold from landed files. Stray and unreadable files add nothing.
+
+    With `infer_fields`, members that a provider has added become columns of silver.
+    """
+    if infer_fields:
+        return rebuild_from_records(*with_inferred_fields(files, warehouse), rules)
+    air, traffic = landed_records(files, MEASUREMENTS), landed_records(files, SEGMENTS)
+    return rebuild_from_records(air, traffic, warehouse, rules)
 
 
-def rebuild_silver_with_inferred_fields(
-    files: DataFrame, warehouse: Warehouse, rules: CleaningRules = DEFAULT_RULES
-) -> Warehouse:
-    """Replace both silver tables, with a column for every member that a provider has added.
+def with_inferred_fields(
+    files: DataFrame, warehouse: Warehouse
+) -> tuple[DataFrame, DataFrame, Warehouse]:
+    """Both feeds' records with their undeclared members, and the warehouse widened to hold them.
 
-    This parses the files twice. Returns the warehouse with the widened schemas.
+    Inference costs one more pass over the files.
     """
 
-    def rebuild(kind: Kind, clean: Cleaner, table: DatedTable) -> DatedTable:
+    def widen(kind: Kind, table: DatedTable) -> tuple[DataFrame, DatedTable]:
         taken = [*table.schema.names, PARTITION_COLUMN, "feed", "date_utc", "date_local"]
         extras = infer_extra_members(files, kind, taken)
-        log.info("%s: extra columns %s", table.path, [extra.column for extra in extras])
-        records = records_with_extras(files, kind, extras)
-        widened = replace(table, schema=clean(records, rules).schema)
-        store_silver(records, clean, widened, rules)
-        return widened
+        added = {extra.column: extra.type for extra in extras}
+        log.info("%s: extra columns %s", table.path, list(added))
+        schema = struct(**fields_of(table.schema), **added)
+        return records_with_extras(files, kind, extras), replace(table, schema=schema)
 
-    air, traffic = side_by_side(
+    (air_records, air), (traffic_records, traffic) = side_by_side(
         warehouse.gold.spark,
-        lambda: rebuild(MEASUREMENTS, clean_air, warehouse.air),
-        lambda: rebuild(SEGMENTS, clean_traffic, warehouse.traffic),
+        lambda: widen(MEASUREMENTS, warehouse.air),
+        lambda: widen(SEGMENTS, warehouse.traffic),
     )
-    return replace(warehouse, air=air, traffic=traffic)
+    return air_records, traffic_records, replace(warehouse, air=air, traffic=traffic)

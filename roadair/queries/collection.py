@@ -76,11 +76,10 @@ def bbox_sample_grid(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_segment(spark: SparkSession, folder: str) -> DataFrame:
     """The flow of the road nearest to each probe point, within 250 metres."""
     data = Dataset(spark, folder)
-    segments = data["road_segments"].select(
-        "segment_id", "lat1", "lon1", "lat2", "lon2", "currentSpeed", "freeFlowSpeed"
-    )
+    speeds = ("currentSpeed", "freeFlowSpeed")
+    segments = data["road_segments"].select("segment_id", "lat1", "lon1", "lat2", "lon2", *speeds)
     matched = proximity.nearest_segment(requests.sample_grid(data["areas"]), segments)
-    return matched.drop("lat", "lon")
+    return matched.select("area_id", "lat_step", "lon_step", "segment_id", "distance_m", *speeds)
 
 
 def paged_results(spark: SparkSession, folder: str) -> DataFrame:

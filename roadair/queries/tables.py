@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadair.operators.cleansing import clean_air
 from roadair.operators.envelopes import MEASUREMENTS, landed_records
@@ -43,7 +42,8 @@ def landing_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 def silver_with_inferred_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild silver with the members that providers added, and return both tables by `feed`."""
     files = Dataset(spark, folder).landed_files()
-    warehouse = rebuild.rebuild_silver_with_inferred_fields(files, _new_warehouse(spark))
+    air, traffic, warehouse = rebuild.with_inferred_fields(files, _new_warehouse(spark))
+    rebuild.rebuild_silver(air, traffic, warehouse)
     return warehouse.silver_rows()
 
 

@@ -99,3 +99,8 @@ GOLD = struct(
     is_rush_hour=BOOLEAN,
     traffic_samples=LONG,
 )
+
+# What the model needs for a prediction.
+SITUATION = struct(
+    avg_speed_kmph=DOUBLE, avg_congestion_index=DOUBLE, is_rush_hour=BOOLEAN, hour=INT
+)

@@ -36,11 +36,12 @@ STARTUP_DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session for the jobs. Leave `master` out under `spark-submit`."""
+    """Start a session, or take the running one. Leave `master` out under `spark-submit`."""
     builder = SparkSession.builder.appName("roadair")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={**STARTUP_DEFAULTS, **(settings or {})}).getOrCreate()
+    defaults = {} if SparkSession.getActiveSession() else STARTUP_DEFAULTS
+    spark = builder.config(map={**defaults, **(settings or {})}).getOrCreate()
     apply_defaults(spark)
     return spark
 
