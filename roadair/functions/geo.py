@@ -25,9 +25,11 @@ def cell_key(lat: Column, lon: Column, places: int = CELL_PLACES) -> Column:
     """
 
     def spelled(coordinate: Column) -> Column:
-        digits = coordinate.try_cast(f"decimal(38, {places})").cast("string")
-        return F.regexp_replace(digits, r"(\.\d+?)0+$", "$1")
+        digits = F.rtrim(coordinate.try_cast(f"decimal(38, {places})").cast("string"), F.lit("0"))
+        return F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
 
+    if places < 1:
+        raise ValueError(f"a cell needs at least one decimal place, got {places}")
     return F.concat_ws("_", spelled(lat), spelled(lon))
 
 

@@ -8,6 +8,7 @@ Columns beyond the declared ones pass through.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +20,8 @@ from roadair.operators.frames import keep_greatest, quoted, with_column_once
 from roadair.schemas import AIR_SILVER, CELL_HOUR_KEY, FLOW, SENSOR_HOUR_KEY, TRAFFIC_SILVER
 
 # Within an hour the latest row wins, then the one from the latest run; the rest settles ties.
-AIR_PRECEDENCE = (
-    *("measured_at_utc", "run_ts", "value", "lat", "lon"),
-    *("city", "location_name", "parameter", "unit"),
-)
+_AIR_LABELS = ("city", "location_name", "parameter", "unit")
+AIR_PRECEDENCE = ("measured_at_utc", "run_ts", "value", "lat", "lon", *_AIR_LABELS)
 TRAFFIC_PRECEDENCE = ("captured_at", "run_ts", "sample_lat", "sample_lon", *FLOW.names)
 
 
@@ -50,27 +49,53 @@ class CleaningRules:
 DEFAULT_RULES = CleaningRules()
 
 
-def flatten_air(records: DataFrame) -> DataFrame:
-    """Lift the nested time and position to `date_utc`, `date_local`, `lat` and `lon`."""
-    return records.withColumns(
-        {
-            "date_utc": F.col("date.utc"),
-            "date_local": F.col("date.local"),
-            "lat": F.col("coordinates.latitude"),
-            "lon": F.col("coordinates.longitude"),
-        }
-    ).drop("date", "coordinates")
-
-
 def air_time(text: Column, rules: CleaningRules = DEFAULT_RULES) -> Column:
     """The instant of a reading, or null if its text is not acceptable."""
     parse = times.parse_iso_instant if rules.any_iso_air_time else times.parse_utc_seconds
     return parse(text)
 
 
+@cache
+def _air_columns(rules: CleaningRules) -> dict[str, Column]:
+    """Every column that cleaning derives for a reading, built once for all jobs and batches."""
+    return {
+        "measured_at_utc": air_time(F.col("date_utc"), rules),
+        "date_key": times.utc_date(F.col("measured_at_utc")),
+        "hour": times.utc_hour(F.col("measured_at_utc")),
+        "aqi": indices.pm25_to_aqi(F.col("value"), rules.aqi_bands),
+        "station_id": geo.cell_key(F.col("lat"), F.col("lon"), rules.cell_places),
+    }
+
+
+@cache
+def _traffic_columns(rules: CleaningRules) -> dict[str, Column]:
+    """Every column that cleaning derives for a road sample."""
+    return {
+        "captured_at": times.parse_iso_instant(F.col("captured_at")),
+        "date_key": times.utc_date(F.col("captured_at")),
+        "congestion_index": indices.congestion_index(F.col("currentSpeed"), F.col("freeFlowSpeed")),
+        "is_rush_hour": indices.is_rush_hour(F.col("hour"), rules.rush_hours),
+    }
+
+
+def _derive(frame: DataFrame, columns: dict[str, Column], *names: str) -> DataFrame:
+    return frame.withColumns({name: columns[name] for name in names})
+
+
+def flatten_air(records: DataFrame) -> DataFrame:
+    """Lift the nested time and position to `date_utc`, `date_local`, `lat` and `lon`."""
+    return records.selectExpr(
+        "* EXCEPT (date, coordinates)",
+        "date.utc AS date_utc",
+        "date.local AS date_local",
+        "coordinates.latitude AS lat",
+        "coordinates.longitude AS lon",
+    )
+
+
 def parse_air(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Flat records with `measured_at_utc`; nothing is dropped."""
-    measured_at = air_time(F.col("date_utc"), rules)
+    measured_at = _air_columns(rules)["measured_at_utc"]
     return with_column_once(flatten_air(records), "measured_at_utc", measured_at)
 
 
@@ -88,20 +113,12 @@ def keep_plausible_pm25(readings: DataFrame, rules: CleaningRules = DEFAULT_RULE
 def valid_air(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every valid reading, flat, with its UTC `date_key` and `hour`. Repeats stay."""
     valid = keep_plausible_pm25(require_air_fields(parse_air(records, rules)), rules)
-    measured_at = F.col("measured_at_utc")
-    return valid.withColumns(
-        {"date_key": times.utc_date(measured_at), "hour": times.utc_hour(measured_at)}
-    )
+    return _derive(valid, _air_columns(rules), "date_key", "hour")
 
 
 def with_air_indices(readings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Add each reading's `aqi` and its grid cell, `station_id`."""
-    return readings.withColumns(
-        {
-            "aqi": indices.pm25_to_aqi(F.col("value"), rules.aqi_bands),
-            "station_id": geo.cell_key(F.col("lat"), F.col("lon"), rules.cell_places),
-        }
-    )
+    return _derive(readings, _air_columns(rules), "aqi", "station_id")
 
 
 def latest_air(readings: DataFrame) -> DataFrame:
@@ -120,7 +137,7 @@ def clean_air_values(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -
 
     That text only settles ties between rows that agree in every other column.
     """
-    return clean_air(records.drop("city", "location_name", "parameter", "unit"), rules)
+    return clean_air(records.drop(*_AIR_LABELS), rules)
 
 
 def require_traffic_fields(records: DataFrame) -> DataFrame:
@@ -142,17 +159,19 @@ def rekey_traffic(records: DataFrame, places: int = geo.CELL_PLACES) -> DataFram
     return with_column_once(records, "station_id", cell.otherwise(F.col("station_id")))
 
 
-def valid_traffic(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Every valid sample, with `congestion_index` and `is_rush_hour`. Repeats stay."""
+def _usable_traffic(records: DataFrame, rules: CleaningRules) -> DataFrame:
     if rules.rekey_traffic:
         records = rekey_traffic(records, rules.cell_places)
-    congestion = indices.congestion_index(F.col("currentSpeed"), F.col("freeFlowSpeed"))
-    return keep_moving_traffic(require_traffic_fields(records)).withColumns(
-        {
-            "congestion_index": congestion,
-            "is_rush_hour": indices.is_rush_hour(F.col("hour"), rules.rush_hours),
-        }
-    )
+    return keep_moving_traffic(require_traffic_fields(records))
+
+
+def _with_traffic_indices(samples: DataFrame, rules: CleaningRules) -> DataFrame:
+    return _derive(samples, _traffic_columns(rules), "congestion_index", "is_rush_hour")
+
+
+def valid_traffic(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Every valid sample, with `congestion_index` and `is_rush_hour`. Repeats stay."""
+    return _with_traffic_indices(_usable_traffic(records, rules), rules)
 
 
 def parse_traffic(records: DataFrame) -> DataFrame:
@@ -160,8 +179,9 @@ def parse_traffic(records: DataFrame) -> DataFrame:
 
     `hour` stays as the collector stamped it.
     """
-    parsed = with_column_once(records, "captured_at", times.parse_iso_instant(F.col("captured_at")))
-    return parsed.withColumn("date_key", times.utc_date(F.col("captured_at")))
+    columns = _traffic_columns(DEFAULT_RULES)
+    parsed = with_column_once(records, "captured_at", columns["captured_at"])
+    return _derive(parsed, columns, "date_key")
 
 
 def latest_traffic(samples: DataFrame) -> DataFrame:
@@ -171,8 +191,8 @@ def latest_traffic(samples: DataFrame) -> DataFrame:
 
 def clean_traffic(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Traffic silver: one valid sample per cell and hour, with its congestion index."""
-    winners = latest_traffic(parse_traffic(valid_traffic(records, rules)))
-    return _declared_first(winners, TRAFFIC_SILVER)
+    winners = latest_traffic(parse_traffic(_usable_traffic(records, rules)))
+    return _declared_first(_with_traffic_indices(winners, rules), TRAFFIC_SILVER)
 
 
 def clean_traffic_speeds(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -187,7 +207,7 @@ def _undeclared(frame: DataFrame, schema: StructType) -> list[str]:
 
 def _declared_first(frame: DataFrame, schema: StructType) -> DataFrame:
     declared = [name for name in schema.names if name in frame.columns]
-    return frame.select(*declared, *_undeclared(frame, schema))
+    return frame.selectExpr(*declared, *_undeclared(frame, schema))
 
 
 def _latest(

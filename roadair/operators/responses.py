@@ -64,10 +64,10 @@ def fetch_outcomes(pages: DataFrame) -> DataFrame:
     successor of a full page, so two aggregations find it and no fetch is sorted in one task.
     """
     page = F.col("page").cast("long")
-    wanted = F.when((F.col("state") == "full") & (page >= 1), page + 1).otherwise(1)
+    wanted = [F.lit(1), F.when(F.col("state") == "full", page + 1)]
     mentions = F.array(
         F.struct(page.alias("page"), F.col("state")),
-        F.struct(wanted.alias("page"), F.lit(None).cast("string").alias("state")),
+        *(F.struct(number.alias("page"), F.lit(None).alias("state")) for number in wanted),
     )
     return (
         pages.select(*FETCH_KEY, F.inline(mentions))

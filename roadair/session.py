@@ -18,8 +18,11 @@ from pyspark.sql.types import StructType
 WORK_FOLDER_NAME = "roadair-work"
 
 RUNTIME_DEFAULTS = {
-    # The feeds compress about twentyfold, so even a file of a few megabytes is worth splitting.
-    "spark.sql.files.openCostInBytes": "131072",
+    # The feeds compress about twentyfold, so even a megabyte is worth sharing out to idle cores.
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Most jobs begin with the same cleaning stages; this lets them share the compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
     # JSON allows a member to repeat; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -28,6 +31,7 @@ STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

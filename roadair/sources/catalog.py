@@ -43,7 +43,7 @@ def register_table(
         if f"/{WORK_FOLDER_NAME}/" not in registered:
             raise ValueError(f"{full_name} already shows {registered}, not {location}")
         spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_literal(location)}")
-    spark.catalog.refreshTable(full_name)
+    table.show_as(full_name)
     return full_name
 
 

@@ -94,7 +94,8 @@ def _folder_files(spark: SparkSession, folder: str, options: dict, streaming: bo
     apply_defaults(spark)
     full_path = F.col("_metadata.file_path")
     root_length = len(filesystem.uri_path(spark, folder).rstrip("/")) + 1
-    path = F.substr(F.regexp_replace(full_path, "^[^/]*:(//[^/]*)?", ""), F.lit(root_length + 1))
+    escaped = F.substr(F.regexp_replace(full_path, "^[^/]*:(//[^/]*)?", ""), F.lit(root_length + 1))
+    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
     def scan(bundles: bool) -> DataFrame:
         reader = (spark.readStream if streaming else spark.read).options(**options)

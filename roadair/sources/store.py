@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,9 +22,13 @@ TRAFFIC_SILVER_FOLDER = "traffic_clean"
 GOLD_FOLDER = "aqi_traffic_joined"
 
 PARTITION_COLUMN = "day"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Dates = Collection[date | None]
 
+# The catalog names under which this process has registered each table's path.
+_catalog_names: dict[str, set[str]] = defaultdict(set)
+
 
 def replace_folder(rows: DataFrame, parent: str, name: str) -> DataFrame:
     """Replace the unpartitioned table `name` under `parent`, and return it as read back."""
@@ -69,18 +74,24 @@ class DatedTable:
         """Whether the table was ever written. Until then it reads as empty."""
         return filesystem.exists(self.spark, self.path)
 
+    def show_as(self, catalog_name: str) -> None:
+        """Keep a catalog table over this folder current. Spark remembers a table's file list."""
+        _catalog_names[self.path].add(catalog_name)
+        self._refresh_catalog()
+
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table and return the number of rows written."""
         written = counted(self._by_date(rows))
-        self._writer(written.frame, "static").parquet(self.path, mode="overwrite")
-        return written.value()
+        self._write(written.frame, "overwrite")
+        if not (row_count := written.value()):
+            self._write_empty(None)
+        return row_count
 
     def replace_dates(self, rows: DataFrame, dates: Dates) -> None:
         """Make `rows`, which are derived from other tables, the only rows of `dates`."""
         for day in set(dates) - self._overwrite_dates(self._by_date(rows)):
-            subfolder = filesystem.join(self.path, f"{PARTITION_COLUMN}={day}")
-            if filesystem.exists(self.spark, subfolder):
-                small_frame(self.spark, [], self.schema).write.parquet(subfolder, mode="overwrite")
+            if filesystem.exists(self.spark, self._subfolder(day)):
+                self._write_empty(day)
 
     def append_distinct(self, rows: DataFrame) -> Dates:
         """Append each of the null-free `rows` that the table lacks, and return all their dates.
@@ -93,7 +104,7 @@ class DatedTable:
         rows = materialize(rows)
         dates = dates_of(rows)
         missing = rows.join(self.read(dates), self.schema.names, "left_anti")
-        self._writer(self._by_date(missing), "static").parquet(self.path, mode="append")
+        self._write(self._by_date(missing), "append")
         return dates
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> Dates:
@@ -128,20 +139,32 @@ class DatedTable:
     def _overwrite_dates(self, rows: DataFrame) -> set[date | None]:
         """Replace the subfolders for which there are `rows`, and return their dates."""
         written = Measured(rows, F.collect_set(F.concat_ws("", "date_key")))
-        self._writer(written.frame, "dynamic").parquet(self.path, mode="overwrite")
+        self._write(written.frame, "overwrite", scope="dynamic")
         return {date.fromisoformat(day) if day else None for day in written.value()}
 
     def _by_date(self, rows: DataFrame) -> DataFrame:
         """Gather each date for few, large files. Spark splits a date that is too big for a task."""
         return rows.select(*map(quoted, self.schema.names)).hint("rebalance", "date_key")
 
-    @staticmethod
-    def _writer(rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        return (
-            rows.withColumn(PARTITION_COLUMN, F.col("date_key"))
-            .write.partitionBy(PARTITION_COLUMN)
-            .options(compression="snappy", partitionOverwriteMode=overwrite_mode)
+    def _write(self, rows: DataFrame, mode: str, scope: str = "static") -> None:
+        writer = rows.withColumn(PARTITION_COLUMN, F.col("date_key")).write
+        writer.option("partitionOverwriteMode", scope).parquet(
+            self.path, mode, partitionBy=PARTITION_COLUMN, compression="snappy"
         )
+        self._refresh_catalog()
+
+    def _write_empty(self, day: date | None) -> None:
+        """Leave a date with one file that has the schema and no rows."""
+        no_rows = small_frame(self.spark, [], self.schema)
+        no_rows.write.parquet(self._subfolder(day), "overwrite", compression="snappy")
+        self._refresh_catalog()
+
+    def _subfolder(self, day: date | None) -> str:
+        return filesystem.join(self.path, f"{PARTITION_COLUMN}={day or NULL_PARTITION}")
+
+    def _refresh_catalog(self) -> None:
+        for name in filter(self.spark.catalog.tableExists, _catalog_names.get(self.path, ())):
+            self.spark.catalog.refreshTable(name)
 
 
 def air_silver_table(spark: SparkSession, folder: str) -> DatedTable:

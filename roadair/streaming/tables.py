@@ -11,7 +11,7 @@ from roadair.operators.envelopes import RECORD_KINDS
 from roadair.plans.incremental import apply_landed_files, upsert_air
 from roadair.sources.landing import spread_for_parsing
 from roadair.sources.store import DatedTable, Warehouse
-from roadair.streaming.triggers import for_each_batch
+from roadair.streaming import triggers
 
 
 def maintain_air_silver(
@@ -22,7 +22,7 @@ def maintain_air_silver(
     every: str | None = None,
 ) -> StreamingQuery:
     """Merge a stream of raw readings into air silver."""
-    return for_each_batch(
+    return triggers.for_each_batch(
         records, lambda batch, _: upsert_air(batch, table, rules), checkpoint, every
     )
 
@@ -35,7 +35,7 @@ def maintain_warehouse(
     every: str | None = None,
 ) -> StreamingQuery:
     """Merge a stream of landed files into silver, and insert, update and delete gold to match."""
-    return for_each_batch(
+    return triggers.for_each_batch(
         files.where(F.col("kind").isin([kind.name for kind in RECORD_KINDS])),
         lambda batch, _: apply_landed_files(spread_for_parsing(batch), warehouse, rules),
         checkpoint,

@@ -1,32 +1,19 @@
 """Comparing results as unordered tables, and running SQL over the input tables."""
 
-import os
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-INPUT_TABLES = (
-    "areas",
-    "sites",
-    "air_pages",
-    "flow_responses",
-    "landing_files",
-    "air_records",
-    "traffic_records",
-    "road_segments",
-    "scenarios",
-)
-
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB's SQL with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = os.path.join(folder, f"{name}.parquet")
-            files = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
-            connection.read_parquet(files).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
