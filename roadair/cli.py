@@ -22,8 +22,9 @@ from roadair.plans import analysis, incremental, land, rebuild, refresh, trainin
 from roadair.queries.index import all_queries
 from roadair.schemas import SITUATION
 from roadair.session import build_session, small_frame
-from roadair.sources import catalog, landing, store
+from roadair.sources import catalog, store
 from roadair.sources.inputs import read_input
+from roadair.sources.landing import Landing, Layout
 from roadair.streaming.tables import maintain_warehouse
 
 
@@ -64,6 +65,13 @@ OPTIONS = {
 }
 COMMON_OPTIONS = "master log_level log_file"
 
+# The tables that a configuration file may have, and what holds without them.
+SECTIONS = {"rules": CleaningRules(), "layout": Layout(), "spark": {}}
+
+
+def _landing(spark: SparkSession, args: Namespace) -> Landing:
+    return Landing(spark, args.landing, args.layout)
+
 
 def _warehouse(spark: SparkSession, args: Namespace) -> store.Warehouse:
     return store.Warehouse.at(spark, args.silver, args.gold)
@@ -85,30 +93,31 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 def _land_air(spark: SparkSession, args: Namespace) -> None:
     """Land the captured air runs."""
     tables = (read_input(spark, args.inputs, name) for name in ("areas", "sites", "air_pages"))
-    land.land_air_runs(*tables, args.landing)
+    land.land_air_runs(*tables, _landing(spark, args))
 
 
 def _land_traffic(spark: SparkSession, args: Namespace) -> None:
     """Land the captured traffic runs."""
     tables = (read_input(spark, args.inputs, name) for name in ("areas", "flow_responses"))
-    land.land_traffic_runs(*tables, args.landing, args.grid_steps)
+    land.land_traffic_runs(*tables, _landing(spark, args), args.grid_steps)
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Rebuild silver and gold from all landed files."""
-    files = landing.read_landing(spark, args.landing, args.archive)
+    files = _landing(spark, args).read(args.archive)
     rebuild.rebuild_from_landing(files, _warehouse(spark, args), args.rules, args.infer_fields)
 
 
 def _update(spark: SparkSession, args: Namespace) -> None:
     """Merge landed files into silver and gold, rewriting only the dates that they touch."""
-    files = landing.read_folder(spark, args.landing, args.since)
+    landing = _landing(spark, args)
+    files = landing.read_since(args.since) if args.since else landing.read()
     incremental.apply_landed_files(files, _warehouse(spark, args), args.rules)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Like update, but as a stream that remembers which files it has seen."""
-    files = landing.stream_folder(spark, args.landing, args.files_per_batch)
+    files = _landing(spark, args).stream(args.files_per_batch)
     warehouse = _warehouse(spark, args)
     maintain_warehouse(files, warehouse, args.checkpoint, args.rules, args.every).awaitTermination()
 
@@ -187,11 +196,11 @@ def _flag(option: str) -> str:
 
 
 def _read_config(path: str) -> dict:
-    """A TOML file as option values, with its `[rules]` table as `CleaningRules`."""
+    """A TOML file as the values of `OPTIONS` and `SECTIONS`."""
     try:
         with open(path, "rb") as file:
             config = tomllib.load(file)
-        if unknown := set(config) - {*OPTIONS, "rules"}:
+        if unknown := set(config) - {*OPTIONS, *SECTIONS}:
             raise ValueError(f"unknown settings {sorted(unknown)}")
         rules = {
             name: tuple(value) if isinstance(value, list) else value
@@ -199,7 +208,8 @@ def _read_config(path: str) -> dict:
         }
         if "aqi_bands" in rules:
             rules["aqi_bands"] = tuple(Band(**band) for band in rules["aqi_bands"])
-        return {**config, "rules": CleaningRules(**rules)}
+        layout = Layout(**config.get("layout", {}))
+        return {**config, "rules": CleaningRules(**rules), "layout": layout}
     except (OSError, TypeError, ValueError) as error:
         raise argparse.ArgumentTypeError(f"{path}: {error}") from error
 
@@ -211,7 +221,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     config = configured.parse_known_args(argv)[0].config
 
     parser = argparse.ArgumentParser(prog="roadair", description=__doc__, parents=[configured])
-    parser.set_defaults(rules=config.get("rules", CleaningRules()))
+    parser.set_defaults(**{name: config.get(name, default) for name, default in SECTIONS.items()})
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         summary = command.run.__doc__
@@ -244,7 +254,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", handlers=handlers)
     log.setLevel(args.log_level.upper())
     try:
-        COMMANDS[args.command].run(build_session(args.master), args)
+        COMMANDS[args.command].run(build_session(args.master, args.spark), args)
     except Exception as error:
         log.exception("%s stopped: %s", args.command, error)
         return 1

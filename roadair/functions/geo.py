@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,15 +19,19 @@ BBOX_CORNERS = ("min_lon", "min_lat", "max_lon", "max_lat")
 _DECIMAL_NUMBER = r"\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*"
 
 
+def on_grid(coordinate: Column, places: int = CELL_PLACES) -> Column:
+    """A coordinate rounded as it is written, halves away from zero; null unless it is finite."""
+    return coordinate.try_cast(f"decimal(38, {places})")
+
+
 def cell_key(lat: Column, lon: Column, places: int = CELL_PLACES) -> Column:
     """The grid cell of a position, like `46.24_0.0`.
 
-    Coordinates are rounded as they are written, halves away from zero. One that is missing is
-    left out along with the underscore.
+    A coordinate that is missing is left out along with the underscore.
     """
 
     def spelled(coordinate: Column) -> Column:
-        digits = F.rtrim(coordinate.try_cast(f"decimal(38, {places})").cast("string"), F.lit("0"))
+        digits = F.rtrim(on_grid(coordinate, places).cast("string"), F.lit("0"))
         return F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
 
     if places < 1:
@@ -78,11 +84,30 @@ def great_circle_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 
-def earth_centred_m(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
-    """A position as x, y and z from the centre of the sphere."""
+def earth_centred_m(lat: Column, lon: Column) -> Column:
+    """A position as `x`, `y` and `z` from the centre of the sphere, for measuring many pairs."""
     ring = EARTH_RADIUS_M * F.cos(F.radians(lat))
-    z = EARTH_RADIUS_M * F.sin(F.radians(lat))
-    return ring * F.cos(F.radians(lon)), ring * F.sin(F.radians(lon)), z
+    return F.struct(
+        (ring * F.cos(F.radians(lon))).alias("x"),
+        (ring * F.sin(F.radians(lon))).alias("y"),
+        (EARTH_RADIUS_M * F.sin(F.radians(lat))).alias("z"),
+    )
+
+
+def chord_m(a: Column, b: Column) -> Column:
+    """The straight distance between two `earth_centred_m` positions."""
+    x, y, z = (a[axis] - b[axis] for axis in "xyz")
+    return F.sqrt(x * x + y * y + z * z)
+
+
+def arc_of_chord_m(chord: Column) -> Column:
+    """The great-circle distance that a chord spans."""
+    return 2 * EARTH_RADIUS_M * F.asin(chord / (2 * EARTH_RADIUS_M))
+
+
+def chord_of_arc_m(arc: float) -> float:
+    """The chord that spans a great-circle distance."""
+    return 2 * EARTH_RADIUS_M * math.sin(arc / (2 * EARTH_RADIUS_M))
 
 
 def point_to_segment_m(

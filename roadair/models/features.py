@@ -49,9 +49,12 @@ def is_held_out(test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> Colum
     return draw(seed) < test_share
 
 
-def with_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
+def with_split(
+    rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED
+) -> DataFrame:
     """Add `split`, which is 'train' or 'test'."""
-    return rows.withColumn("split", F.when(is_held_out(test_share, seed), "test").otherwise("train"))
+    side = F.when(is_held_out(test_share, seed), "test").otherwise("train")
+    return rows.withColumn("split", side)
 
 
 def prepare_examples(gold: DataFrame, *also: str) -> DataFrame:
@@ -65,5 +68,5 @@ def training_rows(examples: DataFrame) -> DataFrame:
 
 
 def held_out_rows(examples: DataFrame) -> DataFrame:
-    """The examples that are kept back to judge a model."""
+    """The examples that are kept back to test a model."""
     return examples.where(F.col("split") == "test")

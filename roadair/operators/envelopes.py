@@ -21,14 +21,12 @@ class Kind:
     Attributes:
         name: the member that holds the records.
         feed: the feed that lands it.
-        folder: where it lies, relative to the landing folder.
         header: the metadata beside the records.
         record: the declared shape of a record.
     """
 
     name: str
     feed: str
-    folder: str
     header: T.StructType
     record: T.StructType
 
@@ -36,9 +34,9 @@ class Kind:
 _AIR_HEADER = schemas.struct(run_ts=schemas.STRING, city=schemas.STRING)
 _TRAFFIC_HEADER = schemas.struct(run_ts=schemas.STRING, hour=schemas.INT)
 
-LOCATIONS = Kind("locations", "air", "air/locations", _AIR_HEADER, schemas.LOCATION)
-MEASUREMENTS = Kind("measurements", "air", "air/measurements", _AIR_HEADER, schemas.AIR_RECORD)
-SEGMENTS = Kind("segments", "traffic", "traffic", _TRAFFIC_HEADER, schemas.TRAFFIC_RECORD)
+LOCATIONS = Kind("locations", "air", _AIR_HEADER, schemas.LOCATION)
+MEASUREMENTS = Kind("measurements", "air", _AIR_HEADER, schemas.AIR_RECORD)
+SEGMENTS = Kind("segments", "traffic", _TRAFFIC_HEADER, schemas.TRAFFIC_RECORD)
 KINDS = (LOCATIONS, MEASUREMENTS, SEGMENTS)
 RECORD_KINDS = (MEASUREMENTS, SEGMENTS)
 

@@ -23,6 +23,8 @@ from roadair.operators.frames import (
 )
 from roadair.session import materialize
 
+_KEPT = ("location_id", "measured_at_utc", "station_id", "date_key", "hour", "value", "aqi")
+
 
 @dataclass(frozen=True)
 class FaultRules:
@@ -55,7 +57,7 @@ def flag_faults(air_silver: DataFrame, rules: FaultRules = FaultRules()) -> Data
     neighbours has none and cannot be seen to drift; its other faults are still found.
     """
     readings = materialize(_against_own_hours(_against_neighbours(air_silver, rules), rules))
-    judged = readings.join(_daily_norms(readings, rules), ["location_id", "date_key"])
+    with_norms = readings.join(_daily_norms(readings, rules), ["location_id", "date_key"])
 
     least_spike = F.greatest(
         rules.spike_steps * F.col("usual_step"), F.lit(math.log(rules.spike_factor))
@@ -69,22 +71,13 @@ def flag_faults(air_silver: DataFrame, rules: FaultRules = FaultRules()) -> Data
             "drift": F.col("drifting"),
         }
     )
-    return judged.select(
-        "location_id",
-        "measured_at_utc",
-        "value",
-        F.expm1(expected).alias("expected_pm25"),
-        fault.alias("fault"),
-    )
+    return with_norms.select(*_KEPT, F.expm1(expected).alias("expected_pm25"), fault.alias("fault"))
 
 
 def _against_neighbours(air_silver: DataFrame, rules: FaultRules) -> DataFrame:
     """Readings as a log `level`, with the median `city_level` of their hour."""
     readings = air_silver.select(
-        "location_id",
-        "date_key",
-        "measured_at_utc",
-        "value",
+        *_KEPT,
         F.log1p("value").alias("level"),
         F.lower(F.trim("city")).alias("city"),
         times.clock_hour_of_keys().alias("clock_hour"),

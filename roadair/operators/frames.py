@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # The number of slices into which a hot group is cut.
 SALTS = 1024
 
+# Only this many of the largest keys are sliced in a join; any other holds under 0.01% of the rows.
+HOT_KEYS = 10_000
+
 
 def with_column_once(frame: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a costly column that later filters read instead of computing it again.
@@ -59,6 +62,36 @@ def with_group_aggregates(
     return salted.join(groups, same_slice).drop("_salt", *twins.values())
 
 
+def balanced_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    rows_per_slice: int = 256,
+) -> DataFrame:
+    """An inner many-to-many join in which the pairs of a crowded key are shared among tasks.
+
+    Spark's own skew handling goes by input bytes, and misses a key that is small but makes many
+    pairs. Here such a key's `left` rows are cut into slices, each of which meets a copy of its
+    `right` rows. `left` is read twice.
+    """
+    crowded = F.broadcast(
+        left.groupBy(*keys)
+        .agg(F.least(F.ceil(F.count("*") / rows_per_slice), F.lit(SALTS)).alias("_slices"))
+        .where(F.col("_slices") > 1)
+        .orderBy(F.desc("_slices"), *keys)
+        .limit(HOT_KEYS)
+    )
+    slices = F.coalesce("_slices", F.lit(1))
+
+    def sliced(side: DataFrame, number: Column) -> DataFrame:
+        return side.join(crowded, list(keys), "left").withColumn("_slice", number).drop("_slices")
+
+    own_slice = sliced(left, F.pmod(F.xxhash64(*spread_by), slices))
+    every_slice = sliced(right, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return own_slice.join(every_slice, [*keys, "_slice"]).drop("_slice")
+
+
 def in_overlapping_blocks(
     frame: DataFrame, position: Column, size: int, look_back: int, look_ahead: int = 0
 ) -> DataFrame:

@@ -19,6 +19,9 @@ from roadair.session import materialize
 AQI_BAND_EDGES = (50, 100, 150, 200)
 PM25_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
 
+# The World Health Organization's guideline for the 24-hour mean, in µg/m³.
+DAILY_PM25_GUIDELINE = 15.0
+
 # Neighbouring hot spots are handed to the same task in tiles of this many cells and hours a side.
 _TILE = 64
 
@@ -58,6 +61,26 @@ def city_pm25_percentiles(valid_readings: DataFrame) -> DataFrame:
     )
 
 
+def guideline_exceedances(
+    air_silver: DataFrame, daily_limit: float = DAILY_PM25_GUIDELINE, least_hours: int = 18
+) -> DataFrame:
+    """For each sensor, the days whose mean PM2.5 is above a limit, among those it covers well."""
+    days = air_silver.groupBy("location_id", "date_key").agg(
+        F.count("*").alias("hours"), F.round(F.avg("value"), 6).alias("pm25")
+    )
+    worst = F.max(F.struct("pm25", "date_key"))
+    return (
+        days.where(F.col("hours") >= least_hours)
+        .groupBy("location_id")
+        .agg(
+            F.count("*").alias("covered_days"),
+            F.count_if(F.col("pm25") > daily_limit).alias("days_above"),
+            worst["date_key"].alias("worst_day"),
+            worst["pm25"].alias("worst_pm25"),
+        )
+    )
+
+
 def local_time_profile(valid_readings: DataFrame) -> DataFrame:
     """Each city's weekday and weekend rhythm by the local clock. A sensor counts once an hour."""
     local = F.col("local_time")

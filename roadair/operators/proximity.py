@@ -1,169 +1,110 @@
-"""Joins by distance and by time, written as equi-joins on buckets.
-
-Buckets only narrow the search. They are wide enough that no partner is missed, and the exact
-distance decides. Things at the very same place are collapsed before they are paired.
-"""
+"""Matching sensors, probe points and roads that are near each other in space or in time."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadair.functions import geo, times
-from roadair.functions.numeric import clamp, is_finite, unsigned_zero
-from roadair.operators.frames import in_overlapping_blocks, keep_greatest, with_group_aggregates
+from roadair.functions.numeric import is_finite
+from roadair.operators.frames import balanced_join, in_overlapping_blocks
+from roadair.operators.spatial import POINTS_PER_BOX, Grid, nearest
 from roadair.schemas import CELL_HOUR_KEY
 from roadair.session import materialize
 
-# Candidates this close to the least distance count as equally near.
-TIE_M = 0.001
-
 SEGMENT_REACH_M = 250.0
 SENSOR_REACH_M = 2_000.0
 LEAST_WEIGHTING_DISTANCE_M = 10.0
 
-# Buckets allow this much more than the reach, so that rounding cannot hide a partner.
-_SLACK = 1.001
-
-_SEGMENT_ENDS = ("lat1", "lon1", "lat2", "lon2")
-
-
-def _nearest(pairs: DataFrame, key: Sequence[str], tie_breakers: Sequence[str]) -> DataFrame:
-    """For each key, the pair with the least `tie_breakers` among those as good as nearest."""
-    measured = with_group_aggregates(
-        materialize(pairs), key, {"least": F.min("distance_m")}, spread_by=tie_breakers
-    )
-    return (
-        measured.where(F.col("distance_m") <= F.col("least") + TIE_M)
-        .groupBy(*key)
-        .agg(F.min(F.struct(*tie_breakers, "distance_m")).alias("winner"))
-        .select(*key, "winner.*")
-    )
+_POSITION = ["lat", "lon"]
+_PROBE = ["sample_lat", "sample_lon"]
+_SEGMENT_ENDS = ["lat1", "lon1", "lat2", "lon2"]
 
 
 def nearest_segment(
-    points: DataFrame, segments: DataFrame, reach_m: float = SEGMENT_REACH_M
+    points: DataFrame,
+    segments: DataFrame,
+    reach_m: float = SEGMENT_REACH_M,
+    points_per_box: int = POINTS_PER_BOX,
 ) -> DataFrame:
-    """Give each point (`lat`, `lon`) its nearest road segment; points without one are dropped.
-
-    The globe is cut into bands of latitude, and each band into buckets about as wide as high. A
-    segment is copied to the buckets along its course, so its cost grows with its length only.
-    """
-    reach = reach_m * _SLACK / geo.METRES_PER_DEGREE
-    height = 2 * reach
-    south, north = F.col("band") * height, (F.col("band") + 1) * height
-    poleward = F.greatest(F.abs(south), F.abs(north))
-    stretch = 1 / F.cos(F.radians(poleward))
-
-    def band(lat: Column) -> Column:
-        return F.floor(clamp(lat, -90.0, 90.0) / height)
-
-    def bucket(lon: Column) -> Column:
-        ordinary = F.floor(clamp(lon, -180.0, 180.0) / (height * stretch))
-        return F.when(poleward < 90, ordinary).otherwise(0)
-
-    lat1, lon1, lat2, lon2 = ends = [F.col(name) for name in _SEGMENT_ENDS]
-
-    def lon_at(lat: Column, if_level: float) -> Column:
-        along = F.coalesce(F.try_divide(lat - lat1, lat2 - lat1), F.lit(if_level))
-        return lon1 + clamp(along, 0.0, 1.0) * (lon2 - lon1)
-
-    crossings = lon_at(south - reach, if_level=0.0), lon_at(north + reach, if_level=1.0)
-    bands = F.sequence(band(F.least(lat1, lat2) - reach), band(F.greatest(lat1, lat2) + reach))
-    buckets = F.sequence(
-        bucket(F.least(*crossings) - reach * stretch),
-        bucket(F.greatest(*crossings) + reach * stretch),
-    )
-    details = [name for name in segments.columns if name not in ("segment_id", *_SEGMENT_ENDS)]
+    """Give each point (`lat`, `lon`) its nearest road segment; points without one are dropped."""
+    grid = Grid(reach_m)
+    segment = F.struct("segment_id", *segments.drop("segment_id", *_SEGMENT_ENDS).columns)
     roads = (
-        segments.where(is_finite(*ends))
+        segments.where(is_finite(*map(F.col, _SEGMENT_ENDS)))
         .groupBy(*_SEGMENT_ENDS)
-        .agg(F.min_by(F.struct("segment_id", *details), "segment_id").alias("segment"))
-        .withColumn("band", F.explode(bands))
-        .withColumn("bucket", F.explode(buckets))
+        .agg(F.min(segment).alias("segment"))
     )
-    lat, lon = F.col("lat"), F.col("lon")
-    pairs = (
-        points.select("lat", "lon")
-        .distinct()
-        .withColumn("band", band(lat))
-        .withColumn("bucket", bucket(lon))
-        .join(roads, ["band", "bucket"])
-        .select("lat", "lon", "segment", geo.point_to_segment_m(lat, lon, *ends).alias("distance_m"))
-        .where(F.col("distance_m") <= reach_m)
-    )
-    winners = materialize(_nearest(pairs, ["lat", "lon"], ["segment"]))
-    return points.join(winners, ["lat", "lon"]).select(*points.columns, "segment.*", "distance_m")
-
-
-def within_reach(
-    sensors: DataFrame, probes: DataFrame, reach_m: float, also_on: Sequence[str] = ()
-) -> DataFrame:
-    """Pair sensors (`lat`, `lon`) and probes (`sample_lat`, `sample_lon`) by `distance_m`.
-
-    Space is cut into cubes twice as wide as the reach, so a sensor looks into eight at most.
-    Unlike cells of latitude and longitude, cubes have no seam at the date line or the poles.
-    """
-    reach = reach_m * _SLACK
-    axes = ["cube_x", "cube_y", "cube_z"]
-    sensor, probe = (F.col("lat"), F.col("lon")), (F.col("sample_lat"), F.col("sample_lon"))
-
-    def cube(coordinate: Column) -> Column:
-        return F.floor(coordinate / (2 * reach))
-
-    sensors = sensors.withColumns(dict(zip(axes, geo.earth_centred_m(*sensor))))
-    for axis in axes:
-        around = F.sequence(cube(F.col(axis) - reach), cube(F.col(axis) + reach))
-        sensors = sensors.withColumn(axis, F.explode(around))
-    probes = probes.withColumns(dict(zip(axes, map(cube, geo.earth_centred_m(*probe)))))
-    return (
-        sensors.join(probes, [*axes, *also_on])
-        .drop(*axes)
-        .withColumn("distance_m", geo.great_circle_m(*sensor, *probe))
-        .where(F.col("distance_m") <= reach_m)
+    positions = points.where(is_finite(*map(F.col, _POSITION))).select(*_POSITION).distinct()
+    winners = nearest(
+        grid.place(positions, wrap=False),
+        grid.along_segments(roads),
+        geo.point_to_segment_m(*map(F.col, _POSITION + _SEGMENT_ENDS)),
+        reach_m,
+        ["segment"],
+        points_per_box,
     )
+    matched = points.join(materialize(winners), _POSITION)
+    return matched.select(*points.columns, "segment.*", "distance_m")
 
 
 def sensor_nearest_probe(
-    air_silver: DataFrame, samples: DataFrame, reach_m: float = SENSOR_REACH_M
+    air_silver: DataFrame,
+    samples: DataFrame,
+    reach_m: float = SENSOR_REACH_M,
+    points_per_box: int = POINTS_PER_BOX,
 ) -> DataFrame:
     """Each sensor's latest position and the nearest sampled road point, null if out of reach."""
-    position, point = ["lat", "lon"], ["sample_lat", "sample_lon"]
-    placed = air_silver.where(geo.is_on_earth(*map(F.col, position)))
+    grid = Grid(reach_m)
     sensors = materialize(
-        placed.groupBy("location_id").agg(
-            *(F.max_by(axis, "measured_at_utc").alias(axis) for axis in position)
-        )
+        air_silver.where(geo.is_on_earth(*map(F.col, _POSITION)))
+        .groupBy("location_id")
+        .agg(*(F.max_by(axis, "measured_at_utc").alias(axis) for axis in _POSITION))
     )
-    probes = (
-        samples.where(geo.is_on_earth(*map(F.col, point)))
-        .select(*(unsigned_zero(F.col(axis)).alias(axis) for axis in point))
-        .distinct()
+    probes = samples.where(geo.is_on_earth(*map(F.col, _PROBE))).select(*_PROBE).distinct()
+    winners = nearest(
+        grid.place(sensors.select(*_POSITION).distinct(), wrap=True),
+        grid.around_points(probes, *map(F.col, _PROBE)),
+        geo.great_circle_m(*map(F.col, _POSITION + _PROBE)),
+        reach_m,
+        _PROBE,
+        points_per_box,
     )
-    pairs = within_reach(sensors.select(*position).distinct(), probes, reach_m)
-    winners = materialize(_nearest(pairs, position, point))
-    return sensors.join(winners, position, "left").select(*sensors.columns, *point, "distance_m")
+    matched = sensors.join(materialize(winners), _POSITION, "left")
+    return matched.select(*sensors.columns, *_PROBE, "distance_m")
 
 
 def interpolate_pm25(
     air_silver: DataFrame, traffic_silver: DataFrame, reach_m: float = SENSOR_REACH_M
 ) -> DataFrame:
-    """Estimate PM2.5 at each road sample from that hour's sensors, by inverse squared distance."""
-    hour = ["date_key", "hour"]
+    """Estimate PM2.5 at each road sample from that hour's sensors, by inverse squared distance.
+
+    Every sensor in reach has its own weight, so each such pair must be visited. Sensors at one
+    position are summed first, and the pairs are summed where they meet instead of being shuffled.
+    """
+    grid, hour = Grid(reach_m), ["date_key", "hour"]
+    position, probe = list(map(F.col, _POSITION)), list(map(F.col, _PROBE))
     sensors = (
-        air_silver.where(geo.is_on_earth(F.col("lat"), F.col("lon")))
-        .groupBy(*hour, "lat", "lon")
+        air_silver.where(geo.is_on_earth(*position))
+        .groupBy(*hour, *_POSITION)
         .agg(F.count("*").alias("sensors"), F.sum("value").alias("pm25"))
     )
-    roads = traffic_silver.where(geo.is_on_earth(F.col("sample_lat"), F.col("sample_lon"))).select(
-        *CELL_HOUR_KEY, "sample_lat", "sample_lon"
+    sensors = grid.place(sensors, wrap=True).select(
+        "bucket", *hour, "sensors", "pm25", geo.earth_centred_m(*position).alias("sensor")
+    )
+    roads = traffic_silver.where(geo.is_on_earth(*probe)).select(
+        *CELL_HOUR_KEY, *_PROBE, geo.earth_centred_m(*probe).alias("road")
     )
-    weight = F.pow(F.greatest("distance_m", F.lit(LEAST_WEIGHTING_DISTANCE_M)), -2)
+    roads = grid.around_points(roads, *probe).drop(*_PROBE)
+
+    chord = geo.chord_m(F.col("sensor"), F.col("road"))
+    distance = F.greatest(geo.arc_of_chord_m(chord), F.lit(LEAST_WEIGHTING_DISTANCE_M))
+    weight = 1 / (F.col("distance_m") * F.col("distance_m"))
     estimate = F.sum(weight * F.col("pm25")) / F.sum(weight * F.col("sensors"))
     return (
-        within_reach(sensors, roads, reach_m, also_on=hour)
+        balanced_join(materialize(sensors), roads, ["bucket", *hour], spread_by=["sensor"])
+        .where(chord <= geo.chord_of_arc_m(reach_m))
+        .withColumn("distance_m", distance)
         .groupBy(*CELL_HOUR_KEY)
         .agg(F.sum("sensors").alias("sensors"), estimate.alias("estimated_pm25"))
     )

@@ -58,8 +58,8 @@ def traffic_rejection() -> Column:
 
 def rejected_air(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The raw readings that cleaning rejects, whole, with their `reason`."""
-    judged = with_column_once(records, "reason", air_rejection(rules))
-    return judged.where(F.col("reason").isNotNull())
+    checked = with_column_once(records, "reason", air_rejection(rules))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def suspect_traffic(records: DataFrame) -> DataFrame:
@@ -139,8 +139,10 @@ def row_audit(air_records: DataFrame, traffic_records: DataFrame, held_out: Colu
         F.count_if(in_gold & ~held_out).alias("train"),
         F.count_if(in_gold & held_out).alias("test"),
     )
-    feeds = [("air", air_records, air_rejection()), ("traffic", traffic_records, traffic_rejection())]
-    for feed, records, rejection in feeds:
+    for feed, records, rejection in (
+        ("air", air_records, air_rejection()),
+        ("traffic", traffic_records, traffic_rejection()),
+    ):
         validated = records.agg(
             F.count("*").alias(f"{feed}_raw"), F.count_if(rejection.isNull()).alias(f"{feed}_valid")
         )
@@ -216,7 +218,7 @@ def daily_distinct_counts(valid_readings: DataFrame) -> DataFrame:
     """
     identities = {
         "sensors": F.xxhash64("location_id"),
-        "cells": F.xxhash64(geo.cell_key(F.col("lat"), F.col("lon"))),
+        "cells": F.xxhash64(geo.on_grid(F.col("lat")), geo.on_grid(F.col("lon"))),
         "readings": F.xxhash64("location_id", "measured_at_utc"),
     }
     days = valid_readings.groupBy("date_key").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadair.functions import times
-from roadair.functions.numeric import pearson, varies
+from roadair.functions.numeric import CONSTANT_DEVIATION, pearson, varies
 from roadair.operators.frames import in_overlapping_blocks, with_every_key
 from roadair.operators.quantiles import approximate_quantiles, exact_quantiles
 from roadair.schemas import CELL_HOUR_KEY
@@ -29,6 +29,11 @@ CORRELATED_COLUMNS = ("avg_aqi", "avg_pm25", "avg_speed_kmph", "avg_congestion_i
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
+def _rounded_mean(name: str, places: int) -> Column:
+    """Aggregate. Summing noise is removed first, so that a true half always goes up."""
+    return F.round(F.round(F.avg(name), 10), places)
+
+
 def gold_preview(gold: DataFrame, rows: int = 20) -> DataFrame:
     """The first rows by cell, date and hour."""
     return gold.orderBy(*CELL_HOUR_KEY).limit(rows)
@@ -37,8 +42,8 @@ def gold_preview(gold: DataFrame, rows: int = 20) -> DataFrame:
 def rush_hour_comparison(gold: DataFrame) -> DataFrame:
     """Is the air worse at rush hour? Mean AQI and congestion in and outside it."""
     return gold.groupBy("is_rush_hour").agg(
-        F.round(F.avg("avg_aqi"), 1).alias("mean_aqi"),
-        F.round(F.avg("avg_congestion_index"), 3).alias("mean_congestion"),
+        _rounded_mean("avg_aqi", 1).alias("mean_aqi"),
+        _rounded_mean("avg_congestion_index", 3).alias("mean_congestion"),
     )
 
 
@@ -56,7 +61,7 @@ def hourly_profile(gold: DataFrame) -> DataFrame:
 
 def worst_pollution_hours(gold: DataFrame) -> DataFrame:
     """The 24 hours of the day ranked by mean AQI, worst first."""
-    hours = gold.groupBy("hour").agg(F.round(F.avg("avg_aqi"), 1).alias("avg_aqi"))
+    hours = gold.groupBy("hour").agg(_rounded_mean("avg_aqi", 1).alias("avg_aqi"))
     worst_first = Window.orderBy(F.desc("avg_aqi"), "hour")
     return hours.withColumn("position", F.row_number().over(worst_first))
 
@@ -169,6 +174,29 @@ def cell_traffic_effect(gold: DataFrame) -> DataFrame:
     return cells.withColumn("rush_uplift", F.col("rush_aqi") - F.col("other_aqi"))
 
 
+def controlled_congestion_effect(gold: DataFrame) -> DataFrame:
+    """The slope of AQI on congestion, plain and with fixed effects, one row per `control`.
+
+    Jams and dirty air share places and times of day, so the plain slope overstates what traffic
+    does. With a control, rows are compared only with others of the same cell, the same hour, or
+    both. The sums within these groups come from one pass and are then pooled.
+    """
+    aqi, congestion = F.col("avg_aqi"), F.col("avg_congestion_index")
+    controls = F.lit(["cell_and_hour", "cell", "hour", "none"])
+    groups = gold.cube("station_id", "hour").agg(
+        controls[F.grouping_id().cast("int")].alias("control"),
+        F.count("*").alias("hours"),
+        F.regr_sxx(aqi, congestion).alias("spread"),
+        F.regr_sxy(aqi, congestion).alias("shared"),
+    )
+    varied = F.sqrt(F.sum("spread") / F.sum("hours")) >= CONSTANT_DEVIATION
+    return groups.groupBy("control").agg(
+        F.count("*").alias("groups"),
+        F.sum("hours").alias("hours"),
+        F.when(varied, F.try_divide(F.sum("shared"), F.sum("spread"))).alias("slope"),
+    )
+
+
 def lagged_correlation(
     air_hourly: DataFrame, traffic_silver: DataFrame, max_lag: int = 6
 ) -> DataFrame:

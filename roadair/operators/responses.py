@@ -136,3 +136,23 @@ def quota_usage(responses: DataFrame, allowance: int = DAILY_ALLOWANCE) -> DataF
         .withColumn("failed", F.col("requests") - sum(F.col(name) for name in statuses))
         .join(overdrafts, day, "left")
     )
+
+
+def probe_yield(grid: DataFrame, responses: DataFrame, least_misses: int = 3) -> DataFrame:
+    """How each grid point's requests fared, and whether it is `roadless` and can be left out.
+
+    A point is roadless if the provider has said so `least_misses` times and never answered.
+    """
+    point = ["area_id", "lat", "lon"]
+    asked = responses.groupBy(*point).agg(
+        F.count("*").alias("requests"),
+        F.count_if(F.col("status") == HTTP_OK).alias("answered"),
+        F.count_if(F.col("status") == HTTP_NOT_FOUND).alias("no_road"),
+    )
+    counts = ["requests", "answered", "no_road"]
+    roadless = (F.col("answered") == 0) & (F.col("no_road") >= least_misses)
+    return (
+        grid.join(asked, point, "left")
+        .fillna(0, subset=counts)
+        .select(*grid.columns, *counts, roadless.alias("roadless"))
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadair.functions import geo, times
 from roadair.functions.numeric import pearson
-from roadair.operators.frames import with_group_aggregates
+from roadair.operators.frames import balanced_join, with_group_aggregates
 from roadair.operators.spells import merge_spells
 from roadair.schemas import CELL_HOUR_KEY
 from roadair.session import materialize
@@ -66,34 +66,23 @@ def colocated_agreement(
     """Compare the sensors that shared a cell for at least `least_hours`, one row per pair.
 
     Sensors that are alone, or too rarely in company to qualify, are removed before any pairing.
+    The pairs of an hour are summed where they meet, and a crowded hour is shared among tasks.
     """
     readings = air_silver.where(geo.is_whole_cell(F.col("station_id"))).select(
         *CELL_HOUR_KEY, "location_id", "value"
     )
-    in_company = materialize(
-        with_group_aggregates(
-            materialize(readings), CELL_HOUR_KEY, {"crowd": F.count("*")}, ["location_id"]
-        ).where(F.col("crowd") > 1)
-    )
+    in_company = with_group_aggregates(
+        materialize(readings), CELL_HOUR_KEY, {"crowd": F.count("*")}, spread_by=["location_id"]
+    ).where(F.col("crowd") > 1)
     regulars = with_group_aggregates(
-        in_company, ["location_id"], {"hours": F.count("*")}, spread_by=["date_key"]
+        materialize(in_company), ["location_id"], {"hours": F.count("*")}, spread_by=["date_key"]
     ).where(F.col("hours") >= least_hours)
 
-    slices = F.ceil(F.col("crowd") / sensors_per_slice)
-    own_slice = F.pmod(F.xxhash64("location_id"), slices)
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    a, b = (
-        regulars.select(
-            *CELL_HOUR_KEY,
-            slicing.alias("slice"),
-            F.col("location_id").alias(f"location_{side}"),
-            F.col("value").alias(side),
-        )
-        for side, slicing in (("a", own_slice), ("b", every_slice))
-    )
+    regulars = materialize(regulars.select(readings.columns))
+    a, b = (regulars.toDF(*CELL_HOUR_KEY, f"location_{side}", side) for side in "ab")
     difference = F.col("a") - F.col("b")
     return (
-        a.join(b, [*CELL_HOUR_KEY, "slice"])
+        balanced_join(a, b, CELL_HOUR_KEY, ["location_a"], sensors_per_slice)
         .where(F.col("location_a") < F.col("location_b"))
         .groupBy("location_a", "location_b")
         .agg(
@@ -106,6 +95,38 @@ def colocated_agreement(
     )
 
 
+def calibration_factors(
+    air_silver: DataFrame, least_peers: int = 3, least_hours: int = 24
+) -> DataFrame:
+    """The factor that would bring each sensor in line with the others of its city.
+
+    In each hour a reading is set against the geometric mean of its peers, itself left out.
+    `scatter` is the geometric deviation of those ratios: near 1, the sensor differs by a steady
+    factor, as with a bias; far above, it measures different air.
+    """
+    level = F.col("level")
+    readings = air_silver.where(F.col("city").isNotNull() & (F.col("value") > 0)).select(
+        "location_id", "city", "date_key", "hour", F.log("value").alias("level")
+    )
+    compared = with_group_aggregates(
+        materialize(readings),
+        ["city", "date_key", "hour"],
+        {"peers": F.count("*") - 1, "total": F.sum(level)},
+        spread_by=["location_id"],
+    )
+    shortfall = (F.col("total") - level) / F.col("peers") - level
+    return (
+        compared.where(F.col("peers") >= least_peers)
+        .groupBy("location_id")
+        .agg(
+            F.count("*").alias("hours"),
+            F.exp(F.avg(shortfall)).alias("factor"),
+            F.exp(F.stddev_pop(shortfall)).alias("scatter"),
+        )
+        .where(F.col("hours") >= least_hours)
+    )
+
+
 def reporting_hours(reading_times: DataFrame) -> DataFrame:
     """Distinct reading times, reduced to `first_seen`, `last_seen` and `readings` per hour."""
     measured_at = F.col("measured_at_utc")

@@ -39,6 +39,7 @@ def analyse(spark: SparkSession, gold_folder: str, output: str, model_folder: st
     def store(name: str) -> int:
         return replace_folder(data_sets[name](gold), output, name).count()
 
-    gold_rows, *sizes = side_by_side(spark, gold.count, *(partial(store, name) for name in data_sets))
+    writes = (partial(store, name) for name in data_sets)
+    gold_rows, *sizes = side_by_side(spark, gold.count, *writes)
     rows = [(name, size, gold_rows) for name, size in zip(data_sets, sizes)]
     return small_frame(spark, rows, struct(data_set=STRING, row_count=LONG, gold_rows=LONG))

@@ -18,7 +18,9 @@ from roadair.session import side_by_side
 from roadair.sources.store import DatedTable, Dates, Warehouse
 
 
-def upsert_air(records: DataFrame, table: DatedTable, rules: CleaningRules = DEFAULT_RULES) -> Dates:
+def upsert_air(
+    records: DataFrame, table: DatedTable, rules: CleaningRules = DEFAULT_RULES
+) -> Dates:
     """Merge raw readings into air silver and return the dates that they touch."""
     return table.merge(cleansing.clean_air(records, rules), cleansing.latest_air)
 
@@ -55,7 +57,9 @@ def with_change(before: DataFrame, after: DataFrame, key: list[str]) -> DataFram
     values = F.struct(*(name for name in after.columns if name not in key))
     earlier = F.col("earlier")
     change = (
-        F.when(earlier.isNull(), "inserted").when(earlier == values, "unchanged").otherwise("updated")
+        F.when(earlier.isNull(), "inserted")
+        .when(earlier == values, "unchanged")
+        .otherwise("updated")
     )
     compared = after.join(before.select(*key, values.alias("earlier")), key, "left")
     return compared.select(*after.columns, change.alias("change"))

@@ -10,26 +10,28 @@ from roadair.operators import runs
 from roadair.operators.envelopes import LOCATIONS, MEASUREMENTS, SEGMENTS, Kind, wrap
 from roadair.operators.requests import GRID_STEPS
 from roadair.session import side_by_side
-from roadair.sources.landing import append_envelopes, land_once, read_bundles
+from roadair.sources.landing import Landing
 
 
-def land_air_runs(areas: DataFrame, sites: DataFrame, air_pages: DataFrame, landing: str) -> int:
+def land_air_runs(
+    areas: DataFrame, sites: DataFrame, air_pages: DataFrame, landing: Landing
+) -> int:
     """Add each air run's manifest and measurements to `landing`, unless they are there already.
 
     Returns the number of runs that could not land; they are logged with their reasons.
     """
     air = runs.assemble_air_runs(areas, sites, air_pages)
     skipped, *_ = side_by_side(
-        areas.sparkSession,
+        landing.spark,
         lambda: _log_skipped(air.outcomes, "air"),
-        lambda: land_once(air.manifests, landing, LOCATIONS),
-        lambda: land_once(air.measurements, landing, MEASUREMENTS),
+        lambda: landing.append_once(air.manifests, LOCATIONS),
+        lambda: landing.append_once(air.measurements, MEASUREMENTS),
     )
     return skipped
 
 
 def land_traffic_runs(
-    areas: DataFrame, flow_responses: DataFrame, landing: str, grid_steps: int = GRID_STEPS
+    areas: DataFrame, flow_responses: DataFrame, landing: Landing, grid_steps: int = GRID_STEPS
 ) -> int:
     """Add each traffic run's samples to `landing`, unless they are there already.
 
@@ -37,9 +39,9 @@ def land_traffic_runs(
     """
     traffic = runs.assemble_traffic_runs(areas, flow_responses, grid_steps)
     skipped, _ = side_by_side(
-        areas.sparkSession,
+        landing.spark,
         lambda: _log_skipped(traffic.outcomes, "traffic"),
-        lambda: land_once(traffic.segments, landing, SEGMENTS),
+        lambda: landing.append_once(traffic.segments, SEGMENTS),
     )
     return skipped
 
@@ -48,12 +50,12 @@ def _log_skipped(outcomes: DataFrame, feed: str) -> int:
     return log_findings(outcomes.where(F.col("outcome") != runs.OK), f"{feed} runs skipped")
 
 
-def replay_records(records: DataFrame, kind: Kind, landing: str) -> DataFrame:
+def replay_records(records: DataFrame, kind: Kind, landing: Landing) -> DataFrame:
     """Add stored raw records to `landing` again, and sum up that feed's bundles by `run_ts`."""
-    append_envelopes(wrap(records, kind), landing, kind)
+    landing.append(wrap(records, kind), kind)
     size = F.array_size(F.col(kind.name)[kind.record.names[0]])
     return (
-        read_bundles(records.sparkSession, landing, kind)
+        landing.bundles(kind)
         .groupBy(F.lit(kind.feed).alias("feed"), "run_ts")
         .agg(
             F.sum(size).alias("records"),

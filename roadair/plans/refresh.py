@@ -11,8 +11,9 @@ from roadair.operators.cleansing import DEFAULT_RULES, CleaningRules
 from roadair.operators.requests import GRID_STEPS
 from roadair.plans.land import land_air_runs, land_traffic_runs
 from roadair.plans.rebuild import rebuild_from_landing
-from roadair.sources import catalog, landing
+from roadair.sources import catalog
 from roadair.sources.inputs import read_input
+from roadair.sources.landing import Landing, Layout
 from roadair.sources.store import Warehouse
 
 
@@ -31,6 +32,7 @@ class Settings:
         grid_steps: the steps of the probe grid along each side of an area's box.
         strict: fail if any run cannot land, instead of reporting and skipping it.
         rules: the rules of cleaning.
+        layout: the subfolders of the landing folder.
     """
 
     inputs: str
@@ -44,6 +46,7 @@ class Settings:
     grid_steps: int = GRID_STEPS
     strict: bool = False
     rules: CleaningRules = DEFAULT_RULES
+    layout: Layout = Layout()
 
 
 def refresh(spark: SparkSession, settings: Settings) -> str:
@@ -52,6 +55,7 @@ def refresh(spark: SparkSession, settings: Settings) -> str:
     The first step that fails raises `StepFailed`. Every step can be repeated without losing or
     doubling rows, so the way to resume is to run again.
     """
+    landing = Landing(spark, settings.landing, settings.layout)
     warehouse = Warehouse.at(spark, settings.silver, settings.gold)
 
     def table(name: str) -> DataFrame:
@@ -62,13 +66,12 @@ def refresh(spark: SparkSession, settings: Settings) -> str:
             raise RuntimeError(f"{skipped_runs} runs could not land")
 
     with step("land air runs"):
-        check(land_air_runs(table("areas"), table("sites"), table("air_pages"), settings.landing))
+        check(land_air_runs(table("areas"), table("sites"), table("air_pages"), landing))
     with step("land traffic runs"):
         responses = table("flow_responses")
-        check(land_traffic_runs(table("areas"), responses, settings.landing, settings.grid_steps))
+        check(land_traffic_runs(table("areas"), responses, landing, settings.grid_steps))
     with step("rebuild silver and gold"):
-        files = landing.read_landing(spark, settings.landing, settings.archive)
-        rebuild_from_landing(files, warehouse, settings.rules)
+        rebuild_from_landing(landing.read(settings.archive), warehouse, settings.rules)
     with step("register gold"):
         return catalog.register_table(
             warehouse.gold, settings.database, settings.table, settings.database_folder

@@ -14,7 +14,7 @@ from roadair.plans import land
 from roadair.queries.dataset import Dataset
 from roadair.schemas import RUN_KEY, TRAFFIC_RECORD
 from roadair.session import materialize, side_by_side, work_folder
-from roadair.sources import landing
+from roadair.sources.landing import Landing, Layout
 
 # The moments at which the ready-made queries look, unless they are given another.
 NEXT_RUN_AT = datetime(2024, 3, 7, tzinfo=UTC)
@@ -44,7 +44,7 @@ def run_stamps(spark: SparkSession, folder: str) -> DataFrame:
     stamped = air_runs.select(
         *RUN_KEY, *requests.request_window(F.col("run_at"), F.col("lookback_days"))
     )
-    return stamped.withColumn("folder", landing.bundle_folder(envelopes.MEASUREMENTS))
+    return stamped.withColumn("folder", Layout().bundle_folder(envelopes.MEASUREMENTS))
 
 
 def measurement_window(spark: SparkSession, folder: str, as_of: datetime = WINDOW_END) -> DataFrame:
@@ -106,6 +106,12 @@ def request_quota_usage(spark: SparkSession, folder: str) -> DataFrame:
     return responses.quota_usage(Dataset(spark, folder)["flow_responses"])
 
 
+def probe_point_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """Which probe points never find a road, and so only use up the allowance."""
+    data = Dataset(spark, folder)
+    return responses.probe_yield(requests.sample_grid(data["areas"]), data["flow_responses"])
+
+
 def empty_feed_check(spark: SparkSession, folder: str) -> DataFrame:
     """For every captured run, whether it can land and how many records it would bring."""
     data = Dataset(spark, folder)
@@ -120,18 +126,18 @@ def empty_feed_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def land_air_run(spark: SparkSession, folder: str) -> DataFrame:
     """Land the captured air runs, and return their readings as read back."""
-    data, output = Dataset(spark, folder), work_folder(spark, "landing")
-    land.land_air_runs(data["areas"], data["sites"], data["air_pages"], output)
-    return cleansing.flatten_air(_landed(spark, output, envelopes.MEASUREMENTS))
+    data, landing = Dataset(spark, folder), Landing(spark, work_folder(spark, "landing"))
+    land.land_air_runs(data["areas"], data["sites"], data["air_pages"], landing)
+    return cleansing.flatten_air(_landed(landing, envelopes.MEASUREMENTS))
 
 
 def land_traffic_run(spark: SparkSession, folder: str) -> DataFrame:
     """Land the captured traffic runs, and return their samples as read back."""
-    data, output = Dataset(spark, folder), work_folder(spark, "landing")
-    land.land_traffic_runs(data["areas"], data["flow_responses"], output)
-    samples = _landed(spark, output, envelopes.SEGMENTS)
+    data, landing = Dataset(spark, folder), Landing(spark, work_folder(spark, "landing"))
+    land.land_traffic_runs(data["areas"], data["flow_responses"], landing)
+    samples = _landed(landing, envelopes.SEGMENTS)
     return samples.withColumn("captured_at", times.parse_iso_instant(F.col("captured_at")))
 
 
-def _landed(spark: SparkSession, output: str, kind: envelopes.Kind) -> DataFrame:
-    return landing.read_bundles(spark, output, kind).select("area_id", "run_ts", F.inline(kind.name))
+def _landed(landing: Landing, kind: envelopes.Kind) -> DataFrame:
+    return landing.bundles(kind).select("area_id", "run_ts", F.inline(kind.name))

@@ -70,7 +70,8 @@ NEAREST_SEGMENT = f"""
         FROM planar),
     tied AS (
         SELECT * FROM measured WHERE distance_m <= 250
-        QUALIFY distance_m - min(distance_m) OVER (PARTITION BY area_id, lat_step, lon_step) <= 1e-3)
+        QUALIFY distance_m <= 1e-3 + min(distance_m)
+            OVER (PARTITION BY area_id, lat_step, lon_step))
     SELECT area_id, lat_step, lon_step, segment_id, distance_m, currentSpeed, freeFlowSpeed
     FROM tied
     QUALIFY segment_id = min(segment_id) OVER (PARTITION BY area_id, lat_step, lon_step)"""
@@ -105,7 +106,8 @@ FLOW_RESPONSE_DECODE = f"""
         QUALIFY response_id = max(response_id) OVER (PARTITION BY area_id, run_at, lat, lon))
     WHERE status = 200 AND json_type(element) = 'OBJECT'"""
 
-_FLOW = "currentSpeed, freeFlowSpeed, currentTravelTime, freeFlowTravelTime, confidence, roadClosure"
+_FLOW = """
+    currentSpeed, freeFlowSpeed, currentTravelTime, freeFlowTravelTime, confidence, roadClosure"""
 _STAMP = r"""
     regexp_replace(printf('%.2f_%.2f', lat, lon), '(\.\d)0', '\1', 'g') AS station_id,
     lat AS sample_lat, lon AS sample_lon, hour(run_at)::INT AS hour"""
@@ -124,6 +126,13 @@ REQUEST_QUOTA_USAGE = f"""
         FROM ({_FLOW_RESPONSES}))
     GROUP BY ALL"""
 
+PROBE_POINT_YIELD = f"""
+    SELECT area_id, lat_step, lon_step, lat, lon, count(response_id) AS requests,
+        count(*) FILTER (status = 200) AS answered, count(*) FILTER (status = 404) AS no_road,
+        answered = 0 AND no_road >= 3 AS roadless
+    FROM ({BBOX_SAMPLE_GRID}) LEFT JOIN flow_responses USING (area_id, lat, lon)
+    GROUP BY 1, 2, 3, 4, 5"""
+
 _FAILED_RUNS = f"""
     SELECT DISTINCT area_id, run_at
     FROM ({_AIR_PAGES}) JOIN ({LOCATIONS_BY_CITY}) USING (area_id, location_id)

@@ -18,6 +18,11 @@ def city_pm25_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return pollution.city_pm25_percentiles(Dataset(spark, folder).valid_air())
 
 
+def guideline_exceedances(spark: SparkSession, folder: str) -> DataFrame:
+    """On how many well-covered days each sensor's mean PM2.5 was above the health guideline."""
+    return pollution.guideline_exceedances(Dataset(spark, folder).air_values())
+
+
 def local_time_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's weekday and weekend rhythm of PM2.5 by the local clock."""
     return pollution.local_time_profile(Dataset(spark, folder).valid_air())

@@ -13,6 +13,13 @@ CITY_DAILY_ROLLUP = f"""
         count(*) FILTER (aqi > 200) AS hours_above_200
     FROM ({shared.AIR_SILVER}) GROUP BY ROLLUP (city, date_key) HAVING count(*) > 0"""
 
+GUIDELINE_EXCEEDANCES = f"""
+    SELECT location_id, count(*) AS covered_days, count(*) FILTER (pm25 > 15) AS days_above,
+        last(date_key ORDER BY pm25, date_key) AS worst_day, max(pm25) AS worst_pm25
+    FROM (SELECT location_id, date_key, {shared.rounded("avg(value)", 6)} AS pm25
+        FROM ({shared.AIR_SILVER}) GROUP BY ALL HAVING count(*) >= 18)
+    GROUP BY 1"""
+
 _LOCAL_TIME = shared.air_time("left(date_local, 19) || 'Z'")
 
 LOCAL_TIME_PROFILE = f"""

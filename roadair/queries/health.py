@@ -66,6 +66,11 @@ def colocated_sensor_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return sensors.colocated_agreement(Dataset(spark, folder).air_values())
 
 
+def sensor_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """The factor that would bring each sensor in line with the rest of its city."""
+    return sensors.calibration_factors(Dataset(spark, folder).air_silver())
+
+
 def sensor_fault_detection(spark: SparkSession, folder: str) -> DataFrame:
     """The clean readings that are stuck, spiking or drifting by their sensor's own norms."""
     flagged = faults.flag_faults(Dataset(spark, folder).air_silver())

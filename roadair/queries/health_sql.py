@@ -95,6 +95,16 @@ COLOCATED_SENSOR_AGREEMENT = f"""
     FROM silver a JOIN silver b USING (station_id, date_key, hour)
     WHERE a.location_id < b.location_id GROUP BY 1, 2 HAVING count(*) >= 24"""
 
+SENSOR_CALIBRATION = f"""
+    WITH ratios AS (
+        SELECT location_id, count(*) OVER peers AS peers,
+            avg(ln(value)) OVER peers - ln(value) AS gap
+        FROM ({shared.AIR_SILVER}) WHERE city IS NOT NULL AND value > 0
+        WINDOW peers AS (PARTITION BY city, date_key, hour
+            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW))
+    SELECT location_id, count(*) AS hours, exp(avg(gap)) AS factor, exp(stddev_pop(gap)) AS scatter
+    FROM ratios WHERE peers >= 3 GROUP BY 1 HAVING count(*) >= 24"""
+
 EXACT_DAILY_DISTINCT_COUNTS = f"""
     SELECT date_key, count(*) AS records, count(DISTINCT location_id) AS sensors,
         count(DISTINCT station_id) AS cells,

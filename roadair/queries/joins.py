@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadair.operators import cleansing, gold, proximity
+from roadair.operators import cleansing, faults, gold, proximity
 from roadair.queries.dataset import Dataset
 from roadair.sources.store import read_gold
 
@@ -15,7 +15,7 @@ def air_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def traffic_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly traffic of every cell, from all valid samples rather than the one that silver keeps."""
+    """Hourly traffic of every cell, from all valid samples, not just those in silver."""
     return gold.traffic_hourly(cleansing.parse_traffic(Dataset(spark, folder).valid_traffic()))
 
 
@@ -29,6 +29,13 @@ def air_traffic_join_rekeyed(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).gold(cleansing.CleaningRules(rekey_traffic=True))
 
 
+def gold_without_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold from only those readings that are not stuck, spiking or drifting."""
+    data = Dataset(spark, folder)
+    sound = faults.flag_faults(data.air_silver()).where("fault IS NULL")
+    return gold.join_feeds(sound, data.traffic_speeds())
+
+
 def air_traffic_asof(spark: SparkSession, folder: str) -> DataFrame:
     """Each clean reading with its cell's latest road sample of the three hours before."""
     data = Dataset(spark, folder)

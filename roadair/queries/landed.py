@@ -9,6 +9,7 @@ from roadair.operators.envelopes import MEASUREMENTS, SEGMENTS
 from roadair.plans.land import replay_records
 from roadair.queries.dataset import Dataset
 from roadair.session import side_by_side, work_folder
+from roadair.sources.landing import Landing
 
 
 def landing_json_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,10 +52,10 @@ def landing_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_json_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write both record tables back as bounded envelopes, and count what is read back."""
-    data, output = Dataset(spark, folder), work_folder(spark, "landing")
+    data, landing = Dataset(spark, folder), Landing(spark, work_folder(spark, "landing"))
     air, traffic = side_by_side(
         spark,
-        lambda: replay_records(data["air_records"], MEASUREMENTS, output),
-        lambda: replay_records(data["traffic_records"], SEGMENTS, output),
+        lambda: replay_records(data["air_records"], MEASUREMENTS, landing),
+        lambda: replay_records(data["traffic_records"], SEGMENTS, landing),
     )
     return air.unionByName(traffic)

@@ -6,7 +6,8 @@ constant or independent of each other.
 
 from roadair.queries import dataset_sql as shared
 
-_CYCLE = "sin(2 * pi() * hour / 24) AS hour_sin, cos(2 * pi() * hour / 24) AS hour_cos"
+_ANGLE = "2 * pi() * (hour % 24) / 24"
+_CYCLE = f"sin({_ANGLE}) AS hour_sin, cos({_ANGLE}) AS hour_cos"
 _NAMES = ["avg_speed_kmph", "avg_congestion_index", "is_rush_hour", "hour_sin", "hour_cos"]
 _KEY = "station_id, date_key, hour"
 
@@ -14,7 +15,7 @@ _KEY = "station_id, date_key, hour"
 def feature_list(speed: str = "avg_speed_kmph", congestion: str = "avg_congestion_index") -> str:
     """The five features as the list `x`."""
     return f"""[{speed}, {congestion}, is_rush_hour::INT,
-        sin(2 * pi() * hour / 24), cos(2 * pi() * hour / 24)]::DOUBLE[] AS x"""
+        sin({_ANGLE}), cos({_ANGLE})]::DOUBLE[] AS x"""
 
 
 def _fits(rows: str, penalty: str = "0", size: int = 5) -> str:
@@ -57,7 +58,8 @@ _R2 = """CASE WHEN count(error) < 2 THEN NULL
     ELSE 1 - avg(error ** 2) / var_pop(y) END AS r2"""
 
 MODEL_COMPLETE_CASES = f"""
-    SELECT * FROM ({shared.GOLD}) WHERE NOT isnan(avg_aqi + avg_speed_kmph + avg_congestion_index)"""
+    SELECT * FROM ({shared.GOLD})
+    WHERE NOT isnan(avg_aqi + avg_speed_kmph + avg_congestion_index)"""
 
 CYCLICAL_HOUR = f"SELECT scenario_id, hour, {_CYCLE} FROM scenarios"
 

@@ -71,6 +71,11 @@ def cell_traffic_effect(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cell_traffic_effect(Dataset(spark, folder).gold())
 
 
+def controlled_congestion_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the link between congestion and AQI remains with place and hour held fixed."""
+    return reports.controlled_congestion_effect(Dataset(spark, folder).gold())
+
+
 def lagged_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """By how many hours pollution trails congestion, from six before to six after."""
     data = Dataset(spark, folder)

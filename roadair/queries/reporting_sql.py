@@ -3,14 +3,16 @@
 from roadair.queries import dataset_sql as shared
 from roadair.queries.dataset_sql import GOLD
 
+_MEAN_AQI = shared.rounded("round(avg(avg_aqi), 10)", 1)
+
 RUSH_HOUR_COMPARISON = f"""
-    SELECT is_rush_hour, {shared.rounded("avg(avg_aqi)", 1)} AS mean_aqi,
-        {shared.rounded("avg(avg_congestion_index)", 3)} AS mean_congestion
+    SELECT is_rush_hour, {_MEAN_AQI} AS mean_aqi,
+        {shared.rounded("round(avg(avg_congestion_index), 10)", 3)} AS mean_congestion
     FROM ({GOLD}) GROUP BY ALL"""
 
 WORST_POLLUTION_HOURS = f"""
     SELECT *, row_number() OVER (ORDER BY avg_aqi DESC, hour)::INT AS position
-    FROM (SELECT hour, {shared.rounded("avg(avg_aqi)", 1)} AS avg_aqi FROM ({GOLD}) GROUP BY 1)"""
+    FROM (SELECT hour, {_MEAN_AQI} AS avg_aqi FROM ({GOLD}) GROUP BY 1)"""
 
 GOLD_PREVIEW = f"SELECT * FROM ({GOLD}) ORDER BY station_id, date_key, hour LIMIT 20"
 
@@ -75,6 +77,20 @@ CELL_TRAFFIC_EFFECT = f"""
         avg(avg_aqi) FILTER (NOT is_rush_hour) AS other_aqi, rush_aqi - other_aqi AS rush_uplift
     FROM ({GOLD}) GROUP BY 1"""
 
+CONTROLLED_CONGESTION_EFFECT = f"""
+    WITH grouped AS (
+        SELECT avg_aqi, avg_congestion_index,
+            unnest(['none', 'cell', 'hour', 'cell_and_hour']) AS control,
+            unnest(['', station_id, hour::VARCHAR, hour || '@' || station_id]) AS key
+        FROM ({GOLD})),
+    centred AS (
+        SELECT control, key, avg_aqi - avg(avg_aqi) OVER alike AS y,
+            avg_congestion_index - avg(avg_congestion_index) OVER alike AS x
+        FROM grouped WINDOW alike AS (PARTITION BY control, key))
+    SELECT control, count(DISTINCT key) AS "groups", count(*) AS hours,
+        CASE WHEN stddev_pop(x) >= 1e-9 THEN regr_slope(y, x) END AS slope
+    FROM centred GROUP BY 1"""
+
 LAGGED_CORRELATION = f"""
     WITH lags AS (SELECT unnest(range(-6, 7))::INT AS lag_hours),
     shifted AS (
@@ -92,7 +108,8 @@ LAGGED_CORRELATION = f"""
 GOLD_ANALYSIS = f"""
     WITH sizes AS (
         SELECT count(*) AS gold_rows, count(DISTINCT hour) AS hours,
-            count(DISTINCT is_rush_hour) AS labels, count(*) FILTER ({shared.DRAW} < 0.2) AS held_out,
+            count(DISTINCT is_rush_hour) AS labels,
+            count(*) FILTER ({shared.DRAW} < 0.2) AS held_out,
             (SELECT count(*) FROM ({CONGESTION_AQI_SCATTER})) AS bins
         FROM ({GOLD}))
     SELECT data_set, row_count, gold_rows

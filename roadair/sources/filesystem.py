@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -35,10 +36,13 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
-def uri_path(spark: SparkSession, location: str) -> str:
-    """`location` as the path part of a URI, which is how a scan reports its files."""
-    system, path = _resolve(spark, location)
-    return system.makeQualified(path).toUri().getRawPath()
+def relative_path(spark: SparkSession, uri: Column, folder: str) -> Column:
+    """The path below `folder` of a file whose URI a scan reports."""
+    system, path = _resolve(spark, folder)
+    root = system.makeQualified(path).toUri().getRawPath().rstrip("/") + "/"
+    without_host = F.regexp_replace(uri, "^[^/]*:(//[^/]*)?", "")
+    escaped = F.substr(without_host, F.lit(len(root) + 1))
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
 def as_glob(location: str) -> str:

@@ -13,6 +13,8 @@ that is not where an envelope belongs.
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,133 +33,136 @@ _BUNDLE_NAME = r"run_date=[^/]+/part-[^/]*\.json\z"
 _FILE_NAME = r"[^/]*\.json\z"
 
 
-def _kind(relative_path: Column, name_pattern: str) -> Column:
-    return first_that_applies(
-        {kind.name: relative_path.rlike(f"^{kind.folder}/{name_pattern}") for kind in KINDS}
-    ).alias("kind")
+@dataclass(frozen=True)
+class Layout:
+    """The subfolder of the landing folder for each kind of envelope."""
 
+    locations: str = "air/locations"
+    measurements: str = "air/measurements"
+    segments: str = "traffic"
 
-def archived_files(archive: DataFrame, root: str = ARCHIVE_ROOT) -> DataFrame:
-    """The files of an archive, batch or stream, whose landing folder was `root`."""
-    path = F.col("path")
-    relative_path = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1)))
-    return archive.select("path", "content", _kind(relative_path, _FILE_NAME))
+    def folder(self, kind: Kind) -> str:
+        """The subfolder of a kind."""
+        return getattr(self, kind.name).strip("/")
 
+    def bundle_folder(self, kind: Kind) -> Column:
+        """The subfolder in which a row's `run_ts` lands."""
+        return F.concat(F.lit(f"{self.folder(kind)}/run_date="), _run_date())
 
-def spread_for_parsing(files: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores, as parsing costs far more than reading.
-
-    An input with more splits than the cluster has cores is not shuffled.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() > cores:
-        return files
-    return files.repartition(cores, F.xxhash64("path", "content"))
-
-
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The files of the archive at `path`."""
-    apply_defaults(spark)
-    return spread_for_parsing(archived_files(spark.read.parquet(path)))
-
-
-def read_landing(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
-    """All landed files: those under `folder`, and those in `archive` if there is one."""
-    files = read_folder(spark, folder)
-    return files.unionByName(read_archive(spark, archive)) if archive else files
-
+    def kind_of(self, path: Column, name_pattern: str, root: str = "") -> Column:
+        """The kind in whose subfolder a path lies, provided that its name fits the pattern."""
+        places = {kind.name: re.escape(root + self.folder(kind)) for kind in KINDS}
+        return first_that_applies(
+            {name: path.rlike(f"^{place}/{name_pattern}") for name, place in places.items()}
+        )
 
-def read_folder(
-    spark: SparkSession, folder: str, modified_after: datetime | None = None
-) -> DataFrame:
-    """Every file under a landing folder, or just those that arrived after a given time.
 
-    As everywhere in Spark, files without bytes and names that begin with `_` or `.` are unseen.
-    """
-    options = {}
-    if modified_after:
-        utc_time = modified_after.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%S")
-        options = {"modifiedAfter": utc_time, "timeZone": "UTC"}
-    return _folder_files(spark, folder, options, streaming=False)
+def _run_date() -> Column:
+    digits = F.regexp_extract("run_ts", r"^\d{8}", 0)
+    return F.when(digits != "", digits).otherwise("unknown")
 
 
-def stream_folder(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The files under a landing folder, as they arrive."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    # By default a stream ignores files a week older than its newest, and so loses backfills.
-    return _folder_files(spark, folder, {**options, "maxFileAge": "36500d"}, streaming=True)
+def archived_files(archive: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    """The files of an archive, batch or stream. Their paths begin with `ARCHIVE_ROOT`."""
+    kind = layout.kind_of(F.col("path"), _FILE_NAME, ARCHIVE_ROOT)
+    return archive.select("path", "content", kind.alias("kind"))
 
 
-def _folder_files(spark: SparkSession, folder: str, options: dict, streaming: bool) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, layout: Layout = Layout()) -> DataFrame:
+    """The files of the archive at `path`."""
     apply_defaults(spark)
-    full_path = F.col("_metadata.file_path")
-    root_length = len(filesystem.uri_path(spark, folder).rstrip("/")) + 1
-    escaped = F.substr(F.regexp_replace(full_path, "^[^/]*:(//[^/]*)?", ""), F.lit(root_length + 1))
-    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-
-    def scan(bundles: bool) -> DataFrame:
-        reader = (spark.readStream if streaming else spark.read).options(**options)
-        return (
-            reader.text(folder, wholetext=not bundles, recursiveFileLookup=True)
-            .where(full_path.rlike(f"/{_BUNDLE_NAME}") == bundles)
-            .select(
-                path.alias("path"),
-                F.col("value").alias("content"),
-                _kind(path, _BUNDLE_NAME if bundles else _FILE_NAME),
-            )
-        )
-
-    return scan(bundles=False).unionByName(scan(bundles=True))
-
+    return spread_for_parsing(archived_files(spark.read.parquet(path), layout))
 
-def _run_date() -> Column:
-    digits = F.regexp_extract("run_ts", r"^\d{8}", 0)
-    return F.when(digits != "", digits).otherwise("unknown")
 
+def spread_for_parsing(files: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores, as parsing costs far more than reading.
 
-def bundle_folder(kind: Kind) -> Column:
-    """The folder, relative to the landing folder, in which a row's `run_ts` lands."""
-    return F.concat(F.lit(f"{kind.folder}/run_date="), _run_date())
+    An input with more splits than the cluster has cores is not shuffled.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() > cores:
+        return files
+    return files.repartition(cores, "path", F.octet_length("content"))
 
 
-def append_envelopes(envelopes: DataFrame, folder: str, kind: Kind) -> None:
-    """Add envelopes to a landing folder as bundles. No existing file is touched."""
-    (
-        envelopes.withColumn("run_date", _run_date())
-        .write.mode("append")
-        .partitionBy("run_date")
-        .json(filesystem.join(folder, kind.folder), compression="none", ignoreNullFields=False)
-    )
+@dataclass(frozen=True)
+class Landing:
+    """A landing folder. Files are only ever added to it."""
 
+    spark: SparkSession
+    path: str
+    layout: Layout = Layout()
 
-def read_bundles(spark: SparkSession, folder: str, kind: Kind) -> DataFrame:
-    """The envelopes that `append_envelopes` wrote, with the types and values that they had."""
-    schema = schemas.struct(
-        envelope_id=schemas.STRING,
-        area_id=schemas.LONG,
-        **schemas.fields_of(kind.header),
-        **{kind.name: T.ArrayType(kind.record)},
-        run_date=schemas.STRING,
-    )
-    location = filesystem.join(folder, kind.folder)
-    days = filesystem.join(location, "run_date=*")
-    if not filesystem.matches(spark, days):
-        return small_frame(spark, [], schema)
-    return spark.read.option("basePath", location).json(days, schema)
+    def read(self, archive: str | None = None) -> DataFrame:
+        """Every file under the folder, and those in `archive` if there is one.
 
+        As everywhere in Spark, files without bytes and names beginning with `_` or `.` are unseen.
+        """
+        files = self._files({}, streaming=False)
+        if archive:
+            return files.unionByName(read_archive(self.spark, archive, self.layout))
+        return files
 
-def land_once(envelopes: DataFrame, folder: str, kind: Kind) -> None:
-    """Append the envelopes whose `envelope_id` has not landed yet.
+    def read_since(self, moment: datetime) -> DataFrame:
+        """The files that arrived after `moment`."""
+        utc_time = moment.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%S")
+        return self._files({"modifiedAfter": utc_time, "timeZone": "UTC"}, streaming=False)
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The files as they arrive."""
+        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        # By default a stream ignores files a week older than its newest, and so loses backfills.
+        return self._files({**options, "maxFileAge": "36500d"}, streaming=True)
+
+    def bundles(self, kind: Kind) -> DataFrame:
+        """The envelopes that `append` wrote, with the types and values that they had."""
+        schema = schemas.struct(
+            envelope_id=schemas.STRING,
+            area_id=schemas.LONG,
+            **schemas.fields_of(kind.header),
+            **{kind.name: T.ArrayType(kind.record)},
+            run_date=schemas.STRING,
+        )
+        if not filesystem.matches(self.spark, self._days(kind)):
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.option("basePath", self._folder(kind)).json(self._days(kind), schema)
+
+    def append(self, envelopes: DataFrame, kind: Kind) -> None:
+        """Add envelopes as bundles."""
+        writer = envelopes.withColumn("run_date", _run_date()).write.partitionBy("run_date")
+        writer.json(self._folder(kind), mode="append", compression="none", ignoreNullFields=False)
+
+    def append_once(self, envelopes: DataFrame, kind: Kind) -> None:
+        """Add the envelopes whose `envelope_id` has not landed yet.
+
+        The bundles are themselves the record of what is done, so a job that was stopped at any
+        point can simply run again. Only the bundles of the days being landed are read.
+        """
+        fresh = envelopes.select("envelope_id", "area_id", *kind.header.names, kind.name)
+        if filesystem.matches(self.spark, self._days(kind)):
+            days = [day for (day,) in fresh.select(_run_date()).distinct().collect()]
+            landed = self.bundles(kind).where(F.col("run_date").isin(days))
+            fresh = fresh.join(landed.select("envelope_id"), "envelope_id", "left_anti")
+        self.append(fresh, kind)
+
+    def _folder(self, kind: Kind) -> str:
+        return filesystem.join(self.path, self.layout.folder(kind))
+
+    def _days(self, kind: Kind) -> str:
+        return filesystem.join(self._folder(kind), "run_date=*")
+
+    def _files(self, options: dict, streaming: bool) -> DataFrame:
+        apply_defaults(self.spark)
+        uri = F.col("_metadata.file_path")
+        path = filesystem.relative_path(self.spark, uri, self.path)
+
+        def scan(bundles: bool) -> DataFrame:
+            reader = (self.spark.readStream if streaming else self.spark.read).options(**options)
+            kind = self.layout.kind_of(path, _BUNDLE_NAME if bundles else _FILE_NAME)
+            return (
+                reader.text(self.path, wholetext=not bundles, recursiveFileLookup=True)
+                .where(uri.rlike(f"/{_BUNDLE_NAME}") == bundles)
+                .select(path.alias("path"), F.col("value").alias("content"), kind.alias("kind"))
+            )
 
-    The landed bundles are themselves the record of what is done, so a job that was stopped at any
-    point can simply run again. Only the bundles of the days being landed are read.
-    """
-    spark = envelopes.sparkSession
-    fresh = envelopes.select("envelope_id", "area_id", *kind.header.names, kind.name)
-    if filesystem.matches(spark, filesystem.join(folder, kind.folder, "run_date=*")):
-        days = [day for (day,) in fresh.select(_run_date()).distinct().collect()]
-        landed = read_bundles(spark, folder, kind).where(F.col("run_date").isin(days))
-        fresh = fresh.join(landed.select("envelope_id"), "envelope_id", "left_anti")
-    append_envelopes(fresh, folder, kind)
+        return scan(bundles=False).unionByName(scan(bundles=True))

@@ -7,9 +7,9 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from roadair import schemas
 from roadair.monitoring import Measured, counted
@@ -37,9 +37,20 @@ def replace_folder(rows: DataFrame, parent: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def dates_of(rows: DataFrame) -> set[date | None]:
-    """The distinct `date_key` values, which are as few as the days of the calendar."""
-    return {row.date_key for row in rows.select("date_key").distinct().collect()}
+def _distinct_dates() -> Column:
+    """Aggregate: the `date_key` values, as few as the calendar's days, with '' for null.
+
+    Dates travel to and from Spark as text, which keeps placeholders like 0001-01-01 intact.
+    """
+    return F.transform(F.collect_set(F.array("date_key")), lambda day: F.concat_ws("", day[0]))
+
+
+def _parse_dates(texts: Collection[str]) -> set[date | None]:
+    return {date.fromisoformat(text) if text else None for text in texts}
+
+
+def _dates_of(rows: DataFrame) -> set[date | None]:
+    return _parse_dates(rows.agg(_distinct_dates()).first()[0])
 
 
 @dataclass(frozen=True)
@@ -58,7 +69,7 @@ class DatedTable:
         """All rows, or those of some dates. Filters on `date_key` skip whole subfolders."""
         if not self.exists():
             return small_frame(self.spark, [], self.schema)
-        stored = schemas.struct(**schemas.fields_of(self.schema), **{PARTITION_COLUMN: schemas.DATE})
+        stored = StructType([*self.schema, StructField(PARTITION_COLUMN, schemas.DATE)])
         rows = (
             self.spark.read.schema(stored)
             .parquet(self.path)
@@ -67,7 +78,7 @@ class DatedTable:
         )
         if dates is None:
             return rows
-        wanted = F.col("date_key").isin([day for day in dates if day is not None])
+        wanted = F.col("date_key").isin([day.isoformat() for day in dates if day])
         return rows.where(wanted | F.col("date_key").isNull() if None in dates else wanted)
 
     def exists(self) -> bool:
@@ -102,7 +113,7 @@ class DatedTable:
         if not self.exists():
             return self._overwrite_dates(self._by_date(rows))
         rows = materialize(rows)
-        dates = dates_of(rows)
+        dates = _dates_of(rows)
         missing = rows.join(self.read(dates), self.schema.names, "left_anti")
         self._write(self._by_date(missing), "append")
         return dates
@@ -119,7 +130,7 @@ class DatedTable:
         if not self.exists():
             return self._overwrite_dates(self._by_date(rows))
         rows = materialize(rows.select(*map(quoted, self.schema.names)))
-        dates = dates_of(rows)
+        dates = _dates_of(rows)
         if dates:
             merged = self._by_date(resolve(self.read(dates).unionByName(rows)))
             merged.write.parquet(self._pending("rows"), mode="overwrite")
@@ -138,9 +149,9 @@ class DatedTable:
 
     def _overwrite_dates(self, rows: DataFrame) -> set[date | None]:
         """Replace the subfolders for which there are `rows`, and return their dates."""
-        written = Measured(rows, F.collect_set(F.concat_ws("", "date_key")))
+        written = Measured(rows, _distinct_dates())
         self._write(written.frame, "overwrite", scope="dynamic")
-        return {date.fromisoformat(day) if day else None for day in written.value()}
+        return _parse_dates(written.value())
 
     def _by_date(self, rows: DataFrame) -> DataFrame:
         """Gather each date for few, large files. Spark splits a date that is too big for a task."""

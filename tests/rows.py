@@ -128,7 +128,8 @@ def write_files(folder, contents: dict) -> str:
 def write_inputs(spark, folder, **tables) -> str:
     """Add a file of rows to each of the named input tables under `folder`."""
     for name, rows in tables.items():
-        frame(spark, name, rows).coalesce(1).write.parquet(f"{folder}/{name}.parquet", mode="append")
+        one_file = frame(spark, name, rows).coalesce(1)
+        one_file.write.parquet(f"{folder}/{name}.parquet", mode="append")
     return str(folder)
 
 

@@ -23,7 +23,9 @@ def test_worked_example_from_records_to_gold(spark):
         reading("1", "n/a", 9.0),
     ]
     traffic = [sample(8.1, 40), sample(8.75, 30), sample(12.1, 70), sample(13.1, 0)]
-    gold = gold_from_records(frame(spark, "air_records", air), frame(spark, "traffic_records", traffic))
+    gold = gold_from_records(
+        frame(spark, "air_records", air), frame(spark, "traffic_records", traffic)
+    )
     assert values(gold) == [
         ("51.51_-0.13", DAY, 8, 75.0, 23.7, 100.0, 2, 30.0, 0.5, True, 1),
         ("51.51_-0.13", DAY, 12, 150.0, 55.4, 150.0, 1, 70.0, 0.0, False, 1),
@@ -92,7 +94,9 @@ def dirty():
 
 def test_repeats_order_and_narrowing_change_nothing(spark, dirty):
     air, traffic = dirty
-    once = gold_from_records(frame(spark, "air_records", air), frame(spark, "traffic_records", traffic))
+    once = gold_from_records(
+        frame(spark, "air_records", air), frame(spark, "traffic_records", traffic)
+    )
     again = join_feeds(
         clean_air(frame(spark, "air_records", air[::-1] + air[:99]).repartition(5)),
         clean_traffic(frame(spark, "traffic_records", traffic[::-1] * 2).repartition(3)),

@@ -51,7 +51,8 @@ def test_train_then_predict(spark, tables, home, run, capsys):
 
     scenarios = f"{tables}/scenarios.parquet"
     assert run("score", "--situations", scenarios, "--output", home) == 0
-    assert spark.read.parquet(f"{home}/predictions").count() == spark.read.parquet(scenarios).count()
+    predictions = spark.read.parquet(f"{home}/predictions")
+    assert predictions.count() == spark.read.parquet(scenarios).count()
 
 
 def test_a_failed_step_is_named_and_ends_the_refresh(run, tmp_path, caplog):
@@ -64,7 +65,8 @@ def test_a_failed_step_is_named_and_ends_the_refresh(run, tmp_path, caplog):
 
 def test_rules_come_from_the_configuration(tmp_path):
     config = tmp_path / "roadair.toml"
-    config.write_text('gold = "a"\nmodel = "b"\n[rules]\nrush_hours = [6, 7]\nrekey_traffic = true\n')
+    lines = ['gold = "a"', 'model = "b"', "[rules]", "rush_hours = [6, 7]", "rekey_traffic = true"]
+    config.write_text("\n".join(lines))
     args = cli.parse_arguments(["--config", str(config), "train", "--gold", "c"])
     assert (args.gold, args.model) == ("c", "b")
     assert (args.rules.rush_hours, args.rules.rekey_traffic) == ((6, 7), True)

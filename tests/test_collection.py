@@ -9,7 +9,7 @@ import pytest
 from roadair.operators import requests, responses, runs
 from roadair.operators.envelopes import LOCATIONS, MEASUREMENTS, SEGMENTS, landed_records
 from roadair.plans.land import land_air_runs, land_traffic_runs
-from roadair.sources.landing import read_bundles, read_folder
+from roadair.sources.landing import Landing
 from tests.rows import DAY, at, data_files, frame, reading, values
 
 _response_ids = count()
@@ -91,8 +91,8 @@ def test_quota_is_exceeded_by_the_run_that_passes_it(spark):
 
 
 def test_request_plan_falls_back_to_a_week(spark):
-    lookbacks = [0, 2, None, -1, 3651]
-    areas = [{"area_id": n, "city": "Ashby", "lookback_days": days} for n, days in enumerate(lookbacks)]
+    lookbacks = enumerate([0, 2, None, -1, 3651])
+    areas = [{"area_id": n, "city": "Ashby", "lookback_days": days} for n, days in lookbacks]
     sites = [{"id": 7, "city": "Ashby"}, {"id": 8, "city": "ashby"}, {"id": 9}]
     plan = requests.air_request_plan(
         frame(spark, "areas", [*areas, {"area_id": 9}]), frame(spark, "sites", sites), at(days=9)
@@ -152,25 +152,26 @@ def test_every_run_gets_an_outcome(captured):
 
 def test_landing_again_adds_only_what_is_missing(spark, captured, tmp_path, caplog):
     areas, sites, pages, flows = captured
-    folder = str(tmp_path)
-    land_air_runs(areas, sites, pages.where("location_id = 2"), folder)
+    landing = Landing(spark, str(tmp_path))
+    land_air_runs(areas, sites, pages.where("location_id = 2"), landing)
     first_files = data_files(tmp_path)
 
     with caplog.at_level(logging.WARNING, "roadair"):
-        assert land_air_runs(areas, sites, pages, folder) == 3
+        assert land_air_runs(areas, sites, pages, landing) == 3
     for _ in range(2):
-        assert land_traffic_runs(areas, flows, folder) == 3
+        assert land_traffic_runs(areas, flows, landing) == 3
 
     assert "failed_fetch" in caplog.text and "no_locations" in caplog.text
     assert first_files < data_files(tmp_path)
-    files = read_folder(spark, folder)
+    files = landing.read()
     assert values(landed_records(files, MEASUREMENTS), "location_name", "city", "value") == [
         *(("", "Ashby", value) for value in (10, 11, 20)),
         ("2", "Ashby", 10),
     ]
     stamped = ("46.23_-0.0", "2024-01-01T00:00:00.000005+00:00", 0)
-    assert values(landed_records(files, SEGMENTS), "station_id", "captured_at", "hour") == [stamped] * 6
-    assert values(read_bundles(spark, folder, LOCATIONS), "run_ts", "locations.id") == [
+    samples = landed_records(files, SEGMENTS)
+    assert values(samples, "station_id", "captured_at", "hour") == [stamped] * 6
+    assert values(landing.bundles(LOCATIONS), "run_ts", "locations.id") == [
         (f"20240101T0{hour}0000", [1, 2]) for hour in range(3)
     ]
 

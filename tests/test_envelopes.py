@@ -8,7 +8,7 @@ from roadair.operators import landing_checks
 from roadair.operators.envelopes import MEASUREMENTS, SEGMENTS, landed_records, unwrap, wrap
 from roadair.plans import rebuild
 from roadair.plans.land import replay_records
-from roadair.sources import landing
+from roadair.sources.landing import Landing, Layout
 from roadair.sources.store import Warehouse
 from tests.rows import (
     INF,
@@ -132,14 +132,14 @@ def test_replay_is_an_exact_round_trip_and_keeps_other_files(spark, tmp_path):
     rows += [reading(location_name='Žel "x"\n 😀'), {"run_ts": "../odd"}, *[reading()] * 2500]
     records = frame(spark, "air_records", rows).coalesce(1)
     earlier = {"air/measurements/old.json": envelope("measurements", [reading()], indent=1)}
-    folder = write_files(tmp_path, earlier)
+    landing = Landing(spark, write_files(tmp_path, earlier))
 
-    summary = replay_records(records, MEASUREMENTS, folder)
+    summary = replay_records(records, MEASUREMENTS, landing)
 
     assert values(summary) == [("air", "../odd", 1, 1, 1), ("air", RUN, 2505, 3, 1000)]
-    bundles = landing.read_bundles(spark, folder, MEASUREMENTS)
+    bundles = landing.bundles(MEASUREMENTS)
     assert records.exceptAll(bundles.select(F.inline("measurements"), "run_ts")).isEmpty()
-    assert landed_records(landing.read_folder(spark, folder), MEASUREMENTS).count() == len(rows) + 1
+    assert landed_records(landing.read(), MEASUREMENTS).count() == len(rows) + 1
 
 
 def test_a_real_folder_reads_like_an_archive(spark, tmp_path):
@@ -149,10 +149,13 @@ def test_a_real_folder_reads_like_an_archive(spark, tmp_path):
         "traffic/held/c.json": GOOD,
         "air/locations/d.json": envelope("locations", [{"id": 1}]),
     }
-    folder = write_files(tmp_path / "landing zone", files)
+    landing = Landing(spark, write_files(tmp_path / "landing zone", files))
     expected = landed(spark, files).withColumn("path", F.substring("path", len("landing/") + 1, 99))
-    assert values(landing.read_folder(spark, folder)) == values(expected)
+    assert values(landing.read()) == values(expected)
 
     now = datetime.now(UTC)
-    assert landing.read_folder(spark, folder, now - timedelta(minutes=5)).count() == len(files)
-    assert landing.read_folder(spark, folder, now + timedelta(minutes=5)).isEmpty()
+    assert landing.read_since(now - timedelta(minutes=5)).count() == len(files)
+    assert landing.read_since(now + timedelta(minutes=5)).isEmpty()
+
+    elsewhere = Landing(spark, landing.path, Layout(segments="traffic/held"))
+    assert values(unwrap(elsewhere.read(), SEGMENTS), "path") == ["traffic/held/c.json"]

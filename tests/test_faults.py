@@ -40,7 +40,8 @@ def faults(spark):
         for hour, value in enumerate(readings.tolist())
         if hour % 17 != 5
     ]
-    flagged = values(flag_faults(frame(spark, AIR_SILVER, rows)), "location_id", "fault", "measured_at_utc")
+    silver = frame(spark, AIR_SILVER, rows)
+    flagged = values(flag_faults(silver), "location_id", "fault", "measured_at_utc")
     assert len(flagged) == len(rows)
     found = {}
     for name, fault, time in flagged:

@@ -47,7 +47,8 @@ def test_aqi_never_falls(evaluate):
 
 def test_congestion_index(check):
     free = dict.fromkeys([(70, 60), (30, 0), (30, None), (30, NAN)], 0)
-    check(indices.congestion_index, DOUBLE, {(30, 60): 0.5, (20, 60): 0.6667, (30, -60): 1.5, **free})
+    slowed = {(30, 60): 0.5, (20, 60): 0.6667, (30, -60): 1.5}
+    check(indices.congestion_index, DOUBLE, slowed | free)
 
 
 def test_rush_hour_flag(check):
@@ -56,7 +57,8 @@ def test_rush_hour_flag(check):
 
 
 def test_is_finite(check):
-    check(is_finite, DOUBLE, {1e308: True, -0.0: True, **dict.fromkeys([NAN, INF, -INF, None], False)})
+    not_finite = dict.fromkeys([NAN, INF, -INF, None], False)
+    check(is_finite, DOUBLE, {1e308: True, -0.0: True, **not_finite})
 
 
 def test_cell_key(check):
@@ -141,7 +143,8 @@ def test_instants_are_spelled_and_bucketed_in_utc(check):
 
 
 def test_hours_lie_on_a_circle(evaluate):
-    points = evaluate(lambda hour: F.array(*times.cyclical_hour(hour).values()), INT, [0, 6, 12, 30])
+    hours = [0, 6, 12, 30]
+    points = evaluate(lambda hour: F.array(*times.cyclical_hour(hour).values()), INT, hours)
     assert points[:3] == [pytest.approx(point, abs=1e-12) for point in ([0, 1], [1, 0], [0, -1])]
     assert points[3] == points[1]
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadair.functions.indices import RUSH_HOURS
-from roadair.models import clusters, convex, features, linear
+from roadair.models import clusters, convex, linear
 from roadair.models.features import FEATURES, prepare_examples, training_rows
 from roadair.models.linear import LinearModel
 from roadair.models.nonlinear import NonlinearModel
@@ -27,7 +27,8 @@ def planted(spark, target, size=3000, hours=range(24), free_flow=None):
         congestion = 1 - speed / (free_flow or generator.uniform(60, 120))
         aqi = target(speed, congestion, hour in RUSH_HOURS, generator.normal())
         situation = dict(zip(FEATURES, (speed, congestion, hour in RUSH_HOURS)))
-        rows.append({"station_id": str(number), "avg_aqi": aqi, "max_aqi": aqi, **keys(hour), **situation})
+        air = {"avg_aqi": aqi, "max_aqi": aqi}
+        rows.append({"station_id": str(number), **keys(hour), **situation, **air})
     incomplete = [{**rows[0], "avg_aqi": None}, {**rows[0], "avg_speed_kmph": NAN}]
     return prepare_examples(frame(spark, GOLD, rows + incomplete), "max_aqi")
 
@@ -36,6 +37,10 @@ def straight(speed, congestion, rush, noise):
     return 70 - 0.3 * speed + 40 * congestion + 10 * rush + 8 * noise
 
 
+def curved(speed, congestion, rush, noise):
+    return 200 * (congestion - 0.6) ** 2 + 60 * congestion * rush + noise
+
+
 def design(examples) -> tuple[np.ndarray, np.ndarray]:
     """The training rows in key order: ones and standardised features, and the target."""
     rows = training_rows(examples).orderBy("station_id").toArrow()
@@ -87,8 +92,9 @@ def test_a_saved_model_scores_as_before(spark, tmp_path):
 
     jam = {"avg_speed_kmph": 20, "avg_congestion_index": 0.5, "is_rush_hour": True, "hour": 2}
     unusable = [{name: None} for name in jam] + [{FEATURES[0]: NAN}, {FEATURES[1]: -INF}]
-    rows = [{"scenario_id": n, **jam, **change} for n, change in enumerate([{}, {"hour": 26}, *unusable])]
-    scored = values(linear.score(frame(spark, "scenarios", rows), model), "scenario_id", "predicted_aqi")
+    changes = enumerate([{}, {"hour": 26}, *unusable])
+    scenarios = frame(spark, "scenarios", [{"scenario_id": n, **jam, **new} for n, new in changes])
+    scored = values(linear.score(scenarios, model), "scenario_id", "predicted_aqi")
     assert [aqi for _, aqi in scored] == [pytest.approx(94)] * 2 + [None] * len(unusable)
 
 
@@ -139,11 +145,7 @@ def test_a_classifier_of_one_class_is_certain(spark):
         assert set(values(classified, "probability")) == {chance}
 
 
-@pytest.mark.parametrize(
-    ("target", "most"),
-    [(lambda s, c, rush, noise: 200 * (c - 0.6) ** 2 + 60 * c * rush + noise, 0.6), (straight, 1.02)],
-    ids=["curved", "straight"],
-)
+@pytest.mark.parametrize(("target", "most"), [(curved, 0.6), (straight, 1.02)])
 def test_the_challenger_against_the_linear_model(spark, tmp_path, target, most):
     examples = planted(spark, target)
     NonlinearModel.fit(training_rows(examples)).save(spark, str(tmp_path))
@@ -168,8 +170,9 @@ def cells_with_curves(spark, curves):
         for cell, curve in enumerate(curves)
         for hour, aqi in enumerate(curve)
     ]
-    unusable = [{**row, "station_id": "1.0"} for row in rows[:24]] + [{**rows[0], "station_id": "9_9"}]
-    return clusters.daily_profiles(frame(spark, GOLD, rows + unusable))
+    half_a_cell = [{**row, "station_id": "1.0"} for row in rows[:24]]
+    one_hour_only = [{**rows[0], "station_id": "9.0_9.0"}]
+    return clusters.daily_profiles(frame(spark, GOLD, rows + half_a_cell + one_hour_only))
 
 
 def test_clusters_are_stable_and_beat_quartiles(spark):

@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -15,8 +16,8 @@ ENDS = ("lat1", "lon1", "lat2", "lon2")
 
 
 def winner(distances: dict, reach: float):
-    least = min(distances.values())
-    tied = [(name, metres) for name, metres in distances.items() if metres <= min(reach, least + 1e-3)]
+    limit = min(reach, min(distances.values()) + 1e-3)
+    tied = [(name, metres) for name, metres in distances.items() if metres <= limit]
     return min(tied, default=None)
 
 
@@ -35,21 +36,29 @@ def on_sphere(a, b) -> float:
     return 6_371_000 * math.atan2(np.linalg.norm(np.cross(*ends)), np.dot(*ends))
 
 
-def test_nearest_segment(spark):
+@pytest.mark.parametrize("points_per_box", [2, 1000])
+def test_nearest_segment(spark, points_per_box):
     uniform = random.Random(1).uniform
     centres = [(0, 0), (46.2, -0.05), (-78, 179.99), (89.995, 10), (95, 200)]
     points = [(lat + uniform(-0.02, 0.02), lon + uniform(-0.05, 0.05)) for lat, lon in centres * 40]
     segments = [
         (lat + uniform(-0.003, 0.003), lon + uniform(-0.01, 0.01)) * 2 for lat, lon in points[::3]
     ]
-    segments += [(a, b, a + uniform(-0.01, 0.01), b + uniform(-0.01, 0.01)) for a, b, *_ in segments]
+    segments += [
+        (a, b, a + uniform(-0.01, 0.01), b + uniform(-0.01, 0.01)) for a, b, *_ in segments
+    ]
+    crowd = [(46.2 + uniform(0, 0.002), uniform(0, 0.002)) for _ in range(160)]
+    points += crowd[:80]
+    segments += [(a, b, a + uniform(0, 2e-4), b + uniform(0, 2e-4)) for a, b in crowd[80:]]
     segments += [(-3, -4, 3, 4), (46.21, -9, 46.21, 9), (-77, 179.98, -79, 179.98)]
     segments += [(*segment[2:], *segment[:2]) for segment in segments[-20:]] + segments[:5]
     rows = [{"segment_id": -n, **dict(zip(ENDS, ends))} for n, ends in enumerate(segments)]
     rows += [{**rows[0], "segment_id": -999 - n, "lat2": x} for n, x in enumerate([None, NAN, INF])]
 
     found = proximity.nearest_segment(
-        small_frame(spark, points, struct(lat=DOUBLE, lon=DOUBLE)), frame(spark, "road_segments", rows)
+        small_frame(spark, points, struct(lat=DOUBLE, lon=DOUBLE)),
+        frame(spark, "road_segments", rows),
+        points_per_box=points_per_box,
     )
 
     expected = [
@@ -70,6 +79,7 @@ def scattered(seed: int, each: int) -> list[tuple[float, float]]:
             (uniform(-0.06, 0.06), uniform(-0.06, 0.06)),
             (uniform(60, 60.05), uniform(-0.1, 0.1) % 360 - 180),
             (uniform(89.96, 90), uniform(-180, 180)),
+            (uniform(-45.003, -45), uniform(9, 9.003)),
         )
     ]
 
@@ -77,7 +87,7 @@ def scattered(seed: int, each: int) -> list[tuple[float, float]]:
 @pytest.fixture(scope="module")
 def feeds(spark):
     probes = scattered(1, 12) + [(30.0, 30.01), (30.0, 29.99)]
-    sensors = scattered(2, 20) + [(30.0, 30.0), probes[0], probes[0]]
+    sensors = scattered(2, 20) + [(30.0, 30.0), (90.0, 0.0), (60.02, 180.0), probes[0], probes[0]]
     air = [
         {"location_id": f"{n:03}", "lat": lat, "lon": lon, "value": n, "measured_at_utc": at(8)}
         for n, (lat, lon) in enumerate(sensors)
@@ -94,12 +104,16 @@ def feeds(spark):
     return sensors, probes, frame(spark, AIR_SILVER, air), frame(spark, TRAFFIC_SILVER, traffic)
 
 
-def test_nearest_probe(feeds):
+@pytest.mark.parametrize("points_per_box", [2, 1000])
+def test_nearest_probe(feeds, points_per_box):
     sensors, probes, air, traffic = feeds
     nearest = [winner({p: on_sphere(sensor, p) for p in probes}, 2000) for sensor in sensors]
     assert None in nearest
-    assert [row[1:] for row in values(proximity.sensor_nearest_probe(air, traffic))] == [
-        (*sensor, *best[0], pytest.approx(best[1], abs=1e-4)) if best else (*sensor, None, None, None)
+    matched = proximity.sensor_nearest_probe(air, traffic, points_per_box=points_per_box)
+    assert [row[1:] for row in values(matched)] == [
+        (*sensor, *best[0], pytest.approx(best[1], abs=1e-4))
+        if best
+        else (*sensor, None, None, None)
         for sensor, best in zip(sensors, nearest)
     ]
 
@@ -131,7 +145,7 @@ def test_as_of_join(spark):
     )
 
     def partner(time):
-        recent = [(m, n) for n, m in enumerate(moments) if 0 <= (time - m).total_seconds() <= 10_800]
+        recent = [(m, n) for n, m in enumerate(moments) if m <= time <= m + timedelta(hours=3)]
         return max(recent)[1] if recent else None
 
     assert values(joined, "station_id", "measured_at_utc", "currentSpeed") == [

@@ -20,7 +20,8 @@ def gold_rows(spark, **columns):
 
 
 def test_describe_interpolates_and_keeps_empty_columns(spark):
-    described = {row[0]: row[1:] for row in values(reports.describe(gold_rows(spark, avg_aqi=[1, 2, 3, 4])))}
+    gold = gold_rows(spark, avg_aqi=[1, 2, 3, 4])
+    described = {row[0]: row[1:] for row in values(reports.describe(gold))}
     assert described["avg_aqi"] == pytest.approx((4, 2.5, (5 / 3) ** 0.5, 1, 1.75, 2.5, 3.25, 4))
     assert described["max_aqi"] == (0, *[None] * 7)
 
@@ -39,7 +40,9 @@ def test_a_single_group_keeps_its_label(spark):
 
 def test_values_on_an_edge_fall_in_the_upper_bin(spark):
     gold = gold_rows(
-        spark, avg_congestion_index=[0.1499, 0.15, 0.95, 1e300], avg_aqi=[9.99, 29.9999999, 290, 300]
+        spark,
+        avg_congestion_index=[0.1499, 0.15, 0.95, 1e300],
+        avg_aqi=[9.99, 29.9999999, 290, 300],
     )
     assert values(reports.congestion_aqi_density(gold).drop("is_rush_hour")) == [
         (2, 0, 1),
@@ -88,7 +91,8 @@ def test_city_percentiles_are_near_their_ranks(spark, tables):
 
 def test_distinct_counts_are_close(spark, tables):
     exact = run_sql(health_sql.EXACT_DAILY_DISTINCT_COUNTS, tables).to_pylist()
-    estimated = {row.date_key: row for row in health.daily_distinct_counts_approx(spark, tables).collect()}
+    rows = health.daily_distinct_counts_approx(spark, tables).collect()
+    estimated = {row.date_key: row for row in rows}
     assert len(estimated) == len(exact)
     for day, records, *counts in map(dict.values, exact):
         assert estimated[day].records == records
@@ -99,7 +103,8 @@ def test_large_distinct_counts_ignore_repeats_and_order(spark):
     one = valid_air(frame(spark, "air_records", [reading()]))
     many = one.withColumn("location_id", F.explode(F.sequence(F.lit(1), F.lit(200_000))))
     once = values(quality.daily_distinct_counts(many).drop("records"))
-    assert once == values(quality.daily_distinct_counts(many.union(many).repartition(5)).drop("records"))
+    twice = many.union(many).repartition(5)
+    assert once == values(quality.daily_distinct_counts(twice).drop("records"))
     assert once[0][1] == pytest.approx(200_000, rel=0.03)
 
 

@@ -10,8 +10,8 @@ from roadair.operators.gold import gold_from_records
 from roadair.plans.land import replay_records
 from roadair.plans.training import fit_and_save
 from roadair.queries import streams_sql
-from roadair.sources import landing
 from roadair.sources.inputs import stream_input
+from roadair.sources.landing import Landing
 from roadair.sources.store import Warehouse, air_silver_table
 from roadair.streaming import monitors, tables, triggers
 from tests.compare import assert_same_rows, run_sql
@@ -96,9 +96,8 @@ def test_monitor(spark, tmp_path, feed, monitor, names, sql):
 
 def test_distinct_readings_are_only_ever_appended(spark, tmp_path, feed):
     job, snapshots = monitors.DistinctReadings(spark, str(tmp_path)), []
-    inputs = feed(
-        job.start, "air_records", after_each=lambda: snapshots.append(data_files(tmp_path / "readings"))
-    )
+    table = tmp_path / "readings"
+    inputs = feed(job.start, "air_records", after_each=lambda: snapshots.append(data_files(table)))
     assert snapshots[0] < snapshots[1]
     assert_same_rows(job.result(), run_sql(streams_sql.STREAM_DISTINCT_READINGS, inputs))
 
@@ -123,12 +122,12 @@ def test_scoring(spark, tmp_path, feed, gold):
 
 def test_gold_follows_a_landing_folder_of_files_and_bundles(spark, tmp_path, gold):
     warehouse = Warehouse.at(spark, str(tmp_path), str(tmp_path))
+    checkpoint = str(tmp_path / "checkpoint")
     for number, rows in enumerate(INSTALMENTS):
         text = envelope("measurements", rows["air_records"], indent=1)
         # The second file is cut short on purpose.
         files = {f"air/measurements/{number}.json": text, f"traffic/{number}.json": text[:99]}
-        folder = write_files(tmp_path / "landing", files)
-        replay_records(frame(spark, "traffic_records", rows["traffic_records"]), SEGMENTS, folder)
-        arriving = landing.stream_folder(spark, folder)
-        tables.maintain_warehouse(arriving, warehouse, str(tmp_path / "progress")).awaitTermination()
+        landing = Landing(spark, write_files(tmp_path / "landing", files))
+        replay_records(frame(spark, "traffic_records", rows["traffic_records"]), SEGMENTS, landing)
+        tables.maintain_warehouse(landing.stream(), warehouse, checkpoint).awaitTermination()
     assert_same_rows(warehouse.gold.read(), gold)

@@ -26,7 +26,9 @@ FIRST_FILES = {
 # On the first day a reading is revised and one comes late. On the second, the sensor had moved.
 SECOND_FILES = {
     "air/measurements/b.json": envelope(
-        "measurements", [reading("1", 8, 5.0), reading("1", 9), reading("1", 32, lat=0.0)], LATER_RUN
+        "measurements",
+        [reading("1", 8, 5.0), reading("1", 9), reading("1", 32, lat=0.0)],
+        LATER_RUN,
     ),
     "traffic/b.json": envelope("segments", [sample(speed=9.0, captured_at=None)], LATER_RUN),
 }
