@@ -103,9 +103,9 @@ def _land_traffic(spark: SparkSession, args: Namespace) -> None:
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild silver and gold from all landed files."""
-    files = _landing(spark, args).read(args.archive)
-    rebuild.rebuild_from_landing(files, _warehouse(spark, args), args.rules, args.infer_fields)
+    """Rebuild silver and gold from a landing folder, an archive or both."""
+    locations = (args.landing, args.silver, args.gold, args.archive)
+    rebuild.rebuild_tables(spark, *locations, args.rules, args.layout, args.infer_fields)
 
 
 def _update(spark: SparkSession, args: Namespace) -> None:
@@ -178,7 +178,7 @@ COMMANDS = {
     ),
     "land-air": Command(_land_air, "inputs landing"),
     "land-traffic": Command(_land_traffic, "inputs landing", "grid_steps"),
-    "rebuild": Command(_rebuild, "landing silver gold", "archive infer_fields"),
+    "rebuild": Command(_rebuild, "silver gold", "landing archive infer_fields"),
     "update": Command(_update, "landing silver gold", "since"),
     "follow": Command(_follow, "landing silver gold checkpoint", "every files_per_batch"),
     "register": Command(_register, "gold", _CATALOG),

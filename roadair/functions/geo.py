@@ -16,6 +16,7 @@ METRES_PER_DEGREE = 111_195.0
 CELL_PLACES = 2
 
 BBOX_CORNERS = ("min_lon", "min_lat", "max_lon", "max_lat")
+_TRAILING_ZEROS = r"(?<=\d)0+(?=_|$)"
 _DECIMAL_NUMBER = r"\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*"
 
 
@@ -29,14 +30,10 @@ def cell_key(lat: Column, lon: Column, places: int = CELL_PLACES) -> Column:
 
     A coordinate that is missing is left out along with the underscore.
     """
-
-    def spelled(coordinate: Column) -> Column:
-        digits = F.rtrim(on_grid(coordinate, places).cast("string"), F.lit("0"))
-        return F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
-
     if places < 1:
         raise ValueError(f"a cell needs at least one decimal place, got {places}")
-    return F.concat_ws("_", spelled(lat), spelled(lon))
+    padded = F.concat_ws("_", on_grid(lat, places), on_grid(lon, places))
+    return F.regexp_replace(padded, _TRAILING_ZEROS, "")
 
 
 def collector_cell_key(lat: Column, lon: Column) -> Column:

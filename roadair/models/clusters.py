@@ -6,7 +6,8 @@ the profiles per cluster in Spark, and only the few centres come back.
 
 from __future__ import annotations
 
-import numpy as np
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,7 +105,7 @@ def _nearest(centres: dict[int, list[float]]) -> Column:
 
 
 def _literal(vectors: list[list[float]]) -> Column:
-    return F.array(*(F.lit(np.array(vector)) for vector in vectors))
+    return F.from_json(F.lit(json.dumps(vectors)), "array<array<double>>")
 
 
 def _squared_distance(centre: Column) -> Column:

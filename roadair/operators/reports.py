@@ -56,7 +56,7 @@ def rush_hour_labelled(gold: DataFrame) -> DataFrame:
 def hourly_profile(gold: DataFrame) -> DataFrame:
     """The daily rhythm: mean AQI and congestion by hour of day."""
     means = [F.avg(name).alias(name) for name in ("avg_aqi", "avg_congestion_index")]
-    return gold.groupBy("hour").agg(*means).coalesce(1).sortWithinPartitions("hour")
+    return gold.groupBy("hour").agg(*means).orderBy("hour")
 
 
 def worst_pollution_hours(gold: DataFrame) -> DataFrame:

@@ -83,7 +83,8 @@ def fetch_outcomes(pages: DataFrame) -> DataFrame:
 
 def fetched_pages(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     """The pages that make up the successful `fetches`, with the columns of both."""
-    joined = pages.join(fetches.where(~F.col("failed")), FETCH_KEY)
+    # Spark's size estimates miss how large decoded pages are; unhinted, it may broadcast them.
+    joined = pages.join(fetches.where(~F.col("failed")).hint("shuffle_hash"), FETCH_KEY)
     return joined.where(F.col("page").between(1, F.col("last_page")))
 
 

@@ -53,7 +53,7 @@ def closure_spells(records: DataFrame, max_gap_hours: int = 2) -> DataFrame:
         observations,
         point,
         max_gap=max_gap_hours * times.MICROS_PER_HOUR,
-        block_size=6 * times.MICROS_PER_HOUR,
+        block_size=times.MICROS_PER_HOUR // 4,
         totals={"observations": F.sum},
         alike=["closed"],
     )

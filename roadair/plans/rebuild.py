@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roadair.monitoring import counted, log
 from roadair.operators.cleansing import DEFAULT_RULES, CleaningRules, clean_air, clean_traffic
@@ -14,6 +15,7 @@ from roadair.operators.gold import join_feeds
 from roadair.operators.landing_checks import infer_extra_members, records_with_extras
 from roadair.schemas import fields_of, struct
 from roadair.session import side_by_side
+from roadair.sources.landing import Landing, Layout, read_archive
 from roadair.sources.store import PARTITION_COLUMN, DatedTable, Warehouse
 
 Cleaner = Callable[[DataFrame, CleaningRules], DataFrame]
@@ -100,6 +102,26 @@ def rebuild_from_landing(
     return rebuild_from_records(air, traffic, warehouse, rules)
 
 
+def rebuild_tables(
+    spark: SparkSession,
+    landing: str | None,
+    silver: str,
+    gold: str,
+    archive: str | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
+    layout: Layout = Layout(),
+    infer_fields: bool = False,
+) -> RebuildReport:
+    """Replace the tables under `silver` and `gold` from a landing folder, an archive or both."""
+    sources = [Landing(spark, landing, layout).read()] if landing else []
+    if archive:
+        sources.append(read_archive(spark, archive, layout))
+    if not sources:
+        raise ValueError("give a landing folder or an archive to rebuild from")
+    files = reduce(DataFrame.unionByName, sources)
+    return rebuild_from_landing(files, Warehouse.at(spark, silver, gold), rules, infer_fields)
+
+
 def with_inferred_fields(
     files: DataFrame, warehouse: Warehouse
 ) -> tuple[DataFrame, DataFrame, Warehouse]:

@@ -10,11 +10,11 @@ from roadair.monitoring import step
 from roadair.operators.cleansing import DEFAULT_RULES, CleaningRules
 from roadair.operators.requests import GRID_STEPS
 from roadair.plans.land import land_air_runs, land_traffic_runs
-from roadair.plans.rebuild import rebuild_from_landing
+from roadair.plans.rebuild import rebuild_tables
 from roadair.sources import catalog
 from roadair.sources.inputs import read_input
 from roadair.sources.landing import Landing, Layout
-from roadair.sources.store import Warehouse
+from roadair.sources.store import gold_table
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,6 @@ def refresh(spark: SparkSession, settings: Settings) -> str:
     doubling rows, so the way to resume is to run again.
     """
     landing = Landing(spark, settings.landing, settings.layout)
-    warehouse = Warehouse.at(spark, settings.silver, settings.gold)
 
     def table(name: str) -> DataFrame:
         return read_input(spark, settings.inputs, name)
@@ -71,8 +70,17 @@ def refresh(spark: SparkSession, settings: Settings) -> str:
         responses = table("flow_responses")
         check(land_traffic_runs(table("areas"), responses, landing, settings.grid_steps))
     with step("rebuild silver and gold"):
-        rebuild_from_landing(landing.read(settings.archive), warehouse, settings.rules)
+        rebuild_tables(
+            spark,
+            settings.landing,
+            settings.silver,
+            settings.gold,
+            settings.archive,
+            settings.rules,
+            settings.layout,
+        )
     with step("register gold"):
+        gold = gold_table(spark, settings.gold)
         return catalog.register_table(
-            warehouse.gold, settings.database, settings.table, settings.database_folder
+            gold, settings.database, settings.table, settings.database_folder
         )

@@ -34,9 +34,9 @@ def gold_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild silver and gold from every landed file, and return gold as read back."""
-    warehouse = _new_warehouse(spark)
-    rebuild.rebuild_from_landing(Dataset(spark, folder).landed_files(), warehouse)
-    return warehouse.gold.read()
+    output, archive = work_folder(spark, "warehouse"), input_path(folder, "landing_files")
+    rebuild.rebuild_tables(spark, landing=None, silver=output, gold=output, archive=archive)
+    return store.read_gold(spark, output)
 
 
 def silver_with_inferred_fields(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ def register_table(
     no repair when dates come and go. If the name is taken by a table elsewhere, that is an error,
     unless it only shows the scratch output of an earlier query. Returns the full name.
     """
+    table.require()
     spark = table.spark
     full_name = f"{quoted(database)}.{quoted(name)}"
     location = filesystem.qualified(spark, table.path)

@@ -14,6 +14,7 @@ that is not where an envelope belongs.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -93,15 +94,12 @@ class Landing:
     path: str
     layout: Layout = Layout()
 
-    def read(self, archive: str | None = None) -> DataFrame:
-        """Every file under the folder, and those in `archive` if there is one.
+    def read(self) -> DataFrame:
+        """Every file under the folder.
 
         As everywhere in Spark, files without bytes and names beginning with `_` or `.` are unseen.
         """
-        files = self._files({}, streaming=False)
-        if archive:
-            return files.unionByName(read_archive(self.spark, archive, self.layout))
-        return files
+        return self._files({}, streaming=False)
 
     def read_since(self, moment: datetime) -> DataFrame:
         """The files that arrived after `moment`."""
@@ -114,8 +112,8 @@ class Landing:
         # By default a stream ignores files a week older than its newest, and so loses backfills.
         return self._files({**options, "maxFileAge": "36500d"}, streaming=True)
 
-    def bundles(self, kind: Kind) -> DataFrame:
-        """The envelopes that `append` wrote, with the types and values that they had."""
+    def bundles(self, kind: Kind, days: Sequence[str] = ("*",)) -> DataFrame:
+        """The envelopes that `append` wrote, on all or some `days`, with the values they had."""
         schema = schemas.struct(
             envelope_id=schemas.STRING,
             area_id=schemas.LONG,
@@ -123,9 +121,10 @@ class Landing:
             **{kind.name: T.ArrayType(kind.record)},
             run_date=schemas.STRING,
         )
-        if not filesystem.matches(self.spark, self._days(kind)):
+        folders = self._days(kind, days)
+        if not days or not filesystem.matches(self.spark, folders):
             return small_frame(self.spark, [], schema)
-        return self.spark.read.option("basePath", self._folder(kind)).json(self._days(kind), schema)
+        return self.spark.read.option("basePath", self._folder(kind)).json(folders, schema)
 
     def append(self, envelopes: DataFrame, kind: Kind) -> None:
         """Add envelopes as bundles."""
@@ -141,15 +140,15 @@ class Landing:
         fresh = envelopes.select("envelope_id", "area_id", *kind.header.names, kind.name)
         if filesystem.matches(self.spark, self._days(kind)):
             days = [day for (day,) in fresh.select(_run_date()).distinct().collect()]
-            landed = self.bundles(kind).where(F.col("run_date").isin(days))
-            fresh = fresh.join(landed.select("envelope_id"), "envelope_id", "left_anti")
+            landed = self.bundles(kind, days).select("envelope_id")
+            fresh = fresh.join(landed, "envelope_id", "left_anti")
         self.append(fresh, kind)
 
     def _folder(self, kind: Kind) -> str:
         return filesystem.join(self.path, self.layout.folder(kind))
 
-    def _days(self, kind: Kind) -> str:
-        return filesystem.join(self._folder(kind), "run_date=*")
+    def _days(self, kind: Kind, days: Sequence[str] = ("*",)) -> str:
+        return filesystem.join(self._folder(kind), "run_date={" + ",".join(days) + "}")
 
     def _files(self, options: dict, streaming: bool) -> DataFrame:
         apply_defaults(self.spark)

@@ -67,24 +67,23 @@ class DatedTable:
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """All rows, or those of some dates. Filters on `date_key` skip whole subfolders."""
-        if not self.exists():
+        wanted = [self.path] if dates is None else map(self._subfolder, dates)
+        folders = [folder for folder in wanted if filesystem.exists(self.spark, folder)]
+        if not folders:
             return small_frame(self.spark, [], self.schema)
         stored = StructType([*self.schema, StructField(PARTITION_COLUMN, schemas.DATE)])
-        rows = (
-            self.spark.read.schema(stored)
-            .parquet(self.path)
-            .withColumn("date_key", F.col(PARTITION_COLUMN))
-            .drop(PARTITION_COLUMN)
-        )
-        if dates is None:
-            return rows
-        wanted = F.col("date_key").isin([day.isoformat() for day in dates if day])
-        return rows.where(wanted | F.col("date_key").isNull() if None in dates else wanted)
+        rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
+        return rows.withColumn("date_key", F.col(PARTITION_COLUMN)).drop(PARTITION_COLUMN)
 
     def exists(self) -> bool:
         """Whether the table was ever written. Until then it reads as empty."""
         return filesystem.exists(self.spark, self.path)
 
+    def require(self) -> None:
+        """Fail unless the table was written, so that a mistyped path does not pass for empty."""
+        if not self.exists():
+            raise FileNotFoundError(f"no table at {self.path}")
+
     def show_as(self, catalog_name: str) -> None:
         """Keep a catalog table over this folder current. Spark remembers a table's file list."""
         _catalog_names[self.path].add(catalog_name)
@@ -196,8 +195,7 @@ def gold_table(spark: SparkSession, folder: str) -> DatedTable:
 def read_gold(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the gold table under `folder`, which must have been built."""
     table = gold_table(spark, folder)
-    if not table.exists():
-        raise FileNotFoundError(f"no gold table at {table.path}")
+    table.require()
     return table.read()
 
 

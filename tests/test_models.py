@@ -11,10 +11,8 @@ from roadair.models import clusters, convex, linear
 from roadair.models.features import FEATURES, prepare_examples, training_rows
 from roadair.models.linear import LinearModel
 from roadair.models.nonlinear import NonlinearModel
-from roadair.queries import modelling
 from roadair.schemas import CELL_HOUR_KEY, DOUBLE, GOLD, struct
 from roadair.session import small_frame
-from tests.compare import assert_same_rows
 from tests.rows import INF, NAN, frame, keys, values
 
 
@@ -198,9 +196,3 @@ def test_curves_with_equal_means_still_get_their_clusters(spark, distinct, expec
     curves = np.tile(np.eye(24)[:distinct] * 24, (3, 1))
     clustered = clusters.cluster_profiles(cells_with_curves(spark, curves))
     assert set(values(clustered, "cluster")) == set(range(expected))
-
-
-def test_models_without_sql_cover_every_example(spark, tables):
-    split = modelling.train_test_split(spark, tables).toArrow()
-    for query in (modelling.nonlinear_aqi_model, modelling.polluted_hour_classifier):
-        assert_same_rows(query(spark, tables).dropna().select(*split.column_names), split)

@@ -154,7 +154,7 @@ def test_the_catalog_table_follows_its_folder(spark, tmp_path):
     assert_same_rows(spark.table(name), warehouse.gold.read())
 
     with pytest.raises(ValueError, match="already shows"):
-        catalog.register_table(warehouse_at(spark, tmp_path).gold, "follows")
+        catalog.register_table(warehouse.air, "follows")
     spark.sql(f"DROP TABLE {name}")
     assert warehouse.gold.read().count() == 3
 
@@ -162,3 +162,5 @@ def test_the_catalog_table_follows_its_folder(spark, tmp_path):
 def test_gold_that_was_never_built_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_gold(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        catalog.register_table(warehouse_at(spark, tmp_path).gold)
