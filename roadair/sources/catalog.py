@@ -32,8 +32,10 @@ def register_table(
     full_name = f"{quoted(database)}.{quoted(name)}"
     location = filesystem.qualified(spark, table.path)
 
-    database_location = f"LOCATION {_literal(database_folder)}" if database_folder else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {database_location}")
+    create_database = f"CREATE DATABASE IF NOT EXISTS {quoted(database)}"
+    if database_folder:
+        create_database += f" LOCATION {_literal(filesystem.qualified(spark, database_folder))}"
+    spark.sql(create_database)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {full_name} ({table.schema.toDDL()}) USING PARQUET "
         f"OPTIONS (compression 'snappy', recursiveFileLookup 'true') LOCATION {_literal(location)}"

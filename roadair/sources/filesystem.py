@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -50,6 +51,15 @@ def as_glob(location: str) -> str:
     return re.sub(r"([^/]+)/*$", r"{\1}", location)
 
 
+def isolated(writer: DataFrameWriter) -> DataFrameWriter:
+    """Give a write its own temporary folder.
+
+    Otherwise all writes to a folder share `_temporary/0`, and an append also commits whatever a
+    killed job left there.
+    """
+    return writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+
+
 def write_flag(spark: SparkSession, location: str, raised: bool) -> None:
     """Store a yes or no. A write that is interrupted reads as no."""
     system, path = _resolve(spark, location)

@@ -128,7 +128,8 @@ class Landing:
 
     def append(self, envelopes: DataFrame, kind: Kind) -> None:
         """Add envelopes as bundles."""
-        writer = envelopes.withColumn("run_date", _run_date()).write.partitionBy("run_date")
+        dated = envelopes.withColumn("run_date", _run_date())
+        writer = filesystem.isolated(dated.write).partitionBy("run_date")
         writer.json(self._folder(kind), mode="append", compression="none", ignoreNullFields=False)
 
     def append_once(self, envelopes: DataFrame, kind: Kind) -> None:

@@ -157,7 +157,7 @@ class DatedTable:
         return rows.select(*map(quoted, self.schema.names)).hint("rebalance", "date_key")
 
     def _write(self, rows: DataFrame, mode: str, scope: str = "static") -> None:
-        writer = rows.withColumn(PARTITION_COLUMN, F.col("date_key")).write
+        writer = filesystem.isolated(rows.withColumn(PARTITION_COLUMN, F.col("date_key")).write)
         writer.option("partitionOverwriteMode", scope).parquet(
             self.path, mode, partitionBy=PARTITION_COLUMN, compression="snappy"
         )

@@ -1,6 +1,7 @@
 """Builders of small inputs. Every place, sensor and reading here is made up for the tests."""
 
 import json
+import shutil
 from datetime import UTC, date, datetime, timedelta
 
 from roadair import schemas
@@ -133,6 +134,11 @@ def write_inputs(spark, folder, **tables) -> str:
     return str(folder)
 
 
+def leave_uncommitted(finished, folder) -> None:
+    """Make `folder` look as if a job had been killed just before committing `finished`."""
+    shutil.copytree(finished, folder / "_temporary" / "0" / "task_202401010000_0001_m_000000")
+
+
 def data_files(folder) -> set:
     """The data files below `folder`, without markers and checksums."""
     return {

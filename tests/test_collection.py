@@ -10,7 +10,7 @@ from roadair.operators import requests, responses, runs
 from roadair.operators.envelopes import LOCATIONS, MEASUREMENTS, SEGMENTS, landed_records
 from roadair.plans.land import land_air_runs, land_traffic_runs
 from roadair.sources.landing import Landing
-from tests.rows import DAY, at, data_files, frame, reading, values
+from tests.rows import DAY, at, data_files, frame, leave_uncommitted, reading, values
 
 _response_ids = count()
 
@@ -176,6 +176,15 @@ def test_landing_again_adds_only_what_is_missing(spark, captured, tmp_path, capl
     ]
 
 
+def test_a_killed_landing_is_not_committed_along_with_its_rerun(spark, captured, tmp_path):
+    areas, _, _, flows = captured
+    whole, killed = (Landing(spark, str(tmp_path / name)) for name in ("whole", "killed"))
+    land_traffic_runs(areas, flows, whole)
+    leave_uncommitted(tmp_path / "whole" / "traffic", tmp_path / "killed" / "traffic")
+    land_traffic_runs(areas, flows, killed)
+    assert killed.bundles(SEGMENTS).count() == whole.bundles(SEGMENTS).count() == 1
+
+
 def test_a_huge_city_gets_a_manifest_in_parts(spark, captured):
     sites = frame(spark, "sites", [{"id": n, "city": "Ashby"} for n in range(3500)])
     pages = frame(spark, "air_pages", [page(1, 1)])

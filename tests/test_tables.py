@@ -1,17 +1,29 @@
 """Stored silver and gold: rebuilding, merging, stopping half way and publishing."""
 
+from datetime import date
 from itertools import permutations
 
 import pytest
 
 from roadair.operators.cleansing import clean_air
 from roadair.plans import incremental, rebuild
-from roadair.schemas import GOLD, SENSOR_HOUR_KEY
+from roadair.schemas import DATE, GOLD, SENSOR_HOUR_KEY, struct
 from roadair.session import materialize
 from roadair.sources import catalog
 from roadair.sources.store import DatedTable, Warehouse, read_gold
 from tests.compare import assert_same_rows
-from tests.rows import DAY, at, data_files, envelope, frame, landed, reading, sample, values
+from tests.rows import (
+    DAY,
+    at,
+    data_files,
+    envelope,
+    frame,
+    landed,
+    leave_uncommitted,
+    reading,
+    sample,
+    values,
+)
 
 LATER_RUN = "20240109T000000"
 
@@ -120,6 +132,16 @@ def test_a_stop_between_silver_and_gold_is_completed(spark, tmp_path, monkeypatc
     assert contents(warehouse) == rebuilt
 
 
+def test_a_killed_append_is_not_committed_along_with_its_rerun(spark, tmp_path):
+    rows = frame(spark, struct(date_key=DATE), [{"date_key": DAY}, {"date_key": date.min}])
+    whole, killed = (DatedTable(spark, str(tmp_path / name), rows.schema) for name in "ab")
+    assert whole.append_distinct(rows) == {DAY, date.min}
+    leave_uncommitted(tmp_path / "a", tmp_path / "b")
+    for _ in range(2):
+        killed.append_distinct(rows)
+    assert values(killed.read()) == [date.min, DAY]
+
+
 def test_changes_are_told_apart(spark, tmp_path):
     table = warehouse_at(spark, tmp_path).air
     incremental.upsert_air(frame(spark, "air_records", map(reading, "123")), table)
