@@ -89,7 +89,8 @@ def balanced_join(
 
     own_slice = sliced(left, F.pmod(F.xxhash64(*spread_by), slices))
     every_slice = sliced(right, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return own_slice.join(every_slice, [*keys, "_slice"]).drop("_slice")
+    # A merge join holds one slice at a time, and keeps the slices in separate tasks.
+    return every_slice.join(own_slice.hint("merge"), [*keys, "_slice"]).drop("_slice")
 
 
 def in_overlapping_blocks(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
-from itertools import product
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -112,21 +112,16 @@ def describe(
 
 def correlation_matrix(gold: DataFrame, columns: Sequence[str] = CORRELATED_COLUMNS) -> DataFrame:
     """Pearson correlations, one row per ordered pair of columns, from a single pass."""
-
-    def correlation(a: str, b: str) -> Column:
-        if a == b:
-            return F.when(varies(F.col(a)), 1.0)
-        return pearson(F.col(min(a, b)), F.col(max(a, b)))
-
-    entries = [
-        F.struct(
-            F.lit(a).alias("column_a"),
-            F.lit(b).alias("column_b"),
-            correlation(a, b).alias("correlation"),
-        )
-        for a, b in product(columns, repeat=2)
-    ]
-    return gold.agg(F.array(*entries).alias("matrix")).select(F.inline("matrix"))
+    measures = {frozenset([name]): F.when(varies(F.col(name)), 1.0) for name in columns}
+    measures |= {frozenset(pair): pearson(*map(F.col, pair)) for pair in combinations(columns, 2)}
+    pairs = list(product(columns, repeat=2))
+    matrix = gold.agg(F.array(*(measures[frozenset(pair)] for pair in pairs)).alias("matrix"))
+    names, place = F.lit(list(columns)), F.col("place")
+    return matrix.select(F.posexplode("matrix").alias("place", "correlation")).select(
+        names[F.floor(place / len(columns))].alias("column_a"),
+        names[place % len(columns)].alias("column_b"),
+        "correlation",
+    )
 
 
 def congestion_aqi_density(gold: DataFrame) -> DataFrame:

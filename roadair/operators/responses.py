@@ -13,6 +13,7 @@ from roadair.schemas import FLOW, MEASUREMENT, RUN_KEY
 
 # A fetch is the paged request for one location in one run.
 FETCH_KEY = [*RUN_KEY, "location_id"]
+PAGES_PER_BLOCK = 64
 
 DAILY_ALLOWANCE = 2_500
 
@@ -82,10 +83,19 @@ def fetch_outcomes(pages: DataFrame) -> DataFrame:
 
 
 def fetched_pages(pages: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The pages that make up the successful `fetches`, with the columns of both."""
+    """The pages that make up the successful `fetches`, with the columns of both.
+
+    They are joined in blocks of pages, so that a long fetch is shared among tasks.
+    """
+    every_block = F.explode(F.sequence(F.lit(0), F.floor(F.col("last_page") / PAGES_PER_BLOCK)))
+    blocks = fetches.where(~F.col("failed")).withColumn("block", every_block)
     # Spark's size estimates miss how large decoded pages are; unhinted, it may broadcast them.
-    joined = pages.join(fetches.where(~F.col("failed")).hint("shuffle_hash"), FETCH_KEY)
-    return joined.where(F.col("page").between(1, F.col("last_page")))
+    return (
+        pages.withColumn("block", F.floor(F.col("page") / PAGES_PER_BLOCK))
+        .join(blocks.hint("shuffle_hash"), [*FETCH_KEY, "block"])
+        .where(F.col("page").between(1, F.col("last_page")))
+        .drop("block")
+    )
 
 
 def page_records(pages: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from roadair.session import materialize
 # A silence of this many hours or more is an outage.
 OUTAGE_HOURS = 3
 
-# A crowded cell-hour is compared in slices of about this many sensors, each in its own task.
+# A crowded cell is compared in slices of about this many sensors, each in its own task.
 SENSORS_PER_SLICE = 128
 
 
@@ -65,25 +65,34 @@ def colocated_agreement(
 ) -> DataFrame:
     """Compare the sensors that shared a cell for at least `least_hours`, one row per pair.
 
-    Sensors that are alone, or too rarely in company to qualify, are removed before any pairing.
-    The pairs of an hour are summed where they meet, and a crowded hour is shared among tasks.
+    Sensors meet a day at a time, each with its 24 values in one row. Those that are alone, or too
+    rarely in company to qualify, are removed first, and a crowded cell is shared among tasks.
     """
-    readings = air_silver.where(geo.is_whole_cell(F.col("station_id"))).select(
-        *CELL_HOUR_KEY, "location_id", "value"
+    cell_day = ["station_id", "date_key"]
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "value")))
+    every_hour = F.sequence(F.lit(0), F.lit(23))
+    values = F.transform(every_hour, lambda hour: F.try_element_at("by_hour", hour))
+    days = (
+        air_silver.groupBy(*cell_day, "location_id")
+        .agg(by_hour.alias("by_hour"))
+        .transform(materialize)
+        .where(geo.is_whole_cell(F.col("station_id")))
     )
     in_company = with_group_aggregates(
-        materialize(readings), CELL_HOUR_KEY, {"crowd": F.count("*")}, spread_by=["location_id"]
+        days, cell_day, {"crowd": F.count("*")}, spread_by=["location_id"]
     ).where(F.col("crowd") > 1)
     regulars = with_group_aggregates(
-        materialize(in_company), ["location_id"], {"hours": F.count("*")}, spread_by=["date_key"]
+        materialize(in_company), ["location_id"], {"hours": F.sum(F.size("by_hour"))}, cell_day
     ).where(F.col("hours") >= least_hours)
 
-    regulars = materialize(regulars.select(readings.columns))
-    a, b = (regulars.toDF(*CELL_HOUR_KEY, f"location_{side}", side) for side in "ab")
+    regulars = materialize(regulars.select(*cell_day, "location_id", values))
+    a, b = (regulars.toDF(*cell_day, f"location_{side}", side) for side in "ab")
     difference = F.col("a") - F.col("b")
     return (
-        balanced_join(a, b, CELL_HOUR_KEY, ["location_a"], sensors_per_slice)
+        balanced_join(a, b, cell_day, ["location_a"], sensors_per_slice)
         .where(F.col("location_a") < F.col("location_b"))
+        .select("location_a", "location_b", F.inline(F.arrays_zip("a", "b")))
+        .where(difference.isNotNull())
         .groupBy("location_a", "location_b")
         .agg(
             F.count("*").alias("shared_hours"),

@@ -25,10 +25,10 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def matches(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a glob pattern."""
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern."""
     system, path = _resolve(spark, pattern)
-    return bool(system.globStatus(path))
+    return [status.getPath().toString() for status in system.globStatus(path) or ()]
 
 
 def qualified(spark: SparkSession, location: str) -> str:

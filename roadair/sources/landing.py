@@ -121,8 +121,8 @@ class Landing:
             **{kind.name: T.ArrayType(kind.record)},
             run_date=schemas.STRING,
         )
-        folders = self._days(kind, days)
-        if not days or not filesystem.matches(self.spark, folders):
+        folders = self._day_folders(kind, days)
+        if not folders:
             return small_frame(self.spark, [], schema)
         return self.spark.read.option("basePath", self._folder(kind)).json(folders, schema)
 
@@ -139,7 +139,7 @@ class Landing:
         point can simply run again. Only the bundles of the days being landed are read.
         """
         fresh = envelopes.select("envelope_id", "area_id", *kind.header.names, kind.name)
-        if filesystem.matches(self.spark, self._days(kind)):
+        if self._day_folders(kind):
             days = [day for (day,) in fresh.select(_run_date()).distinct().collect()]
             landed = self.bundles(kind, days).select("envelope_id")
             fresh = fresh.join(landed, "envelope_id", "left_anti")
@@ -148,8 +148,9 @@ class Landing:
     def _folder(self, kind: Kind) -> str:
         return filesystem.join(self.path, self.layout.folder(kind))
 
-    def _days(self, kind: Kind, days: Sequence[str] = ("*",)) -> str:
-        return filesystem.join(self._folder(kind), "run_date={" + ",".join(days) + "}")
+    def _day_folders(self, kind: Kind, days: Sequence[str] = ("*",)) -> list[str]:
+        patterns = (filesystem.join(self._folder(kind), f"run_date={day}") for day in days)
+        return [folder for pattern in patterns for folder in filesystem.glob(self.spark, pattern)]
 
     def _files(self, options: dict, streaming: bool) -> DataFrame:
         apply_defaults(self.spark)

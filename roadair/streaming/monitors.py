@@ -31,7 +31,10 @@ from roadair.streaming import triggers
 
 @dataclass(frozen=True)
 class Monitor:
-    """A streaming job with a stored result: `start` it, and read `result` between its batches.
+    """A streaming job with a stored result.
+
+    `start` begins reading raw records, and `result` reads what is stored so far. In between,
+    `apply` takes in one micro-batch; doing so again for the same batch changes nothing.
 
     Attributes:
         folder: where its tables and checkpoint lie. Starting again on a folder resumes.
@@ -84,9 +87,9 @@ class TrafficWindows(Monitor):
             "windows", station_id=STRING, window_start=TIMESTAMP, **totals, batch_id=LONG
         )
 
-    def _summed(self, rows: DataFrame, *key: str) -> DataFrame:
+    def _summed(self, rows: DataFrame) -> DataFrame:
         totals = (total(name).alias(name) for name, total in self.TOTALS.items())
-        return rows.groupBy(*key).agg(*totals, F.max("batch_id").alias("batch_id"))
+        return rows.groupBy(*self.KEY).agg(*totals, F.max("batch_id").alias("batch_id"))
 
     def start(self, traffic_records: DataFrame) -> StreamingQuery:
         samples = cleansing.parse_traffic(cleansing.valid_traffic(traffic_records))
@@ -103,7 +106,7 @@ class TrafficWindows(Monitor):
             F.col("congestion_index").alias("worst"),
             F.lit(batch_id).cast("long").alias("batch_id"),
         ).withColumn("date_key", times.utc_date(F.col("window_start")))
-        self._windows.merge(self._summed(shares, *self.KEY), self._add_once)
+        self._windows.merge(self._summed(shares), self._add_once)
 
     def _add_once(self, rows: DataFrame) -> DataFrame:
         """Add a batch's sums to the stored ones, unless those already bear its number.
@@ -112,7 +115,7 @@ class TrafficWindows(Monitor):
         """
         same_batch = Window.partitionBy(*self.KEY).orderBy("batch_id", F.desc("samples"))
         repeated = F.col("batch_id").eqNullSafe(F.lag("batch_id").over(same_batch))
-        return self._summed(rows.withColumn("new", ~repeated).where("new"), *self.KEY)
+        return self._summed(rows.withColumn("new", ~repeated).where("new"))
 
     def result(self) -> DataFrame:
         return self._windows.read().select(
