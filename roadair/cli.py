@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import tomllib
 from argparse import Namespace
@@ -22,9 +23,10 @@ from roadair.plans import analysis, incremental, land, rebuild, refresh, trainin
 from roadair.queries.index import all_queries
 from roadair.schemas import SITUATION
 from roadair.session import build_session, small_frame
-from roadair.sources import catalog, store
-from roadair.sources.inputs import read_input
+from roadair.sources import catalog, filesystem, store
+from roadair.sources.inputs import read_input, stream_input
 from roadair.sources.landing import Landing, Layout
+from roadair.streaming.monitors import MONITORS, AqiScoring
 from roadair.streaming.tables import maintain_warehouse
 
 
@@ -49,6 +51,7 @@ OPTIONS = {
     "strict": {"action": "store_true", "help": "fail if any run cannot land"},
     "infer_fields": {"action": "store_true", "help": "pass undeclared members on to silver"},
     "since": {"type": _instant, "help": "only files that arrived after this time (UTC)"},
+    "as_of": {"type": _instant, "help": "the present (UTC), for queries that look from it"},
     "every": {"help": "keep running at this interval, like '5 minutes'"},
     "files_per_batch": {"type": int, "help": "most files in one micro-batch"},
     "test_share": {"type": float, "default": features.TEST_SHARE, "help": "share held out"},
@@ -58,11 +61,16 @@ OPTIONS = {
     "congestion": {"type": float, "help": "congestion index, 0 to 1"},
     "hour": {"type": int, "help": "hour of day"},
     "rush_hour": {"action": "store_true", "help": "it is rush hour"},
-    "rows": {"type": int, "default": 20, "help": "rows to show when there is no --output"},
+    "rows": {"type": int, "default": 20, "help": "rows to show"},
     "master": {"help": "Spark master; leave out under spark-submit"},
     "log_level": {"default": "INFO", "help": "least level to log"},
     "log_file": {"help": "also append the log to this local file"},
 }
+POSITIONALS = {
+    "name": {"help": "a query from 'roadair list'"},
+    "statement": {"help": "Spark SQL"},
+    "view": {"choices": list(MONITORS)},
+}
 COMMON_OPTIONS = "master log_level log_file"
 
 # The tables that a configuration file may have, and what holds without them.
@@ -122,6 +130,16 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     maintain_warehouse(files, warehouse, args.checkpoint, args.rules, args.every).awaitTermination()
 
 
+def _monitor(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live view current as files are added to the record tables."""
+    monitor, tables = MONITORS[args.view]
+    job = monitor(spark, filesystem.join(args.output, args.view), args.every)
+    streams = [stream_input(spark, args.inputs, name, args.files_per_batch) for name in tables]
+    query = job.start(*streams, args.model) if monitor is AqiScoring else job.start(*streams)
+    query.awaitTermination()
+    job.result().show(args.rows, truncate=False)
+
+
 def _register(spark: SparkSession, args: Namespace) -> None:
     """Register gold in the catalog."""
     gold = store.gold_table(spark, args.gold)
@@ -159,7 +177,8 @@ def _analyse(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over the input tables."""
-    _deliver(all_queries()[args.name](spark, args.inputs), args.name, args)
+    moment = {"as_of": args.as_of} if args.as_of else {}
+    _deliver(all_queries()[args.name](spark, args.inputs, **moment), args.name, args)
 
 
 class Command(NamedTuple):
@@ -181,13 +200,14 @@ COMMANDS = {
     "rebuild": Command(_rebuild, "silver gold", "landing archive infer_fields"),
     "update": Command(_update, "landing silver gold", "since"),
     "follow": Command(_follow, "landing silver gold checkpoint", "every files_per_batch"),
+    "monitor": Command(_monitor, "inputs output", "model every files_per_batch rows", "view"),
     "register": Command(_register, "gold", _CATALOG),
     "sql": Command(_sql, "gold", f"output rows {_CATALOG}", "statement"),
     "train": Command(_train, "gold model", "test_share seed"),
     "predict": Command(_predict, "model speed congestion hour", "rush_hour"),
     "score": Command(_score, "model situations", "output rows"),
     "analyse": Command(_analyse, "gold output model"),
-    "query": Command(_query, "inputs", "output rows", "name"),
+    "query": Command(_query, "inputs", "as_of output rows", "name"),
 }
 
 
@@ -227,7 +247,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
         summary = command.run.__doc__
         options = commands.add_parser(name, help=summary, description=summary, parents=[configured])
         if command.positional:
-            options.add_argument(command.positional)
+            options.add_argument(command.positional, **POSITIONALS[command.positional])
         for option in f"{command.required} {command.optional} {COMMON_OPTIONS}".split():
             needed = option in command.required.split()
             source = {"default": config[option]} if option in config else {"required": needed}
@@ -235,11 +255,23 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     commands.add_parser("list", help="List the ready-made queries.")
 
     args = parser.parse_args(argv)
-    if args.command == "query" and args.name not in all_queries():
-        parser.error(f"no query named {args.name}; see 'roadair list'")
+    if problem := _conflict(args):
+        parser.error(problem)
     return args
 
 
+def _conflict(args: Namespace) -> str | None:
+    if args.command == "monitor" and args.view == "scoring" and not args.model:
+        return "scoring needs --model"
+    if args.command == "query":
+        query = all_queries().get(args.name)
+        if query is None:
+            return f"no query named {args.name}; see 'roadair list'"
+        if args.as_of and "as_of" not in inspect.signature(query).parameters:
+            return f"{args.name} takes no --as-of"
+    return None
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = parse_arguments(argv)

@@ -9,7 +9,6 @@ from roadair.functions import geo, times
 from roadair.functions.numeric import pearson
 from roadair.operators.frames import balanced_join, with_group_aggregates
 from roadair.operators.spells import merge_spells
-from roadair.schemas import CELL_HOUR_KEY
 from roadair.session import materialize
 
 # A silence of this many hours or more is an outage.

@@ -144,12 +144,12 @@ def nonlinear_aqi_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_hour_aqi_forecast(
-    spark: SparkSession, folder: str, cutoff: datetime = FORECAST_FROM
+    spark: SparkSession, folder: str, as_of: datetime = FORECAST_FROM
 ) -> DataFrame:
-    """Each cell's AQI one hour ahead, by a model of the hours before `cutoff`."""
+    """Each cell's AQI one hour ahead, by a model of the hours before `as_of`."""
     data = Dataset(spark, folder)
     air = materialize(data.air_hourly())
-    return forecast.next_hour_forecast(join_hourly(air, data.traffic_speeds()), air, cutoff)
+    return forecast.next_hour_forecast(join_hourly(air, data.traffic_speeds()), air, as_of)
 
 
 def cell_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:

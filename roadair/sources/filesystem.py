@@ -51,6 +51,12 @@ def as_glob(location: str) -> str:
     return re.sub(r"([^/]+)/*$", r"{\1}", location)
 
 
+def stream_options(files_per_batch: int | None) -> dict:
+    """Options for a file stream. By default it would ignore files a week older than its newest."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return {**limit, "maxFileAge": "36500d"}
+
+
 def isolated(writer: DataFrameWriter) -> DataFrameWriter:
     """Give a write its own temporary folder.
 

@@ -23,7 +23,6 @@ def stream_input(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of the files that are added to it."""
-    reader = spark.readStream.schema(read_input(spark, folder, name).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    schema = read_input(spark, folder, name).schema
+    reader = spark.readStream.schema(schema).options(**filesystem.stream_options(files_per_batch))
     return reader.parquet(filesystem.as_glob(input_path(folder, name)))

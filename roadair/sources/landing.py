@@ -108,9 +108,7 @@ class Landing:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The files as they arrive."""
-        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        # By default a stream ignores files a week older than its newest, and so loses backfills.
-        return self._files({**options, "maxFileAge": "36500d"}, streaming=True)
+        return self._files(filesystem.stream_options(files_per_batch), streaming=True)
 
     def bundles(self, kind: Kind, days: Sequence[str] = ("*",)) -> DataFrame:
         """The envelopes that `append` wrote, on all or some `days`, with the values they had."""

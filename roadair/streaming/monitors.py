@@ -230,3 +230,13 @@ class AqiScoring(Monitor):
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(self.SCHEMA).parquet(self._path("predictions"))
+
+
+# Each monitor by name, with the input tables that its `start` takes as streams.
+MONITORS = {
+    "readings": (DistinctReadings, ("air_records",)),
+    "windows": (TrafficWindows, ("traffic_records",)),
+    "alerts": (PollutionAlerts, ("air_records", "traffic_records")),
+    "uptime": (SensorUptime, ("air_records",)),
+    "scoring": (AqiScoring, ("traffic_records",)),
+}

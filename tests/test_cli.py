@@ -55,6 +55,18 @@ def test_train_then_predict(spark, tables, home, run, capsys):
     assert predictions.count() == spark.read.parquet(scenarios).count()
 
 
+def test_a_query_can_look_from_another_moment(spark, home, run):
+    assert run("query", "air_request_plan", "--as-of", "2025-01-02", "--output", home) == 0
+    assert spark.read.parquet(f"{home}/air_request_plan").first().date_to == "2025-01-02T00:00:00Z"
+    with pytest.raises(SystemExit):
+        run("query", "gold_preview", "--as-of", "2025-01-02")
+
+
+def test_a_monitor_catches_up_and_shows_its_view(home, run, capsys):
+    assert run("monitor", "windows", "--output", home) == 0
+    assert "only showing top 20 rows" in capsys.readouterr().out
+
+
 def test_a_failed_step_is_named_and_ends_the_refresh(run, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "roadair"):
         assert run("refresh", "--grid-steps", 0, "--gold", tmp_path / "gold") == 1
