@@ -32,7 +32,7 @@ class FaultRules:
 
     Attributes:
         stuck_readings: this many equal readings, and no other, within `stuck_hours` are stuck.
-        spike_steps: a spike tops the hours around it by this many usual steps,
+        spike_steps: a spike, up or down, leaves the hours around it by this many usual steps,
         spike_factor: and by at least this factor.
         drift_factor: a day drifts if its offset has moved by this factor, as has an adjacent day's.
         history_days: how far the history reaches from which normal behaviour is learnt.
@@ -63,11 +63,13 @@ def flag_faults(air_silver: DataFrame, rules: FaultRules = FaultRules()) -> Data
         rules.spike_steps * F.col("usual_step"), F.lit(math.log(rules.spike_factor))
     )
     expected = F.col("city_level") + F.coalesce("usual_offset", "day_offset", F.lit(0.0))
-    unshared = expected.isNull() | (F.col("level") - expected > least_spike)
+    # The neighbours must not share the jump. Without any, both adjacent hours must show it.
+    beyond_neighbours = F.signum("jump") * (F.col("level") - expected) > least_spike
+    confirmed = F.coalesce(beyond_neighbours, F.col("enclosed"))
     fault = first_that_applies(
         {
             "stuck": F.col("stuck"),
-            "spike": (F.col("jump") > least_spike) & unshared,
+            "spike": (F.abs("jump") > least_spike) & confirmed,
             "drift": F.col("drifting"),
         }
     )
@@ -91,7 +93,7 @@ def _against_neighbours(air_silver: DataFrame, rules: FaultRules) -> DataFrame:
 
 
 def _against_own_hours(readings: DataFrame, rules: FaultRules) -> DataFrame:
-    """Add `stuck`, the `step` from the hour before and the `jump` above the hours around."""
+    """Add `stuck`, the `step` from the hour before and the `jump` beyond the hours around."""
     reach = max(2, rules.stuck_hours - 1)
     level, hour = F.col("level"), F.col("clock_hour")
     series = Window.partitionBy("location_id", "block").orderBy(hour)
@@ -101,11 +103,12 @@ def _against_own_hours(readings: DataFrame, rules: FaultRules) -> DataFrame:
     )
     before = F.when(hour - F.lag(hour).over(series) <= 2, F.lag(level).over(series))
     after = F.when(F.lead(hour).over(series) - hour <= 2, F.lead(level).over(series))
+    above, below = level - F.greatest(before, after), level - F.least(before, after)
+    jump = F.when(above > 0, above).when(below < 0, below)
+    both = before.isNotNull() & after.isNotNull()
     return (
         in_overlapping_blocks(readings, hour, times.HOURS_PER_WEEK, reach, reach)
-        .withColumns(
-            {"flat": flat, "step": F.abs(level - before), "jump": level - F.greatest(before, after)}
-        )
+        .withColumns({"flat": flat, "step": F.abs(level - before), "jump": jump, "enclosed": both})
         .withColumn("stuck", F.bool_or("flat").over(series.rangeBetween(0, rules.stuck_hours - 1)))
         .where("at_home")
         .drop("block", "at_home", "flat", "city", "clock_hour")

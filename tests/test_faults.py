@@ -8,7 +8,8 @@ from roadair.schemas import AIR_SILVER
 from tests.rows import at, frame, keys, values
 
 HOURS = np.arange(24 * 21)
-SPIKES = [30, 167, 168 + 72, 400]
+SPIKES = [30, 167, 240, 400]
+DIPS = [450]
 
 
 @pytest.fixture(scope="module")
@@ -23,8 +24,9 @@ def faults(spark):
     series["alone"] = 20 * generator.lognormal(0, 0.1, len(HOURS))
 
     series["stuck"][60:100] = series["alone"][60:100] = 17.0
-    series["spiky"][SPIKES] *= 8
-    series["alone"][SPIKES] *= 8
+    for name in ("spiky", "alone"):
+        series[name][SPIKES] *= 8
+        series[name][DIPS] = 0
     series["drifting"][240:] *= np.linspace(1, 3, len(HOURS) - 240)
     series["biased"] *= 2
 
@@ -66,7 +68,7 @@ def test_stuck_hours_are_found_from_first_to_last(faults):
 
 
 def test_spikes_are_found_with_and_without_neighbours(faults):
-    assert faults["spiky", "spike"] == faults["alone", "spike"] == SPIKES
+    assert faults["spiky", "spike"] == faults["alone", "spike"] == SPIKES + DIPS
 
 
 def test_drift_is_found_once_it_has_grown(faults):
