@@ -1 +1,4 @@
-"""DataFrame-in, DataFrame-out transforms. They read no clock, path or configuration file."""
+"""DataFrame-in, DataFrame-out transforms. They read no clock, path or configuration file.
+
+Most are lazy. Those that read an intermediate result more than once checkpoint it when called.
+"""

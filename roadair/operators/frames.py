@@ -62,6 +62,27 @@ def with_group_aggregates(
     return salted.join(groups, same_slice).drop("_salt", *twins.values())
 
 
+def with_running_total(
+    frame: DataFrame, amount: str, keys: Sequence[str], order: str, block: Column
+) -> DataFrame:
+    """Add `running_total`, the sum of `amount` up to each row, without sorting a group whole.
+
+    `block` cuts a group into a limited number of stretches and must not fall as `order` rises.
+    Each block is summed by itself and starts from the total of those before. `frame` is read twice.
+    """
+    identity = F.struct(F.struct(*keys).alias("of"), block.alias("number"))
+    blocked = frame.withColumn("_block", identity)
+    blocks_so_far = Window.partitionBy("_block.of").orderBy("_block.number")
+    starts = (
+        blocked.groupBy("_block")
+        .agg(F.sum(amount).alias(amount))
+        .select("_block", (F.sum(amount).over(blocks_so_far) - F.col(amount)).alias("_start"))
+    )
+    total = F.col("_start") + F.sum(amount).over(Window.partitionBy("_block").orderBy(order))
+    summed = blocked.join(starts, "_block").withColumn("running_total", total)
+    return summed.drop("_block", "_start")
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,

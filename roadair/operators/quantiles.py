@@ -12,10 +12,11 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadair.operators.frames import with_group_aggregates
+from roadair.operators.frames import with_group_aggregates, with_running_total
+from roadair.session import materialize
 
 # A sketch's ranks are off by at most the number of rows divided by this.
 SKETCH_ACCURACY = 10_000
@@ -58,8 +59,8 @@ def exact_quantiles(
         F.count("*").alias("size"),
         *(F.sum(name).alias(name) for name in means),
     )
-    ascending = Window.partitionBy(*keys).orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = zones.withColumn("last_rank", F.sum("size").over(ascending) - 1)
+    seven_digits = F.col("low").cast("float")
+    ranked = with_running_total(materialize(zones), "size", keys, order="low", block=seven_digits)
     return ranked.groupBy(*keys, "rows").agg(
         *(_interpolated(p).alias(name) for name, p in quantiles.items()),
         *((F.sum(name) / F.col("rows")).alias(name) for name in means),
@@ -75,7 +76,7 @@ def _interpolated(probability: float) -> Column:
 
 def _value_at(rank: Column) -> Column:
     """Aggregate over zones. A wanted rank is inside a bracket, or at the near end of a stretch."""
-    last = F.col("last_rank")
+    last = F.col("running_total") - 1
     in_zone = rank.between(last - F.col("size") + 1, last)
     return F.max(F.when(rank == last, F.col("high")).when(in_zone, F.col("low")))
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadair.functions import times
 from roadair.functions.numeric import unsigned_zero
 from roadair.operators import decoding
-from roadair.operators.frames import keep_greatest, with_column_once
+from roadair.operators.frames import keep_greatest, with_column_once, with_running_total
 from roadair.schemas import FLOW, MEASUREMENT, RUN_KEY
 
 # A fetch is the paged request for one location in one run.
@@ -105,47 +105,24 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 
 def quota_usage(responses: DataFrame, allowance: int = DAILY_ALLOWANCE) -> DataFrame:
-    """Each area's requests per UTC day by outcome, and the run that overdrew the allowance.
-
-    The running total goes over minutes first and then over the runs of the one minute in which
-    it passes the allowance, so a busy area's day is never sorted whole.
-    """
+    """Each area's requests per UTC day by outcome, and the run that overdrew the allowance."""
     day = ["area_id", "date_key"]
     statuses = {"answered": HTTP_OK, "no_road": HTTP_NOT_FOUND, "refused": HTTP_FORBIDDEN}
-    counts = ["runs", "requests", *statuses]
-    totals = [F.sum(name).alias(name) for name in counts]
-
-    runs = (
-        responses.groupBy(*RUN_KEY)
-        .agg(
-            F.lit(1).alias("runs"),
-            F.count("*").alias("requests"),
-            *(F.count_if(F.col("status") == code).alias(name) for name, code in statuses.items()),
-        )
-        .withColumn("date_key", times.utc_date(F.col("run_at")))
-        .withColumn("minute", F.floor(F.unix_seconds("run_at") / 60))
-    )
-    minutes = runs.groupBy(*day, "minute").agg(*totals)
-
-    spent = F.sum("requests").over(Window.partitionBy(*day).orderBy("minute"))
-    critical_minutes = (
-        minutes.withColumn("left", allowance - (spent - F.col("requests")))
-        .where((F.col("left") >= 0) & (F.col("requests") > F.col("left")))
-        .select(*day, "minute", "left")
-    )
-    spent_in_minute = F.sum("requests").over(Window.partitionBy(*day, "minute").orderBy("run_at"))
-    overdrafts = (
-        runs.join(critical_minutes, [*day, "minute"])
-        .withColumn("overdrawn", spent_in_minute > F.col("left"))
-        .where("overdrawn")
-        .groupBy(*day)
-        .agg(F.min("run_at").alias("exceeded_at"))
+    runs = responses.groupBy(*RUN_KEY).agg(
+        times.utc_date(F.col("run_at")).alias("date_key"),
+        F.count("*").alias("requests"),
+        *(F.count_if(F.col("status") == code).alias(name) for name, code in statuses.items()),
     )
+    minute = F.floor(F.unix_seconds("run_at") / 60)
     return (
-        minutes.groupBy(*day)
-        .agg(*totals)
-        .withColumn("failed", F.col("requests") - sum(F.col(name) for name in statuses))
-        .join(overdrafts, day, "left")
+        with_running_total(runs, "requests", day, order="run_at", block=minute)
+        .groupBy(*day)
+        .agg(
+            F.count("*").alias("runs"),
+            *(F.sum(name).alias(name) for name in ("requests", *statuses)),
+            F.sum(F.col("requests") - sum(map(F.col, statuses))).alias("failed"),
+            F.min(F.when(F.col("running_total") > allowance, F.col("run_at"))).alias("exceeded_at"),
+        )
     )
 
 

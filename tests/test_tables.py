@@ -8,7 +8,7 @@ import pytest
 from roadair.operators.cleansing import clean_air
 from roadair.plans import incremental, rebuild
 from roadair.schemas import DATE, GOLD, SENSOR_HOUR_KEY, struct
-from roadair.session import materialize
+from roadair.session import materialize, work_folder
 from roadair.sources import catalog
 from roadair.sources.store import DatedTable, Warehouse, read_gold
 from tests.compare import assert_same_rows
@@ -181,6 +181,17 @@ def test_the_catalog_table_follows_its_folder(spark, tmp_path):
     assert warehouse.gold.read().count() == 3
 
 
+def test_a_name_that_shows_expired_scratch_output_is_taken_over(spark, tmp_path):
+    spark.sql("CREATE DATABASE expired")
+    spark.sql(
+        f"CREATE TABLE expired.gold ({GOLD.toDDL()}) USING PARQUET "
+        f"OPTIONS (recursiveFileLookup 'true') LOCATION '{work_folder(spark, 'gone')}'"
+    )
+    warehouse = warehouse_at(spark, tmp_path)
+    rebuild.rebuild_from_landing(landed(spark, FIRST_FILES), warehouse)
+    assert spark.table(catalog.register_table(warehouse.gold, "expired", "gold")).count() == 3
+
+
 def test_gold_that_was_never_built_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_gold(spark, str(tmp_path))
