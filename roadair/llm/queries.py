@@ -7,12 +7,28 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadair.llm import decontamination, language, main_text, mixing, urls
+from roadair.llm import (
+    decontamination,
+    kneser_ney,
+    language,
+    main_text,
+    mixing,
+    near_duplicates,
+    quality,
+    substrings,
+    token_shards,
+    toxicity,
+    urls,
+)
 from roadair.llm.frames import text_of
+from roadair.llm.vocabulary import Vocabulary
+from roadair.session import work_folder
 from roadair.sources.inputs import read_input
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+
 URL_RULES = (
     urls.Rule("allow", "com"),
     urls.Rule("block", "example.com", "/en/"),
@@ -39,6 +55,53 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.Mix(dict(zip(sources, cycle(SOURCE_WEIGHTS))))
 
 
+def standard_shards(docs: DataFrame) -> DataFrame:
+    """Write token shards to a new folder; returns their index, with that `folder`."""
+    folder = work_folder(docs.sparkSession, "token-shards")
+    index = token_shards.write_token_shards(docs, folder, Vocabulary.load(VOCABULARY))
+    return index.withColumn("folder", F.lit(folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier one has."""
+    return substrings.remove_repeats(read_input(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token shards in training order, and list the sequences."""
+    return standard_shards(read_input(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, its perplexity under a model of the corpus, and the verdict."""
+    docs = read_input(spark, folder, "documents")
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality.judge_quality(docs, kneser_ney.fit_ngram_model(docs))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "perplexity", "lowest", "highest")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one that stays."""
+    return near_duplicates.near_duplicate_groups(read_input(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity and offending spans, learned with one in five held out."""
+    docs, labels = (read_input(spark, folder, name) for name in ("documents", "labels"))
+    sample = toxicity.labelled_sample(docs, labels.where(~in_fold(0, 5)))
+    model = toxicity.fit_toxicity_model(toxicity.label_tokens(sample))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity.tag_toxicity(docs, model).select(
+        "doc_id", in_fold(0, 5).alias("held_out"), "score", predicted, "toxic_spans"
+    )
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     docs, benchmark = (read_input(spark, folder, name) for name in ("documents", "benchmark"))
@@ -68,9 +131,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's verdict by `URL_RULES`, or by trees that learned from the URLs that they fit."""
+    """Each page's verdict by `URL_RULES`, or else by trees that learned from listed URLs."""
     pages = read_input(spark, folder, "pages")
-    model = urls.fit_url_model(urls.label_by_rules(pages, URL_RULES))
+    model = urls.fit_url_model(urls.label_by_lists(pages, URL_RULES))
     judged = urls.judge_urls(pages, model, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 

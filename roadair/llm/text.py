@@ -95,6 +95,18 @@ class Texts:
         """How many bytes of each text belong to a `byte_class`."""
         return np.add.reduceat(self.mask(members), self.offsets[:-1], dtype=np.int64)
 
+    def hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """A hash of all bytes of each span."""
+        cells, lengths = eight_bytes(self.raw), stops - starts
+        hashes = mix(cells[starts] & LOW_BYTES[np.minimum(lengths, 8)])
+        long = np.flatnonzero(lengths > 8)
+        further = (lengths[long] - 1) >> 3
+        span, step = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
+        tails = cells[starts[span] + step] & LOW_BYTES[np.minimum(lengths[span] - step, 8)]
+        tails = mix(tails + step.view(np.uint64) * GOLDEN)
+        hashes[long] += np.add.reduceat(tails, offsets_of(further)[:-1])
+        return mix(hashes + lengths.view(np.uint64))
+
     def words(self, members: bytes = NOT_SPACE) -> Words:
         """The longest runs of the bytes of a `byte_class`, which must lack the line feed."""
         edges = np.flatnonzero(np.diff(self.mask(members), prepend=False))
@@ -123,15 +135,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A hash of all bytes of each word."""
-        cells, lengths = eight_bytes(self.texts.raw), self.stops - self.starts
-        hashes = mix(cells[self.starts] & LOW_BYTES[np.minimum(lengths, 8)])
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) >> 3
-        word, step = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
-        tails = cells[self.starts[word] + step] & LOW_BYTES[np.minimum(lengths[word] - step, 8)]
-        tails = mix(tails + step.view(np.uint64) * GOLDEN)
-        hashes[long] += np.add.reduceat(tails, offsets_of(further)[:-1])
-        return mix(hashes + lengths.view(np.uint64))
+        return self.texts.hashes(self.starts, self.stops)
 
     def room(self) -> np.ndarray:
         """For each word, how many words its text has from there on."""

@@ -6,7 +6,7 @@ The trees see only how a URL is spelled, so they can judge it before the page is
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 
 from roadair.llm.frames import bounded_sample, broadcast_if_small, spare_name, stored, text_of
 
+# Words in host names that point to gambling, pornography, drug sales, spam or advertising.
+UNWANTED_WORDS = frozenset(
+    "ads adserver adult bet bets betting casino escort lottery payday pills poker porn spam torrent"
+    " viagra warez xxx".split()
+)
+
 # A suffix's share of blocked URLs is smoothed with this many URLs of the overall share.
 SUFFIX_SMOOTHING = 20
 
@@ -71,12 +77,20 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*choices, F.lit(None).cast("struct<name:string,verdict:string>"))
 
 
-def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Examples for `fit_url_model`: each `url` that a rule fits, and whether it is `blocked`."""
+def label_by_lists(
+    pages: DataFrame, rules: Sequence[Rule], unwanted_words: Collection[str] = UNWANTED_WORDS
+) -> DataFrame:
+    """Examples for `fit_url_model` where no URL was labelled by hand: `url` and `blocked`.
+
+    A URL is labelled by its rule. Without one it is blocked if its host has an unwanted word, and
+    else taken as harmless. Rules alone would teach the trees to block all that they leave open.
+    """
     url = text_of("url")
     parts = pages.select(url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"))
-    blocked = fitting_rule(F.col("host"), F.col("path"), rules)["verdict"] == "block"
-    return parts.select("url", blocked.alias("blocked")).where(F.col("blocked").isNotNull())
+    by_rule = fitting_rule(F.col("host"), F.col("path"), rules)["verdict"] == "block"
+    listed = F.lit(sorted(unwanted_words)).cast("array<string>")
+    by_word = F.arrays_overlap(F.split("host", "[^a-z]+"), listed)
+    return parts.select("url", F.coalesce(by_rule, by_word).alias("blocked"))
 
 
 def entropy(text: Column) -> Column:
