@@ -76,17 +76,17 @@ def fit_ngram_model(docs: DataFrame, order: int = HIGHEST_ORDER) -> NgramModel:
     return NgramModel(stored(model, "ngram-model"), order, n_entries)
 
 
-def with_perplexity(
+def with_surprise(
     docs: DataFrame,
     model: NgramModel,
     broadcast_entries: int = BROADCAST_ENTRIES,
     shard_bytes: int = 16 << 20,
 ) -> DataFrame:
-    """Add the `perplexity` per byte of each whole `text`, its end included, in its `lang`.
+    """Add the `surprise` of each whole `text` and its end in its `lang`: minus its log-probability.
 
-    It replaces any column of that name. A language that the model lacks gives 256. Up to
-    `broadcast_entries` the model goes to every executor. Beyond that, shards of `shard_bytes` of
-    documents each fetch the entries that they need, with the same result.
+    It replaces any column of that name. In a language that the model lacks, all bytes are equally
+    likely. Up to `broadcast_entries` the model goes to every executor. Beyond that, shards of
+    `shard_bytes` of documents each fetch the entries that they need, with the same result.
     """
     order = model.order
     if model.n_entries <= broadcast_entries:
@@ -95,8 +95,8 @@ def with_perplexity(
         shared = context.broadcast((flat(parts["keys"]), flat(parts["values"])))
         return with_computed(
             docs,
-            lambda texts, langs: [_perplexities(texts, langs, order, _lookup(*shared.value))],
-            "perplexity double",
+            lambda texts, langs: [_surprises(texts, langs, order, _lookup(*shared.value))],
+            "surprise double",
             text_of(),
             text_of("lang"),
             chunk_bytes=STRETCH_BYTES - (1 << 16),
@@ -110,27 +110,27 @@ def with_perplexity(
             needed.append(keys)
             return np.ones(len(keys))
 
-        _perplexities(rows["text"], rows["lang"], order, note)
+        _surprises(rows["text"], rows["lang"], order, note)
         keys = np.unique(np.concatenate(needed))
         return pa.table({"shard": pa.repeat(rows["shard"][0], len(keys)), "key": keys})
 
     def score(rows: pa.Table, entries: pa.Table) -> pa.Table:
         entries = entries.sort_by("key")
         lookup = _lookup(np.asarray(entries["key"]), np.asarray(entries["value"]))
-        perplexities = _perplexities(rows["text"], rows["lang"], order, lookup)
-        return rows.drop_columns("shard").append_column("perplexity", pa.array(perplexities))
+        surprises = _surprises(rows["text"], rows["lang"], order, lookup)
+        return rows.drop_columns("shard").append_column("surprise", pa.array(surprises))
 
     size = docs.agg(F.sum(F.coalesce(F.octet_length(text_of()), F.lit(0)) + ROW_BYTES)).first()[0]
-    others = docs.drop("text", "perplexity")
+    others = docs.drop("text", "surprise")
     rest = F.struct(*(others[number] for number in range(len(others.columns))))
     packed = docs.select(text_of().alias("text"), text_of("lang").alias("lang"), rest.alias("rest"))
     shard = F.pmod(F.xxhash64("text", F.to_json("rest")), (size or 0) // shard_bytes + 1)
     shards = packed.withColumn("shard", shard).groupBy("shard")
     entries = model.arrays.select(F.inline(F.arrays_zip("keys", "values")).alias("key", "value"))
     fetched = shards.applyInArrow(request, "shard long, key long").join(entries, "key")
-    schema = packed.withColumn("perplexity", F.lit(None).cast("double")).schema
+    schema = packed.withColumn("surprise", F.lit(None).cast("double")).schema
     scored = shards.cogroup(fetched.groupBy("shard")).applyInArrow(score, schema)
-    return scored.select("rest.*", "text", "perplexity")
+    return scored.select("rest.*", "text", "surprise")
 
 
 def _by_language(texts: pa.Array, langs: pa.Array) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
@@ -271,11 +271,10 @@ def _probabilities(language: int, order: int, grams: np.ndarray, lookup: Lookup)
     return chances
 
 
-def _perplexities(column: pa.Array, langs: pa.Array, order: int, lookup: Lookup) -> np.ndarray:
-    surprise, predicted = np.zeros(len(column)), np.zeros(len(column))
+def _surprises(column: pa.Array, langs: pa.Array, order: int, lookup: Lookup) -> np.ndarray:
+    surprise = np.zeros(len(column))
     for language, rows, texts in _by_language(column, langs):
         for grams, offsets in _grams(texts, order):
             chances = _probabilities(language, order, grams, lookup)
             surprise[rows] -= arrays.segment_sums(np.log(chances), offsets)
-            predicted[rows] += np.diff(offsets)
-    return np.exp(surprise / predicted)
+    return surprise

@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 
 from roadair.llm.arrays import GOLDEN, changes, segment_sums
 from roadair.llm.frames import broadcast_if_small, stored, text_of, with_computed
-from roadair.llm.kneser_ney import NgramModel, with_perplexity
+from roadair.llm.kneser_ney import NgramModel, with_surprise
 from roadair.llm.text import Texts, byte_class, shingle_hashes
 
 SYMBOLS = byte_class(b"#*$%&|<>")
 REPEAT_WINDOW = 3
 
 # Bands come from a histogram of the logarithm of perplexity, with this many steps to a unit.
-HISTOGRAM_STEPS = 1000
+HISTOGRAM_STEPS = 100
+
+# Perplexities stay within what a double can hold.
+GREATEST_LOG_PERPLEXITY = 700.0
 
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -32,16 +35,17 @@ _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_re
 class QualityRules:
     """A document needs `least_words`, and at most `most_repeat_percent` of them in repeats.
 
-    Its perplexity must then lie in its language's band. On a logarithmic scale, that reaches
-    `spreads_below` and `spreads_above` robust standard deviations from the language's median. So
-    a clean corpus loses next to nothing, where fixed percentiles would always cut their share.
+    Its perplexity per word, with the end as one more, must then lie in its language's band. On a
+    logarithmic scale, that reaches `spreads_below` and `spreads_above` robust standard deviations
+    from the language's median. So a clean corpus loses next to nothing, where fixed percentiles
+    would always cut their share.
     """
 
     least_words: int = 50
     most_repeat_percent: int = 50
-    spreads_below: float = 4.0
-    spreads_above: float = 8.0
-    least_spread: float = 0.01
+    spreads_below: float = 3.5
+    spreads_above: float = 5.0
+    least_spread: float = 0.1
 
 
 def with_text_counts(docs: DataFrame) -> DataFrame:
@@ -67,8 +71,10 @@ def judge_quality(
     needed = docs.select("doc_id", text_of("lang").alias("lang"), text_of().alias("text"))
     repetitive = 100 * F.col("n_repeat_words") > rules.most_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.least_words) | repetitive
-    measured = with_perplexity(with_text_counts(needed).withColumn("base_failed", failed), model)
-    measured = stored(measured.drop("text"), "quality-scores")
+    measured = with_surprise(with_text_counts(needed).withColumn("base_failed", failed), model)
+    per_word = F.least(F.col("surprise") / (F.col("n_words") + 1), F.lit(GREATEST_LOG_PERPLEXITY))
+    measured = measured.withColumn("perplexity", F.exp(per_word)).drop("text", "surprise")
+    measured = stored(measured, "quality-scores")
     bands = stored(perplexity_bands(measured.where("NOT base_failed"), rules), "quality-bands")
     bands = broadcast_if_small(bands.withColumnRenamed("lang", "band"), bands.count())
     banded = measured.join(bands, F.col("lang").eqNullSafe(F.col("band")), "left").drop("band")
