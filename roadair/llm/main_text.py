@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadair.llm.frames import text_of, with_computed
-from roadair.llm.markup import ARTICLE, PAGE, Token, tokens
+from roadair.llm.markup import ARTICLE, CONTENT_ZONES, PAGE, UNMARKED, Token, tokens
 from roadair.llm.text import chunks
 
 # The score of a tag, or of one word, by its feature and zone. Both come from fixed lists.
 Weights = Mapping[tuple[str, str], float]
 
 # The chance of lying in the content that is assumed before any page has been seen.
-PRIOR_CHANCES = {ARTICLE: 0.95, PAGE: 0.7}
-PRIOR_CHANCE_IN_FURNITURE = 0.1
+PRIOR_CHANCES = {ARTICLE: 0.95, UNMARKED: 0.8, PAGE: 0.3}
+PRIOR_CHANCE_OF_FURNITURE = {"tag": 0.3, "word": 0.01}
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
@@ -88,8 +88,9 @@ def best_stretch(scores: Iterable[float]) -> slice:
 
 
 def _weight(feature: str, zone: str, n_inside: int = 0, n_seen: int = 0) -> float:
-    chance = (n_inside + PRIOR_CHANCES.get(zone, PRIOR_CHANCE_IN_FURNITURE)) / (n_seen + 1)
-    return math.log(chance) if feature.startswith("<") else chance
+    kind = "tag" if feature.startswith("<") else "word"
+    chance = (n_inside + PRIOR_CHANCES.get(zone, PRIOR_CHANCE_OF_FURNITURE[kind])) / (n_seen + 1)
+    return math.log(chance) if kind == "tag" else chance
 
 
 def _multiplicity(token: Token) -> int:
@@ -123,6 +124,6 @@ def _rendered(stretch: Sequence[Token]) -> str:
     for token in stretch:
         if token.ends_block:
             blocks.append([])
-        elif token.text and token.zone in (PAGE, ARTICLE):
+        elif token.text and token.zone in CONTENT_ZONES:
             blocks[-1].append(token.text)
     return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))

@@ -40,7 +40,9 @@ ZONE_WORDS = {
     "form": "newsletter subscribe signup login search",
     "comments": "comment comments reply replies",
 }
-PAGE, ARTICLE = "page", "article"
+
+# The zones that are no furniture: around an article, inside it, and on a page that marks none.
+PAGE, ARTICLE, UNMARKED = CONTENT_ZONES = ("page", "article", "unmarked")
 
 _BY_ELEMENT = {name: zone for zone, names in ZONE_ELEMENTS.items() for name in names.split()}
 _BY_WORD = {word: zone for zone, words in ZONE_WORDS.items() for word in words.split()}
@@ -76,7 +78,7 @@ def tokens(html: str) -> list[Token]:
     """The tags and decoded texts of a page, without comments, scripts, styles and the like.
 
     A tag's `feature` is its name and a text's is `word`, or `link word` inside a link. The `zone`
-    is that of the enclosing elements: `page`, `article`, or the outermost kind of page furniture.
+    is that of the enclosing elements: the outermost kind of furniture, or one of `CONTENT_ZONES`.
     """
     found: list[Token] = []
     enclosing: list[tuple[str, str]] = []
@@ -109,7 +111,9 @@ def tokens(html: str) -> list[Token]:
         found.append(Token(f"<{known}>", zone, match.start(), None, name in BLOCKS))
     if position < len(html):
         add_text(len(html))
-    return found
+    if any(token.zone == ARTICLE for token in found):
+        return found
+    return [token._replace(zone=UNMARKED) if token.zone == PAGE else token for token in found]
 
 
 def _decoded(text: str) -> str:
@@ -120,7 +124,10 @@ def _decoded(text: str) -> str:
 
 
 def _zone_within(name: str, attributes: str, around: str) -> str:
-    if around not in (PAGE, ARTICLE) or name in ("html", "body"):
+    # Some sites wrap the whole page in a form, or leave a menu or header unclosed.
+    if name == "main" or (name == "article" and around in ("form", "header", "menu")):
+        around = PAGE
+    if around not in CONTENT_ZONES or name in ("html", "body"):
         return around
     zone = _BY_ELEMENT.get(name, around)
     if attributes:
