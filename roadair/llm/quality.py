@@ -2,6 +2,9 @@
 
 Text that a model of its own language finds much harder to predict than usual is garbled. Text
 that it finds much easier is repetitive: menus, lists, padding. Both are rejected.
+
+The model may come from the corpus itself or from a trusted one. The latter judges more strictly,
+since a model of a small corpus learns some of each odd document from that very document.
 """
 
 from __future__ import annotations
