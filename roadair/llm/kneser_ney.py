@@ -52,7 +52,7 @@ Lookup = Callable[[np.ndarray, float], np.ndarray]
 
 @dataclass(frozen=True)
 class NgramModel:
-    """One row of `arrays` for each `part` of the hash space, with its sorted `keys` and `values`."""
+    """One row of `arrays` for each `part` of the hash space, with sorted `keys` and `values`."""
 
     arrays: DataFrame
     order: int
@@ -198,9 +198,10 @@ def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
 
 
 def _discount(count: int) -> Column:
-    """The estimate from the counts of counts; half the count where too few n-grams make it unfit."""
+    """The estimate from the counts of counts, or half the count if that is out of range."""
     once, twice, these, above = (F.count_if(F.col("n") == n) for n in (1, 2, count, count + 1))
-    estimate = count - (count + 1) * F.try_divide(once, once + 2 * twice) * F.try_divide(above, these)
+    base = F.try_divide(once, once + 2 * twice)
+    estimate = count - (count + 1) * base * F.try_divide(above, these)
     return F.when((estimate > 0) & (estimate < count), estimate).otherwise(count / 2)
 
 

@@ -41,7 +41,9 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
         return F.when((F.size(around) == 2) & (F.size(before_end) == 2), region)
 
     regions = F.array_compact(F.array(F.coalesce(content("article"), content("main"))))
-    return pages.select(html.alias("html"), F.inline(regions).alias("content_start", "content_stop"))
+    return pages.select(
+        html.alias("html"), F.inline(regions).alias("content_start", "content_stop")
+    )
 
 
 def fit_weights(labelled: DataFrame) -> Weights:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadair.llm.arrays import as_lists, offsets_of
-from roadair.llm.frames import broadcast_if_small, spare_name, stored, text_of
+from roadair.llm.frames import broadcast_if_small, spare_name, stored
 from roadair.llm.minhash import Similarity, sketch, spanning_links
 from roadair.llm.sharing import Shards, look_up
 from roadair.operators.components import EDGES_PER_CHUNK, connected_components
@@ -156,8 +156,8 @@ def _components(
     if crowded.isEmpty():
         return components
     known = crowded.join(components, "digest", "left")
-    known = stored(known.withColumn("component", F.coalesce("component", "digest")), "minhash-known")
-    further = links_in(_seats_across_blocks(known, block_weight))
+    known = known.withColumn("component", F.coalesce("component", "digest"))
+    further = links_in(_seats_across_blocks(stored(known, "minhash-known"), block_weight))
     return components if further.isEmpty() else _connected(links.union(further))
 
 
@@ -203,8 +203,8 @@ def _links(seats: DataFrame, contenders: DataFrame, similarity: Similarity) -> D
         known = np.asarray(tile["component"].combine_chunks().dictionary_encode().indices)
         sides = np.flatnonzero(block == low), np.flatnonzero(block == high)
         found = spanning_links(*sketch(tile["text"], similarity), known, *sides, similarity)
-        ends = np.array(list(found), np.int64).reshape(-1, 2)
-        return pa.table({"a": tile["digest"].take(ends[:, 0]), "b": tile["digest"].take(ends[:, 1])})
+        a, b = np.array(list(found), np.int64).reshape(-1, 2).T
+        return pa.table({"a": tile["digest"].take(a), "b": tile["digest"].take(b)})
 
     by_id = F.struct("digest", F.col("doc_id").alias("first_id")).alias("set")
     texts = contenders.select(by_id, "text")

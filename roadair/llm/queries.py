@@ -83,7 +83,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_input(spark, folder, "documents")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = quality.judge_quality(docs, kneser_ney.fit_ngram_model(docs))
-    return judged.select("doc_id", *counts, "base_failed", "kept", "perplexity", "lowest", "highest")
+    band = ("perplexity", "lowest", "highest")
+    return judged.select("doc_id", *counts, "base_failed", "kept", *band)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,18 +9,19 @@ _SPACED = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
 
 def _runs(width: str) -> str:
     """The list of all runs of so many `words`."""
-    return (
-        f"[array_to_string(words[i : i + {width} - 1], ' ') FOR i IN range(1, len(words) - {width} + 2)]"
-    )
+    starts = f"range(1, len(words) - {width} + 2)"
+    return f"[array_to_string(words[i : i + {width} - 1], ' ') FOR i IN {starts}]"
 
 
 BENCHMARK_OVERLAP = f"""
     WITH docs AS (SELECT doc_id, {_ALPHANUMERIC} AS words FROM documents),
-    items AS (SELECT item_id, {_ALPHANUMERIC} AS words, least(len(words), 13) AS width FROM benchmark),
+    items AS (
+        SELECT item_id, {_ALPHANUMERIC} AS words, least(len(words), 13) AS width FROM benchmark),
     windows AS (SELECT item_id, width, unnest({_runs("width")}) AS run FROM items WHERE width > 0),
     stretches AS (
         SELECT doc_id, unnest(runs) AS run, generate_subscripts(runs, 1) AS start
-        FROM (SELECT doc_id, {_runs("width")} AS runs FROM docs, (SELECT DISTINCT width FROM windows))),
+        FROM (SELECT doc_id, {_runs("width")} AS runs
+            FROM docs, (SELECT DISTINCT width FROM windows))),
     hits AS (
         SELECT doc_id, count(DISTINCT word) AS n, list_sort(list_distinct(list(item))) AS items
         FROM (SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + width)) AS word
@@ -42,7 +43,8 @@ NEAR_COPIES = f"""
         GROUP BY a.doc_id, b.doc_id, a.size, b.size
         HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
     reached(origin, doc_id) AS (
-        SELECT doc_id, doc_id FROM sets UNION SELECT origin, other FROM reached JOIN links USING (doc_id))
+        SELECT doc_id, doc_id FROM sets
+        UNION SELECT origin, other FROM reached JOIN links USING (doc_id))
     SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
     FROM sets JOIN (SELECT origin, min(doc_id) AS component_id FROM reached GROUP BY origin)
         ON origin = doc_id"""

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadair.llm import arrays, bwt
-from roadair.llm.arrays import GOLDEN, bundle, changes, flat, mix, offsets_of, run_offsets
+from roadair.llm.arrays import GOLDEN, bundle, flat, mix, offsets_of, run_offsets
 from roadair.llm.sharing import Shards, look_up
 from roadair.llm.text import LOW_BYTES, Texts, eight_bytes
 

@@ -90,7 +90,8 @@ def write_token_shards(
     folder = filesystem.qualified(spark, folder)
     groups = Shards.of(docs, layout.group_bytes).docs.withColumnRenamed("shard", "group")
     primer = _primer(groups, vocabulary)
-    sequences = _sequences(_tokenized(groups, vocabulary, layout, primer), vocabulary, layout, primer)
+    tokenized = _tokenized(groups, vocabulary, layout, primer)
+    sequences = _sequences(tokenized, vocabulary, layout, primer)
 
     index_schema = to_arrow_schema(StructType.fromDDL(_INDEX))
     index = (
@@ -128,19 +129,21 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences from `first_slot` on, in training order. This needs no Spark session."""
     manifest = read_manifest(folder)
     system, path = _resolve(folder)
-    per_shard = manifest["sequences_per_shard"]
-    stride = manifest["sequence_length"] * np.dtype(manifest["dtype"]).itemsize
-    for shard, slots in groupby(range(first_slot, manifest["n_sequences"]), lambda s: s // per_shard):
+    length, per_shard = manifest["sequence_length"], manifest["sequences_per_shard"]
+    stride = length * np.dtype(manifest["dtype"]).itemsize
+    remaining = range(first_slot, manifest["n_sequences"])
+    for shard, slots in groupby(remaining, lambda slot: slot // per_shard):
         with system.open_input_file(f"{path}/{shard_name(shard)}") as source:
             source.seek(max(first_slot - shard * per_shard, 0) * stride)
             for _ in slots:
-                yield np.frombuffer(source.read(stride), manifest["dtype"], manifest["sequence_length"])
+                yield np.frombuffer(source.read(stride), manifest["dtype"], length)
 
 
 def _resolve(folder: str) -> tuple[fs.FileSystem, str]:
     if "://" in folder.removeprefix("file://"):
         return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    return fs.LocalFileSystem(), os.path.abspath(folder.removeprefix("file://").removeprefix("file:"))
+    path = folder.removeprefix("file://").removeprefix("file:")
+    return fs.LocalFileSystem(), os.path.abspath(path)
 
 
 def _publish(folder: str, name: str, parts: Iterator[bytes]) -> None:
@@ -207,8 +210,8 @@ def _sequences(
         n, first, total = (numbering[name][0].as_py() for name in ("n", "first", "total"))
         docs = docs.take(_packing_order(docs["draw"].to_pylist()))
         offsets = offsets_of(np.asarray(docs["n_tokens"]))
-        stream = np.full(n * length, end_id, dtype)
-        stream[: offsets[-1]] = np.frombuffer(b"".join(map(decompress, docs["ids"].to_pylist())), dtype)
+        stream = np.frombuffer(b"".join(map(decompress, docs["ids"].to_pylist())), dtype)
+        stream = np.pad(stream, (0, n * length - len(stream)), constant_values=end_id)
         starts = np.arange(n) * length
         stops = np.minimum(starts + length, offsets[-1])
         first_doc = np.searchsorted(offsets, starts, "right") - 1
@@ -254,8 +257,8 @@ def _write(
     def contents(sequences: Iterator[dict], index: list[dict]) -> Iterator[bytes]:
         for sequence in sequences:
             ids = decompress(sequence.pop("ids"))
-            place = {"byte_offset": len(index) * len(ids), "sha256": hashlib.sha256(ids).hexdigest()}
-            index.append(sequence | place)
+            digest = hashlib.sha256(ids).hexdigest()
+            index.append({**sequence, "byte_offset": len(index) * len(ids), "sha256": digest})
             yield ids
 
     rows = (row for batch in batches for row in batch.to_pylist())

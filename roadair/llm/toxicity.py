@@ -43,7 +43,9 @@ class ToxicityModel:
     pooling: np.ndarray
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, bytes_per_class: int = 8 << 20) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, bytes_per_class: int = 8 << 20
+) -> DataFrame:
     """A repeatable sample of distinct texts with `toxic` and the `weight` of their class.
 
     `labels` gives `toxic`, 0 or 1, for some `doc_id`. Null ids and labels are left out, and if an
@@ -101,8 +103,8 @@ def fit_toxicity_model(examples: DataFrame, epochs: int = 4, rate: float = 0.5)
     field's likelihood is maximised by AdaGrad on small batches of texts. Without toxic examples,
     every text scores low; without any examples, just under one half.
     """
-    table = examples.select("text", "spans", "toxic", "weight", uniform("text", "toxic").alias("draw"))
-    table = table.toArrow().sort_by("draw").combine_chunks()
+    draw = uniform("text", "toxic").alias("draw")
+    table = examples.select("text", "spans", "toxic", "weight", draw).toArrow().sort_by("draw")
     batches = []
     for rows in chunks(table["text"], 1 << 16, max(len(table) // 100, 1)):
         words = _tokens(table["text"][rows])
@@ -202,7 +204,9 @@ def _spans(words: Words, marked: np.ndarray) -> pa.Array:
     joined = marked & np.roll(marked, 1) & _follows(words.offsets)
     first, last = np.flatnonzero(marked & ~joined), np.flatnonzero(marked & ~np.roll(joined, -1))
     rows = words.texts.rows_at(words.starts[first])
-    start, stop = _code_points(words.texts, np.stack([words.starts[first], words.stops[last]]), rows)
+    start, stop = _code_points(
+        words.texts, np.stack([words.starts[first], words.stops[last]]), rows
+    )
     return arrays.span_lists(rows, len(words.texts), start=start, stop=stop)
 
 

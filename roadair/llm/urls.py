@@ -145,7 +145,8 @@ def fit_url_model(
         ),
         "url-suffixes",
     )
-    n_suffixes, n_urls, n_blocked = suffixes.agg(F.count("*"), F.sum("urls"), F.sum("blocked")).first()
+    totals = suffixes.agg(F.count("*"), F.sum("urls"), F.sum("blocked"))
+    n_suffixes, n_urls, n_blocked = totals.first()
     share = n_blocked / n_urls if n_urls else 0.0
     untrained = UrlModel(None, suffixes, n_suffixes, share)
     if share in (0, 1):
@@ -155,8 +156,8 @@ def fit_url_model(
     drawn = dict(sample.groupBy("blocked").count().collect())
     size = sum(drawn.values())
     weight = F.when(F.col("blocked"), share / drawn[True]).otherwise((1 - share) / drawn[False])
-    training = _with_features(sample, untrained, "features").select(
-        "url", "features", F.col("blocked").cast("double").alias("label"), (size * weight).alias("weight")
+    training = _with_features(sample, untrained, "features").withColumns(
+        {"label": F.col("blocked").cast("double"), "weight": size * weight}
     )
     training = stored(training, "url-features").coalesce(size // EXAMPLES_PER_TASK + 1)
     booster = GBTClassifier(
@@ -202,7 +203,9 @@ def _suffix(url: Column) -> Column:
 
 def _with_features(frame: DataFrame, model: UrlModel, name: str) -> DataFrame:
     url, seen = text_of("url"), F.col(name)
-    suffixes = broadcast_if_small(model.suffixes.select(F.struct("*").alias(name)), model.n_suffixes)
+    suffixes = broadcast_if_small(
+        model.suffixes.select(F.struct("*").alias(name)), model.n_suffixes
+    )
     urls, blocked = (F.coalesce(seen[field], F.lit(0)) for field in ("urls", "blocked"))
     features = [
         *lexical_features(url).values(),

@@ -80,8 +80,8 @@ def _open_tokenizer(content: bytes) -> tuple[Encoder, int, int]:
 
 def _open_sentencepiece(content: bytes) -> tuple[Encoder, int, int]:
     processor = import_module("sentencepiece").SentencePieceProcessor(model_proto=content)
-    encoder, size = _one_by_one(processor.encode), processor.vocab_size()
-    return (encoder, size + 1, size) if processor.eos_id() < 0 else (encoder, size, processor.eos_id())
+    encoder, size, end_id = _one_by_one(processor.encode), len(processor), processor.eos_id()
+    return (encoder, size + 1, size) if end_id < 0 else (encoder, size, end_id)
 
 
 def _open_ranks(content: bytes) -> tuple[Encoder, int, int]:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadair.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words
+from tests.llm.corpus import ODD_TEXTS, documents, table, words
 from tests.rows import values
 
 QUESTION = words("question", 40)
@@ -60,12 +60,16 @@ def test_overlaps_match_a_scan(spark, block_bytes):
     docs = documents(spark, texts).withColumns({"n_hit": F.lit("old"), "Contaminated": F.lit(3)})
     found = find_overlaps(docs.union(docs), benchmark(spark), block_bytes=block_bytes)
     expected = [(n, *overlap_of(text)) for n, text in enumerate(texts)]
-    assert values(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == sorted(expected * 2)
+    assert values(
+        found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated"
+    ) == sorted(expected * 2)
 
 
 def test_partial_containment_finds_edited_passages(spark):
     item = [f"q{n}" for n in range(13)]
-    texts = [item[:6] + ["x"] + item[7:], item[:6] + ["x"] + item[6:], item[::-1], item[:8] + ["x"] * 9]
+    texts = [
+        item[:6] + ["x"] + item[7:], item[:6] + ["x"] + item[6:], item[::-1], item[:8] + ["x"] * 9
+    ]
     docs, items = documents(spark, map(" ".join, texts)), benchmark(spark, [(1, " ".join(item))])
     assert values(find_overlaps(docs, items), "n_hit") == [0] * 4
     loose = find_overlaps(docs, items, OverlapRule(containment=0.7))

@@ -24,7 +24,9 @@ def labelled(spark, seeds, languages=LANGUAGES):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    unusable = table(spark, "text string, lang string", [(None, "fr"), ("123", "fr"), ("abc", None)])
+    unusable = table(
+        spark, "text string, lang string", [(None, "fr"), ("123", "fr"), ("abc", None)]
+    )
     return fit_language_model(labelled(spark, range(80)).union(unusable), examples_per_language=60)
 
 
@@ -61,4 +63,6 @@ def test_rejected_documents_go_and_the_others_stay_unchanged(spark, model):
 @pytest.mark.parametrize(("languages", "expected"), [([], ("und", 0)), (["ru"], ("ru", 1))])
 def test_fewer_than_two_languages(spark, languages, expected):
     model = fit_language_model(labelled(spark, range(3), languages))
-    assert values(identify_language(documents(spark, ["abc"]), model), "lang_pred", "score") == [expected]
+    assert values(
+        identify_language(documents(spark, ["abc"]), model), "lang_pred", "score"
+    ) == [expected]

@@ -12,7 +12,9 @@ from tests.rows import values
 
 def page(n: int, wrapper: str = "article") -> tuple[str, str]:
     """A page with all kinds of furniture, and its main text."""
-    title, first, link, second = (prose((n, part), size) for part, size in enumerate((4, 40, 2, 25)))
+    title, first, link, second = (
+        prose((n, part), size) for part, size in enumerate((4, 40, 2, 25))
+    )
     html = f"""<!DOCTYPE html><html><head><title>{title}</title><style>p {{}}</style></head>
         <body class="has-sidebar"><div id="cookie-bar">{prose(n, 30)}</div>
         <header><h1>Site</h1><ul><li><a href="/?a>b">Home</a><li><a href="/">News</a></ul></header>
@@ -31,7 +33,9 @@ def pages(spark, htmls):
 
 @pytest.fixture(scope="module")
 def weights(spark):
-    return fit_weights(label_by_markup(pages(spark, [None, "<p>x", *(page(n)[0] for n in range(50))])))
+    return fit_weights(
+        label_by_markup(pages(spark, [None, "<p>x", *(page(n)[0] for n in range(50))]))
+    )
 
 
 @settings(deadline=None)

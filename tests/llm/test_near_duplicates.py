@@ -29,11 +29,15 @@ def numbered(first: int, n_shingles: int) -> str:
     return " ".join(f"w{n}" for n in range(first, first + n_shingles + 4))
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 50_000, "block_weight": 8000}], ids=["whole", "blocks"])
+@pytest.mark.parametrize(
+    "sizes", [{}, {"shard_bytes": 50_000, "block_weight": 8000}], ids=["whole", "blocks"]
+)
 def test_groups_chains_and_pairs_at_the_threshold(spark, sizes):
     original = prose("original", 120)
     cousin = edited(original, "cousin", 6)
-    texts = [edited(original, n, n % 8) for n in range(120)] + [edited(cousin, n, 1) for n in range(30)]
+    texts = [
+        edited(original, n, n % 8) for n in range(120)
+    ] + [edited(cousin, n, 1) for n in range(30)]
     texts += [numbered(10 * n, 100) for n in range(20, 0, -1)]
     for pair in range(1, 21):
         texts += [numbered(1000 * pair, 100), numbered(1000 * pair, 74 + pair % 2)]
@@ -44,7 +48,9 @@ def test_groups_chains_and_pairs_at_the_threshold(spark, sizes):
 
 
 def test_odd_texts_and_columns(spark):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "A b", "a\tB ", "a b a", "É", "é", edited(ODD_TEXTS[-1], 1, 900)]
+    texts = [
+        *ODD_TEXTS, *ODD_TEXTS, "A b", "a\tB ", "a b a", "É", "é", edited(ODD_TEXTS[-1], 1, 900)
+    ]
     docs = documents(spark, texts).withColumns({"digest": F.lit(1), "kept": F.lit("no")})
     assert values(near_duplicate_groups(docs)) == groups_of(texts)
 
@@ -52,7 +58,9 @@ def test_odd_texts_and_columns(spark):
 def test_one_row_of_each_group_stays_unchanged(spark):
     a, b, c = (prose(name, 60) for name in "abc")
     rows = [(1, a, 7), (1, a, 7), (2, edited(a, 0, 1), 8), (None, a, 9), (3, b, None), (4, None, 1)]
-    docs = table(spark, "doc_id long, text string, kept int", [*rows, (5, c, 2), (6, c, 3), (6, c, 3)])
+    docs = table(
+        spark, "doc_id long, text string, kept int", [*rows, (5, c, 2), (6, c, 3), (6, c, 3)]
+    )
     assert values(drop_near_duplicates(docs)) == [(1, a, 7), (3, b, None), (4, None, 1), (5, c, 2)]
 
 
@@ -72,4 +80,6 @@ def test_matches_estimate_the_similarity():
 def test_a_group_gives_no_more_links_than_documents():
     texts = pa.array([edited(prose("group", 300), n, 1) for n in range(200)])
     rows = np.arange(len(texts))
-    assert len(list(spanning_links(*sketch(texts, Similarity()), rows, rows, rows, Similarity()))) == 199
+    assert len(
+        list(spanning_links(*sketch(texts, Similarity()), rows, rows, rows, Similarity()))
+    ) == 199

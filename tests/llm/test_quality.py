@@ -34,11 +34,15 @@ def grams_of(text, order: int) -> list[bytes]:
 
 def kneser_ney(texts, order: int):
     """The textbook model, as a function from an n-gram to the chance of its last byte."""
-    raw = Counter(gram[at:] for text in texts for gram in grams_of(text, order) for at in range(order))
+    raw = Counter(
+        gram[at:] for text in texts for gram in grams_of(text, order) for at in range(order)
+    )
     preceded = Counter(gram[1:] for gram in raw)
     after, sizes = defaultdict(Counter), Counter()
     for gram, n in raw.items():
-        after[gram[:-1]][gram[-1]] = n = n if len(gram) == order or gram[0] == 0xFE else preceded[gram]
+        after[
+            gram[:-1]
+        ][gram[-1]] = n = n if len(gram) == order or gram[0] == 0xFE else preceded[gram]
         sizes[len(gram), n] += 1
 
     def discount(length: int, n: int) -> float:
@@ -53,13 +57,17 @@ def kneser_ney(texts, order: int):
         if not seen:
             return shorter
         freed = sum(discount(len(gram), n) for n in seen.values())
-        return (seen[gram[-1]] - discount(len(gram), seen[gram[-1]]) + freed * shorter) / seen.total()
+        return (
+            seen[gram[-1]] - discount(len(gram), seen[gram[-1]]) + freed * shorter
+        ) / seen.total()
 
     return chance
 
 
 def test_text_counts(spark):
-    texts = [*ODD_TEXTS, "a b\n\n \na b\n \na b \na b", "a b c x a b c y a b", "c #1 <b>|é", "a b\na b"]
+    texts = [
+        *ODD_TEXTS, "a b\n\n \na b\n \na b \na b", "a b c x a b c y a b", "c #1 <b>|é", "a b\na b"
+    ]
     counted = with_text_counts(documents(spark, texts)).drop("text")
     assert values(counted) == [(n, *counts_of(text)) for n, text in enumerate(texts)]
 
@@ -70,12 +78,16 @@ def test_surprise_matches_the_textbook_with_and_without_a_broadcast(spark, order
     rows = [(0, text, lang) for lang, texts in known.items() for text in texts]
     model = fit_ngram_model(table(spark, SCHEMA, rows).repartition(3), order)
     chances = {lang: kneser_ney(known.get(lang, []), order) for lang in ("a", None, "unseen")}
-    assert sum(chances["a"](b" kal"[1 - order :] + bytes([b])) for b in range(256)) == pytest.approx(1)
+    assert sum(
+        chances["a"](b" kal"[1 - order :] + bytes([b])) for b in range(256)
+    ) == pytest.approx(1)
 
     texts = [None, "k", known["a"][3], prose("new", 40), "😀 77 ab", "lo ka " * 400_000]
     rows = [(n, text, lang) for n, text in enumerate(texts) for lang in chances][:-2]
     expected = {
-        (n, lang): -sum(k * math.log(chances[lang](g)) for g, k in Counter(grams_of(text, order)).items())
+        (n, lang): -sum(
+            k * math.log(chances[lang](g)) for g, k in Counter(grams_of(text, order)).items()
+        )
         for n, text, lang in rows
     }
     docs = table(spark, SCHEMA, rows).withColumns({"shard": F.lit("x"), "surprise": F.lit(1)})

@@ -41,7 +41,9 @@ def assert_like_brute_force(docs, rows, width=50, **sizes):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.text("ab\x00", min_size=1, max_size=40), min_size=1, max_size=5), st.integers(1, 25))
+@given(
+    st.lists(st.text("ab\x00", min_size=1, max_size=40), min_size=1, max_size=5), st.integers(1, 25)
+)
 def test_merging_equals_sorting_all_rotations(texts, depth):
     shards = [text.encode() for text in texts]
     merged = bwt.merge([bwt.transform(np.frombuffer(raw, "u1"), depth) for raw in shards], depth)
@@ -51,7 +53,9 @@ def test_merging_equals_sorting_all_rotations(texts, depth):
     assert merged.positions.tolist() == sorted(range(len(rotations)), key=rotations.__getitem__)
     assert merged.symbols.tolist() == [before[at] for at in merged.positions]
     rotations.sort()
-    assert merged.common.tolist() == [0, *(len(commonprefix(p)) for p in zip(rotations, rotations[1:]))]
+    assert merged.common.tolist() == [
+        0, *(len(commonprefix(p)) for p in zip(rotations, rotations[1:]))
+    ]
 
 
 @pytest.mark.parametrize(
@@ -82,7 +86,9 @@ def test_odd_texts_ids_and_columns(spark):
 
 def test_the_edges_of_a_match(spark):
     first, second = "".join(map(chr, range(33, 83))), "".join(map(chr, range(83, 127))) + "!!!!!"
-    texts = [first, second + "é", first[:49], first[25:] + "\n" + second[:30], f"<{first}>", second + "è"]
+    texts = [
+        first, second + "é", first[:49], first[25:] + "\n" + second[:30], f"<{first}>", second + "è"
+    ]
     assert values(remove_repeats(documents(spark, texts)), "doc_id", "text") == list(
         enumerate([*texts[:4], "<>", "\ufffd"])
     )

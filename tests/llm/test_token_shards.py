@@ -37,8 +37,12 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def encoders(vocabulary):
     """Ours, and the tokenizer library's own."""
-    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.content.splitlines())}
-    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ranks = {
+        base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.content.splitlines())
+    }
+    plain = tiktoken.Encoding(
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return vocabulary.encoder(), plain
 
 
@@ -46,7 +50,9 @@ def encoders(vocabulary):
 def written(spark, vocabulary, tmp_path_factory):
     folder = tmp_path_factory.mktemp("shards") / "a folder"
     docs = table(spark, "doc_id long, text string", ROWS).withColumn("slot", F.lit("own"))
-    return folder, write_token_shards(docs, str(folder), vocabulary, LAYOUT).orderBy("slot").collect()
+    return folder, write_token_shards(
+        docs, str(folder), vocabulary, LAYOUT
+    ).orderBy("slot").collect()
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 5, 16, 17, 1000, 70_000])
@@ -66,7 +72,9 @@ def test_each_key_gives_an_unrelated_order_at_any_size():
 @given(texts=st.lists(st.text("as' \n\t1.é\u00a0\u2003", max_size=30), min_size=1, max_size=5))
 def test_encoding_word_by_word_changes_no_id(encoders, texts):
     encode, plain = encoders
-    assert [ids.tolist() for ids in encode(pa.array(texts))] == list(map(plain.encode_ordinary, texts))
+    assert [
+        ids.tolist() for ids in encode(pa.array(texts))
+    ] == list(map(plain.encode_ordinary, texts))
 
 
 def test_the_other_file_formats(encoders):

@@ -22,7 +22,9 @@ def text_of(n: int) -> str:
 
 
 def fitted(docs, labels, **bound):
-    sample = toxicity.labelled_sample(docs, table(docs.sparkSession, "doc_id long, toxic int", labels), **bound)
+    sample = toxicity.labelled_sample(
+        docs, table(docs.sparkSession, "doc_id long, toxic int", labels), **bound
+    )
     return toxicity.fit_toxicity_model(toxicity.label_tokens(sample))
 
 
@@ -54,7 +56,9 @@ def test_extreme_scores_stay_finite():
 
 
 def test_held_out_texts_are_scored_and_their_insults_located(spark, model):
-    tagged = toxicity.tag_toxicity(documents(spark, map(text_of, range(1000, 1200))), model).collect()
+    tagged = toxicity.tag_toxicity(
+        documents(spark, map(text_of, range(1000, 1200))), model
+    ).collect()
     assert model.coupling > 0
     for row in tagged:
         assert (row.score >= 0.5) == (row.doc_id % 4 == 0)

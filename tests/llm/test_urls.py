@@ -37,7 +37,9 @@ def test_held_out_urls_are_judged_by_spelling_and_suffix(spark, model):
 
 def test_the_longest_rule_that_fits_decides(spark, model):
     cases = {
-        "http://WWW.Example.com/en/a?b": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        "http://WWW.Example.com/en/a?b": (
+            "www.example.com", "/en/a", "www.example.com/en/", "allow"
+        ),
         "http://a.example.com/en/#x": ("a.example.com", "/en/", "example.com/en/", "block"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://myexample.com/en/": ("myexample.com", "/en/", "com/", "allow"),
@@ -70,7 +72,9 @@ def test_features_by_hand(spark):
 
 def test_labels_come_from_the_rule_or_else_the_hosts_words(spark):
     expected = {"x://casino.com/": False, "x://my-casino.org/": True, "x://roads.org/ads": False}
-    assert dict(values(urls.label_by_lists(table(spark, "url string", zip(expected)), URL_RULES))) == expected
+    assert dict(
+        values(urls.label_by_lists(table(spark, "url string", zip(expected)), URL_RULES))
+    ) == expected
 
 
 @pytest.mark.parametrize(("condition", "verdict"), [("false", "allow"), ("blocked", "block")])
