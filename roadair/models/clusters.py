@@ -16,10 +16,6 @@ from roadair.functions.numeric import CONSTANT_DEVIATION
 from roadair.session import materialize
 
 HOURS = range(24)
-MOST_PASSES = 300
-
-# Clustering has settled once no more than this share of the cells would rather move.
-RESTLESS_SHARE = 0.009
 
 
 def daily_profiles(air_hourly: DataFrame) -> DataFrame:
@@ -57,28 +53,29 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 def _settle(
     profiles: DataFrame, membership: Column, clusters: int
 ) -> tuple[Column, dict[int, list[float]]]:
-    """Improve a membership until it is stable. Returns it with the exact means of its clusters."""
+    """Improve a membership until no cell moves. Returns it with the exact means of its clusters.
+
+    Every move lowers the sum of squared distances, so this comes to an end.
+    """
     summary = [
         F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS)).alias("centre"),
-        F.count("*").alias("cells"),
         F.count_if(F.col("label") != F.col("earlier")).alias("moved"),
     ]
 
-    def regroup(labels: Column, earlier: Column) -> tuple[dict[int, list[float]], float]:
+    def regroup(labels: Column, earlier: Column) -> tuple[dict[int, list[float]], int]:
         labelled = profiles.withColumns({"label": labels, "earlier": earlier})
         groups = labelled.groupBy("label").agg(*summary).collect()
-        moved = sum(group.moved for group in groups) / sum(group.cells for group in groups)
+        moved = sum(group.moved for group in groups)
         return {group.label: group.centre for group in groups}, moved
 
     centres, _ = regroup(membership, membership)
-    for _ in range(MOST_PASSES):
+    while True:
         seeded = _with_new_centre(profiles, centres, clusters)
         improved = _nearest(seeded)["label"]
         new_centres, moved = regroup(improved, membership)
-        if moved <= RESTLESS_SHARE and len(seeded) == len(centres):
+        if not moved and len(seeded) == len(centres):
             return membership, centres
         membership, centres = improved, new_centres
-    raise RuntimeError(f"clustering did not settle in {MOST_PASSES} passes")
 
 
 def _with_new_centre(

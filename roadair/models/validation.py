@@ -1,6 +1,7 @@
 """How well the linear model holds: across folds, through time, and from cell to cell.
 
 Each check fits all of its models in one pass over the examples and scores them in a second.
+The fits of folds and days are broadcast: there is one per fold and penalty, or per calendar day.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ def cross_validate(
     fits = small_frame(examples.sparkSession, rows, struct(fold=INT, penalty=DOUBLE, **_FIT))
 
     errors = (
-        examples.join(fits, "fold")
+        examples.join(F.broadcast(fits), "fold")
         .withColumn("predicted", _prediction())
         .groupBy("fold", "penalty")
         .agg(F.count("*").alias("test_rows"), *error_metrics(F.col(TARGET), F.col("predicted")))
@@ -90,7 +91,7 @@ def daily_backtest(examples: DataFrame, least_train_rows: int = 100) -> DataFram
     fits = small_frame(examples.sparkSession, rows, struct(date_key=DATE, **_FIT))
     error = F.col("error")
     return (
-        examples.join(fits, "date_key")
+        examples.join(F.broadcast(fits), "date_key")
         .withColumn("error", _prediction() - F.col(TARGET))
         .groupBy("date_key", "train_rows")
         .agg(

@@ -130,9 +130,8 @@ def _daily_norms(readings: DataFrame, rules: FaultRules) -> DataFrame:
     history = calendar.rangeBetween(-rules.history_days, -2)
     shift = F.col("day_offset") - F.col("usual_offset")
     direction = F.when(F.abs(shift) > math.log(rules.drift_factor), F.signum(shift))
-    lasting = F.col("direction").isin(
-        F.lag("direction").over(calendar), F.lead("direction").over(calendar)
-    )
+    adjacent = (F.max("direction").over(calendar.rangeBetween(day, day)) for day in (-1, 1))
+    lasting = F.col("direction").isin(*adjacent)
     return (
         days.withColumn("day", F.unix_date("date_key"))
         .withColumns(

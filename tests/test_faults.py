@@ -75,3 +75,21 @@ def test_drift_is_found_once_it_has_grown(faults):
     hours = faults["drifting", "drift"]
     assert 240 < hours[0] <= 340
     assert hours[-1] == HOURS[-1]
+
+
+def test_two_high_days_are_a_drift_only_if_they_are_adjacent(spark):
+    high_days = {"adjacent": (10, 11), "apart": (10, 14), **{f"sound {n}": () for n in range(6)}}
+    rows = [
+        {
+            "location_id": name,
+            "city": "Ashby",
+            "measured_at_utc": at(hour),
+            "value": (20.0 + hour % 5) * (4 if hour // 24 in high else 1),
+            **keys(hour),
+        }
+        for name, high in high_days.items()
+        for hour in range(24 * 15)
+        if not high or hour // 24 < 10 or hour // 24 in high
+    ]
+    drifting = flag_faults(frame(spark, AIR_SILVER, rows)).where("fault = 'drift'")
+    assert set(values(drifting, "location_id")) == {"adjacent"}

@@ -186,7 +186,7 @@ def test_clusters_are_stable_and_beat_quartiles(spark):
     assert means == pytest.approx(curves.mean(1))
     assert distances == pytest.approx(to_centres[range(300), labels])
     assert (np.diff(centres.mean(1)) > 0).all()
-    assert (to_centres.argmin(1) == labels).mean() >= 0.99
+    assert (to_centres.argmin(1) == labels).all()
     quartiles = np.split(curves[np.argsort(means)], 4)
     assert (distances**2).sum() < sum(len(part) * part.var(0).sum() for part in quartiles)
 

@@ -79,7 +79,7 @@ def test_clusters_fit_the_cells_profiles(spark, tables):
     centres = np.array([curves[cells.cluster == number].mean(0) for number in range(4)])
     distances = np.linalg.norm(curves[:, None] - centres, axis=2)
     assert list(cells.distance) == pytest.approx(distances[cells.index, cells.cluster])
-    assert (distances.argmin(1) == cells.cluster).mean() >= 0.99
+    assert (distances.argmin(1) == cells.cluster).all()
     quartile = 4 * np.argsort(np.argsort(curves.mean(1))) // len(curves)
     groups = [curves[quartile == number] for number in range(4)]
     assert (cells.distance**2).sum() <= sum(len(group) * group.var(0).sum() for group in groups)
