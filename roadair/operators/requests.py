@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from roadair.functions import geo, times
 from roadair.functions.numeric import unsigned_zero
 from roadair.operators.cleansing import parse_air
-from roadair.operators.frames import with_column_once
+from roadair.operators.frames import balanced_join, with_column_once
 
 LOOKBACK_DAYS = 7
 LONGEST_LOOKBACK_DAYS = 3650
 GRID_STEPS = 5
+READINGS_PER_SLICE = 1_000_000
 
 
 def site_locations(sites: DataFrame) -> DataFrame:
@@ -37,11 +38,15 @@ def areas_without_locations(areas: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def enrich_with_location(records: DataFrame, locations: DataFrame) -> DataFrame:
-    """Keep the readings of the given locations, with the directory's name and city."""
+    """Keep the readings of the given locations, with the directory's name and city.
+
+    The readings of a busy sensor are joined in slices. `records` is read twice.
+    """
     directory = locations.select(
         F.col("location_id").cast("string").alias("location_id"), "location_name", "city"
     )
-    enriched = records.drop("location_name", "city").join(directory, "location_id")
+    readings = records.drop("location_name", "city")
+    enriched = balanced_join(readings, directory, ["location_id"], ["date"], READINGS_PER_SLICE)
     return enriched.select(*dict.fromkeys([*directory.columns, *records.columns]))
 
 
@@ -72,7 +77,9 @@ def measurement_window(
 ) -> DataFrame:
     """The parsed readings of one pollutant in the look-back window, both ends included."""
     start = times.days_before(F.lit(as_of), F.lit(lookback_days))
-    readings = parse_air(records.where(F.col("parameter") == parameter))
+    # The accepted spelling sorts like time, and bounds on the text can reach the scan.
+    spelled = F.col("date.utc").between(*map(times.format_utc_seconds, (start, F.lit(as_of))))
+    readings = parse_air(records.where((F.col("parameter") == parameter) & spelled))
     return readings.where(F.col("measured_at_utc").between(start, F.lit(as_of)))
 
 

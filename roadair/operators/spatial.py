@@ -8,13 +8,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadair.functions.geo import METRES_PER_DEGREE
 from roadair.functions.numeric import clamp
+from roadair.operators.frames import balanced_join, with_group_aggregates
 from roadair.session import materialize, side_by_side
 
 # Candidates this close to the least distance count as equally near.
@@ -23,6 +24,9 @@ TIE_M = 0.001
 # A box with more points than this is split before they are measured against its candidates.
 POINTS_PER_BOX = 64
 
+# A box with more candidates than this meets them in slices, each in its own task.
+CANDIDATES_PER_SLICE = 16_384
+
 # Each split makes four by four boxes. After this many, a box is smaller than `TIE_M`.
 _MOST_SPLITS = 12
 
@@ -114,12 +118,14 @@ def nearest(
     reach_m: float,
     tie_breakers: Sequence[str],
     points_per_box: int = POINTS_PER_BOX,
+    candidates_per_slice: int = CANDIDATES_PER_SLICE,
 ) -> DataFrame:
     """For each point with a candidate in reach, the least `tie_breakers` among the nearest.
 
     Where points crowd, their bucket is split into ever smaller boxes, and each box hands on only
     the candidates that can be nearest to some place in it. The last boxes are the points
-    themselves. So a dense district does not pair all its points with all its candidates.
+    themselves. So a dense district does not pair all its points with all its candidates. A box
+    that is not crowded is finished at once, however deep the others go.
 
     Args:
         points: distinct `lat` and `lon`, placed on a `Grid`.
@@ -132,43 +138,53 @@ def nearest(
         lambda: materialize(candidates.withColumnRenamed("bucket", "parent")),
     )
     details = [name for name in candidates.columns if name != "parent"]
-    levels = [*_nested_boxes(points, points_per_box), F.struct("lat", "lon")]
-
-    kept = None
-    for parent, box in pairwise(levels):
-        if kept is not None:
-            candidates = materialize(kept.select(F.col("box").alias("parent"), *details))
-        boxes = _outlines(points, parent, box)
-        measured = materialize(
-            boxes.join(candidates, "parent")
-            .groupBy(boxes.columns)
-            .agg(F.min(distance_m).alias("least"))
-        )
+
+    def contenders(boxes: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Each box with those of its parent's candidates that can be nearest to a place in it."""
+
+        def paired(boxes: DataFrame) -> DataFrame:
+            return balanced_join(candidates, boxes, ["parent"], details, candidates_per_slice)
+
+        measured = paired(boxes).groupBy(boxes.columns).agg(F.min(distance_m).alias("least"))
         any_winner = F.least(_across_box(F.col("least")) + TIE_M, F.lit(reach_m))
-        kept = measured.join(candidates, "parent").where(distance_m <= _across_box(any_winner))
+        return paired(materialize(measured)).where(distance_m <= _across_box(any_winner))
 
+    finished, crowd = [], F.col("crowd")
+    for splits in range(_MOST_SPLITS + 1):
+        points = points.withColumn("parent", _box(splits))
+        crowds = points.groupBy("parent").agg(F.count("*").alias("crowd"))
+        if splits == _MOST_SPLITS or crowds.where(crowd > points_per_box).isEmpty():
+            break
+        counted = with_group_aggregates(points, ["parent"], {"crowd": F.count("*")}, ["lat", "lon"])
+        counted = materialize(counted)
+        finished.append(contenders(_outlines(counted.where(crowd <= points_per_box)), candidates))
+        points = counted.where(crowd > points_per_box).drop("crowd")
+        handed_on = contenders(_outlines(points, _box(splits + 1)), candidates)
+        candidates = materialize(handed_on.select(F.col("box").alias("parent"), *details))
+    finished.append(contenders(_outlines(points), candidates))
+
+    kept = reduce(DataFrame.unionByName, (part.drop("parent") for part in finished))
     winner = F.min(F.struct(*tie_breakers, distance_m.alias("distance_m"))).alias("winner")
     return kept.groupBy("lat", "lon").agg(winner).select("lat", "lon", "winner.*")
 
 
-def _nested_boxes(points: DataFrame, points_per_box: int) -> list[Column]:
-    """Keys of ever smaller boxes, from the buckets down to where none is crowded."""
-    levels = [F.col("bucket")]
-    for splits in range(1, _MOST_SPLITS + 1):
-        if points.groupBy(levels[-1]).count().where(F.col("count") > points_per_box).isEmpty():
-            break
-        part = [F.floor(F.col(axis) * 4**splits).alias(axis) for axis in ("up", "across")]
-        levels.append(F.struct("bucket", *part))
-    return levels
+def _box(splits: int) -> Column:
+    """The key of a point's box after its bucket was split so many times."""
+    part = [F.floor(F.col(axis) * 4**splits).alias(axis) for axis in ("up", "across")]
+    return F.struct("bucket", *part) if splits else F.col("bucket")
 
 
-def _outlines(points: DataFrame, parent: Column, box: Column) -> DataFrame:
-    """Each box's centre (`lat`, `lon`), `radius_m`, and `stretch` of longitude across it."""
+def _outlines(points: DataFrame, box: Column | None = None) -> DataFrame:
+    """Each box's centre (`lat`, `lon`), `radius_m`, and `stretch` of longitude across it.
+
+    Without a `box`, each point is one.
+    """
+    box = F.struct("lat", "lon") if box is None else box
     half = {axis: (F.max(axis) - F.min(axis)) / 2 for axis in ("lat", "lon")}
     cosine = F.abs(F.cos(F.radians("lat")))
     widest = F.max(cosine) + F.radians(half["lat"])
     narrowest = F.greatest(F.min(cosine) - F.radians(half["lat"]), F.lit(1e-30))
-    return points.groupBy(parent.alias("parent"), box.alias("box")).agg(
+    return points.groupBy("parent", box.alias("box")).agg(
         *((F.min(axis) + half[axis]).alias(axis) for axis in half),
         (F.hypot(half["lat"], half["lon"] * widest) * METRES_PER_DEGREE * _SLACK).alias("radius_m"),
         (widest / narrowest).alias("stretch"),
