@@ -39,16 +39,30 @@ def exact_quantiles(
         means: other columns to average on the way.
     """
     x = F.col(value)
+    first_pass = {"rows": F.count("*"), "edges": bracket_edges(x, quantiles, accuracy)}
+    bracketed = with_group_aggregates(frame.where(x.isNotNull()), keys, first_pass, spread_by)
+    return quantiles_in_brackets(bracketed, keys, value, quantiles, means)
+
+
+def bracket_edges(
+    value: Column, quantiles: Mapping[str, float], accuracy: int = SKETCH_ACCURACY
+) -> Column:
+    """Aggregate of the first pass: a value below and a value above each quantile."""
     margin = 3 / accuracy
     edges = [min(1.0, max(0.0, p + side)) for p in quantiles.values() for side in (-margin, margin)]
-    bracketed = with_group_aggregates(
-        frame.where(x.isNotNull()),
-        keys,
-        {"rows": F.count("*"), "edges": F.percentile_approx(x, edges, accuracy)},
-        spread_by,
-    )
+    return F.percentile_approx(value, edges, accuracy)
 
-    brackets = [(F.col("edges")[at], F.col("edges")[at + 1]) for at in range(0, len(edges), 2)]
+
+def quantiles_in_brackets(
+    bracketed: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    means: Sequence[str] = (),
+) -> DataFrame:
+    """The second pass, over non-null values that have their group's `rows` and bracket `edges`."""
+    x, edges = F.col(value), F.col("edges")
+    brackets = [(edges[2 * at], edges[2 * at + 1]) for at in range(len(quantiles))]
     inside = reduce(operator.or_, (x.between(low, high) for low, high in brackets))
     brackets_below = sum((high < x).cast("int") for _, high in brackets)
     zones = bracketed.groupBy(

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadair.functions import times
-from roadair.functions.numeric import CONSTANT_DEVIATION, pearson, varies
+from roadair.functions.numeric import CONSTANT_DEVIATION, clamp, pearson, varies
 from roadair.operators.frames import in_overlapping_blocks, with_every_key
-from roadair.operators.quantiles import approximate_quantiles, exact_quantiles
+from roadair.operators.quantiles import approximate_quantiles, bracket_edges, quantiles_in_brackets
 from roadair.schemas import CELL_HOUR_KEY
+from roadair.session import small_frame
 
 NUMERIC_COLUMNS = (
     "hour",
@@ -86,34 +87,64 @@ def describe(
 ) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles, one row per column.
 
-    Exact quartiles are interpolated and read `gold` three times, so pass a stored table.
-    Approximate ones take a single pass.
+    Exact quartiles are interpolated and read `gold` twice, so pass a stored table. The brackets
+    of the first pass are literals in the second, so only counts are shuffled. Approximate
+    quartiles take a single pass.
     """
     value = F.col("value")
-    values = gold.select(
-        F.xxhash64(*CELL_HOUR_KEY).alias("row"),
-        *(F.col(name).cast("double") for name in columns),
-    ).unpivot("row", list(columns), "column_name", "value")
-    summary = values.groupBy("column_name").agg(
-        F.count(value).alias("value_count"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
-        F.min(value).alias("minimum"),
-        F.max(value).alias("maximum"),
-        *([] if exact else approximate_quantiles(value, QUARTILES)),
-    )
-    if exact:
-        quartiles = exact_quantiles(values, ["column_name"], "value", QUARTILES, spread_by=["row"])
-        summary = summary.join(quartiles, "column_name", "left")
-    return with_every_key(summary, "column_name", columns, zero=["value_count"]).select(
-        "column_name", "value_count", "mean", "std", "minimum", *QUARTILES, "maximum"
+    numbers = gold.select(*(F.col(name).cast("double") for name in columns))
+    values = numbers.unpivot([], list(columns), "column_name", "value").where(value.isNotNull())
+
+    def summary_of(name: str) -> Column:
+        column = F.col(name)
+        edges = bracket_edges(column, QUARTILES).alias("edges")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(column).alias("value_count"),
+            F.avg(column).alias("mean"),
+            F.stddev_samp(column).alias("std"),
+            F.min(column).alias("minimum"),
+            *([edges] if exact else approximate_quantiles(column, QUARTILES)),
+            F.max(column).alias("maximum"),
+        )
+
+    summary = numbers.agg(F.inline(F.array(*map(summary_of, columns))))
+    if not exact:
+        return summary
+    found = summary.collect()
+
+    def literal(field: str) -> Column:
+        name = F.col("column_name")
+        cases = (F.when(name == row.column_name, F.lit(row[field])) for row in found)
+        return F.coalesce(*cases).cast(summary.schema[field].dataType.simpleString())
+
+    bracketed = values.withColumns({"rows": literal("value_count"), "edges": literal("edges")})
+    quartiles = quantiles_in_brackets(bracketed, ["column_name"], "value", QUARTILES)
+    return (
+        small_frame(gold.sparkSession, found, summary.schema)
+        .join(quartiles, "column_name", "left")
+        .select("column_name", "value_count", "mean", "std", "minimum", *QUARTILES, "maximum")
     )
 
 
-def correlation_matrix(gold: DataFrame, columns: Sequence[str] = CORRELATED_COLUMNS) -> DataFrame:
-    """Pearson correlations, one row per ordered pair of columns, from a single pass."""
+def correlation_matrix(
+    gold: DataFrame, columns: Sequence[str] = CORRELATED_COLUMNS, null_free: bool = False
+) -> DataFrame:
+    """Pearson correlations, one row per ordered pair of columns, from a single pass.
+
+    Nulls are left out pair by pair, so each pair needs deviations of its own. Gold itself is
+    `null_free`; its pairs share them, which keeps the aggregate small enough for generated code.
+    """
+
+    def correlation(a: Column, b: Column) -> Column:
+        if not null_free:
+            return pearson(a, b)
+        ratio = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+        return F.when(varies(a) & varies(b), clamp(ratio, -1.0, 1.0))
+
     measures = {frozenset([name]): F.when(varies(F.col(name)), 1.0) for name in columns}
-    measures |= {frozenset(pair): pearson(*map(F.col, pair)) for pair in combinations(columns, 2)}
+    for pair in combinations(columns, 2):
+        measures[frozenset(pair)] = correlation(*map(F.col, pair))
     pairs = list(product(columns, repeat=2))
     matrix = gold.agg(F.array(*(measures[frozenset(pair)] for pair in pairs)).alias("matrix"))
     names, place = F.lit(list(columns)), F.col("place")

@@ -32,7 +32,7 @@ def analyse(spark: SparkSession, gold_folder: str, output: str, model_folder: st
         "hourly_profile": reports.hourly_profile,
         "rush_hour_labelled": reports.rush_hour_labelled,
         "congestion_aqi_scatter": reports.congestion_aqi_density,
-        "correlation_matrix": reports.correlation_matrix,
+        "correlation_matrix": partial(reports.correlation_matrix, null_free=True),
         "actual_vs_predicted": fit_chart,
     }
 

@@ -48,7 +48,7 @@ def describe_gold_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The correlations among AQI, PM2.5, speed, congestion and hour."""
-    return reports.correlation_matrix(Dataset(spark, folder).gold())
+    return reports.correlation_matrix(Dataset(spark, folder).gold(), null_free=True)
 
 
 def congestion_aqi_scatter(spark: SparkSession, folder: str) -> DataFrame:
