@@ -9,6 +9,7 @@ from roadair.functions import geo, times
 from roadair.functions.numeric import pearson
 from roadair.operators.frames import balanced_join, with_group_aggregates
 from roadair.operators.spells import merge_spells
+from roadair.schemas import CELL_HOUR_KEY
 from roadair.session import materialize
 
 # A silence of this many hours or more is an outage.
@@ -103,6 +104,35 @@ def colocated_agreement(
     )
 
 
+def agreement_with_cell(air_silver: DataFrame, least_hours: int = 24) -> DataFrame:
+    """Compare each sensor with the mean of the others in its cell, in the hours that they share.
+
+    This finds biased sensors as `colocated_agreement` does, but in linear time and with one row
+    per sensor, however many stand in a cell.
+    """
+    value = F.col("value")
+    readings = air_silver.where(geo.is_whole_cell(F.col("station_id")))
+    compared = with_group_aggregates(
+        materialize(readings.select("location_id", *CELL_HOUR_KEY, value)),
+        CELL_HOUR_KEY,
+        {"peers": F.count("*") - 1, "total": F.sum(value)},
+        spread_by=["location_id"],
+    )
+    others = (F.col("total") - value) / F.col("peers")
+    return (
+        compared.where(F.col("peers") > 0)
+        .groupBy("location_id")
+        .agg(
+            F.count("*").alias("shared_hours"),
+            F.avg("peers").alias("mean_peers"),
+            F.avg(value - others).alias("mean_difference"),
+            F.avg(F.abs(value - others)).alias("mean_abs_difference"),
+            pearson(value, others).alias("correlation"),
+        )
+        .where(F.col("shared_hours") >= least_hours)
+    )
+
+
 def calibration_factors(
     air_silver: DataFrame, least_peers: int = 3, least_hours: int = 24
 ) -> DataFrame:

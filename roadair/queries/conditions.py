@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadair.operators import pollution, roads
+from roadair.operators import cleansing, pollution, roads, series
 from roadair.queries.dataset import Dataset
 
 
@@ -20,7 +20,13 @@ def city_pm25_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def guideline_exceedances(spark: SparkSession, folder: str) -> DataFrame:
     """On how many well-covered days each sensor's mean PM2.5 was above the health guideline."""
-    return pollution.guideline_exceedances(Dataset(spark, folder).air_values())
+    pm25 = Dataset(spark, folder)["air_records"].where("parameter = 'pm25'")
+    return pollution.guideline_exceedances(cleansing.clean_air_values(pm25))
+
+
+def hourly_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's hourly PM2.5, with outages of up to three hours interpolated and marked."""
+    return series.fill_gaps(Dataset(spark, folder).air_values())
 
 
 def local_time_profile(spark: SparkSession, folder: str) -> DataFrame:

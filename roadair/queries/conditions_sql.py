@@ -13,13 +13,29 @@ CITY_DAILY_ROLLUP = f"""
         count(*) FILTER (aqi > 200) AS hours_above_200
     FROM ({shared.AIR_SILVER}) GROUP BY ROLLUP (city, date_key) HAVING count(*) > 0"""
 
+_PM25_SILVER = shared.air_silver(f"{shared.FLAT_AIR} WHERE parameter = 'pm25'")
+
 GUIDELINE_EXCEEDANCES = f"""
     SELECT location_id, count(*) AS covered_days, count(*) FILTER (pm25 > 15) AS days_above,
         last(date_key ORDER BY pm25, date_key) AS worst_day, max(pm25) AS worst_pm25
     FROM (SELECT location_id, date_key, {shared.rounded("avg(value)", 6)} AS pm25
-        FROM ({shared.AIR_SILVER}) GROUP BY ALL HAVING count(*) >= 18)
+        FROM ({_PM25_SILVER}) GROUP BY ALL HAVING count(*) >= 18)
     GROUP BY 1"""
 
+HOURLY_GAP_FILL = f"""
+    WITH hours AS (
+        SELECT location_id, {shared.CLOCK_HOUR} AS hour_start, value AS pm25
+        FROM ({shared.AIR_SILVER})),
+    gaps AS (
+        SELECT *, lead(pm25) OVER series AS next_pm25,
+            date_diff('hour', hour_start, lead(hour_start) OVER series) - 1 AS missing
+        FROM hours WINDOW series AS (PARTITION BY location_id ORDER BY hour_start))
+    SELECT *, false AS filled FROM hours
+    UNION ALL
+    SELECT location_id, hour_start + to_hours(k),
+        pm25 + (next_pm25 - pm25) * k / (missing + 1), true
+    FROM gaps, range(1, 4) AS steps(k) WHERE k <= missing AND missing <= 3"""
+
 _LOCAL_TIME = shared.air_time("left(date_local, 19) || 'Z'")
 
 LOCAL_TIME_PROFILE = f"""

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadair.models.features import is_held_out
-from roadair.operators import cleansing, faults, quality, sensors
+from roadair.operators import cleansing, faults, quality, sensors, series
 from roadair.plans import quarantine
 from roadair.queries.dataset import Dataset
 from roadair.session import work_folder
+from roadair.sources.store import replace_folder
 
 
 def row_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,6 +67,17 @@ def colocated_sensor_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return sensors.colocated_agreement(Dataset(spark, folder).air_values())
 
 
+def cell_sensor_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How each sensor differs from the rest of its cell, without comparing all pairs."""
+    return sensors.agreement_with_cell(Dataset(spark, folder).air_values())
+
+
+def sensor_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and list the dated versions of each sensor's name and cell."""
+    versions = series.sensor_versions(Dataset(spark, folder).air_silver())
+    return replace_folder(versions, work_folder(spark, "history"), "sensor_history")
+
+
 def sensor_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """The factor that would bring each sensor in line with the rest of its city."""
     return sensors.calibration_factors(Dataset(spark, folder).air_silver())

@@ -95,6 +95,34 @@ COLOCATED_SENSOR_AGREEMENT = f"""
     FROM silver a JOIN silver b USING (station_id, date_key, hour)
     WHERE a.location_id < b.location_id GROUP BY 1, 2 HAVING count(*) >= 24"""
 
+CELL_SENSOR_AGREEMENT = f"""
+    WITH placed AS (SELECT * FROM ({shared.AIR_SILVER}) WHERE contains(station_id, '_')),
+    hours AS (
+        SELECT a.location_id, a.value, count(*) AS peers, avg(b.value) AS others
+        FROM placed a JOIN placed b USING (station_id, date_key, hour)
+        WHERE a.location_id <> b.location_id GROUP BY a.location_id, a.value, date_key, hour)
+    SELECT location_id, count(*) AS shared_hours, avg(peers) AS mean_peers,
+        avg(value - others) AS mean_difference, avg(abs(value - others)) AS mean_abs_difference,
+        {shared.correlation("value", "others")} AS correlation
+    FROM hours GROUP BY 1 HAVING count(*) >= 24"""
+
+SENSOR_HISTORY = f"""
+    WITH marked AS (
+        SELECT *, location_name <> lag(location_name) OVER series AS renamed,
+            station_id <> lag(station_id) OVER series AS moved,
+            CASE WHEN moved IS NULL THEN 'first' WHEN renamed AND moved THEN 'both'
+                WHEN renamed THEN 'renamed' WHEN moved THEN 'moved' END AS change
+        FROM ({shared.AIR_SILVER}) WHERE location_name IS NOT NULL AND contains(station_id, '_')
+        WINDOW series AS (PARTITION BY location_id ORDER BY measured_at_utc)),
+    numbered AS (
+        SELECT *, count(change) OVER (PARTITION BY location_id ORDER BY measured_at_utc) AS number
+        FROM marked)
+    SELECT location_id, number::INT AS version, location_name, station_id,
+        min(measured_at_utc) AS valid_from,
+        lead(valid_from) OVER (PARTITION BY location_id ORDER BY number) AS valid_to,
+        count(*) AS readings, max(change) AS change
+    FROM numbered GROUP BY location_id, number, location_name, station_id"""
+
 SENSOR_CALIBRATION = f"""
     WITH ratios AS (
         SELECT location_id, count(*) OVER peers AS peers,

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadair.functions import times
-from roadair.models import clusters, convex, features, forecast, linear, validation
+from roadair.models import clusters, convex, drift, features, forecast, linear, validation
 from roadair.models.linear import LinearModel
 from roadair.models.nonlinear import NonlinearModel
-from roadair.operators.gold import join_hourly
+from roadair.operators.envelopes import RECORD_KINDS, landed_records
+from roadair.operators.gold import gold_from_records, join_hourly
 from roadair.plans import training
 from roadair.queries.dataset import Dataset
 from roadair.schemas import CELL_HOUR_KEY
@@ -119,6 +120,17 @@ def model_daily_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return validation.daily_backtest(Dataset(spark, folder).examples())
 
 
+def model_drift_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How far newly landed gold, and the saved model's errors on it, differ from the test rows."""
+    data = Dataset(spark, folder)
+    known = materialize(data.gold())
+    examples = features.with_split(features.model_features(known))
+    model = training.fit_and_save(examples, work_folder(spark, "model"))
+    landed = gold_from_records(*(landed_records(data.landed_files(), k) for k in RECORD_KINDS))
+    new = features.model_features(landed.join(known, CELL_HOUR_KEY, "left_anti"))
+    return drift.drift_report(features.held_out_rows(examples), new, model)
+
+
 def per_cell_models(spark: SparkSession, folder: str) -> DataFrame:
     """A model for every cell with enough history, compared with the single model."""
     return validation.per_cell_models(*_fitted(spark, folder))

@@ -5,6 +5,7 @@ constant or independent of each other.
 """
 
 from roadair.queries import dataset_sql as shared
+from roadair.queries.tables_sql import LANDING_TO_GOLD
 
 _ANGLE = "2 * pi() * (hour % 24) / 24"
 _CYCLE = f"sin({_ANGLE}) AS hour_sin, cos({_ANGLE}) AS hour_cos"
@@ -157,6 +158,29 @@ MODEL_DAILY_BACKTEST = f"""
     FROM (SELECT *, {PREDICTION} - y AS error FROM examples JOIN fits ON date_key = model)
     WHERE train_rows >= 100 GROUP BY 1, 2"""
 
+MODEL_DRIFT_CHECK = f"""
+    WITH {FITTED},
+    arrived AS (
+        SELECT {feature_list()}, avg_aqi AS y
+        FROM ({LANDING_TO_GOLD}) ANTI JOIN ({shared.GOLD}) USING ({_KEY})),
+    measured AS MATERIALIZED (
+        SELECT is_new, unnest({[*_NAMES, "avg_aqi", "error"]}) AS measure,
+            unnest(x || [y, predicted_aqi - y]) AS value
+        FROM (SELECT false AS is_new, x, y, predicted_aqi FROM tested
+            UNION ALL SELECT true, x, y, {PREDICTION} FROM arrived LEFT JOIN fit ON true)),
+    shares AS (
+        SELECT *, count(value) FILTER (is_new) OVER below / nullif(
+                count(value) FILTER (is_new) OVER (PARTITION BY measure), 0)
+            - count(value) FILTER (NOT is_new) OVER below / nullif(
+                count(value) FILTER (NOT is_new) OVER (PARTITION BY measure), 0) AS gap
+        FROM measured WINDOW below AS (PARTITION BY measure ORDER BY round(value, 6) + 0))
+    SELECT measure, count(value) FILTER (NOT is_new) AS baseline_rows,
+        count(value) FILTER (is_new) AS new_rows,
+        avg(value) FILTER (NOT is_new) AS baseline_mean, avg(value) FILTER (is_new) AS new_mean,
+        stddev_pop(value) FILTER (NOT is_new) AS baseline_std,
+        stddev_pop(value) FILTER (is_new) AS new_std, max(abs(gap)) AS distance
+    FROM shares GROUP BY measure"""
+
 _OWN_CELL = "SELECT station_id AS model, x, y FROM examples WHERE split = 'train'"
 
 PER_CELL_MODELS = f"""
