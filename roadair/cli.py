@@ -19,7 +19,7 @@ from roadair.models import features, linear
 from roadair.monitoring import log
 from roadair.operators.cleansing import CleaningRules
 from roadair.operators.requests import GRID_STEPS
-from roadair.plans import analysis, incremental, land, rebuild, refresh, training
+from roadair.plans import analysis, archive, incremental, land, rebuild, refresh, training
 from roadair.queries.index import all_queries
 from roadair.schemas import SITUATION
 from roadair.session import build_session, small_frame
@@ -39,6 +39,7 @@ OPTIONS = {
     "inputs": {"help": "folder of the input tables"},
     "landing": {"help": "landing folder"},
     "archive": {"help": "Parquet table of older landed files"},
+    "earlier": {"help": "an older archive to take over"},
     "silver": {"help": "folder of the silver tables"},
     "gold": {"help": "folder of the gold table"},
     "model": {"help": "folder of the saved model"},
@@ -49,7 +50,7 @@ OPTIONS = {
     "database_folder": {"help": "location of the database, if it has to be created"},
     "grid_steps": {"type": int, "default": GRID_STEPS, "help": "probe grid steps per side"},
     "strict": {"action": "store_true", "help": "fail if any run cannot land"},
-    "infer_fields": {"action": "store_true", "help": "pass undeclared members on to silver"},
+    "infer_fields": {"action": "store_true", "help": "also store added members as columns"},
     "since": {"type": _instant, "help": "only files that arrived after this time (UTC)"},
     "as_of": {"type": _instant, "help": "the present (UTC), for queries that look from it"},
     "every": {"help": "keep running at this interval, like '5 minutes'"},
@@ -99,15 +100,22 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def _land_air(spark: SparkSession, args: Namespace) -> None:
-    """Land the captured air runs."""
+    """Land the captured air runs, and count their records by run and location."""
     tables = (read_input(spark, args.inputs, name) for name in ("areas", "sites", "air_pages"))
-    land.land_air_runs(*tables, _landing(spark, args))
+    _deliver(land.land_air_runs(*tables, _landing(spark, args)).counts, "air_counts", args)
 
 
 def _land_traffic(spark: SparkSession, args: Namespace) -> None:
-    """Land the captured traffic runs."""
+    """Land the captured traffic runs, and count their records."""
     tables = (read_input(spark, args.inputs, name) for name in ("areas", "flow_responses"))
-    land.land_traffic_runs(*tables, _landing(spark, args), args.grid_steps)
+    report = land.land_traffic_runs(*tables, _landing(spark, args), args.grid_steps)
+    _deliver(report.counts, "traffic_counts", args)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Pack the landing folder into an archive table, after landing any captured runs."""
+    locations = (args.inputs, args.landing, args.archive, args.earlier)
+    archive.land_and_archive(spark, *locations, args.layout, args.grid_steps)
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
@@ -121,6 +129,8 @@ def _update(spark: SparkSession, args: Namespace) -> None:
     landing = _landing(spark, args)
     files = landing.read_since(args.since) if args.since else landing.read()
     incremental.apply_landed_files(files, _warehouse(spark, args), args.rules)
+    if args.infer_fields:
+        rebuild.store_wide_silver(_warehouse(spark, args))
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -133,7 +143,7 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep a live view current as files are added to the record tables."""
     monitor, tables = MONITORS[args.view]
-    job = monitor(spark, filesystem.join(args.output, args.view), args.every)
+    job = monitor(spark, filesystem.join(args.output, args.view), args.every, args.rules)
     streams = [stream_input(spark, args.inputs, name, args.files_per_batch) for name in tables]
     query = job.start(*streams, args.model) if monitor is AqiScoring else job.start(*streams)
     query.awaitTermination()
@@ -193,12 +203,13 @@ class Command(NamedTuple):
 _CATALOG = "database table database_folder"
 COMMANDS = {
     "refresh": Command(
-        _refresh, "inputs landing silver gold", f"archive grid_steps strict {_CATALOG}"
+        _refresh, "inputs landing silver gold", f"archive grid_steps strict infer_fields {_CATALOG}"
     ),
-    "land-air": Command(_land_air, "inputs landing"),
-    "land-traffic": Command(_land_traffic, "inputs landing", "grid_steps"),
+    "land-air": Command(_land_air, "inputs landing", "output rows"),
+    "land-traffic": Command(_land_traffic, "inputs landing", "grid_steps output rows"),
+    "archive": Command(_archive, "landing archive", "inputs earlier grid_steps"),
     "rebuild": Command(_rebuild, "silver gold", "landing archive infer_fields"),
-    "update": Command(_update, "landing silver gold", "since"),
+    "update": Command(_update, "landing silver gold", "since infer_fields"),
     "follow": Command(_follow, "landing silver gold checkpoint", "every files_per_batch"),
     "monitor": Command(_monitor, "inputs output", "model every files_per_batch rows", "view"),
     "register": Command(_register, "gold", _CATALOG),

@@ -2,72 +2,131 @@
 
 A text counts only if it is exactly one JSON object, so a file that was cut short never yields
 half of its records. Inside such a text, a member of the wrong type becomes null and leaves its
-neighbours alone. The text is parsed once, into Spark's variant type.
+neighbours alone. The text streams through the parser and each record becomes a variant of its
+own, so the size of a document plays no role.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadair.operators.frames import with_column_once
-from roadair.schemas import struct
+from roadair.schemas import BOOLEAN, STRING, struct
+
+VARIANT = T.VariantType()
 
-# A variant holds 128 MiB and may take more room than its text. Above this size, a failed parse is
-# no proof of a broken document.
-LARGEST_SKIPPED_BYTES = 64 * 2**20
+# Text members that a provider may also send as numbers.
+IDENTIFIERS = frozenset({"location_id"})
 
-_END_MARK = "end of document"
+# The parser reads these from the session. JSON allows a member to repeat; the last one counts.
+_NEEDED_SETTINGS = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.json.enablePartialResults": "true",
+}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
+# Names that no document can know, and so cannot forge.
+_WRAPPER, _END_MARK, _COMPLAINT = (f"_{uuid.uuid4().hex}" for _ in range(3))
 
-def with_json_object(frame: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add `text` as a variant, null unless it is one complete JSON object and nothing more.
 
-    A text that may merely be too large to parse fails the job instead of going missing.
+def with_json_object(
+    frame: DataFrame, name: str, text: Column, values: Sequence[
+        str
+    ] = (), arrays: Sequence[str] = ()
+) -> DataFrame:
+    """Add some members of `text` as a struct, null unless it is one JSON object and nothing more.
+
+    Each of `values` is a variant. Each of `arrays` is an array of them, or null if it is no array.
     """
+    for key, value in _NEEDED_SETTINGS.items():
+        frame.sparkSession.conf.set(key, value)
     # The parser ignores whatever follows the first value, so the text is made the first of two.
-    pair = F.coalesce(
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))),
-        F.when(
-            F.octet_length(text) > LARGEST_SKIPPED_BYTES,
-            F.raise_error("a JSON document is broken or too large to parse; split it"),
-        ),
-    )
-    complete = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    is_object = F.try_variant_get(name, "$[0]", "struct<>").isNotNull()
-    document = F.when(complete & is_object, F.try_variant_get(name, "$[0]", "variant"))
-    return with_column_once(frame, name, pair).withColumn(name, document)
+    wrapped = F.concat(F.lit(f'{{"{_WRAPPER}":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    members = dict.fromkeys(values, VARIANT) | dict.fromkeys(arrays, T.ArrayType(VARIANT))
+    parsed = F.col(name)
+    # A complaint may be about the syntax or just a member's type. Asking for no member tells which.
+    complete = _is_complete(parsed) | _is_complete(_parse(parsed[_COMPLAINT], {}))
+    document = F.when(complete, F.get(parsed[_WRAPPER], 0))
+    return with_column_once(frame, name, _parse(wrapped, members)).withColumn(name, document)
+
 
+def _parse(wrapped: Column, members: dict[str, T.DataType]) -> Column:
+    pair = T.ArrayType(struct(**members, **{_END_MARK: BOOLEAN}))
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": _COMPLAINT}
+    return F.from_json(wrapped, struct(**{_WRAPPER: pair, _COMPLAINT: STRING}), options)
 
-def object_member(document: Column, member: str, schema: T.StructType) -> Column:
-    """A member as a raw record for `typed_fields`; null unless it is an object."""
-    return F.try_variant_get(document, f"$.{member}", raw_type(schema).simpleString())
 
+def _is_complete(parsed: Column) -> Column:
+    first, second = (F.get(parsed[_WRAPPER], at) for at in (0, 1))
+    return parsed[_COMPLAINT].isNull() & first.isNotNull() & second[_END_MARK]
 
-def array_member(document: Column, member: str, schema: T.DataType = T.VariantType()) -> Column:
-    """A member as an array of raw records for `typed_fields`; null unless it is an array."""
-    return F.try_variant_get(document, f"$.{member}", "variant").try_cast(
-        T.ArrayType(raw_type(schema))
-    )
 
+def raw_record(value: Column, schema: T.StructType) -> Column:
+    """A variant as a raw record for `typed_fields`; null unless it is an object."""
+    return value.try_cast(_raw_type("", schema))
 
-def raw_type(declared: T.DataType) -> T.DataType:
+
+def _raw_type(name: str, declared: T.DataType) -> T.DataType:
     """The declared type with numbers left as variants, since a cast would accept "12" and true."""
     if isinstance(declared, T.StructType):
-        return struct(**{field.name: raw_type(field.dataType) for field in declared})
-    return T.VariantType() if isinstance(declared, T.NumericType) else declared
+        return struct(**{field.name: _raw_type(field.name, field.dataType) for field in declared})
+    return VARIANT if isinstance(declared, T.NumericType) or name in IDENTIFIERS else declared
 
 
 def typed_fields(record: Column, schema: T.StructType) -> list[Column]:
     """The fields of a raw record in their declared types. Only JSON numbers make numbers."""
-    return [_typed(record[field.name], field.dataType).alias(field.name) for field in schema]
+    return [_typed(record[field.name], field).alias(field.name) for field in schema]
 
 
-def _typed(raw: Column, declared: T.DataType) -> Column:
+def _typed(raw: Column, field: T.StructField) -> Column:
+    declared = field.dataType
     if isinstance(declared, T.StructType):
         return F.when(raw.isNotNull(), F.struct(*typed_fields(raw, declared)))
-    return F.to_json(raw).try_cast(declared) if isinstance(declared, T.NumericType) else raw
+    if isinstance(declared, T.IntegralType):
+        return _whole_in_digits(F.to_json(raw)).try_cast(declared)
+    if isinstance(declared, T.NumericType):
+        return F.to_json(raw).try_cast(declared)
+    return plain_text(raw) if field.name in IDENTIFIERS else raw.try_cast(declared)
+
+
+def plain_text(value: Column) -> Column:
+    """A variant string's own text, or else compact JSON with a whole number in plain digits."""
+    text = value.cast("string")
+    is_other = text.contains(".") & ~F.to_json(value).startswith('"')
+    return F.when(is_other, _whole_in_digits(text)).otherwise(text)
+
+
+def _whole_in_digits(json: Column) -> Column:
+    """Respell a whole number that was read from an exponent, and so is printed like 1.0E7."""
+    number = F.when(json.endswith(".0") | json.contains("E"), json).try_cast("double")
+    return F.when(number % 1 == 0, F.format_string("%.0f", number + 0.0)).otherwise(json)
+
+
+def members_of(value: Column) -> Column:
+    """A variant object as a map from names to variants; null for anything else."""
+    return value.try_cast(T.MapType(STRING, VARIANT))
+
+
+def other_members(value: Column, declared: Collection[str]) -> Column:
+    """The members of a variant object that are not `declared`, as JSON text; null if none."""
+    others = F.map_filter(members_of(value), lambda name, _: ~name.isin(*declared))
+    return F.get(F.array_remove(F.array(F.to_json(others)), "{}"), 0)
+
+
+def with_members(record: Column, others: Column) -> Column:
+    """A struct and the JSON text of its `other_members`, as one variant object again."""
+    declared = F.to_json(record, {"ignoreNullFields": "false"})
+    opening = F.concat(F.left(others, F.length(others) - 1), F.lit(","))
+    return F.parse_json(F.overlay(declared, F.coalesce(opening, F.lit("{")), 1, 1))
 
 
 def json_type(value: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from roadair import schemas
 from roadair.operators import decoding
+from roadair.operators.frames import with_column_once
 
 ENVELOPE_CAPACITY = 1_000
 
@@ -41,21 +42,28 @@ KINDS = (LOCATIONS, MEASUREMENTS, SEGMENTS)
 RECORD_KINDS = (MEASUREMENTS, SEGMENTS)
 
 
+def with_envelope(files: DataFrame, *kinds: Kind) -> DataFrame:
+    """Add `envelope`, with the header and the records of the given kinds.
+
+    It is null if the file is unreadable or of no kind.
+    """
+    header = dict.fromkeys(name for kind in kinds for name in kind.header.names)
+    content = F.when(F.col("kind").isNotNull(), F.col("content"))
+    arrays = [kind.name for kind in kinds]
+    return decoding.with_json_object(files, "envelope", content, list(header), arrays)
+
+
 def open_files(files: DataFrame, *kinds: Kind) -> DataFrame:
     """The files of the given kinds, with `envelope` and its `run_ts`; null if unreadable."""
     chosen = files.where(F.col("kind").isin([kind.name for kind in kinds]))
-    parsed = decoding.with_json_object(chosen, "envelope", F.col("content"))
-    return parsed.withColumn("run_ts", F.try_variant_get("envelope", "$.run_ts", "string"))
+    run_ts = F.col("envelope.run_ts").cast("string")
+    return with_envelope(chosen, *kinds).withColumn("run_ts", run_ts)
 
 
 def raw_elements(*kinds: Kind) -> Column:
     """The untyped elements of `envelope`, from the member that the file's kind names."""
-    return F.coalesce(
-        *(
-            F.when(F.col("kind") == kind.name, decoding.array_member(F.col("envelope"), kind.name))
-            for kind in kinds
-        )
-    )
+    envelope = F.col("envelope")
+    return F.coalesce(*(F.when(F.col("kind") == kind.name, envelope[kind.name]) for kind in kinds))
 
 
 def envelope_headers(files: DataFrame) -> DataFrame:
@@ -65,24 +73,33 @@ def envelope_headers(files: DataFrame) -> DataFrame:
     return readable.select(
         "path",
         "kind",
-        *decoding.typed_fields(F.col("envelope").try_cast(decoding.raw_type(header)), header),
+        *decoding.typed_fields(F.col("envelope"), header),
         F.coalesce(F.array_size(raw_elements(*KINDS)), F.lit(0)).cast("long").alias("records"),
     )
 
 
-def unwrap(files: DataFrame, kind: Kind) -> DataFrame:
-    """One row per element of every readable envelope, with `path`, `position` and `run_ts`."""
-    records = decoding.array_member(F.col("envelope"), kind.name, kind.record)
-    return (
-        open_files(files, kind)
-        .select("path", "run_ts", F.posexplode(records).alias("position", "record"))
-        .select("path", "position", "run_ts", *decoding.typed_fields(F.col("record"), kind.record))
+def _elements(files: DataFrame, kind: Kind) -> DataFrame:
+    elements = open_files(files, kind).select(
+        "path", "run_ts", F.posexplode(F.col("envelope")[kind.name]).alias("position", "element")
+    )
+    element = F.col("element")
+    return with_column_once(elements, "record", decoding.raw_record(element, kind.record)).select(
+        "path",
+        "position",
+        "run_ts",
+        *decoding.typed_fields(F.col("record"), kind.record),
+        decoding.other_members(element, kind.record.names).alias(schemas.EXTRAS),
     )
 
 
+def unwrap(files: DataFrame, kind: Kind) -> DataFrame:
+    """The declared members of every element of every readable envelope, and where it lies."""
+    return _elements(files, kind).drop(schemas.EXTRAS)
+
+
 def landed_records(files: DataFrame, kind: Kind) -> DataFrame:
-    """The raw records of a feed, each with its envelope's `run_ts`, ready for cleaning."""
-    return unwrap(files, kind).drop("path", "position")
+    """The raw records of a feed with their `extras` and their envelope's `run_ts`, for cleaning."""
+    return _elements(files, kind).drop("path", "position")
 
 
 def wrap(records: DataFrame, kind: Kind, capacity: int = ENVELOPE_CAPACITY) -> DataFrame:

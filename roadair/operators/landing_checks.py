@@ -2,42 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from roadair.operators import decoding
+from roadair.operators import decoding, envelopes
 from roadair.operators.envelopes import KINDS, RECORD_KINDS, Kind, open_files, raw_elements
-from roadair.operators.frames import with_column_once, with_group_aggregates
-from roadair.schemas import struct
+from roadair.operators.frames import with_group_aggregates
 from roadair.session import materialize
 
-# More undeclared members than this mean that a provider puts data in member names.
-MOST_EXTRA_MEMBERS = 1_000
+
+def file_states(files: DataFrame) -> DataFrame:
+    """Add each file's `state`, which is 'stray', 'unreadable', 'empty' or 'ok', and `records`."""
+    records = F.coalesce(F.array_size(raw_elements(*KINDS)), F.lit(0)).cast("long")
+    state = (
+        F.when(F.col("kind").isNull(), "stray")
+        .when(F.col("envelope").isNull(), "unreadable")
+        .when(records == 0, "empty")
+        .otherwise("ok")
+    )
+    opened = envelopes.with_envelope(files, *KINDS)
+    return opened.withColumns({"state": state, "records": records}).drop("envelope")
 
 
 def audit_files(files: DataFrame) -> DataFrame:
-    """Mark every file 'stray', 'unreadable', 'empty' or 'ok', and point copies at their original.
+    """Give every file its state and size, and point copies at their original.
 
     Copies are found by SHA-256, so only digests are shuffled.
     """
     content = F.col("content")
-    opened = decoding.with_json_object(
-        files, "envelope", F.when(F.col("kind").isNotNull(), content)
-    ).withColumn("records", F.coalesce(F.array_size(raw_elements(*KINDS)), F.lit(0)).cast("long"))
-    state = (
-        F.when(F.col("kind").isNull(), "stray")
-        .when(F.col("envelope").isNull(), "unreadable")
-        .when(F.col("records") == 0, "empty")
-        .otherwise("ok")
-    )
-    checked = opened.select(
+    checked = file_states(files).select(
         "path",
         "kind",
-        state.alias("state"),
+        "state",
         "records",
         F.octet_length(content).cast("long").alias("size_bytes"),
         F.sha2(content, 256).alias("digest"),
@@ -55,7 +51,7 @@ def _members(files: DataFrame, *kinds: Kind) -> DataFrame:
     records = open_files(files, *kinds).select(
         "kind", "path", F.explode(raw_elements(*kinds)).alias("record")
     )
-    members = F.explode(F.col("record").try_cast("map<string, variant>"))
+    members = F.explode(decoding.members_of(F.col("record")))
     return records.select("kind", "path", members.alias("member", "value"))
 
 
@@ -77,71 +73,3 @@ def schema_drift(files: DataFrame) -> DataFrame:
     return seen.select(
         feed.alias("feed"), "member", "json_type", "records", "files", declared.alias("declared")
     )
-
-
-class ExtraMember(NamedTuple):
-    """An undeclared member of the landed records, and the column that will carry it."""
-
-    member: str
-    column: str
-    type: T.DataType
-
-
-def infer_extra_members(files: DataFrame, kind: Kind, taken: Iterable[str]) -> list[ExtraMember]:
-    """Find the undeclared members and a type that fits all their values, from every record.
-
-    Declared members keep their types: one `"value": "error"` must not turn PM2.5 into text. A
-    member whose name is `taken`, in any case, gets the prefix `extra_`.
-    """
-    found = (
-        _members(files, kind)
-        .where(~F.col("member").isin(kind.record.names))
-        .groupBy("member")
-        .agg(F.schema_of_variant_agg("value").alias("type"))
-        .take(MOST_EXTRA_MEMBERS + 1)
-    )
-    if len(found) > MOST_EXTRA_MEMBERS:
-        raise ValueError(f"{kind.name} have more than {MOST_EXTRA_MEMBERS} undeclared members")
-
-    used = {name.lower() for name in [*taken, *kind.record.names]}
-    extras = []
-    for member, variant_type in sorted(found):
-        column = member
-        while column.lower() in used or not column[:1].isalnum():
-            column = f"extra_{column}"
-        used.add(column.lower())
-        inferred = T.DataType.fromDDL(variant_type.replace("OBJECT<", "STRUCT<"))
-        extras.append(ExtraMember(member, column, _storable(inferred)))
-    return extras
-
-
-def _storable(inferred: T.DataType) -> T.DataType:
-    """The nearest plain Parquet type. Mixed, empty and ambiguous values are kept as JSON text."""
-    if isinstance(inferred, T.ArrayType):
-        return T.ArrayType(_storable(inferred.elementType))
-    if isinstance(inferred, T.StructType):
-        if 0 < len(inferred) == len({name.lower() for name in inferred.names}):
-            return struct(**{field.name: _storable(field.dataType) for field in inferred})
-    if isinstance(inferred, T.FractionalType):
-        return T.DoubleType()
-    return inferred if isinstance(inferred, (T.LongType, T.BooleanType)) else T.StringType()
-
-
-def records_with_extras(files: DataFrame, kind: Kind, extras: Sequence[ExtraMember]) -> DataFrame:
-    """The raw records of a feed with their `run_ts` and a column for each extra member."""
-    element = F.col("element")
-    elements = open_files(files, kind).select(
-        "run_ts", F.explode(raw_elements(kind)).alias("element")
-    )
-    return (
-        with_column_once(elements, "record", element.try_cast(decoding.raw_type(kind.record)))
-        .withColumn("members", element.try_cast("map<string, variant>"))
-        .select(
-            "run_ts",
-            *decoding.typed_fields(F.col("record"), kind.record),
-            *(
-                F.try_element_at("members", F.lit(member)).try_cast(inferred).alias(column)
-                for member, column, inferred in extras
-            ),
-        )
-    )

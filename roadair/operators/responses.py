@@ -9,7 +9,7 @@ from roadair.functions import times
 from roadair.functions.numeric import unsigned_zero
 from roadair.operators import decoding
 from roadair.operators.frames import keep_greatest, with_column_once, with_running_total
-from roadair.schemas import FLOW, MEASUREMENT, RUN_KEY
+from roadair.schemas import AIR_RECORD, EXTRAS, FLOW, MEASUREMENT, RUN_KEY, TRAFFIC_RECORD
 
 # A fetch is the paged request for one location in one run.
 FETCH_KEY = [*RUN_KEY, "location_id"]
@@ -20,22 +20,24 @@ DAILY_ALLOWANCE = 2_500
 HTTP_OK, HTTP_FORBIDDEN, HTTP_NOT_FOUND = 200, 403, 404
 
 
-def _last_attempts(responses: DataFrame, request: list[str]) -> DataFrame:
-    """The last response to each request, with `answer`: its JSON object, if it succeeded."""
+def _last_attempts(responses: DataFrame, request: list[str], **members: list[str]) -> DataFrame:
+    """The last response to each request, with some `members` of its `answer` if it succeeded."""
     attempts = keep_greatest(responses, request, ["response_id"])
     body = F.when(F.col("status") == HTTP_OK, F.col("body"))
-    return decoding.with_json_object(attempts, "answer", body)
+    return decoding.with_json_object(attempts, "answer", body, **members)
 
 
 def decode_flow_responses(responses: DataFrame) -> DataFrame:
-    """The flow fields of every point that has a road; failed requests give no row."""
+    """The flow fields and `extras` of every point that has a road; failed requests give no row."""
     point = [*RUN_KEY, "lat", "lon"]
     responses = responses.withColumns({axis: unsigned_zero(F.col(axis)) for axis in ("lat", "lon")})
-    flow = decoding.object_member(F.col("answer"), "flowSegmentData", FLOW)
+    answers = _last_attempts(responses, point, values=["flowSegmentData"])
+    flow = F.col("answer.flowSegmentData")
+    extras = decoding.other_members(flow, TRAFFIC_RECORD.names).alias(EXTRAS)
     return (
-        with_column_once(_last_attempts(responses, point), "flow", flow)
+        with_column_once(answers, "flow", decoding.raw_record(flow, FLOW))
         .where(F.col("flow").isNotNull())
-        .select(*point, *decoding.typed_fields(F.col("flow"), FLOW))
+        .select(*point, *decoding.typed_fields(F.col("flow"), FLOW), extras)
     )
 
 
@@ -45,39 +47,50 @@ def decode_pages(responses: DataFrame) -> DataFrame:
     The state is 'broken' for a failed request or a body that is not a JSON object, 'full' if
     another page must follow, and 'last' otherwise.
     """
-    results = F.transform(
-        decoding.array_member(F.col("answer"), "results", MEASUREMENT),
-        lambda raw: F.struct(*decoding.typed_fields(raw, MEASUREMENT)),
+    elements = F.col("answer.results")
+    results = F.zip_with(
+        F.transform(elements, lambda element: decoding.raw_record(element, MEASUREMENT)),
+        F.transform(elements, lambda element: decoding.other_members(element, AIR_RECORD.names)),
+        lambda raw, rest: F.struct(*decoding.typed_fields(raw, MEASUREMENT), rest.alias(EXTRAS)),
     )
     state = (
         F.when(F.col("answer").isNull(), "broken")
         .when(F.array_size("results") >= F.greatest("page_limit", F.lit(1)), "full")
         .otherwise("last")
     )
-    pages = with_column_once(_last_attempts(responses, [*FETCH_KEY, "page"]), "results", results)
+    answers = _last_attempts(responses, [*FETCH_KEY, "page"], arrays=["results"])
+    pages = with_column_once(answers, "results", results)
     return pages.select(*FETCH_KEY, "page", state.alias("state"), "results")
 
 
 def fetch_outcomes(pages: DataFrame) -> DataFrame:
-    """Where the paging of each fetch ends (`last_page`) and whether it `failed` there.
+    """Where the paging of each fetch ends (`last_page`), whether it `failed` or `has_results`.
 
     Paging ends at the first page that is not full. That is a captured page, page 1 or the
     successor of a full page, so two aggregations find it and no fetch is sorted in one task.
     """
     page = F.col("page").cast("long")
     wanted = [F.lit(1), F.when(F.col("state") == "full", page + 1)]
-    mentions = F.array(
-        F.struct(page.alias("page"), F.col("state")),
-        *(F.struct(number.alias("page"), F.lit(None).alias("state")) for number in wanted),
-    )
+    mentions = [
+        F.struct(page, "state", F.array_size("results") > 0),
+        *(F.struct(number, F.lit(None), F.lit(False)) for number in wanted),
+    ]
+    kind = "struct<page: long, state: string, filled: boolean>"
     return (
-        pages.select(*FETCH_KEY, F.inline(mentions))
+        pages.select(*FETCH_KEY, F.inline(F.array(*(mention.cast(kind) for mention in mentions))))
         .where(F.col("page") >= 1)
         .groupBy(*FETCH_KEY, "page")
-        .agg(F.coalesce(F.max("state"), F.lit("missing")).alias("state"))
+        .agg(
+            F.coalesce(F.max("state"), F.lit("missing")).alias("state"),
+            (F.count_if("filled") > 0).alias("filled"),
+        )
         .where(F.col("state") != "full")
         .groupBy(*FETCH_KEY)
-        .agg(F.min("page").alias("last_page"), F.min_by("state", "page").alias("last_state"))
+        .agg(
+            F.min("page").alias("last_page"),
+            F.min_by("state", "page").alias("last_state"),
+            ((F.min("page") > 1) | F.min_by("filled", "page")).alias("has_results"),
+        )
         .withColumn("failed", F.col("last_state") != "last")
     )
 
@@ -101,7 +114,7 @@ def fetched_pages(pages: DataFrame, fetches: DataFrame) -> DataFrame:
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per result, with its `position` on the page."""
     elements = pages.select(*FETCH_KEY, "page", F.posexplode("results").alias("position", "result"))
-    return elements.select(*FETCH_KEY, "page", "position", "result.*")
+    return elements.select(*FETCH_KEY, "page", "position", "result.*").drop(EXTRAS)
 
 
 def quota_usage(responses: DataFrame, allowance: int = DAILY_ALLOWANCE) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadair.functions import geo, times
-from roadair.operators import requests, responses
-from roadair.operators.envelopes import ENVELOPE_CAPACITY, LOCATIONS, MEASUREMENTS, SEGMENTS, Kind
-from roadair.operators.frames import first_that_applies, with_group_aggregates
-from roadair.schemas import MEASUREMENT, RUN_KEY, TRAFFIC_RECORD
+from roadair.operators import decoding, requests, responses
+from roadair.operators.envelopes import ENVELOPE_CAPACITY, LOCATIONS, MEASUREMENTS, SEGMENTS
+from roadair.operators.frames import first_that_applies
+from roadair.schemas import EXTRAS, MEASUREMENT, RUN_KEY, TRAFFIC_RECORD
 from roadair.session import materialize
 
 OK = "ok"
@@ -23,11 +23,15 @@ OK = "ok"
 
 @dataclass(frozen=True)
 class AirRuns:
-    """The `outcomes` of air runs, one row each, and the envelopes that they land."""
+    """The `outcomes` of air runs, one row each, and the envelopes that they land.
+
+    `sizes` has the number of `records` in each envelope of measurements, and its `location_id`.
+    """
 
     outcomes: DataFrame
     manifests: DataFrame
     measurements: DataFrame
+    sizes: DataFrame
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,11 @@ class TrafficRuns:
     outcomes: DataFrame
     segments: DataFrame
 
+    @property
+    def sizes(self) -> DataFrame:
+        """The number of `records` in each envelope."""
+        return self.segments.select(*RUN_KEY, F.array_size(SEGMENTS.name).alias("records"))
+
 
 def _outcome(failures: dict[str, Column]) -> Column:
     return F.coalesce(first_that_applies(failures), F.lit(OK)).alias("outcome")
@@ -56,7 +65,8 @@ def assemble_air_runs(areas: DataFrame, sites: DataFrame, air_pages: DataFrame)
     """Put together each air run from the pages captured for its city's sites.
 
     A run with locations lands a manifest. It lands measurements only if none of its fetches
-    failed. Every page becomes one envelope, so no run is ever gathered in one task.
+    failed. Every page with results becomes one envelope, so no run is ever gathered in one task.
+    A run without any lands one empty envelope. Members that the provider added are kept.
     """
     pages = materialize(responses.decode_pages(air_pages))
     locations = requests.site_locations(sites)
@@ -78,35 +88,36 @@ def assemble_air_runs(areas: DataFrame, sites: DataFrame, air_pages: DataFrame)
                 "no_locations": F.count("has_locations") == 0,
                 "failed_fetch": F.bool_or(F.col("failed") & belongs_to_run),
             }
-        )
+        ),
+        F.bool_or(F.col("has_results") & belongs_to_run).alias("has_results"),
     )
     manifests = outcomes.join(_city_directories(sites), "city").select(
-        *_identity("part"), "city", LOCATIONS.name
+        *_identity(), "city", LOCATIONS.name
     )
 
     landing = fetches.where(belongs_to_run).join(
         fetches.where(F.col("failed") & belongs_to_run), RUN_KEY, "left_anti"
     )
     stamp = [F.col("location_id").cast("string").alias("location_id"), "location_name", "city"]
-    stamped = F.transform(
-        "results",
-        lambda result: F.struct(*stamp, *(result[name].alias(name) for name in MEASUREMENT.names)),
-    )
-    measurements = responses.fetched_pages(
-        pages.where(F.array_size("results") > 0), landing
-    ).select(*_identity("location_id", "page"), "city", stamped.alias(MEASUREMENTS.name))
-    return AirRuns(outcomes.drop("city"), manifests, measurements)
+
+    def stamped(result: Column) -> Column:
+        declared = F.struct(*stamp, *(result[name].alias(name) for name in MEASUREMENT.names))
+        return decoding.with_members(declared, result[EXTRAS])
+
+    filled = responses.fetched_pages(pages.where(F.array_size("results") > 0), landing)
+    sizes = filled.select(*RUN_KEY, "location_id", F.array_size("results").alias("records"))
+    records = F.transform("results", stamped).alias(MEASUREMENTS.name)
+    measurements = filled.select(*_identity("location_id", "page"), "city", records)
+    silent = outcomes.where((F.col("outcome") == OK) & ~F.col("has_results"))
+    empty = silent.select(*_identity(), "city", F.array().alias(MEASUREMENTS.name))
+    verdicts = outcomes.select(*RUN_KEY, "outcome")
+    return AirRuns(verdicts, manifests, measurements.unionByName(empty), sizes)
 
 
 def _city_directories(sites: DataFrame) -> DataFrame:
-    """Each city's sites as one array, or as several parts if they would overfill an envelope."""
-    sized = with_group_aggregates(
-        sites.where(F.col("city").isNotNull()), ["city"], {"sites": F.count("*")}, spread_by=["id"]
-    )
-    part = F.pmod(F.hash("id"), F.ceil(F.col("sites") / ENVELOPE_CAPACITY))
-    return sized.groupBy("city", part.alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("id", "name"))).alias(LOCATIONS.name)
-    )
+    """The ids and names of each city's sites, as the one array that its manifest lists."""
+    listed = F.sort_array(F.collect_set(F.struct("id", "name"))).alias(LOCATIONS.name)
+    return sites.where(F.col("city").isNotNull()).groupBy("city").agg(listed)
 
 
 def stamp_traffic_samples(flows: DataFrame) -> DataFrame:
@@ -128,10 +139,15 @@ def assemble_traffic_runs(
     grid = requests.sample_grid(areas, grid_steps)
     flows = responses.decode_flow_responses(flow_responses).join(grid, ["area_id", "lat", "lon"])
     point = F.col("lat_step") * (grid_steps + 1) + F.col("lon_step")
+    sample = F.struct(F.struct(*TRAFFIC_RECORD.names).alias("declared"), EXTRAS)
+    records = F.transform(
+        F.sort_array(F.collect_list(sample)),
+        lambda element: decoding.with_members(element["declared"], element[EXTRAS]),
+    )
     parts = materialize(
         stamp_traffic_samples(flows)
         .groupBy(*RUN_KEY, F.floor(point / ENVELOPE_CAPACITY).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct(*TRAFFIC_RECORD.names))).alias(SEGMENTS.name))
+        .agg(records.alias(SEGMENTS.name))
     )
 
     boxes = requests.with_box(areas).select("area_id", F.col("box").isNull().alias("bad_box"))
@@ -156,20 +172,51 @@ def assemble_traffic_runs(
     return TrafficRuns(outcomes, parts.select(*_identity("part"), hour, SEGMENTS.name))
 
 
-def feed_status(air: AirRuns, traffic: TrafficRuns) -> DataFrame:
-    """One row per run of either feed: its `outcome` and the `records` that it lands."""
-
-    def status(outcomes: DataFrame, envelopes: DataFrame, kind: Kind) -> DataFrame:
-        sizes = envelopes.select(*RUN_KEY, F.array_size(kind.name).alias("records"))
-        return (
-            outcomes.unionByName(sizes, allowMissingColumns=True)
-            .groupBy(F.lit(kind.feed).alias("feed"), *RUN_KEY)
-            .agg(
-                F.max("outcome").alias("outcome"),
-                F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
-            )
+def run_status(feed: AirRuns | TrafficRuns) -> DataFrame:
+    """One row per run of a `feed`: its `outcome` and the `records` that it lands."""
+    name = MEASUREMENTS.feed if isinstance(feed, AirRuns) else SEGMENTS.feed
+    return (
+        feed.outcomes.unionByName(feed.sizes, allowMissingColumns=True)
+        .groupBy(F.lit(name).alias("feed"), *RUN_KEY)
+        .agg(
+            F.max("outcome").alias("outcome"),
+            F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
         )
+    )
+
+
+def feed_status(air: AirRuns, traffic: TrafficRuns) -> DataFrame:
+    """The `run_status` of both feeds."""
+    return run_status(air).unionByName(run_status(traffic))
+
 
-    return status(air.outcomes, air.measurements, MEASUREMENTS).unionByName(
-        status(traffic.outcomes, traffic.segments, SEGMENTS)
+def record_counts(feed: AirRuns | TrafficRuns) -> DataFrame:
+    """The `records` that each good run lands: at `level` 'run', and for air also by 'location'.
+
+    Every location of an air run is listed, so that a silent one shows with 0.
+    """
+    landed = run_status(feed).where(F.col("outcome") == OK)
+    run = ["feed", *RUN_KEY]
+    totals = landed.select(
+        *run,
+        F.lit("run").alias("level"),
+        F.lit(None).cast("long").alias("location_id"),
+        F.lit(None).cast("string").alias("location_name"),
+        "records",
+    )
+    if not isinstance(feed, AirRuns):
+        return totals
+    by_location = feed.sizes.groupBy(*responses.FETCH_KEY).agg(F.sum("records").alias("records"))
+    locations = (
+        landed.join(feed.manifests, RUN_KEY)
+        .select(*run, F.inline(LOCATIONS.name).alias("location_id", "name"))
+        .join(by_location, responses.FETCH_KEY, "left")
+        .select(
+            *run,
+            F.lit("location"),
+            "location_id",
+            F.coalesce("name", F.col("location_id").cast("string")),
+            F.coalesce("records", F.lit(0)),
+        )
     )
+    return totals.union(locations)

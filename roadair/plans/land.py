@@ -2,52 +2,99 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadair.monitoring import log_findings
+from roadair.monitoring import log, log_findings, step
 from roadair.operators import runs
 from roadair.operators.envelopes import LOCATIONS, MEASUREMENTS, SEGMENTS, Kind, wrap
 from roadair.operators.requests import GRID_STEPS
-from roadair.session import side_by_side
+from roadair.session import materialize, side_by_side
+from roadair.sources.inputs import read_input
 from roadair.sources.landing import Landing
 
 
+@dataclass(frozen=True)
+class LandingReport:
+    """The runs of a feed that are `landed` and `skipped`, and the `records` of the former.
+
+    `counts` breaks the records down by run and location, as in `runs.record_counts`.
+    """
+
+    landed: int
+    skipped: int
+    records: int
+    counts: DataFrame
+
+
 def land_air_runs(
     areas: DataFrame, sites: DataFrame, air_pages: DataFrame, landing: Landing
-) -> int:
+) -> LandingReport:
     """Add each air run's manifest and measurements to `landing`, unless they are there already.
 
-    Returns the number of runs that could not land; they are logged with their reasons.
+    The totals are logged, and so are the runs that could not land, with their reasons.
     """
     air = runs.assemble_air_runs(areas, sites, air_pages)
-    skipped, *_ = side_by_side(
+    report, *_ = side_by_side(
         landing.spark,
-        lambda: _log_skipped(air.outcomes, "air"),
+        lambda: _report(air, MEASUREMENTS),
         lambda: landing.append_once(air.manifests, LOCATIONS),
         lambda: landing.append_once(air.measurements, MEASUREMENTS),
     )
-    return skipped
+    return _logged(report, MEASUREMENTS)
 
 
 def land_traffic_runs(
     areas: DataFrame, flow_responses: DataFrame, landing: Landing, grid_steps: int = GRID_STEPS
-) -> int:
+) -> LandingReport:
     """Add each traffic run's samples to `landing`, unless they are there already.
 
-    Returns the number of runs that could not land; they are logged with their reasons.
+    The totals are logged, and so are the runs that could not land, with their reasons.
     """
     traffic = runs.assemble_traffic_runs(areas, flow_responses, grid_steps)
-    skipped, _ = side_by_side(
+    report, _ = side_by_side(
         landing.spark,
-        lambda: _log_skipped(traffic.outcomes, "traffic"),
+        lambda: _report(traffic, SEGMENTS),
         lambda: landing.append_once(traffic.segments, SEGMENTS),
     )
-    return skipped
+    return _logged(report, SEGMENTS)
+
+
+def land_captured_runs(
+    inputs: str, landing: Landing, grid_steps: int = GRID_STEPS, strict: bool = False
+) -> tuple[LandingReport, LandingReport]:
+    """Land the air runs and then the traffic runs of the tables under `inputs`, as two steps.
+
+    With `strict`, a step fails if any of its runs cannot land.
+    """
+
+    def table(name: str) -> DataFrame:
+        return read_input(landing.spark, inputs, name)
+
+    def checked(report: LandingReport) -> LandingReport:
+        if report.skipped and strict:
+            raise RuntimeError(f"{report.skipped} runs could not land")
+        return report
+
+    with step("land air runs"):
+        air = checked(land_air_runs(table("areas"), table("sites"), table("air_pages"), landing))
+    with step("land traffic runs"):
+        responses = table("flow_responses")
+        return air, checked(land_traffic_runs(table("areas"), responses, landing, grid_steps))
+
+
+def _report(feed: runs.AirRuns | runs.TrafficRuns, kind: Kind) -> LandingReport:
+    status, good = materialize(runs.run_status(feed)), F.col("outcome") == runs.OK
+    skipped = log_findings(status.where(~good).drop("feed", "records"), f"{kind.feed} runs skipped")
+    landed, records = status.agg(F.count_if(good), F.sum("records")).first()
+    return LandingReport(landed, skipped, records or 0, runs.record_counts(feed))
 
 
-def _log_skipped(outcomes: DataFrame, feed: str) -> int:
-    return log_findings(outcomes.where(F.col("outcome") != runs.OK), f"{feed} runs skipped")
+def _logged(report: LandingReport, kind: Kind) -> LandingReport:
+    log.info("%s: %d runs with %d records are landed", kind.feed, report.landed, report.records)
+    return report
 
 
 def replay_records(records: DataFrame, kind: Kind, landing: Landing) -> DataFrame:

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadair.monitoring import counted, log
 from roadair.operators.cleansing import DEFAULT_RULES, CleaningRules, clean_air, clean_traffic
-from roadair.operators.envelopes import MEASUREMENTS, SEGMENTS, Kind, landed_records
+from roadair.operators.envelopes import MEASUREMENTS, SEGMENTS, landed_records
+from roadair.operators.extras import with_extra_columns
 from roadair.operators.gold import join_feeds
-from roadair.operators.landing_checks import infer_extra_members, records_with_extras
-from roadair.schemas import fields_of, struct
 from roadair.session import side_by_side
 from roadair.sources.landing import Landing, Layout, read_archive
 from roadair.sources.store import PARTITION_COLUMN, DatedTable, Warehouse
@@ -94,12 +93,14 @@ def rebuild_from_landing(
 ) -> RebuildReport:
     """Replace silver and gold from landed files. Stray and unreadable files add nothing.
 
-    With `infer_fields`, members that a provider has added become columns of silver.
+    Members that a provider has added stay with their rows. With `infer_fields`, they also become
+    the columns of `store_wide_silver`.
     """
-    if infer_fields:
-        return rebuild_from_records(*with_inferred_fields(files, warehouse), rules)
     air, traffic = landed_records(files, MEASUREMENTS), landed_records(files, SEGMENTS)
-    return rebuild_from_records(air, traffic, warehouse, rules)
+    report = rebuild_from_records(air, traffic, warehouse, rules)
+    if infer_fields:
+        store_wide_silver(warehouse)
+    return report
 
 
 def rebuild_tables(
@@ -122,25 +123,21 @@ def rebuild_tables(
     return rebuild_from_landing(files, Warehouse.at(spark, silver, gold), rules, infer_fields)
 
 
-def with_inferred_fields(
-    files: DataFrame, warehouse: Warehouse
-) -> tuple[DataFrame, DataFrame, Warehouse]:
-    """Both feeds' records with their undeclared members, and the warehouse widened to hold them.
+def store_wide_silver(warehouse: Warehouse) -> Warehouse:
+    """Store both silver tables again as `<name>_wide`, with their `extras` as typed columns.
 
-    Inference costs one more pass over the files.
+    The columns are inferred from all of silver, so they are the same after any order of merges.
+    Returns a warehouse with these tables in the place of silver.
     """
 
-    def widen(kind: Kind, table: DatedTable) -> tuple[DataFrame, DatedTable]:
-        taken = [*table.schema.names, PARTITION_COLUMN, "feed", "date_utc", "date_local"]
-        extras = infer_extra_members(files, kind, taken)
-        added = {extra.column: extra.type for extra in extras}
-        log.info("%s: extra columns %s", table.path, list(added))
-        schema = struct(**fields_of(table.schema), **added)
-        return records_with_extras(files, kind, extras), replace(table, schema=schema)
+    def widen(table: DatedTable) -> DatedTable:
+        rows = with_extra_columns(table.read(), taken=[PARTITION_COLUMN, "feed"])
+        wide = DatedTable(table.spark, f"{table.path}_wide", rows.schema)
+        wide.replace(rows)
+        log.info("%s: extra columns %s", wide.path, rows.columns[len(table.schema) :])
+        return wide
 
-    (air_records, air), (traffic_records, traffic) = side_by_side(
-        warehouse.gold.spark,
-        lambda: widen(MEASUREMENTS, warehouse.air),
-        lambda: widen(SEGMENTS, warehouse.traffic),
+    air, traffic = side_by_side(
+        warehouse.gold.spark, lambda: widen(warehouse.air), lambda: widen(warehouse.traffic)
     )
-    return air_records, traffic_records, replace(warehouse, air=air, traffic=traffic)
+    return replace(warehouse, air=air, traffic=traffic)

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from roadair.monitoring import step
 from roadair.operators.cleansing import DEFAULT_RULES, CleaningRules
 from roadair.operators.requests import GRID_STEPS
-from roadair.plans.land import land_air_runs, land_traffic_runs
+from roadair.plans.land import land_captured_runs
 from roadair.plans.rebuild import rebuild_tables
 from roadair.sources import catalog
-from roadair.sources.inputs import read_input
 from roadair.sources.landing import Landing, Layout
 from roadair.sources.store import gold_table
 
@@ -31,6 +30,7 @@ class Settings:
         database_folder: where a new database lies, if not in Spark's warehouse folder.
         grid_steps: the steps of the probe grid along each side of an area's box.
         strict: fail if any run cannot land, instead of reporting and skipping it.
+        infer_fields: also store silver with the members that providers added as columns.
         rules: the rules of cleaning.
         layout: the subfolders of the landing folder.
     """
@@ -45,6 +45,7 @@ class Settings:
     database_folder: str | None = None
     grid_steps: int = GRID_STEPS
     strict: bool = False
+    infer_fields: bool = False
     rules: CleaningRules = DEFAULT_RULES
     layout: Layout = Layout()
 
@@ -56,19 +57,7 @@ def refresh(spark: SparkSession, settings: Settings) -> str:
     doubling rows, so the way to resume is to run again.
     """
     landing = Landing(spark, settings.landing, settings.layout)
-
-    def table(name: str) -> DataFrame:
-        return read_input(spark, settings.inputs, name)
-
-    def check(skipped_runs: int) -> None:
-        if skipped_runs and settings.strict:
-            raise RuntimeError(f"{skipped_runs} runs could not land")
-
-    with step("land air runs"):
-        check(land_air_runs(table("areas"), table("sites"), table("air_pages"), landing))
-    with step("land traffic runs"):
-        responses = table("flow_responses")
-        check(land_traffic_runs(table("areas"), responses, landing, settings.grid_steps))
+    land_captured_runs(settings.inputs, landing, settings.grid_steps, settings.strict)
     with step("rebuild silver and gold"):
         rebuild_tables(
             spark,
@@ -78,6 +67,7 @@ def refresh(spark: SparkSession, settings: Settings) -> str:
             settings.archive,
             settings.rules,
             settings.layout,
+            settings.infer_fields,
         )
     with step("register gold"):
         gold = gold_table(spark, settings.gold)

@@ -12,7 +12,7 @@ from roadair.monitoring import log_findings
 from roadair.operators import cleansing, envelopes, proximity, requests, responses, runs
 from roadair.plans import land
 from roadair.queries.dataset import Dataset
-from roadair.schemas import RUN_KEY, TRAFFIC_RECORD
+from roadair.schemas import EXTRAS, RUN_KEY, TRAFFIC_RECORD
 from roadair.session import materialize, side_by_side, work_folder
 from roadair.sources.landing import Landing, Layout
 
@@ -38,13 +38,20 @@ def air_request_plan(spark: SparkSession, folder: str, as_of: datetime = NEXT_RU
 
 
 def run_stamps(spark: SparkSession, folder: str) -> DataFrame:
-    """Each captured air run's stamp, its request window and the folder in which it lands."""
-    data = Dataset(spark, folder)
-    air_runs = data["air_pages"].select(*RUN_KEY).distinct().join(data["areas"], "area_id", "left")
-    stamped = air_runs.select(
-        *RUN_KEY, *requests.request_window(F.col("run_at"), F.col("lookback_days"))
+    """Each captured run's stamp and the landing name of each of its files; for air, its window."""
+    data, run_at = Dataset(spark, folder), F.col("run_at")
+    air = data["air_pages"].select(*RUN_KEY).distinct().join(data["areas"], "area_id", "left")
+    air = air.select(*RUN_KEY, *requests.request_window(run_at, F.col("lookback_days")))
+    traffic = data["flow_responses"].select(*RUN_KEY).distinct()
+    traffic = traffic.withColumn("run_ts", times.format_run_stamp(run_at))
+
+    def named(stamped: DataFrame, *kinds: envelopes.Kind) -> DataFrame:
+        files = F.array(*(F.struct(F.lit(kind.name), Layout().file_path(kind)) for kind in kinds))
+        return stamped.select("*", F.inline(files).alias("kind", "path"))
+
+    return named(air, envelopes.LOCATIONS, envelopes.MEASUREMENTS).unionByName(
+        named(traffic, envelopes.SEGMENTS), allowMissingColumns=True
     )
-    return stamped.withColumn("folder", Layout().bundle_folder(envelopes.MEASUREMENTS))
 
 
 def measurement_window(spark: SparkSession, folder: str, as_of: datetime = WINDOW_END) -> DataFrame:
@@ -86,13 +93,13 @@ def paged_results(spark: SparkSession, folder: str) -> DataFrame:
     """The readings of every paged fetch that ran to its end; failed fetches are logged."""
     pages = materialize(responses.decode_pages(Dataset(spark, folder)["air_pages"]))
     fetches = materialize(responses.fetch_outcomes(pages))
-    log_findings(fetches.where("failed").drop("failed"), "failed fetches")
+    log_findings(fetches.where("failed").drop("failed", "has_results"), "failed fetches")
     return cleansing.flatten_air(responses.page_records(responses.fetched_pages(pages, fetches)))
 
 
 def flow_response_decode(spark: SparkSession, folder: str) -> DataFrame:
     """The typed flow at every point whose last request found a road."""
-    return responses.decode_flow_responses(Dataset(spark, folder)["flow_responses"])
+    return responses.decode_flow_responses(Dataset(spark, folder)["flow_responses"]).drop(EXTRAS)
 
 
 def stamp_traffic_samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,5 +146,11 @@ def land_traffic_run(spark: SparkSession, folder: str) -> DataFrame:
     return samples.withColumn("captured_at", times.parse_iso_instant(F.col("captured_at")))
 
 
+def landed_record_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Land both feeds, and report the records of each run and of each of its locations."""
+    air, traffic = land.land_captured_runs(folder, Landing(spark, work_folder(spark, "landing")))
+    return air.counts.unionByName(traffic.counts)
+
+
 def _landed(landing: Landing, kind: envelopes.Kind) -> DataFrame:
     return landing.bundles(kind).select("area_id", "run_ts", F.inline(kind.name))

@@ -22,9 +22,14 @@ AIR_REQUEST_PLAN = f"""
         USING (area_id)"""
 
 RUN_STAMPS = f"""
-    SELECT DISTINCT area_id, run_at, {_WINDOW},
-        strftime(run_at, 'air/measurements/run_date=%Y%m%d') AS folder
-    FROM ({_AIR_PAGES}) LEFT JOIN areas USING (area_id)"""
+    SELECT * EXCLUDE (folder, ending),
+        folder || '/' || concat_ws('_', run_ts, area_id, ending) || '.json' AS path
+    FROM (SELECT area_id, run_at, {_WINDOW}, kind, 'air/' || kind AS folder, kind AS ending
+        FROM ({_AIR_PAGES}) LEFT JOIN areas USING (area_id),
+            unnest(['locations', 'measurements']) AS kinds(kind)
+        UNION
+        SELECT area_id, run_at, NULL, NULL, {_RUN_TS}, 'segments', 'traffic', 'traffic'
+        FROM ({_FLOW_RESPONSES}))"""
 
 MEASUREMENT_WINDOW = f"""
     SELECT location_id, {shared.air_time("date_utc")} AS measured_at_utc, value, run_ts
@@ -170,3 +175,15 @@ EMPTY_FEED_CHECK = f"""
     FROM (SELECT DISTINCT area_id, run_at FROM ({_FLOW_RESPONSES}))
     LEFT JOIN (SELECT area_id, captured_at AS run_at, count(*) AS landed
         FROM ({LAND_TRAFFIC_RUN}) GROUP BY ALL) USING (area_id, run_at)"""
+
+LANDED_RECORD_COUNTS = f"""
+    WITH good AS (SELECT * FROM ({EMPTY_FEED_CHECK}) WHERE outcome = 'ok'),
+    results AS (SELECT area_id, run_at, location_id AS id, page FROM ({PAGED_RESULTS}))
+    SELECT feed, area_id, run_at, 'run' AS level, NULL::BIGINT AS location_id,
+        NULL::VARCHAR AS location_name, records
+    FROM good
+    UNION ALL
+    SELECT feed, area_id, run_at, 'location', id, coalesce(name, id::VARCHAR), count(page)
+    FROM good JOIN areas USING (area_id) JOIN sites USING (city)
+        LEFT JOIN results USING (area_id, run_at, id)
+    WHERE feed = 'air' GROUP BY ALL"""

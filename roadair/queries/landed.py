@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadair.operators import cleansing, envelopes, landing_checks
 from roadair.operators.envelopes import MEASUREMENTS, SEGMENTS
+from roadair.plans.archive import land_and_archive
 from roadair.plans.land import replay_records
 from roadair.queries.dataset import Dataset
 from roadair.session import side_by_side, work_folder
-from roadair.sources.landing import Landing
+from roadair.sources.inputs import input_path
+from roadair.sources.landing import Landing, read_archive
 
 
 def landing_json_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +39,7 @@ def traffic_landing_scan(spark: SparkSession, folder: str) -> DataFrame:
 def union_landing_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The readings of all runs, stored or still in landing, with the repeats of their overlap."""
     data = Dataset(spark, folder)
-    landed = envelopes.landed_records(data.landed_files(), MEASUREMENTS)
+    landed = envelopes.unwrap(data.landed_files(), MEASUREMENTS).drop("path", "position")
     return cleansing.flatten_air(data["air_records"]).unionByName(cleansing.flatten_air(landed))
 
 
@@ -50,6 +53,15 @@ def landing_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return landing_checks.schema_drift(Dataset(spark, folder).landed_files())
 
 
+def landing_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the captured runs, archive them with the landed files, and check what is read back."""
+    landing, archive = work_folder(spark, "landing"), work_folder(spark, "archive")
+    land_and_archive(spark, folder, landing, archive, input_path(folder, "landing_files"))
+    known = Dataset(spark, folder)["landing_files"].select("path", F.lit(False).alias("is_new"))
+    files = landing_checks.file_states(read_archive(spark, archive)).join(known, "path", "left")
+    return files.fillna(True, ["is_new"]).select("path", "is_new", "kind", "state", "records")
+
+
 def landing_json_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write both record tables back as bounded envelopes, and count what is read back."""
     data, landing = Dataset(spark, folder), Landing(spark, work_folder(spark, "landing"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadair.models.features import model_features, with_split
 from roadair.plans.training import fit_and_save
 from roadair.queries.dataset import Dataset
+from roadair.schemas import EXTRAS
 from roadair.session import work_folder
 from roadair.sources import filesystem, store
 from roadair.sources.landing import archived_files
@@ -29,7 +30,7 @@ def stream_clean_air(spark: SparkSession, folder: str) -> DataFrame:
     table, checkpoint = store.air_silver_table(spark, output), filesystem.join(output, "checkpoint")
     records = Dataset(spark, folder).stream("air_records")
     tables.maintain_air_silver(records, table, checkpoint).awaitTermination()
-    return table.read().drop("run_ts")
+    return table.read().drop("run_ts", EXTRAS)
 
 
 def stream_distinct_readings(spark: SparkSession, folder: str) -> DataFrame:

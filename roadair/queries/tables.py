@@ -3,17 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadair.operators.cleansing import clean_air
-from roadair.operators.envelopes import MEASUREMENTS, landed_records
+from roadair.operators.envelopes import MEASUREMENTS, RECORD_KINDS, landed_records
+from roadair.operators.extras import extra_values
 from roadair.plans import incremental, rebuild
 from roadair.plans.refresh import Settings, refresh
 from roadair.queries.dataset import Dataset
-from roadair.schemas import SENSOR_HOUR_KEY
-from roadair.session import materialize, work_folder
+from roadair.schemas import CELL_HOUR_KEY, EXTRAS, SENSOR_HOUR_KEY
+from roadair.session import materialize, session_folder, work_folder
 from roadair.sources import catalog, filesystem, store
 from roadair.sources.inputs import input_path
 
+# What stored silver keeps beyond the result of cleaning.
+_PROVENANCE = ("run_ts", EXTRAS)
+
+
+def _refresh_settings(spark: SparkSession, folder: str, archive: str | None = None) -> Settings:
+    """New landing and silver folders. Gold keeps one folder, which the catalog table shows."""
+    output, published = work_folder(spark, "refresh"), session_folder(spark, "published")
+    return Settings(
+        inputs=folder,
+        archive=archive,
+        landing=filesystem.join(output, "landing"),
+        silver=filesystem.join(output, "silver"),
+        gold=filesystem.join(published, "gold"),
+        database_folder=filesystem.join(published, "database"),
+    )
+
 
 def _new_warehouse(spark: SparkSession) -> store.Warehouse:
     output = work_folder(spark, "warehouse")
@@ -41,18 +59,33 @@ def landing_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_with_inferred_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild silver with the members that providers added, and return both tables by `feed`."""
-    files = Dataset(spark, folder).landed_files()
-    air, traffic, warehouse = rebuild.with_inferred_fields(files, _new_warehouse(spark))
-    rebuild.rebuild_silver(air, traffic, warehouse)
-    return warehouse.silver_rows()
+    files, warehouse = Dataset(spark, folder).landed_files(), _new_warehouse(spark)
+    rebuild.rebuild_silver(*(landed_records(files, kind) for kind in RECORD_KINDS), warehouse)
+    return rebuild.store_wide_silver(warehouse).silver_rows()
+
+
+def refresh_with_provider_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh from the new runs, merge in the landed files, and list what providers added."""
+    settings = _refresh_settings(spark, folder)
+    refresh(spark, settings)
+    warehouse = store.Warehouse.at(spark, settings.silver, settings.gold)
+    incremental.apply_landed_files(Dataset(spark, folder).landed_files(), warehouse)
+
+    def listed(feed: str, table: store.DatedTable, key: list[str]) -> DataFrame:
+        cleaned = [name for name in table.schema.names if name not in _PROVENANCE]
+        values = extra_values(table.read(), key, cleaned).withColumnRenamed(key[0], "source_id")
+        return values.select(F.lit(feed).alias("feed"), "*")
+
+    air = listed("air", warehouse.air, SENSOR_HOUR_KEY)
+    return air.unionByName(listed("traffic", warehouse.traffic, CELL_HOUR_KEY))
 
 
 def register_gold_table(spark: SparkSession, folder: str) -> DataFrame:
     """Publish gold as a catalog table, and sum up by date what SQL on that table sees."""
-    output = Dataset(spark, folder).store_gold()
-    name = catalog.register_table(
-        store.gold_table(spark, output), database_folder=filesystem.join(output, "database")
-    )
+    settings = _refresh_settings(spark, folder)
+    table = store.gold_table(spark, settings.gold)
+    rebuild.store_gold(Dataset(spark, folder).gold(), table)
+    name = catalog.register_table(table, database_folder=settings.database_folder)
     return spark.sql(
         f"""
         SELECT date_key, count(*) AS gold_rows, count(DISTINCT station_id) AS cells,
@@ -65,15 +98,7 @@ def register_gold_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def collect_to_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole refresh over the landed files and the new runs, and read the catalog table."""
-    output = work_folder(spark, "refresh")
-    settings = Settings(
-        inputs=folder,
-        archive=input_path(folder, "landing_files"),
-        landing=filesystem.join(output, "landing"),
-        silver=filesystem.join(output, "silver"),
-        gold=filesystem.join(output, "gold"),
-        database_folder=filesystem.join(output, "database"),
-    )
+    settings = _refresh_settings(spark, folder, archive=input_path(folder, "landing_files"))
     return spark.table(refresh(spark, settings))
 
 
@@ -81,9 +106,9 @@ def air_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the landed readings into stored air silver, and mark what that did to each row."""
     data, table = Dataset(spark, folder), _new_warehouse(spark).air
     rebuild.store_silver(data["air_records"], clean_air, table)
-    before = materialize(table.read().drop("run_ts"))
+    before = materialize(table.read().drop(*_PROVENANCE))
     incremental.upsert_air(landed_records(data.landed_files(), MEASUREMENTS), table)
-    return incremental.with_change(before, table.read().drop("run_ts"), SENSOR_HOUR_KEY)
+    return incremental.with_change(before, table.read().drop(*_PROVENANCE), SENSOR_HOUR_KEY)
 
 
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:

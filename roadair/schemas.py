@@ -27,6 +27,11 @@ RUN_KEY = ["area_id", "run_at"]
 SENSOR_HOUR_KEY = ["location_id", "date_key", "hour"]
 CELL_HOUR_KEY = ["station_id", "date_key", "hour"]
 
+# The column that carries a record's undeclared members, as the text of a JSON object.
+EXTRAS = "extras"
+
+ARCHIVE = struct(path=STRING, modified_at=TIMESTAMP, content=STRING)
+
 # What the providers answer. PM2.5 is in µg/m³, speeds in km/h and travel times in seconds.
 LOCATION = struct(id=LONG, name=STRING)
 MEASUREMENT = struct(

@@ -18,13 +18,8 @@ from pyspark.sql.types import StructType
 WORK_FOLDER_NAME = "roadair-work"
 
 RUNTIME_DEFAULTS = {
-    # The feeds compress about twentyfold, so even a megabyte is worth sharing out to idle cores.
-    "spark.sql.files.openCostInBytes": "128k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Most jobs begin with the same cleaning stages; this lets them share the compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
-    # JSON allows a member to repeat; the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 STARTUP_DEFAULTS = {
@@ -77,6 +72,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{WORK_FOLDER_NAME}/{purpose}-{uuid.uuid4().hex}"
 
 
+def session_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that is new for each Spark application and the same within it."""
+    context = spark.sparkContext
+    application = f"{context.applicationId}-{context.startTime}"
+    return f"{shared_folder(spark)}/{WORK_FOLDER_NAME}/{purpose}-{application}"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)

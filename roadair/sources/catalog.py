@@ -6,10 +6,10 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
+from roadair.monitoring import log
 from roadair.operators.frames import quoted
-from roadair.session import WORK_FOLDER_NAME
 from roadair.sources import filesystem
-from roadair.sources.store import DatedTable
+from roadair.sources.store import PARTITION_COLUMN, DatedTable
 
 DATABASE = "air_quality_db"
 GOLD_TABLE = "aqi_traffic_hourly"
@@ -23,30 +23,36 @@ def register_table(
 ) -> str:
     """Create the database and an external table over the folder, each only if absent.
 
-    The table looks through the date subfolders instead of listing them as partitions, so it needs
-    no repair when dates come and go. If the name is taken by a table elsewhere, that is an error,
-    unless it only shows the scratch output of an earlier query. Returns the full name.
+    The table has the declared columns in their order, and looks through the date subfolders, so
+    it needs no repair when dates come and go. Spark would move a partition column to the end, so
+    the partitions belong to a companion, `<name>_by_day`, with the further column `day`. A filter
+    on that lists and reads only its dates. A name that is taken by a table elsewhere is an error;
+    no table is ever moved. Returns the full name.
     """
     table.require()
     spark = table.spark
-    full_name = f"{quoted(database)}.{quoted(name)}"
     location = filesystem.qualified(spark, table.path)
-
     create_database = f"CREATE DATABASE IF NOT EXISTS {quoted(database)}"
     if database_folder:
         create_database += f" LOCATION {_literal(filesystem.qualified(spark, database_folder))}"
     spark.sql(create_database)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {full_name} ({table.schema.toDDL()}) USING PARQUET "
-        f"OPTIONS (compression 'snappy', recursiveFileLookup 'true') LOCATION {_literal(location)}"
-    )
-
-    registered = _location(spark, full_name)
-    if urlsplit(unquote(registered)) != urlsplit(unquote(location)):
-        if f"/{WORK_FOLDER_NAME}/" not in registered:
+
+    def create(table_name: str, layout: str, partitioned: bool) -> str:
+        full_name = f"{quoted(database)}.{quoted(table_name)}"
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {full_name} ({table.schema.toDDL()}) USING PARQUET "
+            f"{layout} LOCATION {_literal(location)}"
+        )
+        registered = _location(spark, full_name)
+        if urlsplit(unquote(registered)) != urlsplit(unquote(location)):
             raise ValueError(f"{full_name} already shows {registered}, not {location}")
-        spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_literal(location)}")
-    table.show_as(full_name)
+        table.show_as(full_name, partitioned)
+        return full_name
+
+    full_name = create(name, "OPTIONS (compression 'snappy', recursiveFileLookup 'true')", False)
+    create(f"{name}_by_day", f"PARTITIONED BY ({PARTITION_COLUMN} DATE)", True)
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("%s is in an in-memory catalog, so only this process can see it", full_name)
     return full_name
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -66,17 +68,21 @@ def isolated(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
 
 
-def write_flag(spark: SparkSession, location: str, raised: bool) -> None:
-    """Store a yes or no. A write that is interrupted reads as no."""
+def write_list(spark: SparkSession, location: str, items: list[str]) -> None:
+    """Store a short list. A write that is interrupted reads as an empty one."""
     system, path = _resolve(spark, location)
-    stream = system.create(path, True)
-    try:
-        stream.write(b"1" if raised else b"")
-    finally:
-        stream.close()
+    with closing(system.create(path, True)) as stream:
+        stream.write(json.dumps(items).encode())
 
 
-def read_flag(spark: SparkSession, location: str) -> bool:
-    """What `write_flag` stored, and no if it never ran."""
+def read_list(spark: SparkSession, location: str) -> list[str]:
+    """What `write_list` stored, and an empty list if it never ran."""
     system, path = _resolve(spark, location)
-    return system.exists(path) and system.getFileStatus(path).getLen() > 0
+    if not system.exists(path):
+        return []
+    with closing(system.open(path)) as stream:
+        text = bytes(stream.readAllBytes())
+    try:
+        return json.loads(text)
+    except ValueError:
+        return []

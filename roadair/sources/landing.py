@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadair import schemas
-from roadair.operators.envelopes import KINDS, Kind
+from roadair.operators.envelopes import KINDS, LOCATIONS, SEGMENTS, Kind
 from roadair.operators.frames import first_that_applies
 from roadair.session import apply_defaults, small_frame
 from roadair.sources import filesystem
@@ -46,9 +46,11 @@ class Layout:
         """The subfolder of a kind."""
         return getattr(self, kind.name).strip("/")
 
-    def bundle_folder(self, kind: Kind) -> Column:
-        """The subfolder in which a row's `run_ts` lands."""
-        return F.concat(F.lit(f"{self.folder(kind)}/run_date="), _run_date())
+    def file_path(self, kind: Kind) -> Column:
+        """The landing name of the envelope of a row's `run_ts` and, if it has one, `area_id`."""
+        ending = kind.feed if kind is SEGMENTS else kind.name
+        name = F.concat_ws("_", F.url_encode("run_ts"), "area_id", F.lit(f"{ending}.json"))
+        return F.concat(F.lit(f"{self.folder(kind)}/"), name)
 
     def kind_of(self, path: Column, name_pattern: str, root: str = "") -> Column:
         """The kind in whose subfolder a path lies, provided that its name fits the pattern."""
@@ -63,6 +65,10 @@ def _run_date() -> Column:
     return F.when(digits != "", digits).otherwise("unknown")
 
 
+def _as_json(record: Column) -> Column:
+    return F.to_json(record)
+
+
 def archived_files(archive: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """The files of an archive, batch or stream. Their paths begin with `ARCHIVE_ROOT`."""
     kind = layout.kind_of(F.col("path"), _FILE_NAME, ARCHIVE_ROOT)
@@ -110,23 +116,54 @@ class Landing:
         """The files as they arrive."""
         return self._files(filesystem.stream_options(files_per_batch), streaming=True)
 
+    def uploads(self) -> DataFrame:
+        """The `path`, `modified_at` and `content` of every file that is no bundle."""
+        return self._scan({}, streaming=False, bundles=False).drop("kind")
+
+    def run_files(self, kind: Kind) -> DataFrame:
+        """The bundles in the form of `uploads`: one envelope for each area and `run_ts`.
+
+        Replayed records belong to no area. Those with the same header share a file, in whose name
+        a hash of the header stands for the area.
+        """
+        header = kind.header.names
+        texts = F.transform(kind.name, _as_json).alias("json")
+        records = F.flatten(F.sort_array(F.collect_list(F.struct("envelope_id", texts)))["json"])
+        if kind is LOCATIONS:
+            records = F.array_distinct(records)
+        opening = F.to_json(F.struct(*header), {"ignoreNullFields": "false"})
+        opening = F.concat(F.left(opening, F.length(opening) - 1), F.lit(f',"{kind.name}":['))
+        return (
+            self._bundles(kind, T.VariantType(), ("*",))
+            .groupBy(F.coalesce("area_id", F.xxhash64(*header)).alias("area_id"), *header)
+            .agg(
+                F.max("modified_at").alias("modified_at"),
+                F.concat(opening, F.array_join(records, ","), F.lit("]}")).alias("content"),
+            )
+            .select(self.layout.file_path(kind).alias("path"), "modified_at", "content")
+        )
+
     def bundles(self, kind: Kind, days: Sequence[str] = ("*",)) -> DataFrame:
-        """The envelopes that `append` wrote, on all or some `days`, with the values they had."""
+        """The envelopes that `append` wrote, on all or some `days`, with the declared members."""
+        return self._bundles(kind, kind.record, days).drop("modified_at")
+
+    def _bundles(self, kind: Kind, record: T.DataType, days: Sequence[str]) -> DataFrame:
         schema = schemas.struct(
             envelope_id=schemas.STRING,
             area_id=schemas.LONG,
             **schemas.fields_of(kind.header),
-            **{kind.name: T.ArrayType(kind.record)},
+            **{kind.name: T.ArrayType(record)},
             run_date=schemas.STRING,
         )
         folders = self._day_folders(kind, days)
         if not folders:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.option("basePath", self._folder(kind)).json(folders, schema)
+            return small_frame(self.spark, [], schema.add("modified_at", schemas.TIMESTAMP))
+        lines = self.spark.read.option("basePath", self._folder(kind)).json(folders, schema)
+        return lines.withColumn("modified_at", F.col("_metadata.file_modification_time"))
 
     def append(self, envelopes: DataFrame, kind: Kind) -> None:
-        """Add envelopes as bundles."""
-        dated = envelopes.withColumn("run_date", _run_date())
+        """Add envelopes as bundles: one file a day, or several large ones if the day is too big."""
+        dated = envelopes.withColumn("run_date", _run_date()).hint("rebalance", "run_date")
         writer = filesystem.isolated(dated.write).partitionBy("run_date")
         writer.json(self._folder(kind), mode="append", compression="none", ignoreNullFields=False)
 
@@ -151,17 +188,21 @@ class Landing:
         return [folder for pattern in patterns for folder in filesystem.glob(self.spark, pattern)]
 
     def _files(self, options: dict, streaming: bool) -> DataFrame:
+        uploads, lines = (self._scan(options, streaming, bundles) for bundles in (False, True))
+        return uploads.unionByName(lines).drop("modified_at")
+
+    def _scan(self, options: dict, streaming: bool, bundles: bool) -> DataFrame:
         apply_defaults(self.spark)
         uri = F.col("_metadata.file_path")
         path = filesystem.relative_path(self.spark, uri, self.path)
-
-        def scan(bundles: bool) -> DataFrame:
-            reader = (self.spark.readStream if streaming else self.spark.read).options(**options)
-            kind = self.layout.kind_of(path, _BUNDLE_NAME if bundles else _FILE_NAME)
-            return (
-                reader.text(self.path, wholetext=not bundles, recursiveFileLookup=True)
-                .where(uri.rlike(f"/{_BUNDLE_NAME}") == bundles)
-                .select(path.alias("path"), F.col("value").alias("content"), kind.alias("kind"))
+        reader = (self.spark.readStream if streaming else self.spark.read).options(**options)
+        return (
+            reader.text(self.path, wholetext=not bundles, recursiveFileLookup=True)
+            .where(uri.rlike(f"/{_BUNDLE_NAME}") == bundles)
+            .select(
+                path.alias("path"),
+                F.col("_metadata.file_modification_time").alias("modified_at"),
+                F.col("value").alias("content"),
+                self.layout.kind_of(path, _BUNDLE_NAME if bundles else _FILE_NAME).alias("kind"),
             )
-
-        return scan(bundles=False).unionByName(scan(bundles=True))
+        )

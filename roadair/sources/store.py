@@ -26,8 +26,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Dates = Collection[date | None]
 
-# The catalog names under which this process has registered each table's path.
-_catalog_names: dict[str, set[str]] = defaultdict(set)
+# The catalog names under which this process has registered each path, and which list partitions.
+_catalog_names: dict[str, dict[str, bool]] = defaultdict(dict)
 
 
 def replace_folder(rows: DataFrame, parent: str, name: str) -> DataFrame:
@@ -49,7 +49,8 @@ def _parse_dates(texts: Collection[str]) -> set[date | None]:
     return {date.fromisoformat(text) if text else None for text in texts}
 
 
-def _dates_of(rows: DataFrame) -> set[date | None]:
+def dates_of(rows: DataFrame) -> set[date | None]:
+    """The distinct values of `date_key`."""
     return _parse_dates(rows.agg(_distinct_dates()).first()[0])
 
 
@@ -67,8 +68,7 @@ class DatedTable:
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """All rows, or those of some dates. Filters on `date_key` skip whole subfolders."""
-        wanted = [self.path] if dates is None else map(self._subfolder, dates)
-        folders = [folder for folder in wanted if filesystem.exists(self.spark, folder)]
+        folders = self._existing(dates)
         if not folders:
             return small_frame(self.spark, [], self.schema)
         stored = StructType([*self.schema, StructField(PARTITION_COLUMN, schemas.DATE)])
@@ -84,10 +84,10 @@ class DatedTable:
         if not self.exists():
             raise FileNotFoundError(f"no table at {self.path}")
 
-    def show_as(self, catalog_name: str) -> None:
+    def show_as(self, catalog_name: str, partitioned: bool = False) -> None:
         """Keep a catalog table over this folder current. Spark remembers a table's file list."""
-        _catalog_names[self.path].add(catalog_name)
-        self._refresh_catalog()
+        _catalog_names[self.path][catalog_name] = partitioned
+        self._refresh(catalog_name)
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table and return the number of rows written."""
@@ -99,9 +99,7 @@ class DatedTable:
 
     def replace_dates(self, rows: DataFrame, dates: Dates) -> None:
         """Make `rows`, which are derived from other tables, the only rows of `dates`."""
-        for day in set(dates) - self._overwrite_dates(self._by_date(rows)):
-            if filesystem.exists(self.spark, self._subfolder(day)):
-                self._write_empty(day)
+        self._set_dates(self._by_date(rows), dates)
 
     def append_distinct(self, rows: DataFrame) -> Dates:
         """Append each of the null-free `rows` that the table lacks, and return all their dates.
@@ -112,7 +110,7 @@ class DatedTable:
         if not self.exists():
             return self._overwrite_dates(self._by_date(rows))
         rows = materialize(rows)
-        dates = _dates_of(rows)
+        dates = dates_of(rows)
         missing = rows.join(self.read(dates), self.schema.names, "left_anti")
         self._write(self._by_date(missing), "append")
         return dates
@@ -121,27 +119,57 @@ class DatedTable:
         """Merge `rows`, whose keys are distinct, into the table and return their dates.
 
         `resolve` gets them together with the stored rows of those dates and leaves one per key.
-
-        Overwriting a subfolder is not atomic, and the stored rows exist nowhere else. So the
-        outcome is first written to `_pending`, from where the next merge finishes a stopped one.
+        Stored columns beyond the declared ones stay, and are null in the new rows.
         """
-        self._finish_merge()
+        self.recover()
         if not self.exists():
             return self._overwrite_dates(self._by_date(rows))
-        rows = materialize(rows.select(*map(quoted, self.schema.names)))
-        dates = _dates_of(rows)
-        if dates:
-            merged = self._by_date(resolve(self.read(dates).unionByName(rows)))
-            merged.write.parquet(self._pending("rows"), mode="overwrite")
-            filesystem.write_flag(self.spark, self._pending("unfinished"), True)
-            self._finish_merge()
+        rows = materialize(self._conformed(rows))
+        dates = dates_of(rows)
+        table = self._with_stored_columns(self._existing(dates))
+        competing = table.read(dates).unionByName(rows, allowMissingColumns=True)
+        table.rewrite_dates(resolve(competing), dates)
         return dates
 
-    def _finish_merge(self) -> None:
-        if filesystem.read_flag(self.spark, self._pending("unfinished")):
-            pending = self.spark.read.schema(self.schema).parquet(self._pending("rows"))
-            self._overwrite_dates(pending)
-            filesystem.write_flag(self.spark, self._pending("unfinished"), False)
+    def rewrite_dates(self, rows: DataFrame, dates: Dates) -> None:
+        """Make `rows`, which may be derived from this very table, the only rows of `dates`.
+
+        Overwriting a subfolder is not atomic, and the stored rows exist nowhere else. So `rows`
+        are first written to `_pending`, from where `recover` finishes a rewrite that was stopped.
+        """
+        if dates:
+            self._by_date(rows).write.parquet(self._pending("rows"), mode="overwrite")
+            listed = [day.isoformat() if day else "" for day in dates]
+            filesystem.write_list(self.spark, self._pending("dates"), listed)
+            self.recover()
+
+    def recover(self) -> None:
+        """Finish a pending rewrite, if any. Do this before deriving another from the table."""
+        if dates := _parse_dates(filesystem.read_list(self.spark, self._pending("dates"))):
+            self._set_dates(self.spark.read.parquet(self._pending("rows")), dates)
+            filesystem.write_list(self.spark, self._pending("dates"), [])
+            no_rows = small_frame(self.spark, [], self.schema)
+            no_rows.write.parquet(self._pending("rows"), "overwrite")
+
+    def _set_dates(self, rows: DataFrame, dates: Dates) -> None:
+        for day in set(dates) - self._overwrite_dates(rows):
+            if filesystem.exists(self.spark, self._subfolder(day)):
+                self._write_empty(day)
+
+    def _existing(self, dates: Dates | None) -> list[str]:
+        wanted = [self.path] if dates is None else map(self._subfolder, dates)
+        return [folder for folder in wanted if filesystem.exists(self.spark, folder)]
+
+    def _with_stored_columns(self, folders: list[str]) -> DatedTable:
+        stored = self.spark.read.parquet(*folders, mergeSchema=True).schema if folders else []
+        further = [field for field in stored if field.name not in self.schema.names]
+        return DatedTable(self.spark, self.path, StructType([*self.schema, *further]))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of `rows`. Records that never were JSON have no extras."""
+        if schemas.EXTRAS not in rows.columns:
+            rows = rows.withColumn(schemas.EXTRAS, F.lit(None).cast("string"))
+        return rows.select(*map(quoted, self.schema.names))
 
     def _pending(self, name: str) -> str:
         return filesystem.join(self.path, "_pending", name)
@@ -154,7 +182,7 @@ class DatedTable:
 
     def _by_date(self, rows: DataFrame) -> DataFrame:
         """Gather each date for few, large files. Spark splits a date that is too big for a task."""
-        return rows.select(*map(quoted, self.schema.names)).hint("rebalance", "date_key")
+        return self._conformed(rows).hint("rebalance", "date_key")
 
     def _write(self, rows: DataFrame, mode: str, scope: str = "static") -> None:
         writer = filesystem.isolated(rows.withColumn(PARTITION_COLUMN, F.col("date_key")).write)
@@ -174,17 +202,28 @@ class DatedTable:
 
     def _refresh_catalog(self) -> None:
         for name in filter(self.spark.catalog.tableExists, _catalog_names.get(self.path, ())):
-            self.spark.catalog.refreshTable(name)
+            self._refresh(name)
+
+    def _refresh(self, catalog_name: str) -> None:
+        if _catalog_names[self.path][catalog_name]:
+            self.spark.sql(f"REPAIR TABLE {catalog_name} SYNC PARTITIONS")
+        else:
+            self.spark.catalog.refreshTable(catalog_name)
+
+
+def _silver_table(spark: SparkSession, folder: str, name: str, declared: StructType) -> DatedTable:
+    schema = StructType([*declared, StructField(schemas.EXTRAS, schemas.STRING)])
+    return DatedTable(spark, filesystem.join(folder, name), schema)
 
 
 def air_silver_table(spark: SparkSession, folder: str) -> DatedTable:
     """The air silver table under `folder`."""
-    return DatedTable(spark, filesystem.join(folder, AIR_SILVER_FOLDER), schemas.AIR_SILVER)
+    return _silver_table(spark, folder, AIR_SILVER_FOLDER, schemas.AIR_SILVER)
 
 
 def traffic_silver_table(spark: SparkSession, folder: str) -> DatedTable:
     """The traffic silver table under `folder`."""
-    return DatedTable(spark, filesystem.join(folder, TRAFFIC_SILVER_FOLDER), schemas.TRAFFIC_SILVER)
+    return _silver_table(spark, folder, TRAFFIC_SILVER_FOLDER, schemas.TRAFFIC_SILVER)
 
 
 def gold_table(spark: SparkSession, folder: str) -> DatedTable:

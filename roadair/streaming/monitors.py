@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType
@@ -24,8 +24,9 @@ from roadair.schemas import (
     TIMESTAMP,
     struct,
 )
+from roadair.session import materialize
 from roadair.sources import filesystem
-from roadair.sources.store import DatedTable
+from roadair.sources.store import DatedTable, Dates, dates_of
 from roadair.streaming import triggers
 
 
@@ -39,11 +40,13 @@ class Monitor:
     Attributes:
         folder: where its tables and checkpoint lie. Starting again on a folder resumes.
         every: the interval between batches, like '5 minutes'; None stops once caught up.
+        rules: the rules of cleaning. For scoring, give those that the model was trained with.
     """
 
     spark: SparkSession
     folder: str
     every: str | None = None
+    rules: cleansing.CleaningRules = cleansing.DEFAULT_RULES
 
     def _path(self, name: str) -> str:
         return filesystem.join(self.folder, name)
@@ -65,7 +68,8 @@ class DistinctReadings(Monitor):
         return self._table("readings", location_id=STRING, measured_at_utc=TIMESTAMP, value=DOUBLE)
 
     def start(self, air_records: DataFrame) -> StreamingQuery:
-        return self._start(self.apply, cleansing.valid_air(air_records).select(*self.KEY))
+        valid = cleansing.valid_air(air_records, self.rules)
+        return self._start(self.apply, valid.select(*self.KEY))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._readings.append_distinct(batch)
@@ -92,7 +96,7 @@ class TrafficWindows(Monitor):
         return rows.groupBy(*self.KEY).agg(*totals, F.max("batch_id").alias("batch_id"))
 
     def start(self, traffic_records: DataFrame) -> StreamingQuery:
-        samples = cleansing.parse_traffic(cleansing.valid_traffic(traffic_records))
+        samples = cleansing.parse_traffic(cleansing.valid_traffic(traffic_records, self.rules))
         needed = ("station_id", "captured_at", "currentSpeed", "congestion_index")
         return self._start(self.apply, samples.select(*needed))
 
@@ -141,12 +145,12 @@ class PollutionAlerts(Monitor):
 
     def start(self, air_records: DataFrame, traffic_records: DataFrame) -> StreamingQuery:
         polluted = (
-            cleansing.with_air_indices(cleansing.valid_air(air_records))
+            cleansing.with_air_indices(cleansing.valid_air(air_records, self.rules), self.rules)
             .where(F.col("aqi") > indices.POLLUTED_AQI)
             .select(*CELL_HOUR_KEY, F.lit("polluted").alias("signal"))
         )
         jammed = (
-            cleansing.parse_traffic(cleansing.valid_traffic(traffic_records))
+            cleansing.parse_traffic(cleansing.valid_traffic(traffic_records, self.rules))
             .where(F.col("congestion_index") >= indices.JAM_CONGESTION)
             .where(F.col("date_key").isNotNull())
             .select(*CELL_HOUR_KEY, F.lit("jammed").alias("signal"))
@@ -156,9 +160,8 @@ class PollutionAlerts(Monitor):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         dates = self._signals.append_distinct(batch)
         with_both = self._signals.read(dates).groupBy(*CELL_HOUR_KEY).count().where("count = 2")
-        self._alerts.append_distinct(
-            with_both.withColumn("is_rush_hour", indices.is_rush_hour(F.col("hour")))
-        )
+        rush_hour = indices.is_rush_hour(F.col("hour"), self.rules.rush_hours)
+        self._alerts.append_distinct(with_both.withColumn("is_rush_hour", rush_hour))
 
     def result(self) -> DataFrame:
         return self._alerts.read().select(*CELL_HOUR_KEY, "is_rush_hour")
@@ -167,9 +170,10 @@ class PollutionAlerts(Monitor):
 class SensorUptime(Monitor):
     """Each sensor's spells of reporting. Outages are the gaps between them.
 
-    A late reading can join two spells. So the distinct times are stored, each touched day's
-    spells are worked out again, and the days' spells, about one row per sensor and day, are
-    stitched together.
+    A late reading can join two spells. So the distinct times are stored, and each touched
+    day's spells are worked out again. Only the spells that reach a sensor's touched days are then
+    stitched anew. Spells are stored by the date of their end, so that a batch of current readings
+    rewrites recent dates only.
     """
 
     SPELL = {
@@ -192,22 +196,63 @@ class SensorUptime(Monitor):
         return self._table("spells", **self.SPELL)
 
     def start(self, air_records: DataFrame) -> StreamingQuery:
-        valid = cleansing.valid_air(air_records)
+        valid = cleansing.valid_air(air_records, self.rules)
         return self._start(self.apply, valid.select(*self._times.schema.names))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         dates = self._times.append_distinct(batch)
+        if not dates:
+            return
         hours = sensors.reporting_hours(self._times.read(dates))
         self._daily_spells.replace_dates(
             sensors.uptime_spells(hours, ("location_id", "date_key")), dates
         )
-        spells = sensors.uptime_spells(self._daily_spells.read())
-        self._spells.replace(spells.withColumn("date_key", times.utc_date(F.col("first_seen"))))
+        self._spells.recover()
+        if self._spells.exists():
+            self._restitch(batch, dates)
+        else:
+            self._spells.rewrite_dates(self._stitched(self._daily_spells.read()), dates)
+
+    def _stitched(self, daily_spells: DataFrame) -> DataFrame:
+        spells = sensors.uptime_spells(daily_spells)
+        return spells.withColumn("date_key", times.utc_date(F.col("last_seen")))
+
+    def _restitch(self, batch: DataFrame, dates: Dates) -> None:
+        """Replace the spells that the batch's readings can extend or join."""
+        margin = F.make_dt_interval(hours=F.lit(sensors.OUTAGE_HOURS))
+        moment = F.col("measured_at_utc")
+        around = batch.withColumns({"first_seen": moment - margin, "last_seen": moment + margin})
+        touched = materialize(_extent(around))
+        day_before = F.date_sub(F.lit(min(dates).isoformat()), 1)
+        stale = materialize(_overlapping(self._spells.read(), touched, day_before))
+
+        reach = _extent(stale.unionByName(touched, allowMissingColumns=True))
+        first_day = reach.agg(times.utc_date(F.min("first_seen")).cast("string")).first()[0]
+        days = _overlapping(self._daily_spells.read(), reach, F.lit(first_day).cast("date"))
+        fresh = materialize(self._stitched(days))
+
+        changed = dates_of(fresh.exceptAll(stale).unionByName(stale.exceptAll(fresh)))
+        others = self._spells.read(changed).exceptAll(stale)
+        on_changed_date = F.col("date_key").cast("string").isin([str(day) for day in changed])
+        self._spells.rewrite_dates(others.unionByName(fresh.where(on_changed_date)), changed)
 
     def result(self) -> DataFrame:
         return self._spells.read().drop("date_key")
 
 
+def _extent(periods: DataFrame) -> DataFrame:
+    """Each sensor's period that spans all its `periods`."""
+    ends = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    return periods.groupBy("location_id").agg(*ends)
+
+
+def _overlapping(spells: DataFrame, extents: DataFrame, first_day: Column) -> DataFrame:
+    """The spells that overlap their sensor's extent. Dates before `first_day` are not read."""
+    bounds = extents.toDF("location_id", "since", "until")
+    recent = spells.where(F.col("date_key") >= first_day).join(bounds, "location_id")
+    return recent.where("first_seen <= until AND last_seen >= since").select(spells.columns)
+
+
 class AqiScoring(Monitor):
     """A prediction from a saved model for every valid road sample."""
 
@@ -222,7 +267,7 @@ class AqiScoring(Monitor):
 
     def start(self, traffic_records: DataFrame, model_folder: str) -> StreamingQuery:
         model = LinearModel.load(self.spark, model_folder)
-        samples = cleansing.valid_traffic(traffic_records)
+        samples = cleansing.valid_traffic(traffic_records, self.rules)
         scored = score(samples, model, "currentSpeed", "congestion_index").select(self.SCHEMA.names)
         # Spark's file sink logs the files of each finished batch, so no row is read twice.
         sink = triggers.writer(scored, self._path("checkpoint"), self.every).format("parquet")

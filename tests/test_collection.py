@@ -157,9 +157,10 @@ def test_landing_again_adds_only_what_is_missing(spark, captured, tmp_path, capl
     first_files = data_files(tmp_path)
 
     with caplog.at_level(logging.WARNING, "roadair"):
-        assert land_air_runs(areas, sites, pages, landing) == 3
+        report = land_air_runs(areas, sites, pages, landing)
+    assert (report.landed, report.skipped, report.records) == (2, 3, 4)
     for _ in range(2):
-        assert land_traffic_runs(areas, flows, landing) == 3
+        assert land_traffic_runs(areas, flows, landing).skipped == 3
 
     assert "failed_fetch" in caplog.text and "no_locations" in caplog.text
     assert first_files < data_files(tmp_path)
@@ -185,9 +186,8 @@ def test_a_killed_landing_is_not_committed_along_with_its_rerun(spark, captured,
     assert killed.bundles(SEGMENTS).count() == whole.bundles(SEGMENTS).count() == 1
 
 
-def test_a_huge_city_gets_a_manifest_in_parts(spark, captured):
+def test_a_huge_city_gets_one_manifest(spark, captured):
     sites = frame(spark, "sites", [{"id": n, "city": "Ashby"} for n in range(3500)])
     pages = frame(spark, "air_pages", [page(1, 1)])
-    parts = values(runs.assemble_air_runs(captured[0], sites, pages).manifests, "locations.id")
-    assert len(parts) == 4
-    assert sorted(sum(parts, [])) == list(range(3500))
+    manifests = runs.assemble_air_runs(captured[0], sites, pages).manifests
+    assert values(manifests, "locations.id") == [list(range(3500))]

@@ -13,7 +13,16 @@ ROWS_WITHOUT_INPUT = {
     "daily_distinct_counts_approx": 1,
     "train_aqi_model": 1,
     "model_cross_validation": 20,
+    "model_drift_check": 7,
+    "describe_gold": 8,
+    "correlation_matrix": 25,
     "collect_to_catalog": 0,
+    "refresh_with_provider_fields": 0,
+    "landing_archive": 0,
+    "landed_record_counts": 0,
+    "sensor_history": 0,
+    "hourly_gap_fill": 0,
+    "stream_sensor_uptime": 0,
     "landing_json_sink": 0,
     "silver_with_inferred_fields": 0,
     "nearest_segment": 0,

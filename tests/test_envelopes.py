@@ -1,19 +1,22 @@
 """Reading and writing landed files. The broken JSON here is made up for the tests."""
 
+import json
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from roadair.operators import landing_checks
 from roadair.operators.envelopes import MEASUREMENTS, SEGMENTS, landed_records, unwrap, wrap
+from roadair.operators.extras import with_extra_columns
 from roadair.plans import rebuild
 from roadair.plans.land import replay_records
-from roadair.sources.landing import Landing, Layout
+from roadair.sources.landing import Landing, Layout, archived_files
 from roadair.sources.store import Warehouse
 from tests.rows import (
     INF,
     NAN,
     RUN,
+    data_files,
     envelope,
     frame,
     landed,
@@ -29,6 +32,8 @@ GOOD = envelope("segments", [sample()])
 def test_audit_tells_every_state(spark):
     unreadable = ["", " ", "null", "7", f"[{GOOD}]", GOOD[:-1], GOOD[:-2], GOOD.replace('"', "'")]
     unreadable += [GOOD + tail for tail in (" x", "}", "]", ",", GOOD, "," + GOOD)]
+    unreadable += [GOOD + tail for tail in (',"end of document"] junk', "]}", '],"a":[{}', ",{}]}")]
+    unreadable += ['{"segments": [NaN]}', '{"a": tru, "segments": [1]}', '{"segments": 5, }']
     empty = ["{}", '{"segments": []}', '{"segments": null}', '{"segments": {"a": 1}}']
     empty += ['{"segments": "[1]"}', '{"Segments": [1]}']
     stray = ["traffic/a.json.tmp", "traffic/held/a.json", "traffic/a.JSON", "air/a.json"]
@@ -73,8 +78,50 @@ def test_a_wrong_type_harms_only_its_own_member(spark):
     ]
 
 
-def test_the_last_of_a_repeated_member_counts(spark):
-    files = landed(spark, {"traffic/a.json": '{"segments": [{"hour": 1, "hour": 2}]}'})
+def test_whole_numbers_count_however_they_are_spelled(spark):
+    def scan(kind, path: str, member: str, spellings: str) -> list:
+        elements = ",".join(f'{{"{member}":{number}}}' for number in spellings.split())
+        files = landed(spark, {f"{path}/a.json": f'{{"{kind.name}":[{elements}]}}'})
+        return [value for _, value in values(unwrap(files, kind), "position", member)]
+
+    ids = scan(MEASUREMENTS, "air/measurements", "location_id", '4.1e3 1e7 41.0 1e22 1.5 "4.0"')
+    assert ids == ["4100", "10000000", "41", str(10**22), "1.5", "4.0"]
+    assert scan(SEGMENTS, "traffic", "hour", '8e0 8.0 8.5 1e12 "8"') == [8, 8, None, None, None]
+
+
+def test_the_size_of_a_file_plays_no_role(spark, tmp_path):
+    element = F.concat(F.lit('{"hour":1,"shape":"'), F.repeat(F.lit("x"), 1 << 20), F.lit('"},'))
+    for name, n_elements, ending in (("cut", 65, ""), ("huge", 130, "{}]}")):
+        elements = F.repeat(element, (F.col("id") + n_elements).cast("int"))
+        spark.range(1).select(
+            F.lit(f"landing/traffic/{name}.json").alias("path"),
+            F.concat(F.lit('{"segments":['), elements, F.lit(ending)).alias("content"),
+        ).write.parquet(str(tmp_path), mode="append")
+    files = archived_files(spark.read.parquet(str(tmp_path)).coalesce(1))
+
+    states = values(landing_checks.file_states(files), "state", "records")
+    assert states == [("ok", 131), ("unreadable", 0)]
+    assert values(unwrap(files, SEGMENTS), "hour") == [None, *[1] * 130]
+
+
+def test_the_number_of_bundles_does_not_follow_the_partitions(spark, tmp_path):
+    rows = [reading(run_ts=f"2024010{n % 3 + 1}T{n:06d}") for n in range(90)]
+    envelopes = wrap(frame(spark, "air_records", rows), MEASUREMENTS).repartition(30)
+    Landing(spark, str(tmp_path)).append(envelopes, MEASUREMENTS)
+    assert len(data_files(tmp_path)) == 3
+
+
+def test_any_number_of_added_members_is_kept(spark):
+    added = {f"m{n:04d}": n for n in range(1001)}
+    files = landed(spark, {"traffic/a.json": envelope("segments", [sample(**added)])})
+    row = with_extra_columns(landed_records(files, SEGMENTS), most_columns=20).first().asDict()
+    as_columns = {name: value for name, value in row.items() if name in added}
+    assert len(as_columns) == 20
+    assert as_columns | json.loads(row["extras"]) == added
+
+
+def test_the_last_of_a_repeated_member_counts_in_any_session(spark):
+    files = landed(spark.newSession(), {"traffic/a.json": '{"segments": [{"hour": 1, "hour": 2}]}'})
     assert values(unwrap(files, SEGMENTS), "hour") == [2]
 
 
@@ -106,8 +153,8 @@ def test_inferred_members_reach_silver(spark, tmp_path):
         "traffic/a.json": envelope("segments", [sample(roadClass=3, flags=True)]),
     }
     plain = Warehouse.at(spark, str(tmp_path), str(tmp_path))
-    *records, warehouse = rebuild.with_inferred_fields(landed(spark, files), plain)
-    assert rebuild.rebuild_from_records(*records, warehouse).joined == 1
+    assert rebuild.rebuild_from_landing(landed(spark, files), plain).joined == 1
+    warehouse = rebuild.store_wide_silver(plain)
 
     columns = ("value", "`qa.level`", "mixed", "flags", "extra_AQI", "extra_day", "extra__id")
     assert values(warehouse.air.read(), *columns) == [

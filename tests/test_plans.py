@@ -6,7 +6,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from roadair.queries import collection, conditions, health, joins, landed, reporting
+from roadair.operators import quantiles, reports
+from roadair.queries import collection, conditions, health, joins, landed, modelling, reporting
 from roadair.queries.dataset import Dataset
 
 
@@ -49,7 +50,36 @@ def test_cleaning_pushes_filters_prunes_columns_and_parses_once(spark, tables, p
 
 
 def test_a_landed_file_is_parsed_once(spark, tables, plan_of):
-    assert plan_of(landed.air_landing_scan(spark, tables)).count("parseJson") == 1
+    plan = plan_of(landed.air_landing_scan(spark, tables))
+    assert plan.count("StructField(measurements") == 1
+
+
+def test_the_window_of_measurements_reaches_the_scan(spark, tables, plan_of):
+    plan = plan_of(collection.measurement_window(spark, tables))
+    assert "GreaterThanOrEqual(date.utc,2024-02-25T00:00:00Z)" in plan
+    assert "LessThanOrEqual(date.utc,2024-03-03T00:00:00Z)" in plan
+
+
+def test_quartiles_shuffle_only_counts(large, tables, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(quantiles, "materialize", lambda rows: plans.append(plan_of(rows)) or rows)
+    reporting.describe_gold(large, tables)
+    (second_pass,) = plans
+    assert "Join" not in second_pass
+    assert nodes(second_pass, "Exchange") == nodes(second_pass, "Scan") == 1
+    assert re.search(r"Exchange \(\d+\)\s+\+- HashAggregate", second_pass)
+
+
+def test_the_correlations_are_summed_in_generated_code(spark, tables, plan_of):
+    matrix = reports.correlation_matrix(joins.air_traffic_join(spark, tables), null_free=True)
+    matrix.collect()
+    assert plan_of(matrix).count("* HashAggregate") == 2
+
+
+def test_the_examples_are_not_shuffled_by_fold(large, tables, plan_of):
+    plan = plan_of(modelling.model_cross_validation(large, tables))
+    assert "BroadcastHashJoin" in plan
+    assert not re.search(r"hashpartitioning\(fold#\d+, \d+\)", plan)
 
 
 def test_a_filter_on_the_date_skips_folders_of_gold(spark, tables, plan_of):
@@ -72,7 +102,9 @@ def test_leaders_are_picked_before_the_shuffle(spark, tables, plan_of, query, li
         joins.air_traffic_asof,
         joins.roadside_pm25_interpolation,
         health.colocated_sensor_agreement,
+        health.cell_sensor_agreement,
         health.sensor_completeness,
+        conditions.hourly_gap_fill,
         conditions.rolling_24h_pm25,
         conditions.road_closure_spells,
         conditions.travel_time_reliability,

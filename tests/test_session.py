@@ -31,10 +31,10 @@ def test_only_a_single_machine_may_go_without_a_shared_folder():
 
 def test_defaults_leave_chosen_settings_alone(spark):
     own = spark.newSession()
-    own.conf.set("spark.sql.files.openCostInBytes", "8m")
+    own.conf.set("spark.sql.codegen.useIdInClassName", "true")
     session.apply_defaults(own)
-    assert own.conf.get("spark.sql.files.openCostInBytes") == "8m"
-    assert own.conf.get("spark.sql.variant.allowDuplicateKeys") == "true"
+    assert own.conf.get("spark.sql.codegen.useIdInClassName") == "true"
+    assert spark.conf.get("spark.sql.codegen.useIdInClassName") == "false"
 
 
 def test_a_failure_among_concurrent_actions_is_raised(spark):

@@ -4,7 +4,10 @@ import random
 
 import pytest
 
+from roadair import cli
 from roadair.models.features import model_features, with_split
+from roadair.models.linear import LinearModel, Term
+from roadair.operators.cleansing import valid_air
 from roadair.operators.envelopes import SEGMENTS
 from roadair.operators.gold import gold_from_records
 from roadair.plans.land import replay_records
@@ -16,11 +19,13 @@ from roadair.sources.store import Warehouse, air_silver_table
 from roadair.streaming import monitors, tables, triggers
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import (
+    at,
     data_files,
     envelope,
     frame,
     reading,
     sample,
+    values,
     write_files,
     write_inputs,
 )
@@ -94,6 +99,38 @@ def test_monitor(spark, tmp_path, feed, monitor, names, sql):
     assert_same_rows(job.result(), expected)
 
 
+def test_a_late_reading_joins_two_spells_and_leaves_other_dates_alone(spark, tmp_path):
+    job = monitors.SensorUptime(spark, str(tmp_path))
+
+    def apply(*readings) -> set:
+        job.apply(valid_air(frame(spark, "air_records", readings)), 0)
+        return data_files(tmp_path / "spells")
+
+    hours = {"1": (22, 26, 200), "2": (5, 100)}
+    before = apply(*(reading(sensor, hour) for sensor in hours for hour in hours[sensor]))
+    after = apply(reading("1", 24))
+
+    assert values(job.result()) == [
+        ("1", at(22), at(26), 3),
+        ("1", at(200), at(200), 1),
+        ("2", at(5), at(5), 1),
+        ("2", at(100), at(100), 1),
+    ]
+    assert {path.parent.name for path in before & after} == {"day=2024-01-05", "day=2024-01-09"}
+    assert apply(reading("1", 24)) == after
+
+
+def test_scoring_follows_the_rules_that_it_is_given(spark, tmp_path):
+    LinearModel((Term("is_rush_hour", 0.0, 1.0, 100.0),), 0.0).save(spark, str(tmp_path))
+    inputs = write_inputs(spark, tmp_path / "inputs", traffic_records=[sample(8), sample(12)])
+    (tmp_path / "rules.toml").write_text("[rules]\nrush_hours = [12]")
+    options = {"inputs": inputs, "output": tmp_path, "model": tmp_path}
+    words = [f"--{name}={value}" for name, value in options.items()]
+    assert cli.main(["monitor", "scoring", *words, f"--config={tmp_path}/rules.toml"]) == 0
+    scored = monitors.AqiScoring(spark, f"{tmp_path}/scoring").result()
+    assert values(scored, "hour", "predicted_aqi") == [(8, 0.0), (12, 100.0)]
+
+
 def test_distinct_readings_are_only_ever_appended(spark, tmp_path, feed):
     job, snapshots = monitors.DistinctReadings(spark, str(tmp_path)), []
     table = tmp_path / "readings"
@@ -105,7 +142,8 @@ def test_distinct_readings_are_only_ever_appended(spark, tmp_path, feed):
 def test_air_silver(spark, tmp_path, feed):
     table, checkpoint = air_silver_table(spark, str(tmp_path)), str(tmp_path / "checkpoint")
     inputs = feed(lambda rows: tables.maintain_air_silver(rows, table, checkpoint), "air_records")
-    assert_same_rows(table.read().drop("run_ts"), run_sql(streams_sql.STREAM_CLEAN_AIR, inputs))
+    expected = run_sql(streams_sql.STREAM_CLEAN_AIR, inputs)
+    assert_same_rows(table.read().drop("run_ts", "extras"), expected)
 
 
 @pytest.fixture(scope="module")

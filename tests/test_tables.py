@@ -1,12 +1,15 @@
 """Stored silver and gold: rebuilding, merging, stopping half way and publishing."""
 
+import re
 from datetime import date
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadair.operators.cleansing import clean_air
 from roadair.plans import incremental, rebuild
+from roadair.queries import tables as table_queries
 from roadair.schemas import DATE, GOLD, SENSOR_HOUR_KEY, struct
 from roadair.session import materialize, work_folder
 from roadair.sources import catalog
@@ -115,7 +118,9 @@ def test_a_stop_between_removing_and_writing_a_date_loses_nothing(spark, tmp_pat
     assert table.read().isEmpty()
 
     incremental.upsert_air(frame(spark, "air_records", new), table)
-    assert_same_rows(table.read(), clean_air(frame(spark, "air_records", old + lost + new)))
+    expected = clean_air(frame(spark, "air_records", old + lost + new))
+    assert_same_rows(table.read().drop("extras"), expected)
+    assert spark.read.parquet(f"{table.path}/_pending/rows").isEmpty()
 
 
 def test_a_stop_between_silver_and_gold_is_completed(spark, tmp_path, monkeypatch, rebuilt):
@@ -181,15 +186,68 @@ def test_the_catalog_table_follows_its_folder(spark, tmp_path):
     assert warehouse.gold.read().count() == 3
 
 
-def test_a_name_that_shows_expired_scratch_output_is_taken_over(spark, tmp_path):
-    spark.sql("CREATE DATABASE expired")
-    spark.sql(
-        f"CREATE TABLE expired.gold ({GOLD.toDDL()}) USING PARQUET "
-        f"OPTIONS (recursiveFileLookup 'true') LOCATION '{work_folder(spark, 'gone')}'"
-    )
+def test_registering_never_moves_a_table(spark, tmp_path):
+    scratch = work_folder(spark, "first")
+    first, second = Warehouse.at(spark, scratch, scratch), warehouse_at(spark, tmp_path)
+    rebuild.rebuild_from_landing(landed(spark, FIRST_FILES), first)
+    second.gold.replace(first.gold.read().limit(1))
+    name = catalog.register_table(first.gold, "stays")
+    with pytest.raises(ValueError, match="already shows"):
+        catalog.register_table(second.gold, "stays")
+    assert spark.table(name).count() == 3
+
+
+def test_sql_on_one_day_reads_only_its_partition(spark, tmp_path, capsys, caplog):
     warehouse = warehouse_at(spark, tmp_path)
-    rebuild.rebuild_from_landing(landed(spark, FIRST_FILES), warehouse)
-    assert spark.table(catalog.register_table(warehouse.gold, "expired", "gold")).count() == 3
+    rebuild.rebuild_from_landing(landed(spark, SECOND_FILES), warehouse)
+    catalog.register_table(warehouse.gold, "pruned")
+    assert "only this process" in caplog.text
+    incremental.apply_landed_files(landed(spark, FIRST_FILES), warehouse)
+
+    one_day = spark.sql(f"SELECT * FROM pruned.aqi_traffic_hourly_by_day WHERE day = '{DAY}'")
+    assert values(one_day, "date_key", "hour") == [(DAY, 8), (DAY, 9)]
+    one_day.explain("formatted")
+    assert re.search(rf"PartitionFilters: .*= {DAY}", capsys.readouterr().out)
+
+
+def test_the_publishing_queries_share_one_table(spark, tables):
+    def location() -> str:
+        details = spark.sql(f"DESCRIBE EXTENDED {catalog.DATABASE}.{catalog.GOLD_TABLE}")
+        return details.where("col_name = 'Location'").first().data_type
+
+    registered, place = values(table_queries.register_gold_table(spark, tables)), location()
+    table_queries.collect_to_catalog(spark, tables)
+    assert location() == place
+    assert values(table_queries.register_gold_table(spark, tables)) == registered
+
+
+def test_provider_members_survive_merges_as_in_one_rebuild(spark, tmp_path):
+    def air_file(name: str, records: list, run: str) -> dict:
+        return {f"air/measurements/{name}.json": envelope("measurements", records, run)}
+
+    first = air_file("a", [reading("1", quality=1), reading("2", quality=2, lost=True)], "1")
+    second = air_file("b", [reading("2", quality=2.5), reading("3", operator="Ashby Air")], "2")
+    merged, whole = (warehouse_at(spark, tmp_path / name) for name in ("merged", "whole"))
+    rebuild.rebuild_from_landing(landed(spark, first), merged, infer_fields=True)
+    incremental.apply_landed_files(landed(spark, second), merged)
+    rebuild.rebuild_from_landing(landed(spark, first | second), whole)
+
+    assert contents(merged) == contents(whole)
+    wide = rebuild.store_wide_silver(merged).air.read()
+    assert wide.columns[-2:] == ["operator", "quality"]
+    assert values(wide, "location_id", "quality", "operator") == [
+        ("1", 1.0, None),
+        ("2", 2.5, None),
+        ("3", None, "Ashby Air"),
+    ]
+
+
+def test_a_merge_keeps_stored_columns_that_it_does_not_know(spark, tmp_path):
+    table = warehouse_at(spark, tmp_path).air
+    marked = clean_air(frame(spark, "air_records", [reading("1")])).withColumn("mark", F.lit(7))
+    DatedTable(spark, table.path, marked.schema).replace(marked)
+    incremental.upsert_air(frame(spark, "air_records", [reading("2")]), table)
+    assert values(spark.read.parquet(table.path), "location_id", "mark") == [("1", 7), ("2", None)]
 
 
 def test_gold_that_was_never_built_is_an_error(spark, tmp_path):
