@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from roadair.llm.arrays import GOLDEN, changes, mix, offsets_of, ranges, run_offsets
+from roadair.llm.arrays import GOLDEN, changes, mix, offsets_of, ranges, run_offsets, segment_sums
 from roadair.llm.text import Texts, chunks, shingle_hashes
 
 
@@ -47,11 +47,25 @@ class Similarity:
         """Any so many coordinates of a signature include a match with each of its partners."""
         return self.coordinates - self.least_matches + 1
 
+    def reached(self, shared, size, other_size):
+        """Whether sets of two sizes are linked if they have `shared` shingles in common."""
+        return 100 * shared >= self.percent * (size + other_size - shared)
+
+
+def shingle_sets(column: pa.Array | pa.ChunkedArray, similarity: Similarity) -> list[np.ndarray]:
+    """Each text's sorted set of shingle hashes."""
+    words = Texts.of(column).lower().words()
+    shingles = shingle_hashes(words.hashes(), words.room(), similarity.shingle_words)
+    sizes = np.maximum(words.counts - similarity.shingle_words + 1, words.counts > 0)
+    spans = zip(words.offsets.tolist(), sizes.tolist())
+    ordered = (np.sort(shingles[start : start + size]) for start, size in spans)
+    return [members[changes(members)] for members in ordered]
+
 
 def sketch(
     column: pa.Array | pa.ChunkedArray, similarity: Similarity
 ) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each text's sorted set of shingle hashes, and its signature.
+    """The `shingle_sets` of the texts, and their signatures.
 
     A signature has one *token* for each coordinate: a hash of the coordinate and its least value.
     That of an empty set is all zeros.
@@ -60,22 +74,15 @@ def sketch(
     factors = (mix(numbers * GOLDEN) | np.uint64(1))[:, None]
     sets, signatures = [], np.zeros((len(column), len(numbers)), np.uint64)
     for rows in chunks(column, 1 << 18):
-        words = Texts.of(column[rows]).lower().words()
-        shingles = shingle_hashes(words.hashes(), words.room(), similarity.shingle_words)
-        sizes = np.maximum(words.counts - similarity.shingle_words + 1, words.counts > 0)
-        for start, size in zip(words.offsets.tolist(), sizes.tolist()):
-            ordered = np.sort(shingles[start : start + size])
-            sets.append(ordered[changes(ordered)])
-        filled = rows.start + np.flatnonzero(sizes)
-        if len(filled):
-            members = np.concatenate(sets[rows])
-            starts = offsets_of([len(sets[row]) for row in filled])[:-1]
+        sets += shingle_sets(column[rows], similarity)
+        members, offsets = np.concatenate(sets[rows]), offsets_of(list(map(len, sets[rows])))
+        if len(filled := np.flatnonzero(np.diff(offsets))):
             at_once = (1 << 15) // len(members) + 1
             least = [
-                np.minimum.reduceat(members * factors[first : first + at_once], starts, axis=1)
+                np.minimum.reduceat(members * factors[first : first + at_once], offsets[filled], 1)
                 for first in range(0, len(factors), at_once)
             ]
-            signatures[filled] = mix(np.concatenate(least).T + numbers * GOLDEN)
+            signatures[rows.start + filled] = mix(np.concatenate(least).T + numbers * GOLDEN)
     return sets, signatures
 
 
@@ -94,6 +101,7 @@ def spanning_links(
     candidate is completed by looking at those coordinates (Li, Lu and Lu, ICDE 2008). Pairs that
     reach the match threshold are confirmed on their full sets. Rows that `components`, or a link
     found here, already connect are not compared, so a group of near copies takes few comparisons.
+    Nor are rows with too many shingles of their own, such as the pages of one template.
     """
     least_matches, prefix = similarity.least_matches, similarity.prefix
     tokens = np.unique(signatures, return_inverse=True)[1].reshape(signatures.shape)
@@ -102,10 +110,15 @@ def spanning_links(
     list_sizes = np.bincount(listed, minlength=tokens.max() + 1)
     list_starts = offsets_of(list_sizes)
     sizes, components = np.array([len(members) for members in sets]), components.copy()
+    most_shared, waiting = _shared_sizes(sets, sizes), np.isin(np.arange(len(sets)), posted)
 
     for probe in probes.tolist():
-        apart = components != components[probe]
-        if not apart[posted].any():
+        waiting[probe] = False
+        possible = similarity.reached(
+            np.minimum(most_shared, most_shared[probe]), sizes[probe], sizes
+        )
+        apart = waiting & possible & (components != components[probe])
+        if not apart.any():
             continue
         own = tokens[probe]
         by_size = np.argsort(list_sizes[own], kind="stable")
@@ -121,9 +134,16 @@ def spanning_links(
         theirs = np.concatenate([sets[row] for row in retained.tolist()])
         in_both = sets[probe].take(np.searchsorted(sets[probe], theirs), mode="clip") == theirs
         shared = np.add.reduceat(in_both, offsets_of(sizes[retained])[:-1], dtype=np.int64)
-        union = sizes[probe] + sizes[retained] - shared
-        linked = retained[100 * shared >= similarity.percent * union]
+        linked = retained[similarity.reached(shared, sizes[probe], sizes[retained])]
         linked = linked[np.argsort(components[linked], kind="stable")]
         linked = linked[run_offsets(components[linked])[:-1]]
         components[np.isin(components, components[linked])] = components[probe]
         yield from ((probe, row) for row in linked.tolist())
+
+
+def _shared_sizes(sets: Sequence[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """How many shingles each set can share with another. For a few sets, counting does not pay."""
+    if len(sets) <= 8:
+        return sizes
+    _, shingles, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    return segment_sums(counts[shingles] > 1, offsets_of(sizes))

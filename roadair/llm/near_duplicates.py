@@ -8,8 +8,8 @@
 3. Documents with equal sets travel as one. In each home, `minhash.spanning_links` counts
    collisions and confirms links, giving at most one link for each document.
 4. A crowded home is cut into blocks, which all get its most typical document. That connects the
-   bulk of a large group in linear time. Then only blocks that are not yet known to be connected
-   meet, pair by pair, so that no link is lost.
+   bulk of a large group in linear time. Members with too many shingles of their own for any link
+   then leave. Of the rest, only blocks not yet known to be connected meet, so no link is lost.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadair.llm.arrays import as_lists, offsets_of
-from roadair.llm.frames import broadcast_if_small, spare_name, stored
-from roadair.llm.minhash import Similarity, sketch, spanning_links
+from roadair.llm.frames import broadcast_if_small, spare_name, stored, text_of, with_computed
+from roadair.llm.minhash import Similarity, shingle_sets, sketch, spanning_links
 from roadair.llm.sharing import Shards, look_up
 from roadair.operators.components import EDGES_PER_CHUNK, connected_components
 from roadair.operators.frames import with_group_aggregates
@@ -55,6 +55,7 @@ def near_duplicate_groups(
     contenders = posted.where(F.col("digest").isNotNull())
     sets = contenders.groupBy("digest").agg(
         F.min("doc_id").alias("first_id"),
+        F.max("n_shingles").alias("n_shingles"),
         (F.max("n_shingles") + SIGNATURE_WEIGHT).alias("weight"),
         F.max("typicality").alias("typicality"),
         F.first("homes").alias("homes"),
@@ -135,6 +136,7 @@ def _components(
     """The `component` of each `digest` that has a link."""
     about_home = {
         "members": F.count("*"),
+        "smallest": F.min("n_shingles"),
         "blocks": F.ceil(F.sum("weight") / block_weight),
         "pivot": F.max(F.struct("typicality", "digest"))["digest"],
     }
@@ -155,12 +157,41 @@ def _components(
     crowded = members.where("blocks > 1").drop("blocks")
     if crowded.isEmpty():
         return components
-    known = crowded.join(components, "digest", "left")
+    known = _linkable(crowded, contenders, similarity).join(components, "digest", "left")
     known = known.withColumn("component", F.coalesce("component", "digest"))
     further = links_in(_seats_across_blocks(stored(known, "minhash-known"), block_weight))
     return components if further.isEmpty() else _connected(links.union(further))
 
 
+def _with_texts(sets: DataFrame, contenders: DataFrame) -> DataFrame:
+    """Add the `text` of each set's first document."""
+    by_id = F.struct("digest", F.col("doc_id").alias("first_id")).alias("set")
+    keyed = sets.withColumn("set", F.struct("digest", "first_id"))
+    return keyed.join(contenders.select(by_id, "text"), "set")
+
+
+def _linkable(members: DataFrame, contenders: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members whose shingles in other sets suffice for a link with their home's smallest."""
+
+    def shingles(texts: pa.Array) -> list[pa.Array]:
+        sets = [hashes.view(np.int64) for hashes in shingle_sets(texts, similarity)]
+        return [pa.array(sets, pa.list_(pa.int64()))]
+
+    texts = _with_texts(members.select("digest", "first_id").distinct(), contenders)
+    own = (
+        with_computed(texts, shingles, "shingles array<long>", text_of())
+        .select("digest", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("sets"), F.min("digest").alias("digest"))
+        .where("sets = 1")
+        .groupBy("digest")
+        .agg(F.count("*").alias("n_own"))
+    )
+    shared = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
+    possible = similarity.reached(shared, F.col("n_shingles"), F.greatest("smallest", shared))
+    return members.join(own, "digest", "left").where(possible).drop("n_own")
+
+
 def _block_among(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("digest", "home"), n_blocks)
 
@@ -206,12 +237,9 @@ def _links(seats: DataFrame, contenders: DataFrame, similarity: Similarity) -> D
         a, b = np.array(list(found), np.int64).reshape(-1, 2).T
         return pa.table({"a": tile["digest"].take(a), "b": tile["digest"].take(b)})
 
-    by_id = F.struct("digest", F.col("doc_id").alias("first_id")).alias("set")
-    texts = contenders.select(by_id, "text")
     low, high = F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high")
     return (
-        seats.withColumn("set", F.struct("digest", "first_id"))
-        .join(texts, "set")
+        _with_texts(seats, contenders)
         .select("home", low, high, "block", "digest", "component", "typicality", "text")
         .groupBy("home", "low", "high")
         .applyInArrow(link_tile, "a binary, b binary")

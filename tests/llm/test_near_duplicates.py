@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from roadair.llm import near_duplicates
 from roadair.llm.minhash import Similarity, sketch, spanning_links
 from roadair.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table
@@ -47,6 +48,22 @@ def test_groups_chains_and_pairs_at_the_threshold(spark, sizes):
     assert values(near_duplicate_groups(documents(spark, texts), **sizes)) == expected
 
 
+def test_pages_of_one_template_never_meet_across_blocks(spark, monkeypatch):
+    template = numbered(0, 96)
+    texts = [f"{template} {numbered(1000 * n, 2 + n % 30)}" for n in range(1, 151)]
+    faced, across = [], near_duplicates._seats_across_blocks
+
+    def counting(*arguments):
+        seats = across(*arguments)
+        faced.append(seats.count())
+        return seats
+
+    monkeypatch.setattr(near_duplicates, "_seats_across_blocks", counting)
+    found = near_duplicate_groups(documents(spark, texts), block_weight=8000)
+    assert values(found) == groups_of(texts)
+    assert faced == [0]
+
+
 def test_odd_texts_and_columns(spark):
     texts = [
         *ODD_TEXTS, *ODD_TEXTS, "A b", "a\tB ", "a b a", "É", "é", edited(ODD_TEXTS[-1], 1, 900)
