@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -35,25 +34,21 @@ from roadair.session import small_frame
 DOCUMENTS_PER_BLOCK = 256
 MOST_BLOCKS = 1 << 16
 
-_QUOTAS = (
-    "source string, source_size long, target double, whole long, rate double, sample_size double,"
-    " blocks long"
-)
-
 
 @dataclass(frozen=True)
 class Mix:
     """The wanted mix. A document's size is the number of its words, between ASCII white space.
 
-    The sources share `total` times the size of the corpus by their `weights`, in which None is
-    the null source and a missing source has none. None gives more than `most_copies` times its
-    size; the others take up the excess. `priority` turns the size into a document's relative
-    chance in the sample, and may use other columns too. The default favours articles over
-    fragments. A sample's size is fixed in `words`, which brings the source within half a
-    document of its target, or in `documents`, as the sum of the inclusion probabilities.
+    The sources share `total` times the size of the corpus by their `weights`: a mapping, or a
+    table of `source` and `weight`. A source without a positive weight gives nothing. None gives
+    more than `most_copies` times its size; the others take up the excess. `priority` turns the
+    size into a document's relative chance in the sample, and may use other columns too. The
+    default favours articles over fragments. A sample's size is fixed in `words`, which brings the
+    source within half a document of its target, or in `documents`, as the sum of the inclusion
+    probabilities.
     """
 
-    weights: Mapping[str | None, float]
+    weights: Mapping[str | None, float] | DataFrame
     total: float = 1.0
     most_copies: int = 3
     priority: Callable[[Column], Column] = F.log1p
@@ -61,24 +56,27 @@ class Mix:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min([self.total, self.most_copies, *self.weights.values()]) < 0:
-            raise ValueError("weights, total and most_copies cannot be negative")
+        if min(self.total, self.most_copies) < 0:
+            raise ValueError("total and most_copies cannot be negative")
         if self.fixed not in ("words", "documents"):
             raise ValueError("a sample's size is fixed in 'words' or in 'documents'")
 
 
-def source_targets(
-    sizes: Mapping[str | None, int], corpus_size: int, mix: Mix
-) -> dict[str | None, Fraction]:
-    """The words that each source is to give, settled in the order in which they reach the limit."""
-    weights = {name: Fraction(mix.weights[name]) for name in sizes if mix.weights.get(name)}
-    words_left, weight_left = Fraction(mix.total) * corpus_size, sum(weights.values())
-    targets = dict.fromkeys(sizes, Fraction(0))
-    for name in sorted(weights, key=lambda name: sizes[name] / weights[name]):
-        share = words_left * weights[name] / weight_left
-        targets[name] = min(share, Fraction(mix.most_copies * sizes[name]))
-        words_left, weight_left = words_left - targets[name], weight_left - weights[name]
-    return targets
+def with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
+    """Add the `target` of words to a stored table of each source's `source_size` and `weight`.
+
+    Each pass sets aside the sources that reach their limit and shares out the rest anew.
+    """
+    weight, limit = F.col("weight"), F.col("source_size") * float(mix.most_copies)
+    words = mix.total * (sources.agg(F.sum("source_size")).first()[0] or 0)
+    share, n_full = F.lit(0.0), -1
+    while True:
+        full = (weight > 0) & (share >= limit)
+        sums = F.count_if(full), F.sum(F.when(full, limit)), F.sum(F.when(~full, weight))
+        now_full, words_given, weight_left = sources.agg(*sums).first()
+        if now_full <= n_full or not weight_left:
+            return sources.withColumn("target", F.least(share, limit))
+        share, n_full = (words - (words_given or 0)) * weight / weight_left, now_full
 
 
 def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -114,7 +112,8 @@ def _with_plan(docs: DataFrame, mix: Mix, name: str) -> DataFrame:
     )
     described = sized.withColumn(name, unit)
     units = stored(described.select(F.col(name).alias("unit")), "mix-units")
-    quotas, n_sources = _quotas(units, mix)
+    quotas = _quotas(units, mix)
+    n_sources = quotas.count()
     settled = stored(_with_cuts(units, quotas, n_sources, mix), "mix-quotas")
 
     own, shared = F.col(name), F.col(quota)
@@ -135,38 +134,37 @@ def _word_counts(texts) -> list:
     return [Texts.of(texts).words().counts]
 
 
-def _quotas(units: DataFrame, mix: Mix) -> tuple[DataFrame, int]:
-    """For each source its whole copies, and the rate and size of its sample; and their number.
-
-    Only the sources that the mix names come to the driver.
-    """
-    spark = units.sparkSession
-    totals = stored(
-        units.groupBy("unit.source").agg(
+def _quotas(units: DataFrame, mix: Mix) -> DataFrame:
+    """For each source its target and whole copies, and the rate and size of its sample."""
+    weights = mix.weights
+    if not isinstance(weights, DataFrame):
+        schema = StructType.fromDDL("source string, weight double")
+        weights = small_frame(units.sparkSession, weights.items(), schema)
+    weights = weights.groupBy(F.col("source").alias("named")).agg(F.sum("weight").alias("weight"))
+    sources = (
+        units.groupBy("unit.source")
+        .agg(
             F.count("*").alias("documents"),
-            F.sum("unit.size").alias("size"),
+            F.sum("unit.size").alias("source_size"),
             F.sum("unit.priority").alias("priority"),
             F.sum(F.col("unit.size") * F.col("unit.priority")).alias("mass"),
-        ),
-        "mix-sources",
+        )
+        .join(weights, F.col("source").eqNullSafe(F.col("named")), "left")
+        .withColumn("weight", F.greatest("weight", F.lit(0.0)))
     )
-    named = small_frame(spark, zip(mix.weights), StructType.fromDDL("named string"))
-    is_named = F.col("source").eqNullSafe(F.col("named"))
-    n_sources, corpus_size = totals.agg(F.count("*"), F.sum("size")).first()
-    sources = totals.join(named, is_named, "semi").collect()
-    targets = source_targets({row.source: row.size for row in sources}, corpus_size or 0, mix)
-    rows = []
-    for row in sources:
-        target = targets[row.source]
-        whole, rest = divmod(target, row.size or 1)
-        rate = float(rest) / row.mass if row.mass else 0.0
-        sample_size = float(rest if mix.fixed == "words" else round(rate * row.priority))
-        blocks = min(row.documents // DOCUMENTS_PER_BLOCK + 1, MOST_BLOCKS)
-        rows.append((row.source, row.size, float(target), whole, rate, sample_size, blocks))
-    unnamed = totals.join(named, is_named, "anti").select(
-        "source", "size", F.lit(0.0), F.lit(0), F.lit(0.0), F.lit(0.0), F.lit(1)
+    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
+    rest = F.col("target") - whole * F.col("source_size")
+    rate = F.coalesce(F.try_divide(rest, "mass"), F.lit(0.0))
+    blocks = F.least(F.ceil(F.col("documents") / DOCUMENTS_PER_BLOCK), F.lit(MOST_BLOCKS))
+    return with_targets(stored(sources, "mix-sources"), mix).select(
+        "source",
+        "source_size",
+        "target",
+        whole.alias("whole"),
+        rate.alias("rate"),
+        (rest if mix.fixed == "words" else F.round(rate * F.col("priority"))).alias("sample_size"),
+        blocks.alias("blocks"),
     )
-    return small_frame(spark, rows, StructType.fromDDL(_QUOTAS)).union(unnamed), n_sources
 
 
 def _inclusion(unit: Column, quota: Column) -> Column:

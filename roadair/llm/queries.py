@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import cycle
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +18,9 @@ from roadair.llm import (
     toxicity,
     urls,
 )
-from roadair.llm.frames import text_of
+from roadair.llm.frames import stored, text_of
 from roadair.llm.vocabulary import Vocabulary
+from roadair.operators.frames import with_running_total
 from roadair.session import work_folder
 from roadair.sources.inputs import read_input
 
@@ -50,9 +49,13 @@ def language_model(docs: DataFrame) -> language.LanguageModel:
 
 def standard_mix(docs: DataFrame) -> mixing.Mix:
     """The mix in which the sources, by code point and null last, take `SOURCE_WEIGHTS` in turn."""
-    sources = [row[0] for row in docs.select(text_of("source")).distinct().collect()]
-    sources.sort(key=lambda source: (source is None, source))
-    return mixing.Mix(dict(zip(sources, cycle(SOURCE_WEIGHTS))))
+    source = F.col("source")
+    sources = docs.select(text_of("source").alias("source")).distinct()
+    sources = sources.withColumns({"one": F.lit(1), "order": F.struct(source.isNull(), source)})
+    initials = F.struct(source.isNull(), F.left(source, F.lit(2)))
+    numbered = with_running_total(stored(sources, "sources"), "one", ["one"], "order", initials)
+    turn = (F.col("running_total") - 1) % len(SOURCE_WEIGHTS)
+    return mixing.Mix(numbered.select(source, F.lit(list(SOURCE_WEIGHTS))[turn].alias("weight")))
 
 
 def standard_shards(docs: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadair.llm.frames import uniform
-from roadair.llm.mixing import Mix, mix_sources, plan_mix, source_targets
+from roadair.llm.mixing import Mix, mix_sources, plan_mix, with_targets
+from roadair.llm.queries import standard_mix
 from tests.llm.corpus import ODD_TEXTS, table
 from tests.rows import values
 
@@ -19,10 +20,18 @@ def docs(spark):
     return table(spark, SCHEMA, [(n, "w " * (n % 40), source) for n, source in enumerate(sources)])
 
 
-def test_the_excess_is_shared_out_until_no_source_is_above_its_limit():
-    sizes = {"a": 10, "b": 100, "c": 890, "empty": 0, "unwanted": 200}
-    targets = source_targets(sizes, 1200, Mix({"a": 5, "b": 2, "c": 1, "empty": 9}))
-    assert targets == {"a": 30, "b": 300, "c": 870, "empty": 0, "unwanted": 0}
+def test_the_excess_is_shared_out_until_no_source_is_above_its_limit(spark):
+    rows = [("a", 10, 5), ("b", 100, 2), ("c", 890, 1), ("empty", 0, 9), ("unwanted", 200, 0)]
+    sources = table(spark, "source string, source_size long, weight double", rows)
+    for total, third in ((1, 870), (9, 2670)):
+        targets = dict(values(with_targets(sources, Mix({}, total)), "source", "target"))
+        assert targets == {"a": 30, "b": 300, "c": third, "empty": 0, "unwanted": 0}
+
+
+def test_the_standard_weights_go_by_code_point_with_null_last(spark):
+    in_order = ["", "Z", "s10", "s2", "\uffff", "😀", None]
+    weights = standard_mix(table(spark, "source string", zip(in_order[::-1] * 2))).weights
+    assert dict(values(weights)) == dict(zip(in_order, [5, 2, 1] * 3))
 
 
 def test_the_sample_is_the_best_ranked_documents_that_come_nearest_the_target(docs):
