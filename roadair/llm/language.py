@@ -7,6 +7,7 @@ those two, and spends none of its weight on what they share.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from itertools import combinations
@@ -47,6 +48,9 @@ FAMILIES = {
 
 FEATURE_BITS = 14
 
+# The model is broadcast. At 64 KB each, this many machines suffice for hundreds of languages.
+MOST_MACHINES = 4096
+
 # A text on the margin of a machine wins that contest with a confidence of 0.98.
 MARGIN_LOG_ODDS = 4.0
 
@@ -89,6 +93,8 @@ def fit_language_model(
     for language in sorted(row.lang for row in examples.select("lang").distinct().collect()):
         members.setdefault(family_of.get(language, language), []).append(language)
     learned = tuple(map(tuple, members.values()))
+    if sum(math.comb(len(sides), 2) for sides in (learned, *learned)) > MOST_MACHINES:
+        raise ValueError(f"{len(learned)} families need too many machines; group the languages")
 
     sides = [
         (number, language, sign)
@@ -199,10 +205,10 @@ def _vote(margins: np.ndarray, n_sides: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _predictor(docs: DataFrame, model: LanguageModel):
-    """A function from texts to languages and scores. The model is 64 KB for each machine."""
+    """A function from texts to languages and scores."""
     families = model.families
     shared_weights = docs.sparkSession.sparkContext.broadcast(model.weights)
-    cuts = np.cumsum([len(sides) * (len(sides) - 1) // 2 for sides in (families, *families)])
+    cuts = np.cumsum([math.comb(len(sides), 2) for sides in (families, *families)])
 
     def predict(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
