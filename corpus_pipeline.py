@@ -4,6 +4,11 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the in
 result is written as Parquet and read again as the next stage's `docs`. All but the last return
 the columns of `documents`.
 
+Further columns pass through unchanged, whatever their names, and no rows give no rows. A null or
+letterless text goes at the first stage, and repeated rows become one at the second; run by itself,
+every later stage takes a null text as empty and a repeated row as it comes. A null `lang` is not
+learned from, a null `source` is a source of its own, and ties go to the smallest `doc_id`.
+
     python corpus_pipeline.py FOLDER
 """
 
