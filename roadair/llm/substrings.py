@@ -84,9 +84,10 @@ def remove_repeats(
             yield from _claims(block, partial, min_bytes, n_buckets).to_batches()
 
     pieces = shards.apply_with(shards.shared_fingerprints(announce), cut_pieces, _PIECES)
+    # The order is total, so a task that is run again cuts the same blocks.
     repeats = (
         pieces.repartition("home")
-        .sortWithinPartitions("home")
+        .sortWithinPartitions("home", "shard", "start")
         .mapInArrow(merge_blocks, _CLAIMS)
         .groupBy("bucket")
         .applyInArrow(_settle_claims, "shard long, starts array<long>, stops array<long>")

@@ -81,8 +81,9 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert values(drop_near_duplicates(docs)) == [(1, a, 7), (3, b, None), (4, None, 1), (5, c, 2)]
 
 
-def test_no_documents(spark):
-    assert drop_near_duplicates(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("texts", [[], [None, None]])
+def test_nothing_to_compare(spark, texts):
+    assert values(drop_near_duplicates(documents(spark, texts)), "text") == texts
 
 
 def test_matches_estimate_the_similarity():

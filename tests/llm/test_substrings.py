@@ -94,8 +94,9 @@ def test_the_edges_of_a_match(spark):
     )
 
 
-def test_no_documents(spark):
-    assert remove_repeats(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("texts", [[], [None], [prose(1, 30), prose(2, 30)]])
+def test_nothing_to_remove(spark, texts):
+    assert_like_brute_force(documents(spark, texts), enumerate(texts))
 
 
 def test_the_texts_are_shuffled_once(spark, tables, capsys):
