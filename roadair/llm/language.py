@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadair.llm.arrays import as_lists, flat, list_lengths, offsets_of, sigmoid
+from roadair.llm.arrays import as_lists, flat, list_lengths, offsets_of, segment_numbers, sigmoid
 from roadair.llm.frames import (
     bounded_sample,
     broadcast_if_small,
@@ -48,6 +48,9 @@ FAMILIES = {
 
 FEATURE_BITS = 14
 
+# A longer text is counted in stretches of this size, which bounds a task's memory.
+STRETCH_BYTES = 1 << 20
+
 # The model is broadcast. At 64 KB each, this many machines suffice for hundreds of languages.
 MOST_MACHINES = 4096
 
@@ -146,18 +149,23 @@ def keep_languages(
 def _profiles(column: pa.Array) -> np.ndarray:
     """For each text, the square roots of the shares of its hashed runs of two to four bytes."""
     texts = Texts.of(pc.utf8_lower(column))
-    data = np.frombuffer(b"   " + texts.raw.replace(b"\n", b" "), np.uint8).astype(np.uint32)
-    bases = np.repeat(np.arange(len(texts)) << FEATURE_BITS, texts.lengths + 1)
+    padded = np.frombuffer(b"   " + texts.raw.replace(b"\n", b" "), np.uint8)
     spare = len(texts) << FEATURE_BITS
-    grams, cells = data[3:], np.empty((3, len(bases)), np.int64)
-    for back in (1, 2, 3):
-        grams = grams | (data[3 - back : -back] << np.uint32(8 * back))
-        hashes = (grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - FEATURE_BITS)
-        np.add(bases, hashes, out=cells[back - 1])
-        # A run may begin with the break before its text, but not reach into the text before.
-        for early in range(back - 1):
-            cells[back - 1, (texts.offsets[:-1] + early)[texts.lengths >= early]] = spare
-    counts = np.bincount(cells.ravel(), minlength=spare + 1)[:spare].astype(np.float32)
+    counts = np.zeros(spare, np.float32)
+    for start in range(0, len(texts.raw), STRETCH_BYTES):
+        data, offsets = padded[
+            start : start + STRETCH_BYTES + 3
+        ].astype("u4"), texts.offsets - start
+        grams, cells = data[3:], np.empty((3, len(data) - 3), np.int64)
+        bases = segment_numbers(np.diff(offsets.clip(0, len(grams)))) << FEATURE_BITS
+        for back in (1, 2, 3):
+            grams = grams | (data[3 - back : -back] << np.uint32(8 * back))
+            hashes = (grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - FEATURE_BITS)
+            np.add(bases, hashes, out=cells[back - 1])
+            # A run may begin with the break before its text, but not reach into the text before.
+            early = offsets[:-1, None] + np.arange(back - 1)
+            cells[back - 1, early[(early >= 0) & (early < len(grams))]] = spare
+        counts += np.bincount(cells.ravel(), minlength=spare + 1)[:spare]
     counts = counts.reshape(len(texts), -1)
     counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
     return np.sqrt(counts, out=counts)

@@ -52,6 +52,12 @@ def test_the_whole_text_counts_and_nothing_else(spark, model):
     assert values(reordered, "doc_id", "lang_pred", "score") == found
 
 
+def test_broken_bytes_stop_nothing(spark, model):
+    # A text that is cut in the middle of a character on purpose.
+    broken = F.lit(prose(0, 50, LANGUAGES["ru"]).encode()[:-1]).cast("string").alias("text")
+    assert values(identify_language(spark.range(1).select(broken), model), "lang_pred") == ["ru"]
+
+
 def test_rejected_documents_go_and_the_others_stay_unchanged(spark, model):
     russian, other = (prose(0, 50, LANGUAGES[lang]) for lang in ("ru", "xx"))
     docs = documents(spark, [russian, russian, other, "漢字", None]).withColumn("score", F.lit(7))
