@@ -28,11 +28,8 @@ _NEEDED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.json.enablePartialResults": "true",
 }
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
-}
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_LENGTH}
 
 # Names that no document can know, and so cannot forge.
 _WRAPPER, _END_MARK, _COMPLAINT = (f"_{uuid.uuid4().hex}" for _ in range(3))
@@ -111,6 +108,12 @@ def _whole_in_digits(json: Column) -> Column:
     return F.when(number % 1 == 0, F.format_string("%.0f", number + 0.0)).otherwise(json)
 
 
+def as_variant(json: Column) -> Column:
+    """Valid JSON text as a variant. Unlike `parse_json`, this takes strings of any length."""
+    listed = F.concat(F.lit("["), json, F.lit("]"))
+    return F.get(F.from_json(listed, T.ArrayType(VARIANT), ANY_LENGTH), 0)
+
+
 def members_of(value: Column) -> Column:
     """A variant object as a map from names to variants; null for anything else."""
     return value.try_cast(T.MapType(STRING, VARIANT))
@@ -126,7 +129,7 @@ def with_members(record: Column, others: Column) -> Column:
     """A struct and the JSON text of its `other_members`, as one variant object again."""
     declared = F.to_json(record, {"ignoreNullFields": "false"})
     opening = F.concat(F.left(others, F.length(others) - 1), F.lit(","))
-    return F.parse_json(F.overlay(declared, F.coalesce(opening, F.lit("{")), 1, 1))
+    return as_variant(F.overlay(declared, F.coalesce(opening, F.lit("{")), 1, 1))
 
 
 def json_type(value: Column) -> Column:

@@ -22,7 +22,7 @@ MOST_COLUMNS = 200
 
 
 def _members() -> Column:
-    return decoding.members_of(F.parse_json(EXTRAS))
+    return decoding.members_of(decoding.as_variant(F.col(EXTRAS)))
 
 
 def extra_values(rows: DataFrame, keys: Sequence[str], reserved: Sequence[str] = ()) -> DataFrame:
@@ -58,7 +58,7 @@ def with_extra_columns(
         used.add(column.lower())
         inferred = _storable(T.DataType.fromDDL(variant_type.replace("OBJECT<", "STRUCT<")))
         columns[column] = F.try_element_at("_members", F.lit(member)).try_cast(inferred)
-    rest = decoding.other_members(F.parse_json(EXTRAS), [row.member for row in found])
+    rest = decoding.other_members(decoding.as_variant(F.col(EXTRAS)), [row.member for row in found])
     widened = with_column_once(rows, "_members", _members()).withColumns(columns)
     return widened.withColumn(EXTRAS, rest).drop("_members")
 

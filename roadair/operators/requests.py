@@ -15,6 +15,7 @@ from roadair.operators.frames import balanced_join, with_column_once
 LOOKBACK_DAYS = 7
 LONGEST_LOOKBACK_DAYS = 3650
 GRID_STEPS = 5
+BROADCAST_LOCATIONS = 500_000
 READINGS_PER_SLICE = 1_000_000
 
 
@@ -37,16 +38,22 @@ def areas_without_locations(areas: DataFrame, sites: DataFrame) -> DataFrame:
     return areas.join(sites.select("city").distinct(), "city", "left_anti")
 
 
-def enrich_with_location(records: DataFrame, locations: DataFrame) -> DataFrame:
+def enrich_with_location(
+    records: DataFrame, locations: DataFrame, most_broadcast: int = BROADCAST_LOCATIONS
+) -> DataFrame:
     """Keep the readings of the given locations, with the directory's name and city.
 
-    The readings of a busy sensor are joined in slices. `records` is read twice.
+    A directory of up to `most_broadcast` locations goes to the readings where they lie. With a
+    larger one they are shuffled, those of a busy sensor in slices.
     """
     directory = locations.select(
         F.col("location_id").cast("string").alias("location_id"), "location_name", "city"
     )
     readings = records.drop("location_name", "city")
-    enriched = balanced_join(readings, directory, ["location_id"], ["date"], READINGS_PER_SLICE)
+    if directory.count() <= most_broadcast:
+        enriched = readings.join(F.broadcast(directory), "location_id")
+    else:
+        enriched = balanced_join(readings, directory, ["location_id"], ["date"], READINGS_PER_SLICE)
     return enriched.select(*dict.fromkeys([*directory.columns, *records.columns]))
 
 

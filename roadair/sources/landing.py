@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadair import schemas
+from roadair.operators.decoding import ANY_LENGTH
 from roadair.operators.envelopes import KINDS, LOCATIONS, SEGMENTS, Kind
 from roadair.operators.frames import first_that_applies
 from roadair.session import apply_defaults, small_frame
@@ -158,7 +159,8 @@ class Landing:
         folders = self._day_folders(kind, days)
         if not folders:
             return small_frame(self.spark, [], schema.add("modified_at", schemas.TIMESTAMP))
-        lines = self.spark.read.option("basePath", self._folder(kind)).json(folders, schema)
+        reader = self.spark.read.options(basePath=self._folder(kind), **ANY_LENGTH)
+        lines = reader.json(folders, schema)
         return lines.withColumn("modified_at", F.col("_metadata.file_modification_time"))
 
     def append(self, envelopes: DataFrame, kind: Kind) -> None:

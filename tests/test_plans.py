@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from roadair.operators import quantiles, reports
+from roadair.operators import quantiles, reports, requests
 from roadair.queries import collection, conditions, health, joins, landed, modelling, reporting
 from roadair.queries.dataset import Dataset
 
@@ -60,6 +60,14 @@ def test_the_window_of_measurements_reaches_the_scan(spark, tables, plan_of):
     assert "LessThanOrEqual(date.utc,2024-03-03T00:00:00Z)" in plan
 
 
+def test_a_directory_is_broadcast_only_while_it_is_small(large, tables, plan_of):
+    data = Dataset(large, tables)
+    inputs = data["air_records"], requests.site_locations(data["sites"])
+    small, huge = (requests.enrich_with_location(*inputs, most) for most in (10_000, 0))
+    assert nodes(plan_of(small), "Exchange") == 0 and "SortMergeJoin" in plan_of(huge)
+    assert small.count() == huge.count() and small.exceptAll(huge).isEmpty()
+
+
 def test_quartiles_shuffle_only_counts(large, tables, plan_of, monkeypatch):
     plans = []
     monkeypatch.setattr(quantiles, "materialize", lambda rows: plans.append(plan_of(rows)) or rows)

@@ -7,7 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from roadair.operators import proximity
+from roadair.operators import proximity, spatial
 from roadair.schemas import AIR_SILVER, DOUBLE, TRAFFIC_SILVER, struct
 from roadair.session import small_frame
 from tests.rows import INF, NAN, at, frame, keys, values
@@ -151,3 +151,24 @@ def test_as_of_join(spark):
     assert values(joined, "station_id", "measured_at_utc", "currentSpeed") == [
         (cell, time, partner(time) if cell == "a" else None) for cell in "ab" for time in times
     ]
+
+
+def test_only_crowded_buckets_descend_and_their_candidates_can_be_sliced(spark, monkeypatch):
+    uniform = random.Random(4).uniform
+    sparse = [(10.0 + n, 5.0) for n in range(30)]
+    points = sparse + [(46.2 + uniform(0, 4e-4), uniform(1e-3, 14e-4)) for _ in range(100)]
+    segments = [{"segment_id": n, **dict(zip(ENDS, point * 2))} for n, point in enumerate(points)]
+    outlined, outlines = [], spatial._outlines
+
+    def recording(points, *box):
+        outlined.append(points.where("lat < 45").count())
+        return outlines(points, *box)
+
+    monkeypatch.setattr(spatial, "_outlines", recording)
+    monkeypatch.setattr(spatial.nearest, "__defaults__", (spatial.POINTS_PER_BOX, 10))
+    found = proximity.nearest_segment(
+        small_frame(spark, points, struct(lat=DOUBLE, lon=DOUBLE)),
+        frame(spark, "road_segments", segments),
+    )
+    assert values(found, "segment_id", "lat", "lon") == [(n, *p) for n, p in enumerate(points)]
+    assert len(outlined) > 2 and outlined[0] == sum(outlined) == len(sparse)
