@@ -5,11 +5,15 @@ import json
 import pytest
 
 from roadair.operators.envelopes import MEASUREMENTS, RECORD_KINDS, landed_records
+from roadair.operators.gold import gold_from_records
 from roadair.operators.landing_checks import audit_files
 from roadair.plans.archive import archive_landing, land_and_archive
 from roadair.plans.land import replay_records
-from roadair.queries import collection, landed, tables
+from roadair.queries import collection, landed
+from roadair.queries.tables import refresh_with_provider_fields
+from roadair.queries.tables_sql import COLLECT_TO_CATALOG
 from roadair.sources.landing import Landing, read_archive
+from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, envelope, frame, reading, sample, values, write_files, write_inputs
 
 FIRST, SECOND = "20240101T000000_1", "20240101T010000_1"
@@ -78,6 +82,13 @@ def test_the_archive_replays_the_folder_and_a_rerun_adds_nothing(spark, inputs,
         assert sorted(map(str, archived.collect())) == sorted(map(str, in_folder.collect()))
 
 
+def test_gold_from_the_archive_is_that_of_the_whole_refresh(spark, tables, tmp_path):
+    landing, archive = str(tmp_path / "landing"), str(tmp_path / "archive")
+    land_and_archive(spark, tables, landing, archive, f"{tables}/landing_files.parquet")
+    records = (landed_records(read_archive(spark, archive), kind) for kind in RECORD_KINDS)
+    assert_same_rows(gold_from_records(*records), run_sql(COLLECT_TO_CATALOG, tables))
+
+
 def test_silent_runs_and_locations_are_counted_as_zero(spark, inputs):
     counts = collection.landed_record_counts(spark, inputs)
     assert values(counts, "feed", "run_at", "level", "location_name", "records") == [
@@ -91,7 +102,7 @@ def test_silent_runs_and_locations_are_counted_as_zero(spark, inputs):
 
 
 def test_the_winners_added_members_reach_silver_through_refresh_and_merge(spark, inputs):
-    listed = tables.refresh_with_provider_fields(spark, inputs)
+    listed = refresh_with_provider_fields(spark, inputs)
     assert values(listed, "feed", "source_id", "hour", "member", "value") == [
         ("air", "1", 8, "AQI", "10000000000000000"),
         ("air", "1", 8, "note", 'a "b"'),
