@@ -42,6 +42,9 @@ MANIFEST, INDEX = "manifest.json", "index"
 # The more text is tokenized at once, the more of its words are repeats.
 ENCODE_BYTES = 8 << 20
 
+# From this level on, Zstandard searches the primer well; higher ones gain little for their time.
+COMPRESSION_LEVEL = 5
+
 _INDEX = (
     "slot long, sequence long, shard long, byte_offset long, n_tokens long, doc_ids array<long>,"
     " sha256 string"
@@ -171,7 +174,7 @@ def _primer(docs: DataFrame, vocabulary: Vocabulary) -> bytes:
 def _codec(primer: bytes):
     """The functions that compress and decompress ids."""
     dictionary = zstandard.ZstdCompressionDict(primer, zstandard.DICT_TYPE_RAWCONTENT)
-    compressor = zstandard.ZstdCompressor(dict_data=dictionary)
+    compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, dict_data=dictionary)
     return compressor.compress, zstandard.ZstdDecompressor(dictionary).decompress
 
 
