@@ -39,8 +39,8 @@ from roadair.sources import filesystem
 
 MANIFEST, INDEX = "manifest.json", "index"
 
-# The more text is tokenized at once, the more of its words are repeats.
-ENCODE_BYTES = 8 << 20
+# The more text is encoded at once, the more of its words are repeats, and the more memory it takes.
+ENCODE_BYTES = 4 << 20
 
 # From this level on, Zstandard searches the primer well; higher ones gain little for their time.
 COMPRESSION_LEVEL = 5
