@@ -30,13 +30,6 @@ def text_of(column: str = "text") -> Column:
     return F.make_valid_utf8(F.col(column).cast("string"))
 
 
-def with_fields(frame: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
-    """Compute a struct once and add its fields, replacing columns of the same names."""
-    held = spare_name()
-    fields = {name: F.col(held)[name] for name in names}
-    return with_column_once(frame, held, struct).withColumns(fields).drop(held)
-
-
 def with_computed(
     frame: DataFrame,
     compute: Callable[..., Sequence],
@@ -44,11 +37,14 @@ def with_computed(
     *inputs: Column,
     chunk_bytes: int = CHUNK_BYTES,
     chunk_rows: int = CHUNK_ROWS,
+    once: bool = True,
 ) -> DataFrame:
     """Add the columns that `fields` declares, replacing any of the same names.
 
     `compute` gets a chunk of each input as an Arrow array and returns one array for each field.
     The first input is a text, whose size decides the chunks. Other columns never leave the JVM.
+    With `once`, later filters cannot make Spark compute the columns again. Without it, this step
+    can share its Python worker, and its copy of the text, with the next.
     """
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
@@ -61,7 +57,9 @@ def with_computed(
             results.append(batch.to_struct_array())
         return pa.concat_arrays(results)
 
-    return with_fields(frame, F.arrow_udf(in_chunks, schema)(*inputs), schema.names)
+    held, struct = spare_name(), F.arrow_udf(in_chunks, schema)(*inputs)
+    computed = with_column_once(frame, held, struct) if once else frame.withColumn(held, struct)
+    return computed.withColumns({name: F.col(held)[name] for name in schema.names}).drop(held)
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:

@@ -101,6 +101,7 @@ def with_surprise(
             text_of("lang"),
             chunk_bytes=STRETCH_BYTES - (1 << 16),
             chunk_rows=1 << 13,
+            once=False,
         )
 
     def request(rows: pa.Table) -> pa.Table:

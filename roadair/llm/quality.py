@@ -58,7 +58,7 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     characters of `#*$%&|<>`. `n_dup_lines` have a word and equal an earlier line. `n_repeat_words`
     lie in a run of three words that occurs more than once. A null text counts 0 of each.
     """
-    return with_computed(docs, _text_counts, _COUNTS, text_of())
+    return with_computed(docs, _text_counts, _COUNTS, text_of(), once=False)
 
 
 def judge_quality(
@@ -74,7 +74,7 @@ def judge_quality(
     needed = docs.select("doc_id", text_of("lang").alias("lang"), text_of().alias("text"))
     repetitive = 100 * F.col("n_repeat_words") > rules.most_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.least_words) | repetitive
-    measured = with_surprise(with_text_counts(needed).withColumn("base_failed", failed), model)
+    measured = with_surprise(with_text_counts(needed), model).withColumn("base_failed", failed)
     per_word = F.least(F.col("surprise") / (F.col("n_words") + 1), F.lit(GREATEST_LOG_PERPLEXITY))
     measured = measured.withColumn("perplexity", F.exp(per_word)).drop("text", "surprise")
     measured = stored(measured, "quality-scores")
