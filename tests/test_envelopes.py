@@ -1,7 +1,9 @@
 """Reading and writing landed files. The broken JSON here is made up for the tests."""
 
 import json
+from concurrent.futures import ProcessPoolExecutor
 from datetime import UTC, datetime, timedelta
+from multiprocessing import get_context
 
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from roadair.operators.envelopes import MEASUREMENTS, SEGMENTS, landed_records,
 from roadair.operators.extras import with_extra_columns
 from roadair.plans import rebuild
 from roadair.plans.land import replay_records
+from roadair.session import build_session
 from roadair.sources.landing import Landing, Layout, archived_files
 from roadair.sources.store import Warehouse
 from tests.rows import (
@@ -89,19 +92,27 @@ def test_whole_numbers_count_however_they_are_spelled(spark):
     assert scan(SEGMENTS, "traffic", "hour", '8e0 8.0 8.5 1e12 "8"') == [8, 8, None, None, None]
 
 
-def test_the_size_of_a_file_plays_no_role(spark, tmp_path):
+def read_huge_files(folder: str) -> tuple[list, list]:
+    """The states and records of a broken file of 65 MiB and a good one too large for a variant."""
+    spark = build_session("local[1]", {"spark.driver.memory": "4g"})
     element = F.concat(F.lit('{"hour":1,"shape":"'), F.repeat(F.lit("x"), 1 << 20), F.lit('"},'))
     for name, n_elements, ending in (("cut", 65, ""), ("huge", 130, "{}]}")):
         elements = F.repeat(element, (F.col("id") + n_elements).cast("int"))
         spark.range(1).select(
             F.lit(f"landing/traffic/{name}.json").alias("path"),
             F.concat(F.lit('{"segments":['), elements, F.lit(ending)).alias("content"),
-        ).write.parquet(str(tmp_path), mode="append")
-    files = archived_files(spark.read.parquet(str(tmp_path)).coalesce(1))
-
+        ).write.parquet(folder, mode="append")
+    files = archived_files(spark.read.parquet(folder))
     states = values(landing_checks.file_states(files), "state", "records")
+    return states, values(unwrap(files, SEGMENTS), "hour")
+
+
+def test_the_size_of_a_file_plays_no_role(tmp_path):
+    # In a process of its own, so that the shared session's heap plays no role either.
+    with ProcessPoolExecutor(1, get_context("spawn")) as pool:
+        states, hours = pool.submit(read_huge_files, str(tmp_path)).result()
     assert states == [("ok", 131), ("unreadable", 0)]
-    assert values(unwrap(files, SEGMENTS), "hour") == [None, *[1] * 130]
+    assert hours == [None, *[1] * 130]
 
 
 def test_the_number_of_bundles_does_not_follow_the_partitions(spark, tmp_path):
