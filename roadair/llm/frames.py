@@ -26,8 +26,13 @@ def spare_name() -> str:
 
 
 def text_of(column: str = "text") -> Column:
-    """A column as text, even if it has no type. Bytes that are not UTF-8 read as U+FFFD."""
-    return F.make_valid_utf8(F.col(column).cast("string"))
+    """A column as a string, even if it holds nothing but nulls and so has no type."""
+    return F.col(column).cast("string")
+
+
+def characters_of(column: str = "text") -> Column:
+    """`text_of` for steps that decode the text: bytes that are not UTF-8 read as U+FFFD."""
+    return F.make_valid_utf8(text_of(column))
 
 
 def with_computed(

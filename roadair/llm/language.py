@@ -23,6 +23,7 @@ from roadair.llm.arrays import as_lists, flat, list_lengths, offsets_of, segment
 from roadair.llm.frames import (
     bounded_sample,
     broadcast_if_small,
+    characters_of,
     spare_name,
     stored,
     text_of,
@@ -87,7 +88,7 @@ def fit_language_model(
     usable = usable.where(F.col("text").rlike(r"\p{L}"))
     sample = bounded_sample(usable, "lang", "text", examples_per_language)
     fields = "features array<int>, values array<float>"
-    examples = with_computed(sample, _sparse_profiles, fields, text_of())
+    examples = with_computed(sample, _sparse_profiles, fields, characters_of())
     examples = examples.withColumn("draw", F.xxhash64("text", "lang")).drop("text")
     examples = stored(examples, "language-examples")
 
@@ -124,7 +125,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A tied vote goes to the side whose worst contest went best, then to the first in the alphabet.
     """
     predict = _predictor(docs, model)
-    return with_computed(docs, predict, "lang_pred string, score double", text_of())
+    return with_computed(docs, predict, "lang_pred string, score double", characters_of())
 
 
 def keep_languages(
@@ -142,7 +143,7 @@ def keep_languages(
         return [np.isin(predicted, wanted) & (scores >= least_score)]
 
     accepted = spare_name()
-    judged = with_computed(docs, accept, f"{accepted} boolean", text_of())
+    judged = with_computed(docs, accept, f"{accepted} boolean", characters_of())
     return judged.where(F.col(accepted)).drop(accepted)
 
 

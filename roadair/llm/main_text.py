@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadair.llm.frames import text_of, with_computed
+from roadair.llm.frames import characters_of, text_of, with_computed
 from roadair.llm.markup import ARTICLE, CONTENT_ZONES, PAGE, UNMARKED, Token, tokens
 from roadair.llm.text import chunks
 
@@ -53,8 +53,8 @@ def fit_weights(labelled: DataFrame) -> Weights:
     content, a word scores `p` and a tag `log p`. Rows with a null are left out.
     """
     schema = "feature string, zone string, inside boolean, n long"
-    pages = labelled.select(text_of("html").alias("html"), "content_start", "content_stop").dropna()
-    totals = pages.mapInArrow(_count_tokens, schema).groupBy("feature", "zone")
+    pages = labelled.select(characters_of("html").alias("html"), "content_start", "content_stop")
+    totals = pages.dropna().mapInArrow(_count_tokens, schema).groupBy("feature", "zone")
     inside = F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0))
     return {
         (feature, zone): _weight(feature, zone, n_inside, n_seen)
@@ -74,7 +74,7 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     def extract(html: pa.Array) -> list[pa.Array]:
         return [pa.array([_main_text(page or "", weights) for page in html.to_pylist()])]
 
-    return with_computed(pages, extract, "text string", text_of("html"))
+    return with_computed(pages, extract, "text string", characters_of("html"))
 
 
 def best_stretch(scores: Iterable[float]) -> slice:

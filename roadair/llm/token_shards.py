@@ -32,6 +32,7 @@ from pyspark.sql.types import StructType
 
 from roadair.llm.arrays import as_lists, mix, offsets_of, ranges
 from roadair.llm.feistel import Permutation
+from roadair.llm.frames import characters_of
 from roadair.llm.sharing import Shards
 from roadair.llm.text import chunks
 from roadair.llm.vocabulary import Vocabulary
@@ -166,7 +167,7 @@ def _primer(docs: DataFrame, vocabulary: Vocabulary) -> bytes:
     The ids are shuffled twice, and Spark's own codec gains little on them. Results do not depend
     on the primer.
     """
-    some = docs.select(F.left("text", F.lit(1024)).alias("text")).limit(1024).toArrow()["text"]
+    some = docs.select(F.left(characters_of(), F.lit(1024))).limit(1024).toArrow()[0]
     ids = vocabulary.encoder()(some) if len(some) else []
     return b"".join(text.astype(vocabulary.dtype).tobytes() for text in ids)
 
@@ -195,7 +196,8 @@ def _tokenized(
 
     draw = F.xxhash64(F.lit(layout.key), "doc_id", "text").alias("draw")
     schema = "group long, doc_id long, draw long, ids binary, n_tokens long"
-    return groups.select("group", "doc_id", draw, "text").mapInArrow(tokenize, schema)
+    texts = groups.select("group", "doc_id", draw, characters_of().alias("text"))
+    return texts.mapInArrow(tokenize, schema)
 
 
 def _sequences(

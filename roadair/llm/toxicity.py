@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from roadair.llm import arrays, crf
 from roadair.llm.arrays import GOLDEN, mix, segment_sums, sigmoid
-from roadair.llm.frames import broadcast_if_small, stored, text_of, uniform, with_computed
+from roadair.llm.frames import (
+    broadcast_if_small,
+    characters_of,
+    stored,
+    text_of,
+    uniform,
+    with_computed,
+)
 from roadair.llm.text import ALPHANUMERIC, LOW_BYTES, Texts, Words, chunks, eight_bytes
 
 FEATURE_BITS = 21
@@ -62,7 +69,7 @@ def labelled_sample(
     chosen = weighed.where(uniform("doc_id") * F.col("weight") < 1).drop("size").distinct()
     texts = docs.select("doc_id", F.coalesce(text_of(), F.lit("")).alias("text"))
     sample = texts.join(broadcast_if_small(chosen, chosen.count()), "doc_id").drop("doc_id")
-    return stored(sample.distinct(), "toxicity-sample")
+    return stored(sample.withColumn("text", characters_of()).distinct(), "toxicity-sample")
 
 
 def label_tokens(sample: DataFrame, least_texts: int = 3, least_lift: float = 20.0) -> DataFrame:
@@ -150,7 +157,7 @@ def tag_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         log_odds = (_evidence(chances, words.offsets) * pooling).sum(axis=1)
         return [np.round(sigmoid(log_odds), 9), _spans(words, chances > 0.5)]
 
-    return with_computed(docs, tag, f"score double, toxic_spans {_SPANS}", text_of())
+    return with_computed(docs, tag, f"score double, toxic_spans {_SPANS}", characters_of())
 
 
 def _tokens(column: pa.Array) -> Words:
