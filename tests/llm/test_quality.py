@@ -101,8 +101,8 @@ def test_surprise_matches_the_textbook_with_and_without_a_broadcast(spark, order
 def test_both_ends_of_a_languages_own_band_reject(spark):
     clean = [(n, prose(n, 150), "a") for n in range(120)]
     clean += [(None, prose(n, 150, OTHER_SYLLABLES), None) for n in range(120)]
-    # Deliberately corrupted texts: garbled, padded, and in the wrong language. The model does not
-    # see the last, whose few syllables it would learn from that one text.
+    # Deliberately corrupted texts: garbled, padded, and in the wrong language. The model sees
+    # only the padded one, as it would learn the few syllables of the others from those very texts.
     junk = [
         (-1, " ".join(word[::-1] for word in words("garbled", 150)), "a"),
         (-2, " on ".join(f"{word} ka" for word in words("padded", 60)), "a"),
@@ -110,7 +110,8 @@ def test_both_ends_of_a_languages_own_band_reject(spark):
     ]
     odd = [(-4, text, "lone") for text in ODD_TEXTS[:-1]]
     docs = table(spark, SCHEMA, [*clean, clean[0], *junk, *odd]).withColumn("kept", F.lit("?"))
-    judged = judge_quality(docs, fit_ngram_model(docs.where("NOT doc_id <=> -3"))).collect()
+    model = fit_ngram_model(docs.where("doc_id IS NULL OR doc_id NOT IN (-1, -3)"))
+    judged = judge_quality(docs, model).collect()
 
     by_id = {row.doc_id: row for row in judged}
     assert [by_id[n] for n in (-1, -2, -3) if by_id[n].base_failed or by_id[n].kept] == []
