@@ -85,7 +85,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     They replace any columns of those names. `docs` needs `doc_id`, `source` and `text`. A null or
     empty text has size 0, and the null source is a source like any other. A document without a
     positive, finite priority is sampled last. The draw depends on the seed, id and text alone, so
-    reruns agree, ids may be null, and repeated rows tie and are sampled together or not at all.
+    reruns agree and ids may be null. Repeated rows are ranked as one document of their joint size,
+    and are sampled together or not at all, whichever comes nearer the target.
     """
     plan = spare_name()
     names = ("size", "source_size", "target", "inclusion", "copies")
@@ -187,12 +188,13 @@ def _with_cuts(units: DataFrame, quotas: DataFrame, n_sources: int, mix: Mix) ->
     # The draw that would give a typical document this rank is about evenly spread.
     typical = quota["target"] / quota["source_size"] - quota["whole"]
     spread = odds * typical / (odds * typical + (1 - odds) * (1 - typical))
-    ranked = units.join(broadcast_if_small(sampling, n_sources), same_source).select(
-        "unit.source",
-        "quota.sample_size",
-        _rank(unit, quota).alias("rank"),
-        (unit["size"] if mix.fixed == "words" else F.lit(1)).alias("amount"),
-        F.floor(spread * quota["blocks"]).alias("block"),
+    # Documents that are certain, or have no chance, go by their draw in blocks of their own.
+    spread = F.when(odds == 0, unit["draw"] - 1).when(odds == 1, unit["draw"] + 1).otherwise(spread)
+    rank, block = _rank(unit, quota).alias("rank"), F.floor(spread * quota["blocks"]).alias("block")
+    ranked = (
+        units.join(broadcast_if_small(sampling, n_sources), same_source)
+        .groupBy("unit.source", "quota.sample_size", rank, block)
+        .agg(F.sum(unit["size"] if mix.fixed == "words" else F.lit(1)).alias("amount"))
     )
     cuts = (
         with_running_total(ranked, "amount", ["source"], "rank", F.col("block"))

@@ -74,3 +74,16 @@ def test_odd_rows(spark):
     assert values(plan, "size") == sorted(sizes)
     assert values(plan.where("doc_id > 0"), "target", "copies") == [(0, 0), *[(18, 3)] * 3]
     assert mix_sources(table(spark, SCHEMA, []), MIX).collect() == []
+
+
+def test_repeated_rows_are_taken_if_that_comes_nearer_the_target(spark):
+    docs = table(spark, SCHEMA, [(1, "one two", "a")] * 1000)
+    assert mix_sources(docs, Mix({"a": 1}, 0.9)).count() == 1000
+
+
+def test_documents_without_a_priority_fill_the_sample_in_the_order_of_their_draws(spark):
+    docs = table(spark, SCHEMA, [(n, "one two", "a") for n in range(3000)])
+    mix = Mix({"a": 1}, 0.5, priority=lambda _: (F.col("doc_id") < 1000).cast("int"))
+    plan = plan_mix(docs, mix).withColumn("draw", uniform(F.lit(0), "doc_id", "text")).toPandas()
+    in_order = plan.sort_values(["inclusion", "draw"], ascending=[False, True])
+    assert in_order.copies.tolist() == [1] * 1500 + [0] * 1500
