@@ -154,9 +154,8 @@ def _profiles(column: pa.Array) -> np.ndarray:
     spare = len(texts) << FEATURE_BITS
     counts = np.zeros(spare, np.float32)
     for start in range(0, len(texts.raw), STRETCH_BYTES):
-        data, offsets = padded[
-            start : start + STRETCH_BYTES + 3
-        ].astype("u4"), texts.offsets - start
+        data = padded[start : start + STRETCH_BYTES + 3].astype("u4")
+        offsets = texts.offsets - start
         grams, cells = data[3:], np.empty((3, len(data) - 3), np.int64)
         bases = segment_numbers(np.diff(offsets.clip(0, len(grams)))) << FEATURE_BITS
         for back in (1, 2, 3):
