@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from roadair.llm.arrays import as_lists, offsets_of
 from roadair.llm.frames import broadcast_if_small, spare_name, stored, text_of, with_computed
 from roadair.llm.minhash import Similarity, shingle_sets, sketch, spanning_links
-from roadair.llm.sharing import Shards, look_up
+from roadair.llm.sharing import Shards, look_up, unstacked
 from roadair.operators.components import EDGES_PER_CHUNK, connected_components
 from roadair.operators.frames import with_group_aggregates
 
@@ -33,7 +33,8 @@ from roadair.operators.frames import with_group_aggregates
 SIGNATURE_WEIGHT = 500
 
 _POSTED = (
-    "doc_id long, n_shingles long, digest binary, typicality double, homes array<long>, text string"
+    "doc_id long, n_shingles long, digest binary, typicality double, homes array<long>,"
+    " text string, copies int"
 )
 
 
@@ -71,7 +72,8 @@ def near_duplicate_groups(
     alone = posted.where(F.col("digest").isNull()).withColumn("component_id", F.col("doc_id"))
     grouped = contenders.join(named.select("digest", "component_id"), "digest")
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
-    return alone.unionByName(grouped).select("doc_id", "n_shingles", "component_id", kept)
+    rows = unstacked(alone.unionByName(grouped))
+    return rows.select("doc_id", "n_shingles", "component_id", kept)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -97,7 +99,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _posted(shards: Shards, similarity: Similarity) -> DataFrame:
-    """Each row's set size. If it may have a partner, also the set's digest, its homes and text."""
+    """Each stack's set size. If it may have a partner, also the set's digest and its homes.
+
+    Only a set's first document is ever compared, so later ones in a shard leave their text behind.
+    """
 
     def announce(rows: pa.Table) -> tuple[np.ndarray, ...]:
         signatures = sketch(rows["text"], similarity)[1]
@@ -117,13 +122,17 @@ def _posted(shards: Shards, similarity: Similarity) -> DataFrame:
             hashlib.blake2b(members.tobytes(), digest_size=16).digest() if wanted else None
             for members, wanted in zip(sets, contends)
         ]
+        first_rows = {digest: row for row, digest in reversed(list(enumerate(digests)))}
+        leads = np.isin(np.arange(len(rows)), list(first_rows.values()))
+        leads &= contends & (np.asarray(rows["copy"]) == 0)
         columns = {
             "doc_id": rows["doc_id"],
             "n_shingles": [len(members) for members in sets],
             "digest": pa.array(digests, pa.binary()),
             "typicality": np.log(lengths).mean(axis=1),
             "homes": as_lists(offsets_of(distinct.sum(axis=1)), visited[distinct]),
-            "text": pc.if_else(contends, rows["text"], None),
+            "text": pc.if_else(leads, rows["text"], None),
+            "copies": rows["copies"],
         }
         return pa.table(columns)
 
@@ -167,7 +176,7 @@ def _with_texts(sets: DataFrame, contenders: DataFrame) -> DataFrame:
     """Add the `text` of each set's first document."""
     by_id = F.struct("digest", F.col("doc_id").alias("first_id")).alias("set")
     keyed = sets.withColumn("set", F.struct("digest", "first_id"))
-    return keyed.join(contenders.select(by_id, "text"), "set")
+    return keyed.join(contenders.where(F.col("text").isNotNull()).select(by_id, "text"), "set")
 
 
 def _linkable(members: DataFrame, contenders: DataFrame, similarity: Similarity) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadair.llm.arrays import KeyIndex, bundle, changes, flat, list_lengths, run_offsets
-from roadair.llm.frames import text_of
+from roadair.llm.frames import broadcast_if_small, stored, text_of
 
 # A fingerprint is the upper 48 bits of a hash. On its way, the lower bits say where it was seen.
 PLACE_BITS = 16
@@ -34,19 +34,37 @@ Announce = Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]
 class Shards:
     """Documents as `doc_id` and `text`, dealt into `count` shards by a hash of both.
 
-    All steps of one query on the same shards read a single shuffle of the texts.
+    A row whose repeats would overfill a shard is counted instead, and dealt out in *stacks*: rows
+    that each stand for several `copies`, from the one numbered `copy` on. Any other row is a stack
+    of one. All steps of one query on the same shards read a single shuffle of the texts.
     """
 
     docs: DataFrame
     count: int
 
     @classmethod
-    def of(cls, docs: DataFrame, shard_bytes: int) -> Shards:
-        """Shards of about `shard_bytes`, whatever the partitions of `docs`."""
+    def of(cls, docs: DataFrame, shard_bytes: int, stacked: bool = True) -> Shards:
+        """Shards of about `shard_bytes`, whatever the partitions of `docs`.
+
+        Unless `stacked`, every copy of a much repeated row is dealt out by itself.
+        """
         docs = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-        size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0]
+        identity = F.xxhash64("doc_id", "text")
+        weight = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
+        alike = docs.groupBy(identity.alias("identity")).agg(
+            F.sum(weight).alias("weight"),
+            ((F.count("*") > 1) & (F.sum(weight) > shard_bytes)).alias("crowded"),
+        )
+        size, n_crowded = alike.agg(F.sum("weight"), F.count_if("crowded")).first()
+        rows = docs.withColumns({"copy": F.lit(0).cast("long"), "copies": F.lit(1)})
+        if n_crowded:
+            crowded = stored(alike.where("crowded").select("identity"), "repeated-rows")
+            crowded, listed = broadcast_if_small(crowded, n_crowded), identity == F.col("identity")
+            stacks = _stacks(docs.join(crowded, listed, "semi"))
+            rows = rows.join(crowded, listed, "anti").union(stacks if stacked else _singly(stacks))
         count = max(math.ceil((size or 0) / shard_bytes), 1)
-        return cls(docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), count)), count)
+        shard = F.pmod(F.xxhash64("doc_id", "text", F.nullifzero("copy")), count)
+        return cls(rows.withColumn("shard", shard), count)
 
     def apply(self, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run `step` on each shard. Every step sees a shard's rows in the same order."""
@@ -70,6 +88,12 @@ class Shards:
         return announced.groupBy("bucket").applyInArrow(_replies, schema)
 
 
+def unstacked(results: DataFrame) -> DataFrame:
+    """The result of each stack, once for each of its `copies`."""
+    each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
+    return results.withColumn("copies", each_copy).drop("copies")
+
+
 def look_up(replies: pa.Table, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each hash, its *home* and the number of rows in the corpus that have it.
 
@@ -83,8 +107,23 @@ def look_up(replies: pa.Table, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return homes[found], np.append(flat(replies["counts"])[order], 1)[found]
 
 
+def _stacks(docs: DataFrame) -> DataFrame:
+    """Of `n` equal rows, about √n stacks of √n: few enough to meet, and low enough to unstack."""
+    n, height = F.col("count"), F.ceil(F.sqrt("count"))
+    counted = docs.groupBy("doc_id", "text").count()
+    numbered = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), n - 1, height)))
+    copies = F.least(height, n - F.col("copy")).cast("int").alias("copies")
+    return numbered.select("doc_id", "text", "copy", copies)
+
+
+def _singly(stacks: DataFrame) -> DataFrame:
+    numbers = F.explode(F.sequence("copy", F.col("copy") + F.col("copies") - 1)).alias("copy")
+    spread = stacks.repartition("doc_id", "text", "copy")
+    return spread.select("doc_id", "text", numbers, F.lit(1).alias("copies"))
+
+
 def _ordered(rows: pa.Table) -> pa.Table:
-    return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return rows.sort_by([(name, "ascending") for name in ("doc_id", "text", "copy")])
 
 
 def _announcement(

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from roadair.llm import arrays, bwt
 from roadair.llm.arrays import GOLDEN, bundle, flat, mix, offsets_of, run_offsets
-from roadair.llm.sharing import Shards, look_up
+from roadair.llm.sharing import Shards, look_up, unstacked
 from roadair.llm.text import LOW_BYTES, Texts, eight_bytes
 
 # No piece has more windows, so that any piece fits into a shard of the transform.
@@ -45,7 +45,9 @@ _CLAIMS = (
     "bucket long, shards array<long>, starts array<long>, stops array<long>, doc_ids array<long>,"
     " windows array<binary>"
 )
-_RESULT = "doc_id long, n_bytes long, spans array<struct<start:long,stop:long>>, kept binary"
+_RESULT = (
+    "doc_id long, n_bytes long, spans array<struct<start:long,stop:long>>, kept binary, copies int"
+)
 
 
 def remove_repeats(
@@ -92,7 +94,7 @@ def remove_repeats(
         .groupBy("bucket")
         .applyInArrow(_settle_claims, "shard long, starts array<long>, stops array<long>")
     )
-    result = shards.apply_with(repeats, _without_repeats, _RESULT)
+    result = unstacked(shards.apply_with(repeats, _without_repeats, _RESULT))
     return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
@@ -249,5 +251,6 @@ def _without_repeats(rows: pa.Table, repeats: pa.Table) -> pa.Table:
         "n_bytes": texts.lengths,
         "spans": arrays.span_lists(row, len(texts), start=starts - base, stop=stops - base),
         "kept": pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(pa.binary()),
+        "copies": rows["copies"],
     }
     return pa.table(columns)

@@ -92,7 +92,8 @@ def write_token_shards(
     if filesystem.exists(spark, filesystem.join(folder, MANIFEST)):
         raise FileExistsError(f"{folder} already holds token shards")
     folder = filesystem.qualified(spark, folder)
-    groups = Shards.of(docs, layout.group_bytes).docs.withColumnRenamed("shard", "group")
+    dealt = Shards.of(docs, layout.group_bytes, stacked=False)
+    groups = dealt.docs.withColumnRenamed("shard", "group")
     primer = _primer(groups, vocabulary)
     tokenized = _tokenized(groups, vocabulary, layout, primer)
     sequences = _sequences(tokenized, vocabulary, layout, primer)
