@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from html import unescape
 from typing import NamedTuple
 
@@ -20,6 +21,17 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INVISIBLE = ("script", "style", "title", "textarea", "template", "noscript", "iframe", "svg")
 
+# Elements whose end tag may be left out, and the opening tags that then end them.
+ENDED_BY = {
+    "p": BLOCKS - {"br"},
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
+
 # The zone that an element opens: by its name, or by a word in its class, id or role.
 ZONE_ELEMENTS = {
     "article": "article main",
@@ -60,8 +72,15 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-# Names such as `has-sidebar` or `tag-social` describe an element's content, not the element.
-_DESCRIBING = re.compile(r"(?<![\w-])(?:has|no|with|without|tag|category)[-_]\S*")
+# Names such as `has-sidebar` or `comments-open` describe an element's content, not the element.
+_DESCRIBING = re.compile(
+    r"(?<![\w-])(?:(?:has|no|with|without|tag|category)[-_]|comments[-_](?:open|closed))\S*"
+)
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z][a-z])")
+_NAME_WORD = re.compile(r"(?<![a-z0-9])[a-z]+")
+_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
+_HIDING_FLAG = re.compile(r"(?<!\S)hidden(?![\w-])", re.IGNORECASE)
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Token(NamedTuple):
@@ -74,14 +93,43 @@ class Token(NamedTuple):
     ends_block: bool = False
 
 
+class _Element(NamedTuple):
+    """An element that is open, the zone around it, and the innermost block that it is or is in."""
+
+    name: str
+    offset: int
+    around: str
+    block: str
+
+
 def tokens(html: str) -> list[Token]:
     """The tags and decoded texts of a page, without comments, scripts, styles and the like.
 
     A tag's `feature` is its name and a text's is `word`, or `link word` inside a link. The `zone`
     is that of the enclosing elements: the outermost kind of furniture, or one of `CONTENT_ZONES`.
+    If nothing but links is left outside furniture, the names of the first article and the elements
+    around it, such as `content-sidebar-wrap`, are taken to describe the layout and are ignored.
+    """
+    found, around_article = _read(html)
+    if around_article and not any(map(_is_content, found)):
+        found, _ = _read(html, nameless=around_article)
+    if any(token.zone == ARTICLE for token in found):
+        return found
+    return [token._replace(zone=UNMARKED) if token.zone == PAGE else token for token in found]
+
+
+def _is_content(token: Token) -> bool:
+    return token.feature == "word" and token.zone in CONTENT_ZONES and not token.text.isspace()
+
+
+def _read(html: str, nameless: Collection[int] = ()) -> tuple[list[Token], set[int]]:
+    """The tokens, and where the first article that is no comment and its ancestors open.
+
+    The attributes of the tags at the offsets in `nameless` are ignored.
     """
     found: list[Token] = []
-    enclosing: list[tuple[str, str]] = []
+    enclosing: list[_Element] = []
+    around_article: set[int] = set()
     open_count: Counter[str] = Counter()
     zone, position = PAGE, 0
 
@@ -89,31 +137,41 @@ def tokens(html: str) -> list[Token]:
         feature = "link word" if open_count["a"] else "word"
         found.append(Token(feature, zone, position, _decoded(html[position:stop])))
 
+    def close(name: str) -> str:
+        while True:
+            element = enclosing.pop()
+            open_count[element.name] -= 1
+            if element.name == name:
+                return element.around
+
     for match in _MARKUP.finditer(html):
-        if match.start() > position:
-            add_text(match.start())
+        start = match.start()
+        if start > position:
+            add_text(start)
         position = match.end()
         if not match["name"]:
             continue
         name = match["name"].lower()
-        known = name if name in BLOCKS or name in INLINE else "other"
+        is_block = name in BLOCKS
+        known = name if is_block or name in INLINE else "other"
         if match["closing"]:
-            found.append(Token(f"</{known}>", zone, match.start(), None, name in BLOCKS))
-            closed = None if open_count[name] else name
-            while closed != name:
-                closed, zone = enclosing.pop()
-                open_count[closed] -= 1
+            found.append(Token(f"</{known}>", zone, start, None, is_block))
+            if open_count[name]:
+                zone = close(name)
             continue
+        while enclosing and name in ENDED_BY.get(enclosing[-1].block, ()):
+            zone = close(enclosing[-1].block)
         if name not in VOID:
-            enclosing.append((name, zone))
+            block = name if is_block or not enclosing else enclosing[-1].block
+            enclosing.append(_Element(name, start, zone, block))
             open_count[name] += 1
-            zone = _zone_within(name, match["attributes"], zone)
-        found.append(Token(f"<{known}>", zone, match.start(), None, name in BLOCKS))
+            zone = _zone_within(name, "" if start in nameless else match["attributes"], zone)
+        if name == "article" and zone != "comments" and not around_article:
+            around_article = {element.offset for element in enclosing}
+        found.append(Token(f"<{known}>", zone, start, None, is_block))
     if position < len(html):
         add_text(len(html))
-    if any(token.zone == ARTICLE for token in found):
-        return found
-    return [token._replace(zone=UNMARKED) if token.zone == PAGE else token for token in found]
+    return found, around_article
 
 
 def _decoded(text: str) -> str:
@@ -131,7 +189,10 @@ def _zone_within(name: str, attributes: str, around: str) -> str:
         return around
     zone = _BY_ELEMENT.get(name, around)
     if attributes:
-        names = _DESCRIBING.sub("", " ".join(_NAMING.findall(attributes)).lower())
-        zone = next((_BY_WORD[w] for w in re.findall("[a-z]+", names) if w in _BY_WORD), zone)
+        if _HIDING_STYLE.search(attributes) or _HIDING_FLAG.search(_QUOTED.sub("", attributes)):
+            return "hidden"
+        names = _CAMEL_HUMP.sub("-", " ".join(_NAMING.findall(attributes))).lower()
+        words = _NAME_WORD.findall(_DESCRIBING.sub("", names))
+        zone = next((_BY_WORD[word] for word in words if word in _BY_WORD), zone)
     # An article's own header holds its headline.
     return ARTICLE if (around, zone) == (ARTICLE, "header") else zone

@@ -94,3 +94,46 @@ def test_without_pages_to_learn_from(spark):
     html, text = page(1)
     assert values(extract_main_text(pages(spark, [html]), weights), "text") == [text]
     assert extract_main_text(pages(spark, []), weights).collect() == []
+
+
+def extracted(spark, weights, htmls) -> list[str]:
+    found = extract_main_text(pages(spark, htmls), weights)
+    return [text for _, text in values(found, "page_id", "text")]
+
+
+def test_furniture_ends_where_a_browser_would_end_it(spark, weights):
+    first, second = prose(1, 60), prose(2, 60)
+    inserts = [
+        '<p class="ad"><b>Buy now<p>{}',
+        '<p class="ad">Buy now<div>{}</div>',
+        '<ul><li class="share"><p>Tell a friend<li>{}</ul>',
+        '<ul><li class="share"><ul><li>Tell<li>a friend</ul><li>{}</ul>',
+        '<table><tr><td class="promo">Buy now<tr><td>{}</table>',
+    ]
+    htmls = [f"<article><p>{first}{insert.format(second)}</article>" for insert in inserts]
+    assert extracted(spark, weights, htmls) == [f"{first}\n{second}"] * len(htmls)
+
+
+def test_attributes_that_do_and_do_not_make_furniture(spark, weights):
+    first, second = prose(1, 60), prose(2, 60)
+    furniture = ["hidden", 'style="DISPLAY: none"', "id=cookieBar", 'class="readerComments2"']
+    harmless = ['title="a hidden gem"', "data-hidden", 'class="css-1ad3f"', 'class="hasSidebar"']
+    htmls = [
+        f"<article><p>{first}<div {attributes}>middle</div><p>{second}</article>"
+        for attributes in furniture + harmless
+    ]
+    expected = [f"{first}\n{second}"] * 4 + [f"{first}\nmiddle\n{second}"] * 4
+    assert extracted(spark, weights, htmls) == expected
+
+
+def test_an_article_survives_wrappers_that_are_named_like_furniture(spark, weights):
+    text, reply = prose(1, 40), f'<div class="comments"><article>{prose(2, 90)}</article></div>'
+    cases = {
+        f'<a href="#">Skip</a><div id="content-sidebar"><article>{text}</article>{reply}': text,
+        f'<article class="post share-enabled">{text}</article>{reply}': text,
+        f'<div class="post comments-open">{text}</div>{reply}': text,
+        f'<div>{text}</div><div class="related"><article>Read on</article></div>': text,
+        f"<aside><article>{text}</article></aside>": "",
+        reply: "",
+    }
+    assert extracted(spark, weights, cases) == list(cases.values())
