@@ -2,8 +2,9 @@
 
 Documents are tokenized once, dealt into groups by a hash, and packed into sequences of one length.
 Counting the groups' sequences numbers them all. A keyed Feistel permutation turns each number
-into a global *slot*, with no sort and no table of the order. Each range of slots is then written
-as one shard, in which slot `s` lies at a fixed stride:
+into a global *slot*, with no sort and no table of the order. The slots are dense, so they are cut
+into even range partitions without sampling. Each writes whole shards, in which slot `s` lies at a
+fixed stride:
 
     shard s // sequences_per_shard, byte (s % sequences_per_shard) * sequence_length * itemsize
 
@@ -46,6 +47,9 @@ ENCODE_BYTES = 4 << 20
 # From this level on, Zstandard searches the primer well; higher ones gain little for their time.
 COMPRESSION_LEVEL = 5
 
+# Groups are numbered in blocks of this many; only the blocks' totals meet in one task.
+GROUPS_PER_BLOCK = 4096
+
 _INDEX = (
     "slot long, sequence long, shard long, byte_offset long, n_tokens long, doc_ids array<long>,"
     " sha256 string"
@@ -96,12 +100,14 @@ def write_token_shards(
     groups = dealt.docs.withColumnRenamed("shard", "group")
     primer = _primer(groups, vocabulary)
     tokenized = _tokenized(groups, vocabulary, layout, primer)
-    sequences = _sequences(tokenized, vocabulary, layout, primer)
+    n_ranges = min(int(spark.conf.get("spark.sql.shuffle.partitions")), dealt.count)
+    sequences = _sequences(tokenized, vocabulary, layout, primer, n_ranges)
 
     index_schema = to_arrow_schema(StructType.fromDDL(_INDEX))
     index = (
-        sequences.withColumn("shard", F.expr(f"slot DIV {layout.sequences_per_shard}"))
-        .repartition("shard")
+        sequences.repartitionById(n_ranges, "range")
+        .drop("range")
+        .withColumn("shard", F.expr(f"slot DIV {layout.sequences_per_shard}"))
         .sortWithinPartitions("slot")
         .mapInArrow(lambda batches: _write(batches, folder, primer, index_schema), _INDEX)
     )
@@ -144,6 +150,19 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(source.read(stride), manifest["dtype"], length)
 
 
+def number_groups(counts: DataFrame, groups_per_block: int = GROUPS_PER_BLOCK) -> DataFrame:
+    """For each `group` of `n` sequences, add the number of its `first` and the `total` of all."""
+    n, block = F.col("n"), F.expr(f"group DIV {groups_per_block}")
+    blocked = counts.repartition(block).withColumn("block", block)
+    so_far = Window.orderBy("block")
+    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    start, total = F.sum(n).over(so_far) - n, F.sum(n).over(everything)
+    blocks = blocked.groupBy("block").agg(F.sum(n).alias("n"))
+    blocks = blocks.select("block", start.alias("start"), total.alias("total"))
+    first = F.col("start") + F.sum(n).over(Window.partitionBy("block").orderBy("group")) - n
+    return blocked.join(blocks, "block", "left").select("group", n, first.alias("first"), "total")
+
+
 def _resolve(folder: str) -> tuple[fs.FileSystem, str]:
     if "://" in folder.removeprefix("file://"):
         return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
@@ -202,9 +221,9 @@ def _tokenized(
 
 
 def _sequences(
-    tokenized: DataFrame, vocabulary: Vocabulary, layout: Layout, primer: bytes
+    tokenized: DataFrame, vocabulary: Vocabulary, layout: Layout, primer: bytes, n_ranges: int
 ) -> DataFrame:
-    """Pack each group and give its sequences their slots."""
+    """Pack each group, and give each sequence its `slot` and the `range` of shards it lies in."""
     length, dtype, end_id = layout.sequence_length, vocabulary.dtype, vocabulary.end_id
 
     def count(docs: pa.Table) -> pa.Table:
@@ -223,8 +242,11 @@ def _sequences(
         first_doc = np.searchsorted(offsets, starts, "right") - 1
         n_docs = np.searchsorted(offsets, stops) - first_doc
         doc_ids = docs["doc_id"].combine_chunks().take(ranges(first_doc, n_docs))
+        slots = Permutation(total, layout.key).forward(first + np.arange(n))
+        n_shards = -(-total // layout.sequences_per_shard)
         columns = {
-            "slot": Permutation(total, layout.key).forward(first + np.arange(n)),
+            "range": (slots // layout.sequences_per_shard * n_ranges // n_shards).astype(np.int32),
+            "slot": slots,
             "sequence": first + np.arange(n),
             "n_tokens": stops - starts,
             "doc_ids": as_lists(offsets_of(n_docs), doc_ids),
@@ -233,14 +255,10 @@ def _sequences(
         return pa.table(columns)
 
     # Counting with an aggregate would prune the ids, and so tokenize again instead of reading
-    # the same shuffle. The window sees one row for each group.
+    # the same shuffle.
     groups = tokenized.groupBy("group")
-    in_order = Window.orderBy("group")
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbering = groups.applyInArrow(count, "group long, n long").withColumns(
-        {"first": F.sum("n").over(in_order) - F.col("n"), "total": F.sum("n").over(everything)}
-    )
-    schema = "slot long, sequence long, n_tokens long, doc_ids array<long>, ids binary"
+    numbering = number_groups(groups.applyInArrow(count, "group long, n long"))
+    schema = "range int, slot long, sequence long, n_tokens long, doc_ids array<long>, ids binary"
     return groups.cogroup(numbering.groupBy("group")).applyInArrow(pack, schema)
 
 

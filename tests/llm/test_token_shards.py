@@ -13,9 +13,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from roadair.llm import token_shards
 from roadair.llm.feistel import Permutation
 from roadair.llm.token_shards import (
     Layout,
+    number_groups,
     read_manifest,
     read_sequences,
     shard_name,
@@ -23,6 +25,7 @@ from roadair.llm.token_shards import (
 )
 from roadair.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
+from tests.rows import values
 
 LAYOUT = Layout(sequence_length=64, sequences_per_shard=1000, key="test", group_bytes=200_000)
 ROWS = [*enumerate([*ODD_TEXTS, "<|endoftext|>", "é" * 20_000, *(prose(n, n) for n in range(99))])]
@@ -127,3 +130,30 @@ def test_a_rerun_over_a_torn_shard_writes_the_same_files(spark, written, vocabul
 def test_no_documents(spark, vocabulary, tmp_path):
     assert write_token_shards(documents(spark, []), str(tmp_path), vocabulary).collect() == []
     assert list(read_sequences(str(tmp_path))) == []
+
+
+@pytest.mark.parametrize("groups_per_block", [1, 7, 1000])
+def test_groups_are_numbered_across_blocks(spark, groups_per_block):
+    groups = [n * n for n in range(20)]
+    sizes = [group % 5 + 1 for group in groups]
+    counts = table(spark, "group long, n long", zip(groups, sizes))
+    expected = [(group, sum(sizes[:at]), sum(sizes)) for at, group in enumerate(groups)]
+    assert values(number_groups(counts, groups_per_block), "group", "first", "total") == expected
+
+
+def test_each_text_is_tokenized_once(spark, vocabulary, tmp_path, monkeypatch):
+    n_texts, tokenized = spark.sparkContext.accumulator(0), token_shards._tokenized
+
+    def count(batches):
+        for batch in batches:
+            n_texts.add(len(batch))
+            yield batch
+
+    def counted(*arguments):
+        frame = tokenized(*arguments)
+        return frame.mapInArrow(count, frame.schema)
+
+    monkeypatch.setattr(token_shards, "_tokenized", counted)
+    docs = documents(spark, (prose(n, 200) for n in range(300)))
+    write_token_shards(docs, str(tmp_path), vocabulary, LAYOUT)
+    assert n_texts.value == 300
