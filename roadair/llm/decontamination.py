@@ -5,7 +5,9 @@ enough of them only if it has one of the window's rarest, so only that prefix of
 indexed and joined (Chaudhuri, Ganti and Kaushik, ICDE 2006). Bounds on length and position then
 leave a few stretches of the window's size, in which containment is verified.
 
-The corpus is read twice, to count the shingles and to join, and is never shuffled.
+The corpus is read twice, to count the shingles and to join, and is neither shuffled nor copied. A
+large benchmark is joined block by block, keeping only the hits. These then join the corpus, which
+is shuffled once if they are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +25,16 @@ from pyspark.sql import functions as F
 
 from roadair.llm import arrays
 from roadair.llm.arrays import KeyIndex, ranges
-from roadair.llm.frames import spare_name, stored, text_of, with_computed
+from roadair.llm.frames import broadcast_if_small, spare_name, stored, text_of, with_computed
 from roadair.llm.text import ALPHANUMERIC, Texts, Words, chunks, shingle_hashes
+from roadair.operators.frames import SALTS
 
 # The most candidates that a task verifies at a time.
 CANDIDATES_PER_STEP = 1 << 16
 
+_SPANS = "array<struct<start:long,stop:long>>"
+_OVERLAP = f"struct<n_words:long,n_hit:long,spans:{_SPANS},items:array<string>>"
+
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -106,21 +113,44 @@ def _contaminated(overlap: Column, rule: OverlapRule) -> Column:
 def _with_overlap(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, block_bytes: int, name: str
 ) -> DataFrame:
-    """Add the struct `name`, which gathers the hits of one block of items after the other."""
+    """Add the struct `name`. The pass for the first block of items also merges all other hits."""
     items = benchmark.select(text_of("item_id").alias("item_id"), text_of().alias("text"))
     size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     n_blocks = max(math.ceil(size / block_bytes), 1)
-    spans = "array<struct<start:long,stop:long>>"
-    kind = f"struct<n_words:long,n_hit:long,spans:{spans},items:array<string>>"
-    docs = docs.withColumn(name, F.struct(F.lit(0), F.lit(0), F.array(), F.array()).cast(kind))
-    for block in range(n_blocks):
-        if block:
-            docs = stored(docs, "overlaps")
+
+    def with_block(frame: DataFrame, block: int, earlier: Column) -> DataFrame:
         chosen = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block
         held = items.where(chosen & F.col("text").isNotNull()).distinct().toArrow()
         join = _joiner(docs, held, rule)
-        docs = with_computed(docs, join, f"{name} {kind}", text_of(), F.col(name))
-    return docs
+        return with_computed(frame, join, f"{name} {_OVERLAP}", text_of(), earlier)
+
+    no_hits = _unmerged(F.array(), F.array())
+    if n_blocks == 1:
+        return with_block(docs, 0, no_hits)
+
+    key, overlap, identity = spare_name(), F.col(name), _identity(docs)
+
+    def hits_of(block: int) -> DataFrame:
+        hit = with_block(docs, block, no_hits).where(overlap["n_hit"] > 0)
+        return stored(hit.select(identity.alias(key), overlap).distinct(), "block-hits")
+
+    hits = reduce(DataFrame.union, map(hits_of, range(1, n_blocks)))
+    spans, listed = (F.flatten(F.collect_list(overlap[field])) for field in ("spans", "items"))
+    hits = stored(hits.groupBy(key).agg(_unmerged(spans, listed).alias(name)), "hits")
+    n_entries = hits.agg(F.sum(F.size(overlap["spans"]) + F.size(overlap["items"]))).first()[0]
+    joined = docs.join(broadcast_if_small(hits, n_entries or 0), identity == F.col(key), "left")
+    return with_block(joined.drop(key), 0, F.coalesce(overlap, no_hits))
+
+
+def _unmerged(spans: Column, items: Column) -> Column:
+    """Hits whose spans may overlap, and whose words have yet to be counted."""
+    return F.struct(F.lit(0), F.lit(0), spans, items).cast(_OVERLAP)
+
+
+def _identity(docs: DataFrame) -> Column:
+    """A key that only rows of equal text share. Ids, if there are any, spread a text's copies."""
+    salt = F.pmod(F.xxhash64("doc_id"), SALTS) if "doc_id" in docs.columns else F.lit(0)
+    return F.concat_ws("-", F.sha2(text_of(), 256), salt)
 
 
 def _words(column: pa.Array) -> Words:

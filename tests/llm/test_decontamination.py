@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from roadair.llm import decontamination
 from roadair.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps
+from roadair.llm.frames import stored
 from tests.llm.corpus import ODD_TEXTS, documents, table, words
 from tests.rows import values
 
@@ -82,3 +84,17 @@ def test_clean_rows_pass_unchanged(spark):
     assert values(drop_contaminated(docs, benchmark(spark))) == rows[:2]
     assert values(drop_contaminated(docs, benchmark(spark, []))) == rows
     assert values(drop_contaminated(docs.limit(0), benchmark(spark))) == []
+
+
+def test_a_benchmark_in_blocks_stores_hits_and_never_the_corpus(spark, monkeypatch):
+    tables = []
+
+    def noted(frame, purpose):
+        tables.append(stored(frame, purpose))
+        return tables[-1]
+
+    monkeypatch.setattr(decontamination, "stored", noted)
+    clean = [f"clean text {n}" for n in range(100, 200)]
+    docs = documents(spark, clean + ["a zebra, a red fox, no id here"] * 50).drop("doc_id")
+    assert values(drop_contaminated(docs, benchmark(spark), block_bytes=250), "text") == clean
+    assert max(hits.count() for hits in tables) == 1
