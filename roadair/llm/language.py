@@ -2,7 +2,8 @@
 
 Both steps are votes among one-versus-one linear support vector machines on hashed character
 n-grams of the whole text. Related languages are thus told apart by a machine that has seen only
-those two, and spends none of its weight on what they share.
+those two, and spends none of its weight on what they share. Families come from a list. Where that
+leaves too many for all their pairs to have a machine, those that are spelled most alike are joined.
 """
 
 from __future__ import annotations
@@ -58,16 +59,18 @@ MOST_MACHINES = 4096
 # A text on the margin of a machine wins that contest with a confidence of 0.98.
 MARGIN_LOG_ODDS = 4.0
 
+Families = tuple[tuple[str, ...], ...]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
     """The learned languages by family, and one row of `weights` for each of their `contests`."""
 
-    families: tuple[tuple[str, ...], ...]
+    families: Families
     weights: np.ndarray
 
 
-def contests(families: tuple[tuple[str, ...], ...]) -> list[tuple[tuple[str, ...], ...]]:
+def contests(families: Families) -> list[tuple[tuple[str, ...], ...]]:
     """The two sides of each machine: all pairs of families, then each family's language pairs."""
     within = [((a,), (b,)) for family in families for a, b in combinations(family, 2)]
     return [*combinations(families, 2), *within]
@@ -78,11 +81,13 @@ def fit_language_model(
     families: Mapping[str, Collection[str]] = FAMILIES,
     examples_per_language: int = 1000,
     cost: float = 10.0,
+    most_machines: int = MOST_MACHINES,
 ) -> LanguageModel:
     """Learn from `text` and `lang`, using at most `examples_per_language` distinct texts of each.
 
     Rows without a language or without a letter are left out. Each machine is fitted in a task of
-    its own; `cost` is the penalty for an example inside the margin.
+    its own; `cost` is the penalty for an example inside the margin. Families are joined until
+    `most_machines` suffice, and no language is ever left out: if joining fails, so does the fit.
     """
     usable = labelled.select(text_of().alias("text"), text_of("lang").alias("lang"))
     usable = usable.where(F.col("text").rlike(r"\p{L}"))
@@ -97,8 +102,8 @@ def fit_language_model(
     for language in sorted(row.lang for row in examples.select("lang").distinct().collect()):
         members.setdefault(family_of.get(language, language), []).append(language)
     learned = tuple(map(tuple, members.values()))
-    if sum(math.comb(len(sides), 2) for sides in (learned, *learned)) > MOST_MACHINES:
-        raise ValueError(f"{len(learned)} families need too many machines; group the languages")
+    if sum(_machine_counts(learned)) > most_machines:
+        learned = _joined(learned, examples, most_machines)
 
     sides = [
         (number, language, sign)
@@ -147,6 +152,43 @@ def keep_languages(
     return judged.where(F.col(accepted)).drop(accepted)
 
 
+def _machine_counts(families: Families) -> list[int]:
+    """The number of machines between the families, and then within each."""
+    return [math.comb(len(sides), 2) for sides in (families, *families)]
+
+
+def _joined(families: Families, examples: DataFrame, most_machines: int) -> Families:
+    """Keep joining the two most alike families whose union saves machines, until few are needed."""
+    n = sum(map(len, families))
+    too_many = ValueError(f"{n} languages need more than {most_machines} machines")
+    # Families of equal size need the fewest. This also bounds the profiles that are fetched.
+    if min(math.comb(k, 2) + n * (n / k - 1) / 2 for k in range(1, n + 1)) > most_machines:
+        raise too_many
+    means = examples.groupBy("lang").applyInArrow(_mean_profile, "lang string, mean array<float>")
+    means = means.toArrow()
+    mean_of = dict(zip(means["lang"].to_pylist(), flat(means["mean"]).reshape(n, -1)))
+    centres = np.array([sum(mean_of[language] for language in family) for family in families])
+    products, joined = centres @ centres.T, list(families)
+    while sum(_machine_counts(joined)) > most_machines:
+        sizes, norms = list(map(len, joined)), np.sqrt(products.diagonal())
+        saving = np.triu(np.outer(sizes, sizes) < len(joined) - 1, 1)
+        if not saving.any():
+            raise too_many
+        cosines = np.where(saving, products / np.outer(norms, norms), -1)
+        first, second = np.unravel_index(cosines.argmax(), cosines.shape)
+        joined[first] = tuple(sorted(joined[first] + joined.pop(second)))
+        products[first] += products[second]
+        products[:, first] += products[:, second]
+        products = np.delete(np.delete(products, second, axis=0), second, axis=1)
+    return tuple(joined)
+
+
+def _mean_profile(examples: pa.Table) -> pa.Table:
+    sums = np.bincount(flat(examples["features"]), flat(examples["values"]), 1 << FEATURE_BITS)
+    mean = as_lists(np.array([0, len(sums)]), (sums / len(examples)).astype(np.float32))
+    return pa.table({"lang": examples["lang"][:1], "mean": mean})
+
+
 def _profiles(column: pa.Array) -> np.ndarray:
     """For each text, the square roots of the shares of its hashed runs of two to four bytes."""
     texts = Texts.of(pc.utf8_lower(column))
@@ -216,7 +258,7 @@ def _predictor(docs: DataFrame, model: LanguageModel):
     """A function from texts to languages and scores."""
     families = model.families
     shared_weights = docs.sparkSession.sparkContext.broadcast(model.weights)
-    cuts = np.cumsum([math.comb(len(sides), 2) for sides in (families, *families)])
+    cuts = np.cumsum(_machine_counts(families))
 
     def predict(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))

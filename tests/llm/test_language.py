@@ -72,3 +72,23 @@ def test_fewer_than_two_languages(spark, languages, expected):
     assert values(
         identify_language(documents(spark, ["abc"]), model), "lang_pred", "score"
     ) == [expected]
+
+
+def test_unlisted_languages_find_their_families_when_machines_are_short(spark):
+    roots = [LANGUAGES["ru"], LANGUAGES["xx"], SYLLABLES[:4], ("αλ", "φο", "μη", "ρι")]
+    dialects = {
+        f"{family}{mark}": (*syllables, mark * 2)
+        for family, syllables in zip("abcd", roots)
+        for mark in "jqx"
+    }
+
+    def texts(seeds):
+        rows = [(prose((lang, n), 80, own), lang) for lang, own in dialects.items() for n in seeds]
+        return table(spark, "text string, lang string", rows)
+
+    model = fit_language_model(texts(range(20)), most_machines=18)
+    assert model.families == tuple(tuple(family + mark for mark in "jqx") for family in "abcd")
+    found = identify_language(texts(range(20, 30)), model).toPandas()
+    assert (found.lang == found.lang_pred).all()
+    with pytest.raises(ValueError, match="12 languages"):
+        fit_language_model(texts(range(2)), most_machines=17)
