@@ -62,9 +62,8 @@ def test_overlaps_match_a_scan(spark, block_bytes):
     docs = documents(spark, texts).withColumns({"n_hit": F.lit("old"), "Contaminated": F.lit(3)})
     found = find_overlaps(docs.union(docs), benchmark(spark), block_bytes=block_bytes)
     expected = [(n, *overlap_of(text)) for n, text in enumerate(texts)]
-    assert values(
-        found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated"
-    ) == sorted(expected * 2)
+    columns = ("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
+    assert values(found, *columns) == sorted(expected * 2)
 
 
 def test_partial_containment_finds_edited_passages(spark):

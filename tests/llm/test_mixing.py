@@ -36,10 +36,9 @@ def test_the_standard_weights_go_by_code_point_with_null_last(spark):
 
 def test_the_sample_is_the_best_ranked_documents_that_come_nearest_the_target(docs):
     plan = plan_mix(docs, MIX).withColumn("draw", uniform(F.lit(0), "doc_id", "text")).toPandas()
-    assert plan.groupby(
-        "source", dropna=False
-    ).target.first().sum() == pytest.approx(plan["size"].sum())
-    for _, rows in plan.groupby("source", dropna=False):
+    sources = plan.groupby("source", dropna=False)
+    assert sources.target.first().sum() == pytest.approx(plan["size"].sum())
+    for _, rows in sources:
         odds = rows.draw / (1 - rows.draw) / (rows.inclusion / (1 - rows.inclusion))
         rows = rows.assign(odds=odds).sort_values(["odds", "draw"])
         whole, rest = divmod(rows.target.iloc[0], rows.source_size.iloc[0])
@@ -66,9 +65,8 @@ def test_the_mix_repeats_rows_unchanged_whatever_the_partitions(docs):
 
 
 def test_odd_rows(spark):
-    rows = [
-        (None, text, "large") for text in ODD_TEXTS
-    ] + [(1, "a b", None)] * 3 + [(2, "", "small")]
+    rows = [(None, text, "large") for text in ODD_TEXTS]
+    rows += [(1, "a b", None)] * 3 + [(2, "", "small")]
     plan = plan_mix(table(spark, SCHEMA, rows).withColumn("size", F.lit("own")), MIX)
     sizes = [len((text or "").encode().split()) for _, text, _ in rows]
     assert values(plan, "size") == sorted(sizes)

@@ -36,9 +36,8 @@ def numbered(first: int, n_shingles: int) -> str:
 def test_groups_chains_and_pairs_at_the_threshold(spark, sizes):
     original = prose("original", 120)
     cousin = edited(original, "cousin", 6)
-    texts = [
-        edited(original, n, n % 8) for n in range(120)
-    ] + [edited(cousin, n, 1) for n in range(30)]
+    texts = [edited(original, n, n % 8) for n in range(120)]
+    texts += [edited(cousin, n, 1) for n in range(30)]
     texts += [numbered(10 * n, 100) for n in range(20, 0, -1)]
     for pair in range(1, 21):
         texts += [numbered(1000 * pair, 100), numbered(1000 * pair, 74 + pair % 2)]
@@ -98,6 +97,5 @@ def test_matches_estimate_the_similarity():
 def test_a_group_gives_no_more_links_than_documents():
     texts = pa.array([edited(prose("group", 300), n, 1) for n in range(200)])
     rows = np.arange(len(texts))
-    assert len(
-        list(spanning_links(*sketch(texts, Similarity()), rows, rows, rows, Similarity()))
-    ) == 199
+    links = spanning_links(*sketch(texts, Similarity()), rows, rows, rows, Similarity())
+    assert len(list(links)) == 199

@@ -21,9 +21,8 @@ from tests.rows import values
 @pytest.fixture(scope="module")
 def docs(tables):
     labels = pd.read_parquet(f"{tables}/labels.parquet")
-    return pd.read_parquet(
-        f"{tables}/documents.parquet"
-    ).merge(labels, how="left").sort_values("doc_id")
+    texts = pd.read_parquet(f"{tables}/documents.parquet")
+    return texts.merge(labels, how="left").sort_values("doc_id")
 
 
 def test_benchmark_overlap(spark, tables):

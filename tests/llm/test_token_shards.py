@@ -53,9 +53,8 @@ def encoders(vocabulary):
 def written(spark, vocabulary, tmp_path_factory):
     folder = tmp_path_factory.mktemp("shards") / "a folder"
     docs = table(spark, "doc_id long, text string", ROWS).withColumn("slot", F.lit("own"))
-    return folder, write_token_shards(
-        docs, str(folder), vocabulary, LAYOUT
-    ).orderBy("slot").collect()
+    index = write_token_shards(docs, str(folder), vocabulary, LAYOUT)
+    return folder, index.orderBy("slot").collect()
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 5, 16, 17, 1000, 70_000])
@@ -75,9 +74,8 @@ def test_each_key_gives_an_unrelated_order_at_any_size():
 @given(texts=st.lists(st.text("as' \n\t1.é\u00a0\u2003", max_size=30), min_size=1, max_size=5))
 def test_encoding_word_by_word_changes_no_id(encoders, texts):
     encode, plain = encoders
-    assert [
-        ids.tolist() for ids in encode(pa.array(texts))
-    ] == list(map(plain.encode_ordinary, texts))
+    found = [ids.tolist() for ids in encode(pa.array(texts))]
+    assert found == list(map(plain.encode_ordinary, texts))
 
 
 def test_the_other_file_formats(encoders):
