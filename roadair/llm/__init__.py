@@ -13,7 +13,8 @@
 | `mixing` | Bring sources to target weights by Pareto order sampling |
 | `token_shards` | Write token ids in a keyed training order as fixed-stride shards |
 
-`queries` applies each of them to the input tables. Nothing else in the library needs this package.
+`queries` applies each of them to the input tables, and `model_store` keeps the fitted models.
+Nothing else in the library needs this package.
 """
 
 from roadair.session import ship_with_tasks

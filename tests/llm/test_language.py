@@ -1,9 +1,12 @@
 """Language identification on held-out texts of made-up languages."""
 
+import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from roadair.llm.language import contests, fit_language_model, identify_language, keep_languages
+from roadair.llm.model_store import load_language_model, save_language_model
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, table
 from tests.rows import values
 
@@ -67,11 +70,12 @@ def test_rejected_documents_go_and_the_others_stay_unchanged(spark, model):
 
 
 @pytest.mark.parametrize(("languages", "expected"), [([], ("und", 0)), (["ru"], ("ru", 1))])
-def test_fewer_than_two_languages(spark, languages, expected):
-    model = fit_language_model(labelled(spark, range(3), languages))
-    assert values(
-        identify_language(documents(spark, ["abc"]), model), "lang_pred", "score"
-    ) == [expected]
+def test_fewer_than_two_languages(spark, languages, expected, tmp_path):
+    fitted = fit_language_model(labelled(spark, range(3), languages))
+    save_language_model(spark, fitted, str(tmp_path))
+    for model in (fitted, load_language_model(spark, str(tmp_path))):
+        found = identify_language(documents(spark, ["abc"]), model)
+        assert values(found, "lang_pred", "score") == [expected]
 
 
 def test_unlisted_languages_find_their_families_when_machines_are_short(spark):
@@ -92,3 +96,11 @@ def test_unlisted_languages_find_their_families_when_machines_are_short(spark):
     assert (found.lang == found.lang_pred).all()
     with pytest.raises(ValueError, match="12 languages"):
         fit_language_model(texts(range(2)), most_machines=17)
+
+
+def test_a_saved_model_loads_the_same_and_is_never_replaced(spark, model, tmp_path):
+    save_language_model(spark, model, str(tmp_path))
+    loaded = load_language_model(spark, str(tmp_path))
+    assert loaded.families == model.families and np.array_equal(loaded.weights, model.weights)
+    with pytest.raises(AnalysisException, match="already exists"):
+        save_language_model(spark, model, str(tmp_path))

@@ -3,9 +3,11 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from roadair.llm.main_text import best_stretch, extract_main_text, fit_weights, label_by_markup
+from roadair.llm.model_store import load_page_weights, save_page_weights
 from tests.llm.corpus import prose, table
 from tests.rows import values
 
@@ -137,3 +139,11 @@ def test_an_article_survives_wrappers_that_are_named_like_furniture(spark, weigh
         reply: "",
     }
     assert extracted(spark, weights, cases) == list(cases.values())
+
+
+def test_saved_weights_load_the_same_unless_the_save_was_cut_short(spark, weights, tmp_path):
+    save_page_weights(spark, weights, str(tmp_path / "whole"))
+    assert load_page_weights(spark, str(tmp_path / "whole")) == weights
+    (tmp_path / "cut" / "scores" / "_temporary").mkdir(parents=True)
+    with pytest.raises(AnalysisException):
+        load_page_weights(spark, str(tmp_path / "cut"))

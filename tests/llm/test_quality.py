@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadair.llm.kneser_ney import fit_ngram_model, with_surprise
+from roadair.llm.model_store import load_ngram_model, save_ngram_model
 from roadair.llm.quality import judge_quality, with_text_counts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words
 from tests.rows import values
@@ -40,10 +41,9 @@ def kneser_ney(texts, order: int):
     preceded = Counter(gram[1:] for gram in raw)
     after, sizes = defaultdict(Counter), Counter()
     for gram, n in raw.items():
-        after[
-            gram[:-1]
-        ][gram[-1]] = n = n if len(gram) == order or gram[0] == 0xFE else preceded[gram]
-        sizes[len(gram), n] += 1
+        adjusted = n if len(gram) == order or gram[0] == 0xFE else preceded[gram]
+        after[gram[:-1]][gram[-1]] = adjusted
+        sizes[len(gram), adjusted] += 1
 
     def discount(length: int, n: int) -> float:
         n, t = min(n, 3), [sizes[length, k] for k in range(5)]
@@ -57,9 +57,8 @@ def kneser_ney(texts, order: int):
         if not seen:
             return shorter
         freed = sum(discount(len(gram), n) for n in seen.values())
-        return (
-            seen[gram[-1]] - discount(len(gram), seen[gram[-1]]) + freed * shorter
-        ) / seen.total()
+        n = seen[gram[-1]]
+        return (n - discount(len(gram), n) + freed * shorter) / seen.total()
 
     return chance
 
@@ -78,9 +77,8 @@ def test_surprise_matches_the_textbook_with_and_without_a_broadcast(spark, order
     rows = [(0, text, lang) for lang, texts in known.items() for text in texts]
     model = fit_ngram_model(table(spark, SCHEMA, rows).repartition(3), order)
     chances = {lang: kneser_ney(known.get(lang, []), order) for lang in ("a", None, "unseen")}
-    assert sum(
-        chances["a"](b" kal"[1 - order :] + bytes([b])) for b in range(256)
-    ) == pytest.approx(1)
+    context = b" kal"[1 - order :]
+    assert sum(chances["a"](context + bytes([b])) for b in range(256)) == pytest.approx(1)
 
     texts = [None, "k", known["a"][3], prose("new", 40), "😀 77 ab", "lo ka " * 400_000]
     rows = [(n, text, lang) for n, text in enumerate(texts) for lang in chances][:-2]
@@ -123,3 +121,11 @@ def test_both_ends_of_a_languages_own_band_reject(spark):
 def test_no_documents(spark):
     docs = table(spark, SCHEMA, [])
     assert judge_quality(docs, fit_ngram_model(docs)).collect() == []
+
+
+def test_a_saved_model_scores_alike(spark, tmp_path):
+    docs = table(spark, SCHEMA, [(n, prose(n, 30), "a") for n in range(5)])
+    model = fit_ngram_model(docs, order=2)
+    save_ngram_model(spark, model, str(tmp_path))
+    loaded = load_ngram_model(spark, str(tmp_path))
+    assert values(with_surprise(docs, loaded)) == values(with_surprise(docs, model))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadair.llm import crf, toxicity
+from roadair.llm import crf, model_store, toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, table, words
 from tests.rows import values
 
@@ -81,3 +81,10 @@ def test_odd_texts_and_columns(spark, model):
 def test_nothing_is_toxic_without_toxic_examples(spark, labels):
     docs = documents(spark, ["gruxhead", None])
     assert max(values(toxicity.tag_toxicity(docs, fitted(docs, labels)), "score")) < 0.5
+
+
+def test_a_saved_model_tags_alike(spark, model, tmp_path):
+    model_store.save_toxicity_model(spark, model, str(tmp_path))
+    loaded = model_store.load_toxicity_model(spark, str(tmp_path))
+    docs = documents(spark, map(text_of, range(1000, 1020)))
+    assert values(toxicity.tag_toxicity(docs, loaded)) == values(toxicity.tag_toxicity(docs, model))

@@ -2,11 +2,12 @@
 
 import math
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from roadair.llm import urls
+from roadair.llm import model_store, urls
 from roadair.llm.queries import URL_RULES
 from tests.llm.corpus import table, words
 from tests.rows import values
@@ -72,9 +73,8 @@ def test_features_by_hand(spark):
 
 def test_labels_come_from_the_rule_or_else_the_hosts_words(spark):
     expected = {"x://casino.com/": False, "x://my-casino.org/": True, "x://roads.org/ads": False}
-    assert dict(
-        values(urls.label_by_lists(table(spark, "url string", zip(expected)), URL_RULES))
-    ) == expected
+    pages = table(spark, "url string", zip(expected))
+    assert dict(values(urls.label_by_lists(pages, URL_RULES))) == expected
 
 
 @pytest.mark.parametrize(("condition", "verdict"), [("false", "allow"), ("blocked", "block")])
@@ -86,3 +86,11 @@ def test_fewer_than_two_classes(spark, condition, verdict):
 
 def test_no_pages(spark, model):
     assert urls.judge_urls(table(spark, "url string", []), model, URL_RULES).collect() == []
+
+
+def test_a_saved_model_judges_alike_with_or_without_trees(spark, model, tmp_path):
+    pages = labelled(spark, range(200, 210))
+    for name, fitted in {"trees": model, "none": replace(model, trees=None)}.items():
+        model_store.save_url_model(spark, fitted, str(tmp_path / name))
+        loaded = model_store.load_url_model(spark, str(tmp_path / name))
+        assert values(urls.judge_urls(pages, loaded)) == values(urls.judge_urls(pages, fitted))
