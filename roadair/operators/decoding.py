@@ -36,9 +36,11 @@ _WRAPPER, _END_MARK, _COMPLAINT = (f"_{uuid.uuid4().hex}" for _ in range(3))
 
 
 def with_json_object(
-    frame: DataFrame, name: str, text: Column, values: Sequence[
-        str
-    ] = (), arrays: Sequence[str] = ()
+    frame: DataFrame,
+    name: str,
+    text: Column,
+    values: Sequence[str] = (),
+    arrays: Sequence[str] = (),
 ) -> DataFrame:
     """Add some members of `text` as a struct, null unless it is one JSON object and nothing more.
 

@@ -151,9 +151,8 @@ def test_another_pollutant_cannot_change_a_guideline_day(spark, tmp_path):
     pm25 = [reading("1", 24 * day + h, value) for day, (n, value) in days.items() for h in range(n)]
     no2 = [reading("1", hour + 0.5, 900.0, parameter="no2") for hour in (3, 70)]
     inputs = write_inputs(spark, tmp_path, air_records=pm25 + no2)
-    assert values(
-        conditions.guideline_exceedances(spark, inputs)
-    ) == [("1", 2, 1, at(24).date(), 16)]
+    exceedances = conditions.guideline_exceedances(spark, inputs)
+    assert values(exceedances) == [("1", 2, 1, at(24).date(), 16)]
 
 
 def test_a_point_is_roadless_after_three_misses_and_no_answer(spark):
