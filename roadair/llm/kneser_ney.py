@@ -1,8 +1,8 @@
 """An interpolated, modified Kneser-Ney model of each language (Chen and Goodman, 1998).
 
 Its n-grams are runs of UTF-8 bytes with all digits read as 0, so it needs no tokenizer and has no
-unknown words. Spark counts every n-gram of every document and prunes none. With `h` the bytes
-before `w`, and `h'` those without the first,
+unknown words. Spark counts every n-gram of every text, with copies counting once, and prunes
+none. With `h` the bytes before `w`, and `h'` those without the first,
 
     p(w | h) = share(h w) + backoff(h) * p(w | h')
 
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from roadair.llm import arrays
 from roadair.llm.arrays import GOLDEN, flat, mix
+from roadair.llm.copies import Copies
 from roadair.llm.frames import broadcast_if_small, stored, text_of, with_computed
 from roadair.llm.sharing import ROW_BYTES
 from roadair.llm.text import LOW_BYTES, Texts, chunks, eight_bytes
@@ -59,11 +60,17 @@ class NgramModel:
     n_entries: int
 
 
-def fit_ngram_model(docs: DataFrame, order: int = HIGHEST_ORDER) -> NgramModel:
-    """Count the whole `text` of all rows, by `lang`. A null text is empty; null is a language."""
+def fit_ngram_model(
+    docs: DataFrame, order: int = HIGHEST_ORDER, copies: Copies | None = None
+) -> NgramModel:
+    """Count each whole `text`, by `lang`. A null text is empty; null is a language.
+
+    One text stands for each family of exact and near copies, which the model would otherwise learn
+    by heart. The `copies` of `docs` are found here unless they are given.
+    """
     if not 1 <= order <= HIGHEST_ORDER:
         raise ValueError(f"order must be from 1 to {HIGHEST_ORDER}")
-    texts = docs.select(text_of().alias("text"), text_of("lang").alias("lang"))
+    texts = (copies or Copies.of(docs)).one_of_each(docs)
     partial = texts.mapInArrow(lambda rows: _count(rows, order), "language long, gram long, n long")
     counts = stored(partial.groupBy("language", "gram").agg(F.sum("n").alias("n")), "gram-counts")
     entries = _estimated(stored(_adjusted_counts(counts, order), "gram-orders"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadair.llm.arrays import GOLDEN, changes, segment_sums
+from roadair.llm.copies import Copies, text_digest
 from roadair.llm.frames import broadcast_if_small, stored, text_of, with_computed
 from roadair.llm.kneser_ney import NgramModel, with_surprise
 from roadair.llm.text import Texts, byte_class, shingle_hashes
@@ -62,7 +63,10 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
 
 
 def judge_quality(
-    docs: DataFrame, model: NgramModel, rules: QualityRules = QualityRules()
+    docs: DataFrame,
+    model: NgramModel,
+    rules: QualityRules = QualityRules(),
+    copies: Copies | None = None,
 ) -> DataFrame:
     """One row for each of `docs`, with its verdict and the reasons.
 
@@ -70,19 +74,25 @@ def judge_quality(
     band from `lowest` to `highest`, and `kept`. Other columns are ignored. Ids may repeat or be
     null, and null is a language like any other. A null or empty text fails the base rules. A
     language in which all documents fail them has no band. Both ends of a band belong to it.
+
+    Every row is scored by its own text, but a family of exact and near copies has only one vote on
+    the band. The `copies` of `docs` are found here unless they are given.
     """
     needed = docs.select("doc_id", text_of("lang").alias("lang"), text_of().alias("text"))
     repetitive = 100 * F.col("n_repeat_words") > rules.most_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.least_words) | repetitive
     measured = with_surprise(with_text_counts(needed), model).withColumn("base_failed", failed)
     per_word = F.least(F.col("surprise") / (F.col("n_words") + 1), F.lit(GREATEST_LOG_PERPLEXITY))
-    measured = measured.withColumn("perplexity", F.exp(per_word)).drop("text", "surprise")
-    measured = stored(measured, "quality-scores")
-    bands = stored(perplexity_bands(measured.where("NOT base_failed"), rules), "quality-bands")
+    measured = measured.withColumns({"perplexity": F.exp(per_word), "digest": text_digest()})
+    measured = stored(measured.drop("text", "surprise"), "quality-scores")
+    passing = (copies or Copies.of(docs)).with_family(measured.where("NOT base_failed"))
+    vote = F.min_by("perplexity", "digest").alias("perplexity")
+    votes = passing.groupBy("lang", "family").agg(vote)
+    bands = stored(perplexity_bands(votes, rules), "quality-bands")
     bands = broadcast_if_small(bands.withColumnRenamed("lang", "band"), bands.count())
     banded = measured.join(bands, F.col("lang").eqNullSafe(F.col("band")), "left").drop("band")
     within = F.col("perplexity").between(F.col("lowest"), F.col("highest"))
-    return banded.withColumn("kept", ~F.col("base_failed") & within)
+    return banded.withColumn("kept", ~F.col("base_failed") & within).drop("digest")
 
 
 def perplexity_bands(scores: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -18,6 +18,7 @@ from roadair.llm import (
     toxicity,
     urls,
 )
+from roadair.llm.copies import Copies
 from roadair.llm.frames import stored, text_of
 from roadair.llm.vocabulary import Vocabulary
 from roadair.operators.frames import with_running_total
@@ -85,7 +86,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, its perplexity under a model of the corpus, and the verdict."""
     docs = read_input(spark, folder, "documents")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = quality.judge_quality(docs, kneser_ney.fit_ngram_model(docs))
+    copies = Copies.of(docs)
+    model = kneser_ney.fit_ngram_model(docs, copies=copies)
+    judged = quality.judge_quality(docs, model, copies=copies)
     band = ("perplexity", "lowest", "highest")
     return judged.select("doc_id", *counts, "base_failed", "kept", *band)
 

@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from roadair.llm.copies import Copies
 from roadair.llm.kneser_ney import fit_ngram_model, with_surprise
 from roadair.llm.model_store import load_ngram_model, save_ngram_model
 from roadair.llm.quality import judge_quality, with_text_counts
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table, words
 from tests.rows import values
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -118,6 +119,35 @@ def test_both_ends_of_a_languages_own_band_reject(spark):
     assert all(row.base_failed and row.lowest is None for row in judged if row.doc_id == -4)
 
 
+@pytest.mark.parametrize("n_edits", [0, 2])
+def test_copies_in_a_third_of_the_rows_move_neither_scores_nor_band(spark, n_edits):
+    def judged(rows) -> list:
+        docs = table(spark, SCHEMA, rows)
+        return judge_quality(docs, fit_ngram_model(docs)).orderBy("doc_id").collect()
+
+    clean = [(n, prose(n, 150), "a") for n in range(119)]
+    # A deliberately padded text, made up for the test.
+    padded = (-1, " on ".join(f"{word} ka" for word in words("padded", 60)), "a")
+    copies = [(1000 + n, edited(clean[0][1], n, n_edits), "a") for n in range(60)]
+    plain, crowded = judged([padded, *clean]), judged([padded, *clean, *copies])
+
+    assert [row.kept for row in crowded] == [False] + [True] * (len(clean) + len(copies))
+    for name in ("perplexity", "lowest", "highest"):
+        expected = pytest.approx([row[name] for row in plain], rel=0.05 if n_edits else 1e-6)
+        assert [row[name] for row in crowded[: len(plain)]] == expected
+
+
+def test_each_family_of_copies_counts_once_in_each_language(spark):
+    text, passage = prose("copied", 150), prose("passage", 60)
+    distinct = [(f"{passage} {prose(n, 60)}", "a") for n in range(30)]
+    distinct += [(text, "b"), (text, None), ("", "a"), ("x", "a")]
+    near = [(edited(text, n, 2), "a") for n in range(30)]
+    docs = table(spark, "text string, lang string", [*distinct, *distinct[20:], (None, "a"), *near])
+    counted = Counter(map(tuple, Copies.of(docs).one_of_each(docs).collect()))
+    assert [counted.pop(row, 0) for row in distinct] == [1] * len(distinct)
+    assert counted.total() == 1 and set(counted) < set(near)
+
+
 def test_no_documents(spark):
     docs = table(spark, SCHEMA, [])
     assert judge_quality(docs, fit_ngram_model(docs)).collect() == []
