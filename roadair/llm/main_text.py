@@ -15,14 +15,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadair.llm.frames import characters_of, text_of, with_computed
-from roadair.llm.markup import ARTICLE, CONTENT_ZONES, PAGE, UNMARKED, Token, tokens
+from roadair.llm.markup import (
+    ARTICLE,
+    CONTENT_ZONES,
+    LINKS,
+    PAGE,
+    UNMARKED,
+    Token,
+    tokens,
+    unmarked_blocks,
+)
 from roadair.llm.text import chunks
 
 # The score of a tag, or of one word, by its feature and zone. Both come from fixed lists.
 Weights = Mapping[tuple[str, str], float]
 
 # The chance of lying in the content that is assumed before any page has been seen.
-PRIOR_CHANCES = {ARTICLE: 0.95, UNMARKED: 0.8, PAGE: 0.3}
+PRIOR_CHANCES = {ARTICLE: 0.95, UNMARKED: 0.8, LINKS: 0.8, PAGE: 0.3}
 PRIOR_CHANCE_OF_FURNITURE = {"tag": 0.3, "word": 0.01}
 
 
@@ -51,6 +60,9 @@ def fit_weights(labelled: DataFrame) -> Weights:
 
     The offsets count code points from 0. With `p` the smoothed share of its kind inside the
     content, a word scores `p` and a tag `log p`. Rows with a null are left out.
+
+    Each page counts a second time as if it marked no article and named none of its blocks of links.
+    That gives the weights for the pages that really do not.
     """
     schema = "feature string, zone string, inside boolean, n long"
     pages = labelled.select(characters_of("html").alias("html"), "content_start", "content_stop")
@@ -104,9 +116,12 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for rows in chunks(batch["html"]):
             for html, start, stop in zip(*batch[rows].to_pydict().values()):
-                for token in tokens(html):
-                    inside = start <= token.offset < stop
-                    counts[token.feature, token.zone, inside] += _multiplicity(token)
+                for zone, block in unmarked_blocks(tokens(html)):
+                    for token in block:
+                        inside, n = start <= token.offset < stop, _multiplicity(token)
+                        counts[token.feature, token.zone, inside] += n
+                        if zone != token.zone and (zone == LINKS or token.zone in CONTENT_ZONES):
+                            counts[token.feature, zone, inside] += n
     if counts:
         columns = [*map(list, zip(*counts)), list(counts.values())]
         yield pa.record_batch(columns, names=["feature", "zone", "inside", "n"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -53,9 +53,11 @@ ZONE_WORDS = {
     "comments": "comment comments reply replies",
 }
 
-# The zones that are no furniture: around an article, inside it, and on a page that marks none.
-PAGE, ARTICLE, UNMARKED = CONTENT_ZONES = ("page", "article", "unmarked")
+# The zones that are no furniture: around an article, inside it, and on a page that marks none,
+# where blocks of nothing but links are told apart from the rest.
+PAGE, ARTICLE, UNMARKED, LINKS = CONTENT_ZONES = ("page", "article", "unmarked", "links")
 
+_HEADINGS = frozenset(f"<h{level}>" for level in range(1, 7))
 _BY_ELEMENT = {name: zone for zone, names in ZONE_ELEMENTS.items() for name in names.split()}
 _BY_WORD = {word: zone for zone, words in ZONE_WORDS.items() for word in words.split()}
 
@@ -115,7 +117,33 @@ def tokens(html: str) -> list[Token]:
         found, _ = _read(html, nameless=around_article)
     if any(token.zone == ARTICLE for token in found):
         return found
-    return [token._replace(zone=UNMARKED) if token.zone == PAGE else token for token in found]
+    return [
+        token._replace(zone=zone) if token.zone == PAGE else token
+        for zone, block in unmarked_blocks(found)
+        for token in block
+    ]
+
+
+def unmarked_blocks(page: Iterable[Token]) -> Iterator[tuple[str, list[Token]]]:
+    """Each block's tokens, after the zone that it would have if nothing were marked or named."""
+    for block in filter(None, _blocks(page)):
+        worded = {token.feature for token in block if any(map(str.isalnum, token.text or ""))}
+        only_links = worded == {"link word"} and block[0].feature not in _HEADINGS
+        yield LINKS if only_links else UNMARKED, block
+
+
+def _blocks(page: Iterable[Token]) -> Iterator[list[Token]]:
+    block: list[Token] = []
+    for token in page:
+        if not token.ends_block:
+            block.append(token)
+        elif token.feature.startswith("</"):
+            yield [*block, token]
+            block = []
+        else:
+            yield block
+            block = [token]
+    yield block
 
 
 def _is_content(token: Token) -> bool:

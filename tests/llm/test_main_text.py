@@ -73,6 +73,17 @@ def test_a_page_without_landmarks_keeps_its_text_under_weights_from_marked_ones(
     assert values(found, "page_id", "text") == list(enumerate(texts))
 
 
+def test_marked_pages_teach_how_to_drop_a_menu_without_a_name(spark):
+    menu = "<ul>" + "".join(f"<li><a href=/>{prose(n, 2)}</a></li>" for n in range(6)) + "</ul>"
+    marked = [f"<nav>{menu}</nav><article><p>{prose(n, 60)}</p></article>" for n in range(50)]
+    weights = fit_weights(label_by_markup(pages(spark, marked)))
+    title, link, text = prose("title", 3), prose("link", 2), prose("text", 60)
+    content = f"<h1><a href=/>{title}</a></h1><p>See <a href=/>{link}</a> {text}<ul><li>a b</ul>"
+    htmls = [f"{menu}<div>{content}</div>{menu}", f"<p><a>{link}</a> | <a>{link}</a></p>{content}"]
+    assert extracted(spark, weights, htmls) == [f"{title}\nSee {link} {text}\na b"] * 2
+    assert weights["word", "unmarked"] > 0.99 and weights["<p>", "unmarked"] > -0.01
+
+
 def test_odd_pages_and_columns(spark, weights):
     long = prose("long", 200_000)
     cases = [
