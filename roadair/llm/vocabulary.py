@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 from importlib import import_module
 from pathlib import Path
 
@@ -18,8 +20,10 @@ from roadair.llm.text import Texts, byte_class
 # How byte-level vocabularies in rank files split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A longer stretch without a word break is merged in parts, as merging is quadratic in its length.
-LONGEST_WORD = 1 << 14
+# A long piece of white space, exactly as `SPLIT_PATTERN` bounds it. The tokenizer's own matcher
+# runs out of stack on about a million such characters, so these pieces are handed over ready cut.
+_BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_BLANK = re.compile(rf"([{_BLANKS}](?<![{_BLANKS}]{{2}})[{_BLANKS}]{{9999,}})(?![^{_BLANKS}])")
 
 # The bytes with which no white space of Unicode begins.
 _SOLID = np.frombuffer(byte_class(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3}), bool)
@@ -87,15 +91,24 @@ def _open_sentencepiece(content: bytes) -> tuple[Encoder, int, int]:
 def _open_ranks(content: bytes) -> tuple[Encoder, int, int]:
     lines = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
-    encoding = import_module("tiktoken").Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
     end_id = max(ranks.values()) + 1
     token_bytes = np.zeros(end_id, np.int32)
     token_bytes[list(ranks.values())] = [len(token) for token in ranks]
 
+    @cache
+    def splitting_by(pattern: str):
+        return import_module("tiktoken").Encoding(
+            "ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+        )
+
+    encoding = splitting_by(SPLIT_PATTERN)
+
     def merge(raw: bytes) -> np.ndarray:
-        return encoding.encode_to_numpy(raw.decode(), disallowed_special=())
+        ids = []
+        for number, part in enumerate(_LONG_BLANK.split(raw.decode())):
+            chosen = splitting_by(r"\s+") if number % 2 else encoding
+            ids.append(chosen.encode_to_numpy(part, disallowed_special=()))
+        return np.concatenate(ids)
 
     return lambda texts: _encode_by_words(texts, merge, token_bytes), end_id + 1, end_id
 
@@ -115,12 +128,6 @@ def _encode_by_words(
     is_cut[spaces[_SOLID[data[spaces + 1]]]] = True
     is_cut[texts.offsets] = is_cut[texts.offsets[1:] - 1] = True
     cuts = np.flatnonzero(is_cut)
-    long = np.flatnonzero(np.diff(cuts) > LONGEST_WORD)
-    if len(long):
-        inner = np.concatenate([np.arange(*cuts[i : i + 2], LONGEST_WORD) for i in long])
-        for _ in range(3):
-            inner -= data[inner] & 0xC0 == 0x80
-        cuts = np.union1d(cuts, inner)
 
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.raw)]
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()

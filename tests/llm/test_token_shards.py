@@ -78,6 +78,21 @@ def test_encoding_word_by_word_changes_no_id(encoders, texts):
     assert found == list(map(plain.encode_ordinary, texts))
 
 
+@pytest.mark.parametrize("unit", ["の漢字。", "entry\n", '{"name":1},', "the", "\n", "\xa0 "])
+def test_long_stretches_without_a_word_break_change_no_id(encoders, unit):
+    encode, plain = encoders
+    texts = [start + unit * 20_001 + end for start in ("", "x") for end in ("", "y", " y", "\x1c")]
+    found = [ids.tolist() for ids in encode(pa.array(texts))]
+    assert [ids == plain.encode_ordinary(text) for ids, text in zip(found, texts)] == [True] * 8
+
+
+def test_more_white_space_than_the_tokenizer_can_match(encoders):
+    encode, plain = encoders
+    first, pair, last = map(plain.encode_ordinary, ("x", "\n\n", "\ny"))
+    [ids] = encode(pa.array(["x" + "\n\n" * 600_000 + "\ny"]))
+    assert np.array_equal(ids, first + pair * 600_000 + last)
+
+
 def test_the_other_file_formats(encoders):
     texts = ["Héllo <|endoftext|> </s>", ""]
     same = Vocabulary.load("byte_bpe_50k.json")
