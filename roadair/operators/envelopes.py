@@ -106,7 +106,8 @@ def wrap(records: DataFrame, kind: Kind, capacity: int = ENVELOPE_CAPACITY) -> D
     """Pack records into envelopes of at most `capacity`, by the values of the header.
 
     Records are numbered within the input partition that they came from. That bounds every
-    window, even if one run or one repeated row makes up much of the table.
+    window, even if one run or one repeated row makes up much of the table. Each task gets a range
+    of runs, so the envelopes can be stored by day without another shuffle.
     """
     source = [*kind.header.names, "partition"]
     number = F.row_number().over(Window.partitionBy(*source).orderBy("partition"))
@@ -116,6 +117,7 @@ def wrap(records: DataFrame, kind: Kind, capacity: int = ENVELOPE_CAPACITY) -> D
             F.spark_partition_id().alias("partition"),
             F.struct(*kind.record.names).alias("record"),
         )
+        .repartitionByRange(*source)
         .withColumn("envelope", F.floor((number - 1) / capacity))
         .groupBy(*source, "envelope")
         .agg(F.collect_list("record").alias(kind.name))

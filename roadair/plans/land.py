@@ -99,7 +99,7 @@ def _logged(report: LandingReport, kind: Kind) -> LandingReport:
 
 def replay_records(records: DataFrame, kind: Kind, landing: Landing) -> DataFrame:
     """Add stored raw records to `landing` again, and sum up that feed's bundles by `run_ts`."""
-    landing.append(wrap(records, kind), kind)
+    landing.append_gathered(wrap(records, kind), kind)
     size = F.array_size(F.col(kind.name)[kind.record.names[0]])
     return (
         landing.bundles(kind)

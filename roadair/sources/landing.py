@@ -3,7 +3,7 @@
 Envelopes lie there in two forms::
 
     traffic/20240305T234017_4_traffic.json      one envelope per file, as collectors upload them
-    traffic/run_date=20240306/part-*.json       one envelope per line, as this library lands them
+    traffic/run_date=20240306/part-*.json.gz    one envelope per line, as this library lands them
 
 The second form, a *bundle*, keeps millions of small runs from becoming millions of small files.
 Old files may also be packed into an *archive*, a table of their `path` and `content`. The readers
@@ -31,7 +31,10 @@ from roadair.sources import filesystem
 
 ARCHIVE_ROOT = "landing/"
 
-_BUNDLE_NAME = r"run_date=[^/]+/part-[^/]*\.json\z"
+# A compressed file is read by one task, so a large day is cut into several.
+ENVELOPES_PER_BUNDLE = 1_000
+
+_BUNDLE_NAME = r"run_date=[^/]+/part-[^/]*\.json(\.gz)?\z"
 _FILE_NAME = r"[^/]*\.json\z"
 
 
@@ -164,10 +167,17 @@ class Landing:
         return lines.withColumn("modified_at", F.col("_metadata.file_modification_time"))
 
     def append(self, envelopes: DataFrame, kind: Kind) -> None:
-        """Add envelopes as bundles: one file a day, or several large ones if the day is too big."""
+        """Add envelopes as bundles: one file a day, or several if the day is too big."""
         dated = envelopes.withColumn("run_date", _run_date()).hint("rebalance", "run_date")
+        self.append_gathered(dated, kind)
+
+    def append_gathered(self, envelopes: DataFrame, kind: Kind) -> None:
+        """`append` without its shuffle, for envelopes of which each task holds only a few days."""
+        dated = envelopes.withColumn("run_date", _run_date())
         writer = filesystem.isolated(dated.write).partitionBy("run_date")
-        writer.json(self._folder(kind), mode="append", compression="none", ignoreNullFields=False)
+        writer.option("maxRecordsPerFile", ENVELOPES_PER_BUNDLE).json(
+            self._folder(kind), mode="append", compression="gzip", ignoreNullFields=False
+        )
 
     def append_once(self, envelopes: DataFrame, kind: Kind) -> None:
         """Add the envelopes whose `envelope_id` has not landed yet.

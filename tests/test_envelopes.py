@@ -1,5 +1,6 @@
 """Reading and writing landed files. The broken JSON here is made up for the tests."""
 
+import gzip
 import json
 from concurrent.futures import ProcessPoolExecutor
 from datetime import UTC, datetime, timedelta
@@ -217,3 +218,14 @@ def test_a_real_folder_reads_like_an_archive(spark, tmp_path):
 
     elsewhere = Landing(spark, landing.path, Layout(segments="traffic/held"))
     assert values(unwrap(elsewhere.read(), SEGMENTS), "path") == ["traffic/held/c.json"]
+
+
+def test_replayed_records_take_a_fraction_of_their_json_on_disk(spark, tmp_path):
+    rows = [reading(str(n // 100), n % 100) for n in range(2000)]
+    landing = Landing(spark, str(tmp_path))
+    replay_records(frame(spark, "air_records", rows), MEASUREMENTS, landing)
+    (bundle,) = data_files(tmp_path)
+    assert bundle.stat().st_size < len(envelope("measurements", rows)) / 10
+
+    bundle.with_name("part-plain.json").write_bytes(gzip.decompress(bundle.read_bytes()))
+    assert landed_records(landing.read(), MEASUREMENTS).count() == 2 * len(rows)
