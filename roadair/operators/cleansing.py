@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from roadair.functions import geo, indices, times
 from roadair.functions.numeric import is_finite, is_missing
-from roadair.operators.frames import keep_greatest, quoted, with_column_once
+from roadair.operators.frames import day_wise, keep_greatest, quoted, with_column_once
 from roadair.schemas import AIR_SILVER, CELL_HOUR_KEY, FLOW, SENSOR_HOUR_KEY, TRAFFIC_SILVER
 
 # Within an hour the latest row wins, then the one from the latest run; the rest settles ties.
@@ -123,7 +123,9 @@ def with_air_indices(readings: DataFrame, rules: CleaningRules = DEFAULT_RULES)
 
 def latest_air(readings: DataFrame) -> DataFrame:
     """The winning reading of each sensor and hour."""
-    return _latest(readings, SENSOR_HOUR_KEY, AIR_PRECEDENCE, AIR_SILVER)
+    return day_wise(
+        lambda rows: _latest(rows, SENSOR_HOUR_KEY, AIR_PRECEDENCE, AIR_SILVER), readings
+    )
 
 
 def clean_air(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

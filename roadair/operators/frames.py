@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +35,22 @@ def keep_greatest(
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
+def day_wise(step: Callable[..., DataFrame], *frames: DataFrame) -> DataFrame:
+    """`step(*frames)`, with shuffles that keep the 24 hours of an otherwise equal key together.
+
+    A sensor's hours repeat most of their columns, so side by side they compress to a fraction of
+    their scattered size, in this shuffle and in whatever is shuffled or stored after it.
+
+    `step` may use `hour` only as a key, and must return it. It sees the hour as whole days and a
+    list of as many nulls as hours remain. Such keys differ as the hours do, but hash alike.
+    """
+    hour = F.col("hour")
+    nulls = F.array_repeat(F.lit(None).cast("boolean"), F.pmod(hour, F.lit(24)).cast("int"))
+    key = F.when(hour.isNotNull(), F.struct(F.floor(hour / 24).alias("days"), nulls.alias("rest")))
+    result = step(*(frame.withColumn("hour", key) for frame in frames))
+    return result.withColumn("hour", (hour["days"] * 24 + F.array_size(hour["rest"])).cast("int"))
+
+
 def with_group_aggregates(
     frame: DataFrame,
     keys: Sequence[str],

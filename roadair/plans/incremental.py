@@ -13,6 +13,7 @@ from roadair.monitoring import log
 from roadair.operators import cleansing
 from roadair.operators.cleansing import DEFAULT_RULES, CleaningRules
 from roadair.operators.envelopes import MEASUREMENTS, SEGMENTS, landed_records
+from roadair.operators.frames import day_wise
 from roadair.operators.gold import join_feeds
 from roadair.session import side_by_side
 from roadair.sources.store import DatedTable, Dates, Warehouse
@@ -61,5 +62,9 @@ def with_change(before: DataFrame, after: DataFrame, key: list[str]) -> DataFram
         .when(earlier == values, "unchanged")
         .otherwise("updated")
     )
-    compared = after.join(before.select(*key, values.alias("earlier")), key, "left")
+
+    def paired(old: DataFrame, new: DataFrame) -> DataFrame:
+        return new.join(old.select(*key, values.alias("earlier")), key, "left")
+
+    compared = day_wise(paired, before, after) if "hour" in key else paired(before, after)
     return compared.select(*after.columns, change.alias("change"))
