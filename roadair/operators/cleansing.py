@@ -7,6 +7,7 @@ Columns beyond the declared ones pass through.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 
@@ -188,19 +189,32 @@ def parse_traffic(records: DataFrame) -> DataFrame:
 
 def latest_traffic(samples: DataFrame) -> DataFrame:
     """The winning sample of each cell and hour."""
+    return day_wise(_latest_traffic, samples)
+
+
+def _latest_traffic(samples: DataFrame) -> DataFrame:
     return _latest(samples, CELL_HOUR_KEY, TRAFFIC_PRECEDENCE, TRAFFIC_SILVER)
 
 
 def clean_traffic(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Traffic silver: one valid sample per cell and hour, with its congestion index."""
-    winners = latest_traffic(parse_traffic(_usable_traffic(records, rules)))
-    return _declared_first(_with_traffic_indices(winners, rules), TRAFFIC_SILVER)
+    return _clean_traffic(records, rules, latest_traffic)
 
 
 def clean_traffic_speeds(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """`clean_traffic` without the flow fields that rank after the speeds, to shuffle less."""
+    """`clean_traffic` without the flow fields that rank after the speeds, to shuffle less.
+
+    Its rows stay partitioned by cell and hour, so a join on those does not shuffle them again.
+    """
     unused = ("currentTravelTime", "freeFlowTravelTime", "confidence", "roadClosure")
-    return clean_traffic(records.drop(*unused), rules)
+    return _clean_traffic(records.drop(*unused), rules, _latest_traffic)
+
+
+def _clean_traffic(
+    records: DataFrame, rules: CleaningRules, latest: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    winners = latest(parse_traffic(_usable_traffic(records, rules)))
+    return _declared_first(_with_traffic_indices(winners, rules), TRAFFIC_SILVER)
 
 
 def _undeclared(frame: DataFrame, schema: StructType) -> list[str]:

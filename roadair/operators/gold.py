@@ -11,7 +11,12 @@ from roadair.operators.cleansing import (
     clean_air_values,
     clean_traffic_speeds,
 )
+from roadair.operators.frames import day_wise
 from roadair.schemas import CELL_HOUR_KEY
+from roadair.session import materialize
+
+# The most cell keys that are sent to every executor.
+BROADCAST_CELLS = 1_000_000
 
 
 def air_hourly(readings: DataFrame) -> DataFrame:
@@ -44,6 +49,26 @@ def join_feeds(air_silver: DataFrame, traffic_silver: DataFrame) -> DataFrame:
     return join_hourly(air_hourly(air_silver), traffic_silver)
 
 
+def join_stored_feeds(
+    air_silver: DataFrame, traffic_silver: DataFrame, most_cells: int = BROADCAST_CELLS
+) -> DataFrame:
+    """`join_feeds` with smaller shuffles, for stored tables, whose cells are cheap to read first.
+
+    A cell that only one feed covers cannot reach gold. Its rows are dropped before the shuffle if
+    the shared cells are at most `most_cells`, and otherwise by the join itself.
+    """
+    feeds = [air_silver, traffic_silver]
+    air_cells, traffic_cells = (
+        feed.select("station_id", F.lit(side).alias("side")) for side, feed in enumerate(feeds)
+    )
+    in_both = (F.min("side") != F.max("side")).alias("in_both")
+    cells = air_cells.union(traffic_cells).groupBy("station_id").agg(in_both)
+    shared = materialize(cells.where("in_both").select("station_id"))
+    if shared.count() <= most_cells:
+        feeds = [feed.join(F.broadcast(shared), "station_id", "left_semi") for feed in feeds]
+    return day_wise(join_feeds, *feeds)
+
+
 def gold_from_records(
     air_records: DataFrame, traffic_records: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:

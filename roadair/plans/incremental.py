@@ -14,7 +14,7 @@ from roadair.operators import cleansing
 from roadair.operators.cleansing import DEFAULT_RULES, CleaningRules
 from roadair.operators.envelopes import MEASUREMENTS, SEGMENTS, landed_records
 from roadair.operators.frames import day_wise
-from roadair.operators.gold import join_feeds
+from roadair.operators.gold import join_stored_feeds
 from roadair.session import side_by_side
 from roadair.sources.store import DatedTable, Dates, Warehouse
 
@@ -23,14 +23,15 @@ def upsert_air(
     records: DataFrame, table: DatedTable, rules: CleaningRules = DEFAULT_RULES
 ) -> Dates:
     """Merge raw readings into air silver and return the dates that they touch."""
-    return table.merge(cleansing.clean_air(records, rules), cleansing.latest_air)
+    return table.merge(cleansing.clean_air(records, rules), cleansing.latest_air, by="location_id")
 
 
 def upsert_traffic(
     records: DataFrame, table: DatedTable, rules: CleaningRules = DEFAULT_RULES
 ) -> Dates:
     """Merge raw road samples into traffic silver and return the dates that they touch."""
-    return table.merge(cleansing.clean_traffic(records, rules), cleansing.latest_traffic)
+    samples = cleansing.clean_traffic(records, rules)
+    return table.merge(samples, cleansing.latest_traffic, by="station_id")
 
 
 def apply_landed_files(
@@ -47,7 +48,7 @@ def apply_landed_files(
         lambda: upsert_traffic(landed_records(files, SEGMENTS), warehouse.traffic, rules),
     )
     dates = {*air_dates, *traffic_dates} - {None}
-    gold = join_feeds(warehouse.air.read(dates), warehouse.traffic.read(dates))
+    gold = join_stored_feeds(warehouse.air.read(dates), warehouse.traffic.read(dates))
     warehouse.gold.replace_dates(gold, dates)
     log.info("%s: refreshed %d dates", warehouse.gold.path, len(dates))
     return dates

@@ -12,7 +12,7 @@ from roadair.monitoring import counted, log
 from roadair.operators.cleansing import DEFAULT_RULES, CleaningRules, clean_air, clean_traffic
 from roadair.operators.envelopes import MEASUREMENTS, SEGMENTS, landed_records
 from roadair.operators.extras import with_extra_columns
-from roadair.operators.gold import join_feeds
+from roadair.operators.gold import join_stored_feeds
 from roadair.session import side_by_side
 from roadair.sources.landing import Landing, Layout, read_archive
 from roadair.sources.store import PARTITION_COLUMN, DatedTable, Warehouse
@@ -81,8 +81,8 @@ def rebuild_from_records(
 ) -> RebuildReport:
     """Replace silver and gold. Gold is built from the stored silver, so raw rows are read once."""
     air, traffic = rebuild_silver(air_records, traffic_records, warehouse, rules)
-    joined = store_gold(join_feeds(warehouse.air.read(), warehouse.traffic.read()), warehouse.gold)
-    return RebuildReport(air, traffic, joined)
+    gold = join_stored_feeds(warehouse.air.read(), warehouse.traffic.read())
+    return RebuildReport(air, traffic, store_gold(gold, warehouse.gold))
 
 
 def rebuild_from_landing(

@@ -115,11 +115,16 @@ class DatedTable:
         self._write(self._by_date(missing), "append")
         return dates
 
-    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> Dates:
+    def merge(
+        self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], by: str | None = None
+    ) -> Dates:
         """Merge `rows`, whose keys are distinct, into the table and return their dates.
 
         `resolve` gets them together with the stored rows of those dates and leaves one per key.
         Stored columns beyond the declared ones stay, and are null in the new rows.
+
+        `by` names a column of the key with many values. One shuffle into ranges of the date and
+        that column then serves both `resolve` and the gathering of each date's files.
         """
         self.recover()
         if not self.exists():
@@ -128,7 +133,11 @@ class DatedTable:
         dates = dates_of(rows)
         table = self._with_stored_columns(self._existing(dates))
         competing = table.read(dates).unionByName(rows, allowMissingColumns=True)
-        table.rewrite_dates(resolve(competing), dates)
+        if by:
+            winners = resolve(competing.repartitionByRange("date_key", by))
+            table._rewrite_gathered(table._conformed(winners), dates)
+        else:
+            table.rewrite_dates(resolve(competing), dates)
         return dates
 
     def rewrite_dates(self, rows: DataFrame, dates: Dates) -> None:
@@ -137,8 +146,11 @@ class DatedTable:
         Overwriting a subfolder is not atomic, and the stored rows exist nowhere else. So `rows`
         are first written to `_pending`, from where `recover` finishes a rewrite that was stopped.
         """
+        self._rewrite_gathered(self._by_date(rows), dates)
+
+    def _rewrite_gathered(self, rows: DataFrame, dates: Dates) -> None:
         if dates:
-            self._by_date(rows).write.parquet(self._pending("rows"), mode="overwrite")
+            rows.write.parquet(self._pending("rows"), mode="overwrite")
             listed = [day.isoformat() if day else "" for day in dates]
             filesystem.write_list(self.spark, self._pending("dates"), listed)
             self.recover()

@@ -7,7 +7,8 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from roadair.operators.cleansing import clean_air
+from roadair.operators import gold
+from roadair.operators.cleansing import clean_air, clean_traffic
 from roadair.plans import incremental, rebuild
 from roadair.queries import tables as table_queries
 from roadair.schemas import DATE, GOLD, SENSOR_HOUR_KEY, struct
@@ -255,3 +256,24 @@ def test_gold_that_was_never_built_is_an_error(spark, tmp_path):
         read_gold(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         catalog.register_table(warehouse_at(spark, tmp_path).gold)
+
+
+def test_a_merge_gathers_each_date_without_a_second_shuffle(spark, tmp_path, monkeypatch):
+    table = warehouse_at(spark, tmp_path).air
+    rows = [reading(str(sensor), when) for sensor in range(20) for when in (8, 32)]
+    incremental.upsert_air(frame(spark, "air_records", rows[:30]), table)
+    monkeypatch.setattr(DatedTable, "_by_date", lambda *_: pytest.fail("shuffled again"))
+    incremental.upsert_air(frame(spark, "air_records", rows[10:]), table)
+    assert_same_rows(table.read().drop("extras"), clean_air(frame(spark, "air_records", rows)))
+    assert len(data_files(tmp_path)) == 2
+
+
+@pytest.mark.parametrize("most_cells", [0, 1])
+def test_cells_of_one_feed_are_dropped_early_only_while_few_are_shared(spark, capsys, most_cells):
+    air = clean_air(frame(spark, "air_records", [reading("1"), reading("2", lat=0.0)]))
+    traffic = clean_traffic(frame(spark, "traffic_records", [sample(), sample(cell="1.0_1.0")]))
+    joined = gold.join_stored_feeds(air, traffic, most_cells)
+    joined.explain()
+    assert ("LeftSemi" in capsys.readouterr().out) == bool(most_cells)
+    (expected,) = values(gold.join_feeds(air, traffic))
+    assert values(joined) == [expected]
