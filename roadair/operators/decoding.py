@@ -131,7 +131,8 @@ def with_members(record: Column, others: Column) -> Column:
     """A struct and the JSON text of its `other_members`, as one variant object again."""
     declared = F.to_json(record, {"ignoreNullFields": "false"})
     opening = F.concat(F.left(others, F.length(others) - 1), F.lit(","))
-    return as_variant(F.overlay(declared, F.coalesce(opening, F.lit("{")), 1, 1))
+    spliced = as_variant(F.overlay(declared, opening, 1, 1))
+    return F.when(others.isNull(), F.to_variant_object(record)).otherwise(spliced)
 
 
 def json_type(value: Column) -> Column:

@@ -34,6 +34,9 @@ ARCHIVE_ROOT = "landing/"
 # A compressed file is read by one task, so a large day is cut into several.
 ENVELOPES_PER_BUNDLE = 1_000
 
+# Spelling out JSON is slow, so this many tasks may share a day long before its bytes call for it.
+WRITERS_PER_DAY = 32
+
 _BUNDLE_NAME = r"run_date=[^/]+/part-[^/]*\.json(\.gz)?\z"
 _FILE_NAME = r"[^/]*\.json\z"
 
@@ -168,8 +171,9 @@ class Landing:
 
     def append(self, envelopes: DataFrame, kind: Kind) -> None:
         """Add envelopes as bundles: one file a day, or several if the day is too big."""
-        dated = envelopes.withColumn("run_date", _run_date()).hint("rebalance", "run_date")
-        self.append_gathered(dated, kind)
+        writer = F.pmod(F.xxhash64(*kind.header.names), F.lit(WRITERS_PER_DAY))
+        dealt = envelopes.withColumns({"run_date": _run_date(), "_writer": writer})
+        self.append_gathered(dealt.hint("rebalance", "run_date", "_writer").drop("_writer"), kind)
 
     def append_gathered(self, envelopes: DataFrame, kind: Kind) -> None:
         """`append` without its shuffle, for envelopes of which each task holds only a few days."""

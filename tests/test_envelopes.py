@@ -8,7 +8,7 @@ from multiprocessing import get_context
 
 from pyspark.sql import functions as F
 
-from roadair.operators import landing_checks
+from roadair.operators import decoding, landing_checks
 from roadair.operators.envelopes import MEASUREMENTS, SEGMENTS, landed_records, unwrap, wrap
 from roadair.operators.extras import with_extra_columns
 from roadair.plans import rebuild
@@ -229,3 +229,21 @@ def test_replayed_records_take_a_fraction_of_their_json_on_disk(spark, tmp_path)
 
     bundle.with_name("part-plain.json").write_bytes(gzip.decompress(bundle.read_bytes()))
     assert landed_records(landing.read(), MEASUREMENTS).count() == 2 * len(rows)
+
+
+def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [reading(run_ts=f"20240101T{n:06d}") for n in range(90)]
+    landing = Landing(own, str(tmp_path))
+    landing.append(wrap(frame(own, "air_records", rows), MEASUREMENTS), MEASUREMENTS)
+    assert len(data_files(tmp_path)) > 4
+    assert landing.bundles(MEASUREMENTS).count() == len(rows)
+
+
+def test_a_record_lands_alike_with_and_without_added_members(spark):
+    numbers = {"a": INF, "b": -INF, "c": NAN, "d": 0.1 + 0.2, "e": 1e300, "f": 10.0, "g": None}
+    record = F.struct(*(F.lit(value).cast("double").alias(name) for name, value in numbers.items()))
+    both = (decoding.with_members(record, F.lit(text).cast("string")) for text in (None, '{"x":1}'))
+    bare, extended = map(json.loads, spark.range(1).select(*map(F.to_json, both)).first())
+    assert bare | {"x": 1} == extended
