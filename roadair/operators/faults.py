@@ -12,11 +12,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadair.functions import times
 from roadair.operators.frames import (
+    day_wise,
     first_that_applies,
     in_overlapping_blocks,
     with_group_aggregates,
@@ -56,15 +57,17 @@ def flag_faults(air_silver: DataFrame, rules: FaultRules = FaultRules()) -> Data
     `expected_pm25` is what the sensor would usually show, given its neighbours. A sensor without
     neighbours has none and cannot be seen to drift; its other faults are still found.
     """
-    readings = materialize(_against_own_hours(_against_neighbours(air_silver, rules), rules))
-    with_norms = readings.join(_daily_norms(readings, rules), ["location_id", "date_key"])
+    compared = _against_own_hours(_against_neighbours(air_silver, rules), rules)
+    readings = materialize(_with_day_medians(compared, rules))
+    days = _daily_norms(readings, rules)
+    with_norms = readings.drop("day_step", "day_offset").join(days, ["location_id", "date_key"])
 
     least_spike = F.greatest(
         rules.spike_steps * F.col("usual_step"), F.lit(math.log(rules.spike_factor))
     )
     expected = F.col("city_level") + F.coalesce("usual_offset", "day_offset", F.lit(0.0))
     # The neighbours must not share the jump. Without any, both adjacent hours must show it.
-    beyond_neighbours = F.signum("jump") * (F.col("level") - expected) > least_spike
+    beyond_neighbours = F.signum("jump") * (_level() - expected) > least_spike
     confirmed = F.coalesce(beyond_neighbours, F.col("enclosed"))
     fault = first_that_applies(
         {
@@ -76,19 +79,23 @@ def flag_faults(air_silver: DataFrame, rules: FaultRules = FaultRules()) -> Data
     return with_norms.select(*_KEPT, F.expm1(expected).alias("expected_pm25"), fault.alias("fault"))
 
 
+def _level() -> Column:
+    """A reading as a logarithm, which costs less to work out again than to shuffle."""
+    return F.log1p("value")
+
+
 def _against_neighbours(air_silver: DataFrame, rules: FaultRules) -> DataFrame:
-    """Readings as a log `level`, with the median `city_level` of their hour."""
-    readings = air_silver.select(
-        *_KEPT,
-        F.log1p("value").alias("level"),
-        F.lower(F.trim("city")).alias("city"),
-        times.clock_hour_of_keys().alias("clock_hour"),
-    )
+    """Readings with the median `city_level` of their hour."""
+    readings = air_silver.select(*_KEPT, F.lower(F.trim("city")).alias("city"))
     # Two ranks either side of the middle give the true median of an even number of sensors.
-    middle = F.percentile_approx("level", [0.499, 0.501])
+    middle = F.percentile_approx(_level(), [0.499, 0.501])
     city_level = F.when(F.count("city") >= rules.least_sensors, (middle[0] + middle[1]) / 2)
-    return with_group_aggregates(
-        materialize(readings), ["city", "clock_hour"], {"city_level": city_level}, ["location_id"]
+    city_hour = ["city", "date_key", "hour"]
+    return day_wise(
+        lambda rows: with_group_aggregates(
+            rows, city_hour, {"city_level": city_level}, ["location_id"]
+        ),
+        materialize(readings),
     )
 
 
@@ -96,6 +103,9 @@ def _against_own_hours(readings: DataFrame, rules: FaultRules) -> DataFrame:
     """Add `stuck`, the `step` from the hour before and the `jump` beyond the hours around."""
     reach = max(2, rules.stuck_hours - 1)
     level, hour = F.col("level"), F.col("clock_hour")
+    blocks = in_overlapping_blocks(
+        readings, times.clock_hour_of_keys(), times.HOURS_PER_WEEK, reach, reach
+    )
     series = Window.partitionBy("location_id", "block").orderBy(hour)
     lately = series.rangeBetween(1 - rules.stuck_hours, 0)
     flat = (F.count("*").over(lately) >= rules.stuck_readings) & (
@@ -107,21 +117,32 @@ def _against_own_hours(readings: DataFrame, rules: FaultRules) -> DataFrame:
     jump = F.when(above > 0, above).when(below < 0, below)
     both = before.isNotNull() & after.isNotNull()
     return (
-        in_overlapping_blocks(readings, hour, times.HOURS_PER_WEEK, reach, reach)
+        blocks.repartition("location_id", "block")
+        .withColumns({"level": _level(), "clock_hour": times.clock_hour_of_keys()})
         .withColumns({"flat": flat, "step": F.abs(level - before), "jump": jump, "enclosed": both})
         .withColumn("stuck", F.bool_or("flat").over(series.rangeBetween(0, rules.stuck_hours - 1)))
         .where("at_home")
-        .drop("block", "at_home", "flat", "city", "clock_hour")
+        .drop("at_home", "flat", "city", "clock_hour", "level")
     )
 
 
+def _with_day_medians(readings: DataFrame, rules: FaultRules) -> DataFrame:
+    """Add `day_step` and `day_offset`. A day lies within one `block`, so nothing is shuffled."""
+    day = Window.partitionBy("location_id", "block", "date_key")
+    working = ~F.col("stuck")
+    offset = F.when(working, _level() - F.col("city_level"))
+    covered = F.count(offset).over(day) >= rules.least_daily_readings
+    medians = {
+        "day_step": F.percentile(F.when(working, F.col("step")), 0.5).over(day),
+        "day_offset": F.when(covered, F.percentile(offset, 0.5).over(day)),
+    }
+    return readings.withColumns(medians).drop("block", "step")
+
+
 def _daily_norms(readings: DataFrame, rules: FaultRules) -> DataFrame:
     """Per sensor and day: `usual_step`, `usual_offset`, `day_offset` and `drifting`."""
-    working = ~F.col("stuck")
-    offset = F.when(working, F.col("level") - F.col("city_level"))
     days = readings.groupBy("location_id", "date_key").agg(
-        F.median(F.when(working, F.col("step"))).alias("day_step"),
-        F.when(F.count(offset) >= rules.least_daily_readings, F.median(offset)).alias("day_offset"),
+        *(F.max(name).alias(name) for name in ("day_step", "day_offset"))
     )
 
     # A sensor has one row a day here, so its window is as short as the calendar.

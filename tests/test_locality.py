@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from roadair.operators import cleansing, frames
+from roadair.operators import cleansing, faults, frames
 from roadair.plans.incremental import with_change
 from roadair.schemas import INT, SENSOR_HOUR_KEY, struct
 from tests.rows import frame, reading, values
@@ -38,3 +38,8 @@ def test_any_hour_is_a_day_wise_key_of_its_own(spark):
     rows = frame(spark, struct(hour=INT), [{"hour": hour} for hour in [None, *hours]])
     assert values(frames.day_wise(lambda all_: all_.distinct(), rows.union(rows))) == [None, *hours]
     assert values(frames.day_wise(lambda a, b: a.join(b, "hour"), rows, rows)) == hours
+
+
+def test_a_sensor_day_stays_together_when_set_against_its_city(uncoalesced):
+    compared = faults._against_neighbours(one_sensor_day(uncoalesced), faults.FaultRules())
+    assert rows_per_task(compared) == [24]
