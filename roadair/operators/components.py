@@ -21,8 +21,9 @@ from roadair.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The most edges that a task holds in memory at a time.
+# The most edges, and the most bytes of them, that a task holds in memory at a time.
 EDGES_PER_CHUNK = 2_000_000
+BYTES_PER_CHUNK = 16 << 20
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -70,36 +71,36 @@ def _connect_locally(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataF
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], most_rows: int) -> Iterator[pa.Table]:
-    held, held_rows = [], 0
+    held, held_rows, held_bytes = [], 0, 0
     for batch in batches:
         for offset in range(0, len(batch), most_rows):
             piece = batch.slice(offset, most_rows)
-            if held_rows + len(piece) > most_rows:
+            full = held_rows + len(piece) > most_rows or held_bytes + piece.nbytes > BYTES_PER_CHUNK
+            if held and full:
                 yield pa.Table.from_batches(held)
-                held, held_rows = [], 0
+                held, held_rows, held_bytes = [], 0, 0
             held.append(piece)
             held_rows += len(piece)
+            held_bytes += piece.nbytes
     if held:
         yield pa.Table.from_batches(held)
 
 
 def _connect(edges: pa.Table) -> pa.RecordBatch:
     """Number the nodes by priority, then hook trees together until no edge spans two."""
-    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks)
-    priorities = np.concatenate([edges["priority_a"], edges["priority_b"]])
+    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+    codes = ends.indices.to_numpy()
+    priorities = np.empty(len(ends.dictionary), dtype=np.int64)
+    priorities[codes] = np.concatenate([edges["priority_a"], edges["priority_b"]])
     by_priority = np.argsort(priorities)
-    nodes = ends.take(by_priority).dictionary_encode()
-    numbers = np.empty(len(ends), dtype=np.int64)
-    numbers[by_priority] = nodes.indices
-    node_priorities = np.empty(len(nodes.dictionary), dtype=np.int64)
-    node_priorities[numbers] = priorities
-
-    a, b = np.split(numbers, 2)
-    root = np.arange(len(nodes.dictionary))
+    nodes, priorities = ends.dictionary.take(by_priority), priorities[by_priority]
+
+    a, b = np.split(np.argsort(by_priority)[codes], 2)
+    root = np.arange(len(nodes))
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(root, root[root]):
             root = root[root]
-    columns = [nodes.dictionary, nodes.dictionary.take(root), pa.array(node_priorities[root])]
+    columns = [nodes, nodes.take(root), pa.array(priorities[root])]
     return pa.record_batch(columns, names=["node", "root", "priority"])

@@ -168,7 +168,9 @@ def hotspot_events(air_hourly: DataFrame, above_aqi: float = POLLUTED_AQI) -> Da
     edges = (
         looked_at.join(spots.select(F.col("node").alias("b"), *axes), axes)
         .withColumn("tile", F.xxhash64(*(F.floor(F.col(axis) / _TILE) for axis in axes)))
+        .select("a", "b", "tile")
         .hint("rebalance", "tile")
+        .sortWithinPartitions("tile")
     )
 
     origin = F.min(F.struct("first_hour", "station_id"))

@@ -79,7 +79,7 @@ def congested_corridors(segments: DataFrame, congestion: float = JAM_CONGESTION)
         junction(2).alias("b"),
         F.xxhash64(F.rint("lat1"), F.rint("lon1")).alias("tile"),
     )
-    junctions = connected_components(jammed.hint("rebalance", "tile"))
+    junctions = connected_components(jammed.hint("rebalance", "tile").sortWithinPartitions("tile"))
     members = jammed.join(junctions, F.col("a") == F.col("node")).select("segment_id", "component")
     return with_group_aggregates(
         materialize(members),

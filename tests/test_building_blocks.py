@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,3 +90,11 @@ def test_components_of_long_chains_and_hubs_take_few_passes(spark, monkeypatch):
     spans = [(0, 3001), (5000, 6000), (7000, 7050), (9000, 9001)]
     assert sorted(members.values()) == [list(range(*span)) for span in spans]
     assert 2 < len(passes) <= 12
+
+
+def test_a_task_holds_few_edges_at_a_time_if_their_names_are_long():
+    names = pa.array([f"{n:0100d}" for n in range(10_000)])
+    batches = [pa.record_batch({"a": names, "b": names})] * 50
+    chunks = list(components._chunks(iter(batches), components.EDGES_PER_CHUNK))
+    assert sum(map(len, chunks)) == 500_000
+    assert max(map(len, chunks)) * 200 <= 16 << 20
