@@ -72,10 +72,6 @@ def _run_date() -> Column:
     return F.when(digits != "", digits).otherwise("unknown")
 
 
-def _as_json(record: Column) -> Column:
-    return F.to_json(record)
-
-
 def archived_files(archive: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """The files of an archive, batch or stream. Their paths begin with `ARCHIVE_ROOT`."""
     kind = layout.kind_of(F.col("path"), _FILE_NAME, ARCHIVE_ROOT)
@@ -131,17 +127,17 @@ class Landing:
         """The bundles in the form of `uploads`: one envelope for each area and `run_ts`.
 
         Replayed records belong to no area. Those with the same header share a file, in whose name
-        a hash of the header stands for the area.
+        a hash of the header stands for the area. Records are copied as text, without decoding.
         """
         header = kind.header.names
-        texts = F.transform(kind.name, _as_json).alias("json")
+        texts = F.col(kind.name).alias("json")
         records = F.flatten(F.sort_array(F.collect_list(F.struct("envelope_id", texts)))["json"])
         if kind is LOCATIONS:
             records = F.array_distinct(records)
         opening = F.to_json(F.struct(*header), {"ignoreNullFields": "false"})
         opening = F.concat(F.left(opening, F.length(opening) - 1), F.lit(f',"{kind.name}":['))
         return (
-            self._bundles(kind, T.VariantType(), ("*",))
+            self._bundles(kind, schemas.STRING, ("*",))
             .groupBy(F.coalesce("area_id", F.xxhash64(*header)).alias("area_id"), *header)
             .agg(
                 F.max("modified_at").alias("modified_at"),

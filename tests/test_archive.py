@@ -111,3 +111,13 @@ def test_the_winners_added_members_reach_silver_through_refresh_and_merge(spark,
         ("traffic", "51.51_-0.13", 8, None, None),
         ("traffic", "51.51_-0.13", 9, "lanes", "[1,2.5]"),
     ]
+
+
+def test_bundled_records_are_archived_letter_for_letter(spark, tmp_path):
+    records = '[{"value":1.50,"city":"Žel \\"x\\"","qa":{"z":[1,null],"a":1E2}},{}]'
+    opening = '{"envelope_id":"1","area_id":1,"run_ts":"20240101T000000","measurements":'
+    bundle = {"air/measurements/run_date=20240101/part-0.json": opening + records + "}"}
+    files = Landing(spark, write_files(tmp_path, bundle)).run_files(MEASUREMENTS)
+    assert values(files, "content") == [
+        '{"run_ts":"20240101T000000","city":null,"measurements":' + records + "}"
+    ]
