@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadair.operators import cleansing, faults, frames
 from roadair.plans.incremental import with_change
 from roadair.schemas import INT, SENSOR_HOUR_KEY, struct
-from tests.rows import frame, reading, values
+from tests.rows import frame, reading, sample, values
 
 
 @pytest.fixture
@@ -43,3 +43,8 @@ def test_any_hour_is_a_day_wise_key_of_its_own(spark):
 def test_a_sensor_day_stays_together_when_set_against_its_city(uncoalesced):
     compared = faults._against_neighbours(one_sensor_day(uncoalesced), faults.FaultRules())
     assert rows_per_task(compared) == [24]
+
+
+def test_a_cell_day_stays_together_when_cleaned(uncoalesced):
+    samples = frame(uncoalesced, "traffic_records", map(sample, range(24)))
+    assert rows_per_task(cleansing.clean_traffic(samples)) == [24]
