@@ -20,6 +20,10 @@ WORK_FOLDER_NAME = "roadair-work"
 RUNTIME_DEFAULTS = {
     # Most jobs begin with the same cleaning stages; this lets them share the compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Spark sizes tasks by compressed bytes, and a task sorts all of its rows. In memory, readings
+    # take some 40 times their size in Parquet and over 10 times their size in a shuffle.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 STARTUP_DEFAULTS = {

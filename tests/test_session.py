@@ -1,8 +1,12 @@
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from roadair import session
+from roadair.sources.inputs import read_input
 
 
 def stub_session(master: str, setting: str | None):
@@ -41,3 +45,13 @@ def test_a_failure_among_concurrent_actions_is_raised(spark):
     assert session.side_by_side(spark, spark.range(3).count, lambda: "done") == [3, "done"]
     with pytest.raises(ZeroDivisionError):
         session.side_by_side(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_tasks_stay_small_however_few_the_cores(spark, tmp_path):
+    forty_megabytes = pa.table({"x": np.random.default_rng(4).random(5_000_000)})
+    pq.write_table(forty_megabytes, tmp_path / "large.parquet", row_group_size=100_000)
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.minPartitionNum", "1")
+    rows = read_input(own, str(tmp_path), "large")
+    assert rows.rdd.getNumPartitions() >= 3
+    assert rows.hint("rebalance", "x").rdd.getNumPartitions() >= 3
