@@ -49,6 +49,9 @@ class CleaningRules:
 
 DEFAULT_RULES = CleaningRules()
 
+# Moves rows between tasks without changing them, such as to the tasks that will store them.
+Gather = Callable[[DataFrame], DataFrame]
+
 
 def air_time(text: Column, rules: CleaningRules = DEFAULT_RULES) -> Column:
     """The instant of a reading, or null if its text is not acceptable."""
@@ -129,9 +132,16 @@ def latest_air(readings: DataFrame) -> DataFrame:
     )
 
 
-def clean_air(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Air silver: one valid reading per sensor and hour, with its index and cell."""
+def clean_air(
+    records: DataFrame, rules: CleaningRules = DEFAULT_RULES, gather: Gather | None = None
+) -> DataFrame:
+    """Air silver: one valid reading per sensor and hour, with its index and cell.
+
+    `gather` gets the winners without the columns that cost less to derive than to shuffle.
+    """
     winners = latest_air(valid_air(records, rules).drop("date_utc", "date_local"))
+    if gather:
+        winners = _derive(gather(winners.drop("hour")), _air_columns(rules), "hour")
     return _declared_first(with_air_indices(winners, rules), AIR_SILVER)
 
 
@@ -196,9 +206,14 @@ def _latest_traffic(samples: DataFrame) -> DataFrame:
     return _latest(samples, CELL_HOUR_KEY, TRAFFIC_PRECEDENCE, TRAFFIC_SILVER)
 
 
-def clean_traffic(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Traffic silver: one valid sample per cell and hour, with its congestion index."""
-    return _clean_traffic(records, rules, latest_traffic)
+def clean_traffic(
+    records: DataFrame, rules: CleaningRules = DEFAULT_RULES, gather: Gather | None = None
+) -> DataFrame:
+    """Traffic silver: one valid sample per cell and hour, with its congestion index.
+
+    `gather` gets the winners without the columns that cost less to derive than to shuffle.
+    """
+    return _clean_traffic(records, rules, latest_traffic, gather)
 
 
 def clean_traffic_speeds(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -211,9 +226,14 @@ def clean_traffic_speeds(records: DataFrame, rules: CleaningRules = DEFAULT_RULE
 
 
 def _clean_traffic(
-    records: DataFrame, rules: CleaningRules, latest: Callable[[DataFrame], DataFrame]
+    records: DataFrame,
+    rules: CleaningRules,
+    latest: Callable[[DataFrame], DataFrame],
+    gather: Gather | None = None,
 ) -> DataFrame:
     winners = latest(parse_traffic(_usable_traffic(records, rules)))
+    if gather:
+        winners = gather(winners)
     return _declared_first(_with_traffic_indices(winners, rules), TRAFFIC_SILVER)
 
 

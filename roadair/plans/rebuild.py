@@ -9,15 +9,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from roadair.monitoring import counted, log
-from roadair.operators.cleansing import DEFAULT_RULES, CleaningRules, clean_air, clean_traffic
+from roadair.operators.cleansing import (
+    DEFAULT_RULES,
+    CleaningRules,
+    Gather,
+    clean_air,
+    clean_traffic,
+)
 from roadair.operators.envelopes import MEASUREMENTS, SEGMENTS, landed_records
 from roadair.operators.extras import with_extra_columns
 from roadair.operators.gold import join_stored_feeds
 from roadair.session import side_by_side
 from roadair.sources.landing import Landing, Layout, read_archive
-from roadair.sources.store import PARTITION_COLUMN, DatedTable, Warehouse
+from roadair.sources.store import PARTITION_COLUMN, DatedTable, Warehouse, gather_dates
 
-Cleaner = Callable[[DataFrame, CleaningRules], DataFrame]
+Cleaner = Callable[[DataFrame, CleaningRules, Gather], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -46,7 +52,7 @@ def store_silver(
 ) -> CleaningReport:
     """Replace a silver table with the cleaned `records`, counting them on the way."""
     raw = counted(records)
-    kept = table.replace(clean(raw.frame, rules))
+    kept = table.replace_gathered(clean(raw.frame, rules, gather_dates))
     report = CleaningReport(raw.value(), kept)
     log.info("%s: read %d rows, kept %d, removed %d", table.path, report.read, kept, report.removed)
     return report

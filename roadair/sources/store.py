@@ -54,6 +54,11 @@ def dates_of(rows: DataFrame) -> set[date | None]:
     return _parse_dates(rows.agg(_distinct_dates()).first()[0])
 
 
+def gather_dates(rows: DataFrame) -> DataFrame:
+    """Gather each date for few, large files. Spark splits a date that is too big for a task."""
+    return rows.hint("rebalance", "date_key")
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """A table with one subfolder per `date_key`, so that a change rewrites only its dates.
@@ -91,7 +96,11 @@ class DatedTable:
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table and return the number of rows written."""
-        written = counted(self._by_date(rows))
+        return self.replace_gathered(self._by_date(rows))
+
+    def replace_gathered(self, rows: DataFrame) -> int:
+        """`replace` without its shuffle, for rows that have been through `gather_dates`."""
+        written = counted(self._conformed(rows))
         self._write(written.frame, "overwrite")
         if not (row_count := written.value()):
             self._write_empty(None)
@@ -193,8 +202,7 @@ class DatedTable:
         return _parse_dates(written.value())
 
     def _by_date(self, rows: DataFrame) -> DataFrame:
-        """Gather each date for few, large files. Spark splits a date that is too big for a task."""
-        return self._conformed(rows).hint("rebalance", "date_key")
+        return gather_dates(self._conformed(rows))
 
     def _write(self, rows: DataFrame, mode: str, scope: str = "static") -> None:
         writer = filesystem.isolated(rows.withColumn(PARTITION_COLUMN, F.col("date_key")).write)

@@ -277,3 +277,28 @@ def test_cells_of_one_feed_are_dropped_early_only_while_few_are_shared(spark, ca
     assert ("LeftSemi" in capsys.readouterr().out) == bool(most_cells)
     (expected,) = values(gold.join_feeds(air, traffic))
     assert values(joined) == [expected]
+
+
+@pytest.mark.parametrize(
+    ("feed", "clean", "record", "derived"),
+    [
+        ("air", clean_air, reading(), {"hour", "aqi", "station_id"}),
+        ("traffic", clean_traffic, sample(), {"congestion_index", "is_rush_hour"}),
+    ],
+)
+def test_derived_columns_are_not_shuffled_on_the_way_to_silver(
+    spark, tmp_path, monkeypatch, capsys, feed, clean, record, derived
+):
+    write = DatedTable._write
+
+    def explained(table, rows, mode):
+        rows.explain("formatted")
+        write(table, rows, mode)
+
+    monkeypatch.setattr(DatedTable, "_write", explained)
+    records = frame(spark, f"{feed}_records", [record])
+    table = getattr(warehouse_at(spark, tmp_path), feed)
+    rebuild.store_silver(records, clean, table)
+    _, by_date = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert not derived & set(re.findall(r"(\w+)#", by_date))
+    assert_same_rows(table.read().drop("extras"), clean(records))
