@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import tempfile
 import uuid
@@ -26,6 +27,10 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
+# This much of a stored feed is up to a million records, or some 300 MB in a sort.
+FEED_BYTES_PER_TASK = 8 * 2**20
+SHUFFLE_BYTES_PER_TASK = 16 * 2**20
+
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -55,6 +60,33 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def fit_tasks(spark: SparkSession, feed_bytes: int) -> None:
+    """Give the session's scans and shuffles enough tasks for a feed of this stored size.
+
+    With a fixed number of tasks, each one's share of the rows would grow with the feed. The
+    numbers are only ever raised. Spark merges the shuffle partitions that turn out small, and is
+    kept from merging them back into large ones.
+    """
+    apply_defaults(spark)
+    tasks = math.ceil(feed_bytes / FEED_BYTES_PER_TASK)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    unless_set = {
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+    }
+    for key, default in unless_set.items():
+        if tasks > int(spark.conf.get(key, None) or default):
+            spark.conf.set(key, tasks)
+            _limit_merging(spark)
+
+
+def _limit_merging(spark: SparkSession) -> None:
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    to_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if to_bytes(spark.conf.get(key)) > SHUFFLE_BYTES_PER_TASK:
+        spark.conf.set(key, SHUFFLE_BYTES_PER_TASK)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: `spark.checkpoint.dir`.
 

@@ -33,6 +33,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or ()]
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in all files and folders that match a pattern; 0 if there are none."""
+    system, path = _resolve(spark, pattern)
+    matches = system.globStatus(path) or ()
+    return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """`location` as an absolute path with its scheme."""
     system, path = _resolve(spark, location)

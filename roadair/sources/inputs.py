@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadair.session import apply_defaults
+from roadair.session import apply_defaults, fit_tasks
 from roadair.sources import filesystem
 
+# The tables that grow with every run, and whose rows are sorted to find the latest.
+FEED_TABLES = ("air_records", "traffic_records", "air_pages", "flow_responses")
+
 
 def input_path(folder: str, name: str) -> str:
     """Where the table `name` lies."""
@@ -14,9 +17,12 @@ def input_path(folder: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table."""
+    """Read a table. A feed gets more tasks as it grows, instead of larger ones."""
     apply_defaults(spark)
-    return spark.read.parquet(input_path(folder, name))
+    path = input_path(folder, name)
+    if name in FEED_TABLES:
+        fit_tasks(spark, filesystem.size(spark, path))
+    return spark.read.parquet(path)
 
 
 def stream_input(
