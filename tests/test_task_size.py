@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadair import session
 from roadair.operators import cleansing, frames
-from roadair.queries import cleaning
+from roadair.queries import cleaning, health
 from roadair.sources import filesystem
 from tests.rows import frame, reading, values
 
@@ -13,6 +13,7 @@ SENSORS, HOURS, FILES = 40, 24, 8
 
 QUERIES = [
     cleaning.clean_air,
+    health.sensor_fault_detection,
 ]
 
 MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
