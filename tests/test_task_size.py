@@ -14,6 +14,7 @@ SENSORS, HOURS, FILES = 40, 24, 8
 QUERIES = [
     cleaning.clean_air,
     health.sensor_fault_detection,
+    health.sensor_history,
 ]
 
 MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
