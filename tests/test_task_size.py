@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadair import session
 from roadair.operators import cleansing, frames
-from roadair.queries import cleaning, health
+from roadair.queries import cleaning, health, streams
 from roadair.sources import filesystem
 from tests.rows import frame, reading, values
 
@@ -15,6 +15,7 @@ QUERIES = [
     cleaning.clean_air,
     health.sensor_fault_detection,
     health.sensor_history,
+    streams.stream_clean_air,
 ]
 
 MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
