@@ -16,6 +16,7 @@ QUERIES = [
     health.sensor_fault_detection,
     health.sensor_history,
     streams.stream_clean_air,
+    health.sensor_calibration,
 ]
 
 MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
