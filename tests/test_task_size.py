@@ -17,6 +17,7 @@ QUERIES = [
     health.sensor_history,
     streams.stream_clean_air,
     health.sensor_calibration,
+    cleaning.air_dedup,
 ]
 
 MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
