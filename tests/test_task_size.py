@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadair import session
 from roadair.operators import cleansing, frames
-from roadair.queries import cleaning, health, streams
+from roadair.queries import cleaning, health, joins, streams
 from roadair.sources import filesystem
 from tests.rows import frame, reading, values
 
@@ -18,6 +18,7 @@ QUERIES = [
     streams.stream_clean_air,
     health.sensor_calibration,
     cleaning.air_dedup,
+    joins.air_hourly,
 ]
 
 MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
