@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadair import session
 from roadair.operators import cleansing, frames
-from roadair.queries import cleaning, health, joins, modelling, streams
+from roadair.queries import cleaning, conditions, health, joins, modelling, streams
 from roadair.sources import filesystem
 from tests.rows import frame, reading, values
 
@@ -20,6 +20,7 @@ QUERIES = [
     cleaning.air_dedup,
     joins.air_hourly,
     modelling.cell_profile_clusters,
+    conditions.hourly_gap_fill,
 ]
 
 MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
