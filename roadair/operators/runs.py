@@ -104,8 +104,11 @@ def assemble_air_runs(areas: DataFrame, sites: DataFrame, air_pages: DataFrame)
         declared = F.struct(*stamp, *(result[name].alias(name) for name in MEASUREMENT.names))
         return decoding.with_members(declared, result[EXTRAS])
 
-    filled = responses.fetched_pages(pages.where(F.array_size("results") > 0), landing)
-    sizes = filled.select(*RUN_KEY, "location_id", F.array_size("results").alias("records"))
+    with_results = pages.where(F.array_size("results") > 0)
+    # Counted after the join, the results would all be shuffled a second time.
+    counts = with_results.withColumn("records", F.array_size("results")).drop("results")
+    sizes = responses.fetched_pages(counts, landing).select(*responses.FETCH_KEY, "records")
+    filled = responses.fetched_pages(with_results, landing)
     records = F.transform("results", stamped).alias(MEASUREMENTS.name)
     measurements = filled.select(*_identity("location_id", "page"), "city", records)
     silent = outcomes.where((F.col("outcome") == OK) & ~F.col("has_results"))

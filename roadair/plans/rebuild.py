@@ -19,7 +19,8 @@ from roadair.operators.cleansing import (
 from roadair.operators.envelopes import MEASUREMENTS, SEGMENTS, landed_records
 from roadair.operators.extras import with_extra_columns
 from roadair.operators.gold import join_stored_feeds
-from roadair.session import side_by_side
+from roadair.session import fit_tasks, side_by_side
+from roadair.sources import filesystem
 from roadair.sources.landing import Landing, Layout, read_archive
 from roadair.sources.store import PARTITION_COLUMN, DatedTable, Warehouse, gather_dates
 
@@ -120,6 +121,7 @@ def rebuild_tables(
     infer_fields: bool = False,
 ) -> RebuildReport:
     """Replace the tables under `silver` and `gold` from a landing folder, an archive or both."""
+    fit_tasks(spark, sum(filesystem.size(spark, path) for path in (landing, archive) if path))
     sources = [Landing(spark, landing, layout).read()] if landing else []
     if archive:
         sources.append(read_archive(spark, archive, layout))

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import re
 from itertools import count
 
 import pytest
@@ -191,3 +192,15 @@ def test_a_huge_city_gets_one_manifest(spark, captured):
     pages = frame(spark, "air_pages", [page(1, 1)])
     manifests = runs.assemble_air_runs(captured[0], sites, pages).manifests
     assert values(manifests, "locations.id") == [list(range(3500))]
+
+
+def test_records_are_counted_without_shuffling_them(spark, capsys):
+    air = runs.assemble_air_runs(
+        frame(spark, "areas", [{"area_id": 1, "city": "Ashby"}]),
+        frame(spark, "sites", [{"id": 1, "city": "Ashby"}]),
+        frame(spark, "air_pages", [page(1, 1, size=2), page(1, 2, size=1), page(1, 3, size=2)]),
+    )
+    air.sizes.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\bresults#", columns) for columns in shuffled)
+    assert values(air.sizes, "location_id", "records") == [(1, 1), (1, 2)]
