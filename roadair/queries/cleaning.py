@@ -58,7 +58,7 @@ def air_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def clean_air(spark: SparkSession, folder: str) -> DataFrame:
     """Store air silver, one valid reading per sensor and hour, and return it as read back."""
     table = store.air_silver_table(spark, work_folder(spark, "silver"))
-    store_silver(Dataset(spark, folder)["air_records"], cleansing.clean_air, table)
+    store_silver(Dataset(spark, folder).to_clean("air_records"), cleansing.clean_air, table)
     return table.read().drop("run_ts", EXTRAS)
 
 
@@ -100,7 +100,7 @@ def traffic_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def clean_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Store traffic silver, one valid sample per cell and hour, and return it as read back."""
     table = store.traffic_silver_table(spark, work_folder(spark, "silver"))
-    store_silver(Dataset(spark, folder)["traffic_records"], cleansing.clean_traffic, table)
+    store_silver(Dataset(spark, folder).to_clean("traffic_records"), cleansing.clean_traffic, table)
     return table.read().drop("run_ts", EXTRAS)
 
 

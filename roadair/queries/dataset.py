@@ -11,7 +11,7 @@ from roadair.operators import cleansing
 from roadair.operators.gold import air_hourly, gold_from_records
 from roadair.plans.rebuild import store_gold
 from roadair.session import work_folder
-from roadair.sources.inputs import input_path, read_input, stream_input
+from roadair.sources.inputs import input_path, read_evenly, read_input, stream_input
 from roadair.sources.landing import read_archive
 from roadair.sources.store import gold_table
 
@@ -26,6 +26,13 @@ class Dataset:
     def __getitem__(self, name: str) -> DataFrame:
         return read_input(self.spark, self.folder, name)
 
+    def to_clean(self, name: str) -> DataFrame:
+        """A feed in tasks that are small enough for cleaning to sort."""
+        return read_evenly(self.spark, self.folder, name)
+
+    def feeds_to_clean(self) -> tuple[DataFrame, DataFrame]:
+        return self.to_clean("air_records"), self.to_clean("traffic_records")
+
     def stream(self, name: str) -> DataFrame:
         return stream_input(self.spark, self.folder, name)
 
@@ -39,7 +46,7 @@ class Dataset:
         return cleansing.valid_traffic(self["traffic_records"])
 
     def air_silver(self) -> DataFrame:
-        return cleansing.clean_air(self["air_records"])
+        return cleansing.clean_air(self.to_clean("air_records"))
 
     def air_values(self) -> DataFrame:
         return cleansing.clean_air_values(self["air_records"])

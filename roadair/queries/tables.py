@@ -41,7 +41,7 @@ def _new_warehouse(spark: SparkSession) -> store.Warehouse:
 def parquet_overwrite_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Replace silver and gold from the record tables, and count each table's rows by date."""
     data, warehouse = Dataset(spark, folder), _new_warehouse(spark)
-    rebuild.rebuild_from_records(data["air_records"], data["traffic_records"], warehouse)
+    rebuild.rebuild_from_records(*data.feeds_to_clean(), warehouse)
     return warehouse.rows_by_date()
 
 
@@ -105,7 +105,7 @@ def collect_to_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def air_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the landed readings into stored air silver, and mark what that did to each row."""
     data, table = Dataset(spark, folder), _new_warehouse(spark).air
-    rebuild.store_silver(data["air_records"], clean_air, table)
+    rebuild.store_silver(data.to_clean("air_records"), clean_air, table)
     before = materialize(table.read().drop(*_PROVENANCE))
     incremental.upsert_air(landed_records(data.landed_files(), MEASUREMENTS), table)
     return incremental.with_change(before, table.read().drop(*_PROVENANCE), SENSOR_HOUR_KEY)
@@ -114,6 +114,6 @@ def air_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the landed files to stored silver and gold date by date, and return gold."""
     data, warehouse = Dataset(spark, folder), _new_warehouse(spark)
-    rebuild.rebuild_from_records(data["air_records"], data["traffic_records"], warehouse)
+    rebuild.rebuild_from_records(*data.feeds_to_clean(), warehouse)
     incremental.apply_landed_files(data.landed_files(), warehouse)
     return warehouse.gold.read()

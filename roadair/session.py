@@ -31,6 +31,9 @@ RUNTIME_DEFAULTS = {
 FEED_BYTES_PER_TASK = 8 * 2**20
 SHUFFLE_BYTES_PER_TASK = 16 * 2**20
 
+# A task's share of a feed that has to be dealt out by rows.
+RECORDS_PER_TASK = 2**19
+
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadair.session import apply_defaults, fit_tasks
+from roadair import session
 from roadair.sources import filesystem
 
 # The tables that grow with every run, and whose rows are sorted to find the latest.
 FEED_TABLES = ("air_records", "traffic_records", "air_pages", "flow_responses")
 
+# A scan task may hold this many shares, some 600 MB in a sort, before a shuffle is worth its cost.
+TOLERATED_SHARES = 4
+
+# A share is made of this many stretches of successive rows, which compress well side by side.
+STRETCHES_PER_SHARE = 64
+
 
 def input_path(folder: str, name: str) -> str:
     """Where the table `name` lies."""
@@ -18,10 +27,10 @@ def input_path(folder: str, name: str) -> str:
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table. A feed gets more tasks as it grows, instead of larger ones."""
-    apply_defaults(spark)
+    session.apply_defaults(spark)
     path = input_path(folder, name)
     if name in FEED_TABLES:
-        fit_tasks(spark, filesystem.size(spark, path))
+        session.fit_tasks(spark, filesystem.size(spark, path))
     return spark.read.parquet(path)
 
 
@@ -32,3 +41,42 @@ def stream_input(
     schema = read_input(spark, folder, name).schema
     reader = spark.readStream.schema(schema).options(**filesystem.stream_options(files_per_batch))
     return reader.parquet(filesystem.as_glob(input_path(folder, name)))
+
+
+def read_evenly(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """`read_input` for a step that sorts all rows of each task, as cleaning does.
+
+    A scan cannot split a Parquet row group, and one of the usual 128 MB holds ten million
+    readings. Such a table is dealt out to more tasks first. Any other is left as it is scanned.
+    """
+    records = read_input(spark, folder, name)
+    return _deal(records, _shares_needed(records, input_path(folder, name)))
+
+
+def _shares_needed(stored: DataFrame, path: str) -> int | None:
+    """The number of tasks to deal a table out to, or None if those of its scan will do."""
+    spark = stored.sparkSession
+    if filesystem.size(spark, path) <= session.FEED_BYTES_PER_TASK:
+        return None
+    # Counting reads no column, only the footers.
+    per_task = stored.groupBy(F.spark_partition_id()).count()
+    largest, total = per_task.agg(F.max("count"), F.sum("count")).first()
+    if not total or largest <= TOLERATED_SHARES * session.RECORDS_PER_TASK:
+        return None
+    # With more partitions than this, the shuffle itself would gather the row group in memory.
+    most = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    shares = min(math.ceil(total / session.RECORDS_PER_TASK), most)
+    return shares if largest * shares > total else None
+
+
+def _deal(records: DataFrame, shares: int | None) -> DataFrame:
+    """Deal scanned rows by their place in the files: even whatever the keys, and alike on a retry.
+
+    Dealing them in turn would not do, since Spark sorts a task's rows to make that repeatable.
+    """
+    if not shares:
+        return records
+    stretch_rows = math.ceil(session.RECORDS_PER_TASK / STRETCHES_PER_SHARE)
+    stretch = F.floor(F.col("_metadata.row_index") / stretch_rows)
+    placed = records.withColumn("_stretch", F.xxhash64("_metadata.file_path", stretch))
+    return placed.repartition(shares, "_stretch").drop("_stretch")
