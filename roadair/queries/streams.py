@@ -10,6 +10,7 @@ from roadair.queries.dataset import Dataset
 from roadair.schemas import EXTRAS
 from roadair.session import work_folder
 from roadair.sources import filesystem, store
+from roadair.sources.inputs import stream_evenly
 from roadair.sources.landing import archived_files
 from roadair.streaming import monitors, tables
 
@@ -28,7 +29,7 @@ def stream_clean_air(spark: SparkSession, folder: str) -> DataFrame:
     """Keep air silver current as raw readings arrive, and return it."""
     output = work_folder(spark, "silver")
     table, checkpoint = store.air_silver_table(spark, output), filesystem.join(output, "checkpoint")
-    records = Dataset(spark, folder).stream("air_records")
+    records = stream_evenly(spark, folder, "air_records")
     tables.maintain_air_silver(records, table, checkpoint).awaitTermination()
     return table.read().drop("run_ts", EXTRAS)
 

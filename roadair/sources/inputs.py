@@ -53,6 +53,14 @@ def read_evenly(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _deal(records, _shares_needed(records, input_path(folder, name)))
 
 
+def stream_evenly(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """`read_evenly` as a stream. The files that are there at the start decide for every batch."""
+    shares = _shares_needed(read_input(spark, folder, name), input_path(folder, name))
+    return _deal(stream_input(spark, folder, name, files_per_batch), shares)
+
+
 def _shares_needed(stored: DataFrame, path: str) -> int | None:
     """The number of tasks to deal a table out to, or None if those of its scan will do."""
     spark = stored.sparkSession
