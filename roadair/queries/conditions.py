@@ -20,7 +20,7 @@ def city_pm25_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def guideline_exceedances(spark: SparkSession, folder: str) -> DataFrame:
     """On how many well-covered days each sensor's mean PM2.5 was above the health guideline."""
-    pm25 = Dataset(spark, folder)["air_records"].where("parameter = 'pm25'")
+    pm25 = Dataset(spark, folder).to_clean("air_records").where("parameter = 'pm25'")
     return pollution.guideline_exceedances(cleansing.clean_air_values(pm25))
 
 

@@ -49,16 +49,16 @@ class Dataset:
         return cleansing.clean_air(self.to_clean("air_records"))
 
     def air_values(self) -> DataFrame:
-        return cleansing.clean_air_values(self["air_records"])
+        return cleansing.clean_air_values(self.to_clean("air_records"))
 
     def traffic_speeds(self) -> DataFrame:
-        return cleansing.clean_traffic_speeds(self["traffic_records"])
+        return cleansing.clean_traffic_speeds(self.to_clean("traffic_records"))
 
     def air_hourly(self) -> DataFrame:
         return air_hourly(self.air_values())
 
     def gold(self, rules: cleansing.CleaningRules = cleansing.DEFAULT_RULES) -> DataFrame:
-        return gold_from_records(self["air_records"], self["traffic_records"], rules)
+        return gold_from_records(*self.feeds_to_clean(), rules)
 
     def examples(self, *also: str) -> DataFrame:
         return prepare_examples(self.gold(), *also)

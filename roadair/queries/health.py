@@ -16,7 +16,7 @@ from roadair.sources.store import replace_folder
 def row_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that each stage keeps and removes, from the raw feeds to the training set."""
     data = Dataset(spark, folder)
-    return quality.row_audit(data["air_records"], data["traffic_records"], is_held_out())
+    return quality.row_audit(*data.feeds_to_clean(), is_held_out())
 
 
 def air_quarantine(spark: SparkSession, folder: str) -> DataFrame:
