@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadair import session
 from roadair.operators import cleansing, frames
-from roadair.queries import cleaning, conditions, health, streams
+from roadair.queries import cleaning, conditions, health, joins, streams
 from roadair.sources import filesystem, inputs
 from tests.rows import frame, reading, values
 
@@ -20,6 +20,7 @@ QUERIES = [
     health.sensor_calibration,
     cleaning.air_dedup,
     conditions.guideline_exceedances,
+    joins.air_hourly,
 ]
 
 
