@@ -75,7 +75,7 @@ def fit_tasks(spark: SparkSession, feed_bytes: int) -> None:
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     unless_set = {
         "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+        _partitions_setting(spark): partitions,
     }
     for key, default in unless_set.items():
         if tasks > int(spark.conf.get(key, None) or default):
@@ -83,6 +83,14 @@ def fit_tasks(spark: SparkSession, feed_bytes: int) -> None:
             _limit_merging(spark)
 
 
+def _partitions_setting(spark: SparkSession) -> str:
+    """The setting that counts for a shuffle: Spark heeds the initial number only if it merges."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    if all(spark.conf.get(switch).strip().lower() == "true" for switch in switches):
+        return "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    return "spark.sql.shuffle.partitions"
+
+
 def _limit_merging(spark: SparkSession) -> None:
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     to_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
