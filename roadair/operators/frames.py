@@ -75,7 +75,8 @@ def with_group_aggregates(
         .withColumnsRenamed(twins)
     )
     same_slice = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return salted.join(groups, same_slice).drop("_salt", *twins.values())
+    # Both sides grow with the rows, yet Spark would broadcast one whose source files are small.
+    return salted.join(groups.hint("merge"), same_slice).drop("_salt", *twins.values())
 
 
 def with_running_total(
@@ -95,7 +96,7 @@ def with_running_total(
         .select("_block", (F.sum(amount).over(blocks_so_far) - F.col(amount)).alias("_start"))
     )
     total = F.col("_start") + F.sum(amount).over(Window.partitionBy("_block").orderBy(order))
-    summed = blocked.join(starts, "_block").withColumn("running_total", total)
+    summed = blocked.join(starts.hint("merge"), "_block").withColumn("running_total", total)
     return summed.drop("_block", "_start")
 
 

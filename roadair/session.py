@@ -31,7 +31,7 @@ RUNTIME_DEFAULTS = {
 FEED_BYTES_PER_TASK = 8 * 2**20
 SHUFFLE_BYTES_PER_TASK = 16 * 2**20
 
-# A task's share of a feed that has to be dealt out by rows.
+# A task's share of a feed whose records have been counted.
 RECORDS_PER_TASK = 2**19
 
 STARTUP_DEFAULTS = {
@@ -63,15 +63,16 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def fit_tasks(spark: SparkSession, feed_bytes: int) -> None:
+def fit_tasks(spark: SparkSession, feed_bytes: int, records: int = 0) -> None:
     """Give the session's scans and shuffles enough tasks for a feed of this stored size.
 
     With a fixed number of tasks, each one's share of the rows would grow with the feed. The
     numbers are only ever raised. Spark merges the shuffle partitions that turn out small, and is
-    kept from merging them back into large ones.
+    kept from merging them back into large ones. Give the number of `records` if it is known: a
+    feed that compresses well needs more tasks than its size suggests.
     """
     apply_defaults(spark)
-    tasks = math.ceil(feed_bytes / FEED_BYTES_PER_TASK)
+    tasks = math.ceil(max(feed_bytes / FEED_BYTES_PER_TASK, records / RECORDS_PER_TASK))
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     unless_set = {
         "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,

@@ -46,29 +46,35 @@ def stream_input(
 def read_evenly(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """`read_input` for a step that sorts all rows of each task, as cleaning does.
 
+    Tasks are sized by records, since a sort takes as much memory however well they compress.
     A scan cannot split a Parquet row group, and one of the usual 128 MB holds ten million
     readings. Such a table is dealt out to more tasks first. Any other is left as it is scanned.
     """
     records = read_input(spark, folder, name)
-    return _deal(records, _shares_needed(records, input_path(folder, name)))
+    return _deal(records, _fit_to_records(records, input_path(folder, name)))
 
 
 def stream_evenly(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """`read_evenly` as a stream. The files that are there at the start decide for every batch."""
-    shares = _shares_needed(read_input(spark, folder, name), input_path(folder, name))
+    shares = _fit_to_records(read_input(spark, folder, name), input_path(folder, name))
     return _deal(stream_input(spark, folder, name, files_per_batch), shares)
 
 
-def _shares_needed(stored: DataFrame, path: str) -> int | None:
-    """The number of tasks to deal a table out to, or None if those of its scan will do."""
+def _fit_to_records(stored: DataFrame, path: str) -> int | None:
+    """Give the session enough tasks for a table's records.
+
+    Returns the number of tasks to deal them out to, or None if those of the scan will do.
+    """
     spark = stored.sparkSession
-    if filesystem.size(spark, path) <= session.FEED_BYTES_PER_TASK:
+    size = filesystem.size(spark, path)
+    if size <= session.FEED_BYTES_PER_TASK:
         return None
     # Counting reads no column, only the footers.
-    per_task = stored.groupBy(F.spark_partition_id()).count()
-    largest, total = per_task.agg(F.max("count"), F.sum("count")).first()
+    total = stored.count()
+    session.fit_tasks(spark, size, total)
+    largest = stored.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     if not total or largest <= TOLERATED_SHARES * session.RECORDS_PER_TASK:
         return None
     # With more partitions than this, the shuffle itself would gather the row group in memory.

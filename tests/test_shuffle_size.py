@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadair import session
-from roadair.operators import cleansing, frames
+from roadair.operators import cleansing, frames, sensors, series
 from roadair.queries import health
+from roadair.queries.dataset import Dataset
 from roadair.sources import filesystem
 from tests.rows import frame, reading, values
 
@@ -14,6 +15,7 @@ RECORDS = SENSORS * HOURS
 
 QUERIES = [
     health.sensor_history,
+    health.sensor_calibration,
 ]
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -62,9 +64,31 @@ def test_tasks_stay_small_without_merging(one_partition, feed, shares, monkeypat
     assert max(shares) < RECORDS / 2
 
 
+@pytest.mark.parametrize("query", QUERIES)
+def test_tasks_stay_small_for_a_compact_feed(one_partition, feed, shares, monkeypatch, query):
+    stored = filesystem.size(one_partition, feed)
+    monkeypatch.setattr(session, "FEED_BYTES_PER_TASK", stored * 2 // 3)
+    monkeypatch.setattr(session, "RECORDS_PER_TASK", RECORDS // TASKS)
+    one_partition.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    one_partition.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    query(one_partition, feed)
+    assert sum(shares) == RECORDS
+    assert max(shares) < RECORDS / 2
+
+
 @pytest.mark.parametrize("switch", SWITCHES)
 def test_a_fixed_number_of_partitions_is_only_ever_raised(one_partition, switch):
     one_partition.conf.set(switch, "false")
     for tasks, partitions in [(1, "1"), (500, "500"), (20, "500")]:
         session.fit_tasks(one_partition, tasks * session.FEED_BYTES_PER_TASK)
         assert one_partition.conf.get(PARTITIONS) == partitions
+
+
+@pytest.mark.parametrize("operator", [sensors.calibration_factors, series.sensor_versions])
+def test_no_task_gets_a_copy_of_all_rows(spark, feed, capsys, operator):
+    result = operator(Dataset(spark, feed).air_silver())
+    result.collect()
+    result.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan
+    assert "Broadcast" not in plan
