@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadair import session
 from roadair.operators import cleansing, frames, sensors, series
-from roadair.queries import health
+from roadair.queries import health, joins
 from roadair.queries.dataset import Dataset
 from roadair.sources import filesystem
 from tests.rows import frame, reading, values
@@ -16,6 +16,7 @@ RECORDS = SENSORS * HOURS
 QUERIES = [
     health.sensor_history,
     health.sensor_calibration,
+    joins.air_hourly,
 ]
 
 PARTITIONS = "spark.sql.shuffle.partitions"
