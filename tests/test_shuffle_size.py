@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadair import session
 from roadair.operators import cleansing, frames, sensors, series
-from roadair.queries import health, joins, modelling
+from roadair.queries import conditions, health, joins, modelling
 from roadair.queries.dataset import Dataset
 from roadair.sources import filesystem
 from tests.rows import frame, reading, values
@@ -18,6 +18,7 @@ QUERIES = [
     health.sensor_calibration,
     joins.air_hourly,
     modelling.cell_profile_clusters,
+    conditions.hourly_gap_fill,
 ]
 
 PARTITIONS = "spark.sql.shuffle.partitions"
